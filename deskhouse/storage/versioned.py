@@ -1,0 +1,138 @@
+"""Parquet tables that can be appended to and merged into without ever being half-written."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from deskhouse.operators.joins import matching, not_matching
+from deskhouse.storage import files
+from deskhouse.storage.journal import Journal
+from deskhouse.storage.scratch import materialize
+
+
+@dataclass(frozen=True)
+class _Version:
+    number: int
+    data_files: Sequence[str] = ()
+    schema: dict | None = None
+    batch: int | None = None
+
+
+class VersionedTable:
+    """A table whose content is the list of files in its latest version.
+
+    A change writes new files and then adds a version, so a job that stops midway leaves the table
+    as it was. Each change can name its ``batch``, a number that grows with the input. A batch that
+    the table already holds is skipped, which makes replays harmless. One writer at a time.
+
+    Args:
+        keys: the columns that identify a row; null is a key value like any other.
+        cluster_by: columns to sort the files by, so that a merge rewrites only a few of them.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        keys: Sequence[str] = (),
+        cluster_by: Sequence[str] = (),
+    ) -> None:
+        self._spark = spark
+        self._folder = folder
+        self._keys = list(keys)
+        self._cluster_by = list(cluster_by)
+        self._versions = Journal(spark, files.join(folder, "_versions"))
+
+    def exists(self) -> bool:
+        return self._latest().number > 0
+
+    def last_batch(self) -> int | None:
+        return self._latest().batch
+
+    def holds(self, batch: int | None) -> bool:
+        """Whether the batch, or a later one, has been stored."""
+        if batch is None:
+            return False
+        last = self.last_batch()
+        return last is not None and batch <= last
+
+    def read(self) -> DataFrame:
+        """The rows as of now. Later changes don't affect the returned frame."""
+        version = self._latest()
+        if not version.number:
+            raise FileNotFoundError(f"nothing has been stored in {self._folder}")
+        return self._scan(version, version.data_files)
+
+    def replace(self, rows: DataFrame, batch: int | None = None) -> None:
+        if not self.holds(batch):
+            self._commit(self._latest(), [], rows, batch)
+
+    def append(self, rows: DataFrame, batch: int | None = None) -> None:
+        if not self.holds(batch):
+            version = self._latest()
+            self._commit(version, version.data_files, self._conform(version, rows), batch)
+
+    def merge(self, changes: DataFrame, batch: int | None = None, delete: str | None = None) -> None:
+        """Insert or replace rows by key, rewriting only the files that hold a changed key.
+
+        Args:
+            changes: at most one row per key, apart from deletions.
+            delete: a boolean column of ``changes`` marking the keys to remove. It is not stored.
+        """
+        if self.holds(batch):
+            return
+        version = self._latest()
+        changes = materialize(changes)
+        if not version.number:
+            self._commit(version, [], _without_deletions(changes, delete), batch)
+            return
+        outdated = self._files_holding(version, changes)
+        untouched = [file for file in version.data_files if file not in outdated]
+        survivors = not_matching(self._scan(version, sorted(outdated)), changes, self._keys)
+        upserts = self._conform(version, _without_deletions(changes, delete))
+        self._commit(version, untouched, survivors.unionByName(upserts), batch)
+
+    def _latest(self) -> _Version:
+        number, record = self._versions.latest()
+        return _Version(number, **record)
+
+    def _scan(self, version: _Version, data_files: Sequence[str]) -> DataFrame:
+        reader = self._spark.read.schema(StructType.fromJson(version.schema))
+        return reader.parquet(*[files.join(self._folder, file) for file in data_files])
+
+    def _conform(self, version: _Version, rows: DataFrame) -> DataFrame:
+        """The rows in the stored column order and types, which all files have to share."""
+        if not version.number:
+            return rows
+        stored = StructType.fromJson(version.schema)
+        if set(rows.columns) != set(stored.names):
+            raise ValueError(f"{self._folder} has the columns {stored.names}, not {rows.columns}")
+        return rows.select(*[rows[field.name].cast(field.dataType) for field in stored])
+
+    def _files_holding(self, version: _Version, changes: DataFrame) -> set[str]:
+        stored = self._scan(version, version.data_files).select(*self._keys, "_metadata.file_name")
+        hits = matching(stored, changes, self._keys).select("file_name").distinct()
+        names = {row.file_name for row in hits.collect()}
+        return {file for file in version.data_files if file.rpartition("/")[2] in names}
+
+    def _commit(
+        self, previous: _Version, kept: Sequence[str], rows: DataFrame, batch: int | None
+    ) -> None:
+        if self._cluster_by:
+            rows = rows.repartitionByRange(*self._cluster_by).sortWithinPartitions(self._cluster_by)
+        subfolder = files.unique_name("data")
+        rows.write.parquet(files.join(self._folder, subfolder))
+        added = files.list_names(self._spark, files.join(self._folder, subfolder))
+        record = {
+            "data_files": [*kept, *(files.join(subfolder, name) for name in added)],
+            "schema": rows.schema.jsonValue(),
+            "batch": previous.batch if batch is None else batch,
+        }
+        self._versions.add(previous.number + 1, record)
+
+
+def _without_deletions(changes: DataFrame, delete: str | None) -> DataFrame:
+    return changes.where(~F.col(delete)).drop(delete) if delete else changes

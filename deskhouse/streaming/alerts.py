@@ -1,0 +1,178 @@
+"""Live jobs that watch for trouble: flooded teams, alert storms and overdue incidents."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from deskhouse.domain import BURST_GAP_SECONDS, STANDARD_RULES
+from deskhouse.functions.rules import counts_for_kpi, is_monitoring_alert, is_untouched
+from deskhouse.operators.frames import union_all
+from deskhouse.operators.joins import lookup
+from deskhouse.operators.latest import latest_per_key
+from deskhouse.operators.sessions import time_slot, with_session
+from deskhouse.plans.silver import DELIVERY_ORDER, with_typed_columns
+from deskhouse.storage.scratch import materialize
+from deskhouse.storage.versioned import VersionedTable
+from deskhouse.streaming.job import LiveJob
+
+_ITEM = "item_configuracao"
+
+
+class SpikeAlerts(LiveJob):
+    """Keeps an alert for each team and sliding window with at least ``min_rows`` incidents."""
+
+    input_columns = ("grupo_designado", "aberto", "prioridade", "entrou_kpi")
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        min_rows: int = 10,
+        length: str = "60 minutes",
+        slide: str = "15 minutes",
+    ) -> None:
+        super().__init__(spark, folder)
+        self._min_rows = min_rows
+        self._window = F.window("dt_aberto", length, slide)
+        keys = ["window_start", "grupo_designado"]
+        self._alerts = VersionedTable(spark, self.path("alerts"), keys, cluster_by=keys)
+
+    def prepare(self, deliveries: DataFrame) -> DataFrame:
+        is_critical = F.col("prioridade_num").isin(*STANDARD_RULES.kpi_priorities)
+        return (
+            with_typed_columns(deliveries)
+            .groupBy("grupo_designado", self._window["start"].alias("window_start"))
+            .agg(
+                F.count("*").alias("row_count"),
+                F.count_if(is_critical).alias("critical_rows"),
+                F.count_if(counts_for_kpi()).alias("kpi_rows"),
+            )
+            .where(F.col("row_count") >= self._min_rows)
+        )
+
+    def store(self, rows: DataFrame, batch: int) -> None:
+        self._alerts.merge(rows)
+
+    def result(self) -> DataFrame:
+        return self._alerts.read()
+
+
+class AlertStorms(LiveJob):
+    """Folds bursts of monitoring alerts on one configuration item into storms.
+
+    Every burst is stored, however small, since a late alert can extend it or join it to the next.
+    Spark's session windows would need a watermark for that, and put an item's alerts in one task.
+    """
+
+    input_columns = (_ITEM, "aberto", "aberto_por", "status")
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        min_rows: int = 3,
+        gap_seconds: int = BURST_GAP_SECONDS,
+    ) -> None:
+        super().__init__(spark, folder)
+        self._min_rows = min_rows
+        self._gap = gap_seconds
+        keys = ["first_opened", _ITEM]
+        self._bursts = VersionedTable(spark, self.path("bursts"), keys, cluster_by=keys)
+
+    def prepare(self, deliveries: DataFrame) -> DataFrame:
+        alerts = with_typed_columns(deliveries).where(is_monitoring_alert())
+        return alerts.dropna(subset=[_ITEM, "dt_aberto"]).select(
+            _ITEM,
+            F.col("dt_aberto").alias("first_opened"),
+            F.col("dt_aberto").alias("last_opened"),
+            F.lit(1).alias("alert_rows"),
+            F.when(is_untouched(), 1).otherwise(0).alias("untouched_rows"),
+        )
+
+    def store(self, rows: DataFrame, batch: int) -> None:
+        slot = time_slot(F.col("first_opened"), self._gap).alias("slot")
+        arrived = materialize(rows.groupBy(_ITEM, slot).agg(*self._totals()).drop("slot"))
+        reopened = self._within_reach(arrived) if self._bursts.exists() else arrived.where("false")
+        spans = union_all([arrived, reopened])
+        sessions = with_session(spans, [_ITEM], "first_opened", "last_opened", self._gap)
+        bursts = sessions.groupBy(_ITEM, "session").agg(*self._totals()).drop("session")
+        changes = [
+            reopened.withColumn("replaced", F.lit(True)),
+            bursts.withColumn("replaced", F.lit(False)),
+        ]
+        self._bursts.merge(union_all(changes), batch, delete="replaced")
+
+    def result(self) -> DataFrame:
+        return self._bursts.read().where(F.col("alert_rows") >= self._min_rows)
+
+    def _within_reach(self, arrived: DataFrame) -> DataFrame:
+        """The stored bursts that the new alerts of their item might touch."""
+        reach = arrived.groupBy(_ITEM).agg(
+            (F.unix_seconds(F.min("first_opened")) - self._gap).alias("earliest"),
+            (F.unix_seconds(F.max("last_opened")) + self._gap).alias("latest"),
+        )
+        return (
+            lookup(self._bursts.read(), reach, _ITEM, "inner")
+            .where(F.unix_seconds("last_opened") >= F.col("earliest"))
+            .where(F.unix_seconds("first_opened") <= F.col("latest"))
+            .select(*arrived.columns)
+        )
+
+    @staticmethod
+    def _totals() -> list[Column]:
+        return [
+            F.min("first_opened").alias("first_opened"),
+            F.max("last_opened").alias("last_opened"),
+            F.sum("alert_rows").alias("alert_rows"),
+            F.sum("untouched_rows").alias("untouched_rows"),
+        ]
+
+
+class OverdueIncidents(LiveJob):
+    """Lists the KPI incidents that are unresolved past their SLA, as of the latest arrival.
+
+    The stream's state holds each incident's latest delivery. Only unresolved KPI incidents are kept
+    in the stored table, and whether they are overdue is judged when it is read, so the passing of
+    time rewrites nothing.
+    """
+
+    _ORDER = (*DELIVERY_ORDER, "is_update")
+    input_columns = (
+        "numero",
+        "prioridade",
+        "grupo_designado",
+        "aberto",
+        "resolvido",
+        "encerrado",
+        "entrou_kpi",
+        *_ORDER,
+    )
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self._unresolved = VersionedTable(spark, self.path("unresolved"), keys=["numero"])
+        self._clock = VersionedTable(spark, self.path("clock"))
+
+    def prepare(self, deliveries: DataFrame) -> DataFrame:
+        is_unresolved = counts_for_kpi() & F.col("resolvido").isNull() & F.col("encerrado").isNull()
+        details = F.struct("grupo_designado", "prioridade_num", "dt_aberto", "sla_segundos")
+        states = with_typed_columns(deliveries).select(
+            "numero", *self._ORDER, F.when(is_unresolved, details).alias("details")
+        )
+        return latest_per_key(states, ["numero"], self._ORDER)
+
+    def store(self, rows: DataFrame, batch: int) -> None:
+        latest = materialize(rows)
+        changes = latest.select("numero", "details.*", F.col("details").isNull().alias("settled"))
+        self._unresolved.merge(changes, batch, delete="settled")
+        arrivals = [latest, self._clock.read()] if self._clock.exists() else [latest]
+        self._clock.replace(union_all(arrivals).agg(F.max("landed_at").alias("landed_at")), batch)
+
+    def result(self) -> DataFrame:
+        now = self._clock.read().scalar()
+        due = F.timestamp_seconds(F.unix_seconds("dt_aberto") + F.col("sla_segundos"))
+        return (
+            self._unresolved.read()
+            .where(due < now)
+            .withColumn("overdue_seconds", F.unix_seconds(now) - F.unix_seconds(due))
+            .drop("sla_segundos")
+        )
