@@ -2,10 +2,11 @@
 
 import tomllib
 from dataclasses import dataclass, replace
+from datetime import date
 from pathlib import Path
 from typing import Any
 
-from deskhouse.domain import HISTORY, STANDARD_RULES, Period, ServiceRules
+from deskhouse.domain import HISTORY, STABLE_PERIOD, STANDARD_RULES, Period, ServiceRules
 from deskhouse.storage.catalog import Storage
 
 
@@ -27,6 +28,9 @@ class LakehouseConfig:
         calendar: the days covered by the series and the date dimension.
         rules: SLAs and the KPI rule.
         quarantine: set aside the rows that gold cannot key instead of letting them fail the gate.
+        stable_keys: keep the keys of known dimension members instead of renumbering them.
+        stable_from: the day from which volumes are level enough to learn from.
+        files_per_batch: the bronze ingest commits after this many files.
     """
 
     storage: Storage = Storage()
@@ -34,6 +38,13 @@ class LakehouseConfig:
     calendar: Period = HISTORY
     rules: ServiceRules = STANDARD_RULES
     quarantine: bool = False
+    stable_keys: bool = False
+    stable_from: date = STABLE_PERIOD.first
+    files_per_batch: int = 10_000
+
+    @property
+    def stable_period(self) -> Period:
+        return Period(max(self.stable_from, self.calendar.first), self.calendar.last)
 
     @classmethod
     def from_file(cls, path: str | Path) -> "LakehouseConfig":

@@ -32,6 +32,10 @@ OPTIONAL_HEADERS = {"canal": "Canal"}
 KNOWN_HEADERS = REQUIRED_HEADERS | OPTIONAL_HEADERS
 SOURCE_COLUMNS = tuple(REQUIRED_HEADERS)
 
+# Every row carries when and in which extract it arrived. Of two deliveries of an incident, the one
+# that sorts last by these columns counts.
+DELIVERY_ORDER = ("landed_at", "source_file")
+
 # Values with a business meaning, spelled as in the extracts.
 YES = "SIM"
 NO = "NAO"
@@ -74,7 +78,9 @@ class ServiceRules:
         suspect_factor: a duration above this many SLAs is more likely a forgotten ticket than work.
     """
 
-    sla_hours: Mapping[int, int] = field(default_factory=lambda: {1: 4, 2: 4, 3: 12, 4: 24, 5: 96})
+    sla_hours: Mapping[int, int] = field(
+        default_factory=lambda: {1: 4, 2: 4, 3: 12, 4: 24, 5: 96}, hash=False
+    )
     kpi_priorities: tuple[int, ...] = (1, 2, 3)
     suspect_factor: int = 10
 

@@ -21,7 +21,7 @@ from deskhouse.functions.numbers import sum_or_zero
 from deskhouse.functions.rows import as_rows, named
 from deskhouse.operators.frames import constant_rows, union_all
 from deskhouse.storage import files
-from deskhouse.storage.versioned import VersionedTable
+from deskhouse.storage.incremental import IncrementalTable
 
 # Rule of thumb -> the column of the examples that holds its forecast.
 BASELINES = {
@@ -115,7 +115,7 @@ def rolling_backtest(
 def select_models(
     examples: DataFrame,
     segment: str,
-    experiment_log: VersionedTable,
+    experiment_log: IncrementalTable,
     candidates: Sequence[ModelSettings] = CANDIDATES,
     split: TimeSplit = VALIDATION,
 ) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from deskhouse.forecasting.volume import VolumeForecaster, feature_names
+from deskhouse.forecasting.volume import VolumeForecaster, count_unit, feature_names
 from deskhouse.operators.frames import spread, union_all
 from deskhouse.storage import files
 from deskhouse.storage.scratch import scratch_folder
@@ -31,7 +31,8 @@ _Leaf = tuple[float, dict[int, list[_Decision]]]
 def explain_forecasts(forecaster: VolumeForecaster, examples: DataFrame) -> DataFrame:
     """One row per example and feature. ``base_value`` plus the contributions is ``predicted``.
 
-    ``predicted`` is the model's own output, before a negative forecast would be raised to zero.
+    ``base_value`` is the forecast for an average day at the segment's recent level. ``predicted`` is
+    the model's own output, before a negative forecast would be raised to zero.
     """
     return union_all(
         _explain(model, spread(examples.where(F.col("horizon_days") == horizon)))
@@ -49,18 +50,18 @@ def _explain(model: PipelineModel, examples: DataFrame) -> DataFrame:
     per_feature = F.arrays_zip(
         F.lit(names).alias("feature"),
         F.array(*[F.col(name).cast("string") for name in names]).alias("feature_value"),
-        F.col("contribution"),
+        F.transform("in_units", lambda units: units * count_unit()).alias("contribution"),
     )
     return (
         model.transform(examples)
-        .withColumn("contribution", _shapley_values(vector_to_array("features"), leaves))
+        .withColumn("in_units", _shapley_values(vector_to_array("features"), leaves))
         .select(
             "data_abertura",
             names[0],
             "horizon_days",
             F.inline_outer(per_feature),
-            F.lit(float(base_value)).alias("base_value"),
-            F.col("prediction").alias("predicted"),
+            (float(base_value) * count_unit()).alias("base_value"),
+            (F.col("prediction") * count_unit()).alias("predicted"),
         )
     )
 

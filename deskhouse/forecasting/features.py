@@ -41,11 +41,14 @@ def forecast_examples(
     """The examples of a `kpi_series`, from ``first_origin`` on and once every lag is known.
 
     ``target`` is null where the target day lies beyond the series. ``same_weekday`` is the count a
-    week before the target day, the simple forecast that a model has to beat.
+    week before the target day, the simple forecast that a model has to beat. ``level`` is the
+    two-week average again, but without the days before ``first_origin``, which were another regime.
     """
     origin = F.col("data_abertura")
     by_day = Window.partitionBy(segment).orderBy(origin)
-    week_before = {f"week_before_d{n}": F.lag("qtd_incidentes", 7 - n).over(by_day) for n in HORIZONS}
+    count = F.col("qtd_incidentes")
+    week_before = {f"week_before_d{n}": F.lag(count, 7 - n).over(by_day) for n in HORIZONS}
+    level = F.avg(F.when(origin >= first_origin, count)).over(by_day.rowsBetween(-13, 0))
     horizons = as_rows(
         {
             "horizon_days": n,
@@ -56,11 +59,11 @@ def forecast_examples(
         for n in HORIZONS
     )
     return (
-        series.withColumns(week_before)
+        series.withColumns({**week_before, "level": level})
         .where(origin >= first_origin)
         .dropna(subset=list(SERIES_FEATURES))
         .withColumns(day_attributes(origin))
-        .select(origin, segment, *NUMERIC_FEATURES, horizons)
+        .select(origin, segment, *NUMERIC_FEATURES, "level", horizons)
     )
 
 
@@ -94,6 +97,6 @@ VALIDATION = TimeSplit(Period(date(2025, 9, 1), date(2025, 10, 31)), date(2025,
 def feature_matrix(examples: DataFrame, segment: str, split: TimeSplit = HOLDOUT) -> DataFrame:
     """The examples with a known target, labelled ``train``, ``test`` or ``gap``."""
     label = F.when(split.is_training(), "train").when(split.is_test(), "test").otherwise("gap")
-    return examples.where(F.col("target_day") <= split.known_until).select(
-        "data_abertura", segment, "horizon_days", *NUMERIC_FEATURES, "target", label.alias("split_name")
-    )
+    columns = ["data_abertura", segment, "horizon_days", *NUMERIC_FEATURES, "target"]
+    known = examples.where(F.col("target_day") <= split.known_until)
+    return known.select(*columns, label.alias("split_name"))

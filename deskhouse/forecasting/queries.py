@@ -10,14 +10,15 @@ from deskhouse.forecasting import evaluation
 from deskhouse.forecasting.breach_risk import score_breach_risk
 from deskhouse.forecasting.explanations import explain_forecasts
 from deskhouse.forecasting.features import HOLDOUT, feature_matrix, forecast_examples
+from deskhouse.forecasting.intervals import prediction_intervals
 from deskhouse.forecasting.publishing import publish_forecasts, train_and_save
 from deskhouse.forecasting.volume import VolumeForecaster, held_out_predictions
 from deskhouse.plans.dimensions import PRODUCT, member_dimensions
 from deskhouse.plans.silver import kpi_series, type_incidents, with_typed_columns
 from deskhouse.sources.archive import read_history
 from deskhouse.storage.catalog import trial_layer
-from deskhouse.storage.scratch import materialize, scratch_folder
-from deskhouse.storage.versioned import VersionedTable
+from deskhouse.storage.incremental import IncrementalTable
+from deskhouse.storage.scratch import materialize
 
 BACKTEST_MONTHS = (date(2025, 10, 1), date(2025, 11, 1), date(2025, 12, 1))
 
@@ -42,6 +43,12 @@ def forecast_category_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return _volume_forecast(spark, data_dir, "categoria")
 
 
+def forecast_prediction_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each held-out product forecast, a range that holds the count nine times out of ten."""
+    intervals = prediction_intervals(_stored_examples(spark, data_dir), "produto")
+    return _beside_actuals(intervals, "produto", "predicted", "lower_bound", "upper_bound")
+
+
 def forecast_error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product forecast's held-out errors per product, beside a simple baseline."""
     predictions = held_out_predictions(_stored_examples(spark, data_dir), "produto", HOLDOUT)
@@ -69,7 +76,7 @@ def forecast_rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted trees against a random forest on the validation months, with the winner marked."""
-    log = VersionedTable(spark, scratch_folder(spark, "experiments"))
+    log = IncrementalTable(trial_layer(spark, "gold"), "experimentos")
     return evaluation.select_models(_stored_examples(spark, data_dir), "produto", log).select(
         "horizon_days",
         "model_kind",
@@ -107,5 +114,9 @@ def _stored_examples(spark: SparkSession, data_dir: str, segment: str = "produto
 
 def _volume_forecast(spark: SparkSession, data_dir: str, segment: str) -> DataFrame:
     predictions = held_out_predictions(_stored_examples(spark, data_dir, segment), segment, HOLDOUT)
+    return _beside_actuals(predictions, segment, "predicted")
+
+
+def _beside_actuals(forecasts: DataFrame, segment: str, *values: str) -> DataFrame:
     actual = F.col("target").alias("actual")
-    return predictions.select("data_abertura", segment, "horizon_days", "target_day", actual, "predicted")
+    return forecasts.select("data_abertura", segment, "horizon_days", "target_day", actual, *values)

@@ -2,6 +2,10 @@
 
 One model for all segments lets the small ones borrow the weekly rhythm of the large ones, and
 trains as one distributed job instead of one small job per segment.
+
+The trees learn the count in units of the segment's recent level. On raw counts they would spend
+their leaves on telling large segments from small ones, and at high volume, where there is little
+noise, their coarse steps would lose to simply repeating last week.
 """
 
 from collections.abc import Mapping
@@ -11,7 +15,7 @@ from math import ceil
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.feature import StringIndexerModel, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskhouse.concurrency import map_concurrently
@@ -27,7 +31,11 @@ RANDOM_FOREST = "random_forest"
 # category of their own. The others share one, and are told apart by their lags and averages.
 MAX_SEGMENT_CATEGORIES = 1000
 _MIN_BINS = 32
-_EXAMPLES_PER_TASK = 10_000
+_EXAMPLES_PER_TASK = 5_000
+# Added to the level, so that segments too sparse to have a reliable one get about the same unit.
+_LEVEL_FLOOR = 10.0
+# An outage or a new product counts as at most this many units, or one such day would rule its leaf.
+_MAX_UNITS = 3.0
 
 
 @dataclass(frozen=True)
@@ -43,7 +51,8 @@ class ModelSettings:
 
     def regressor(self, categories: int) -> Estimator:
         shared = {
-            "labelCol": "target",
+            "labelCol": "target_in_units",
+            "weightCol": "unit",
             "maxDepth": self.max_depth,
             "maxBins": max(_MIN_BINS, categories),
             "minInstancesPerNode": self.min_leaf_examples,
@@ -89,7 +98,7 @@ class VolumeForecaster:
 
     def predict(self, examples: DataFrame) -> DataFrame:
         """Add ``predicted``, which is never negative."""
-        predicted = F.greatest("prediction", F.lit(0.0)).alias("predicted")
+        predicted = F.greatest(F.col("prediction") * count_unit(), F.lit(0.0)).alias("predicted")
         return union_all(
             model.transform(examples.where(F.col("horizon_days") == horizon)).select(
                 *examples.columns, predicted
@@ -116,6 +125,11 @@ class VolumeForecaster:
         return constant_rows(spark, rows)
 
 
+def count_unit() -> Column:
+    """How many incidents one unit of a model's output stands for in an example."""
+    return F.col("level") + _LEVEL_FLOOR
+
+
 def feature_names(model: PipelineModel) -> list[str]:
     """The features in the model's order, the segment first."""
     return [model.stages[0].getInputCol(), *NUMERIC_FEATURES]
@@ -130,15 +144,14 @@ def held_out_predictions(
 
 
 def _fit_model(training: DataFrame, segment: str, settings: ModelSettings) -> PipelineModel:
-    spark = training.sparkSession
-    size = training.count()
-    if not size:
+    volumes = training.groupBy(segment).agg(F.sum("target").alias("volume"))
+    busiest = volumes.orderBy(F.desc("volume"), segment).take(MAX_SEGMENT_CATEGORIES)
+    if not busiest:
         # MLlib refuses empty input. With nothing to learn from, the forecast is a constant zero.
         blank = dict.fromkeys(training.columns, 0) | {segment: UNCLASSIFIED}
-        training = constant_rows(spark, [blank] * _MIN_BINS)
+        blanks = constant_rows(training.sparkSession, [blank] * 2)
+        return _fit_model(blanks, segment, settings)
 
-    volumes = training.groupBy(segment).agg(F.sum("target").alias("volume"))
-    busiest = volumes.orderBy(F.desc("volume"), segment).take(MAX_SEGMENT_CATEGORIES)
     labels = [row[segment] for row in busiest]
     stages = [
         StringIndexerModel.from_labels(labels, segment, "segment_code", handleInvalid="keep"),
@@ -146,9 +159,12 @@ def _fit_model(training: DataFrame, segment: str, settings: ModelSettings) -> Pi
         settings.regressor(categories=len(labels) + 1),
     ]
     # Bagging draws by position, so a fixed layout makes the fit repeatable, also after retries.
-    tasks = max(1, ceil(size / _EXAMPLES_PER_TASK))
+    tasks = ceil(training.count() / _EXAMPLES_PER_TASK)
     order = [segment, "data_abertura"]
-    return Pipeline(stages=stages).fit(training.repartition(tasks, *order).sortWithinPartitions(order))
+    laid_out = training.repartition(tasks, *order).sortWithinPartitions(order)
+    in_units = F.least(F.col("target") / count_unit(), F.lit(_MAX_UNITS))
+    labelled = laid_out.withColumns({"unit": count_unit(), "target_in_units": in_units})
+    return Pipeline(stages=stages).fit(labelled)
 
 
 def _model_folder(folder: str, horizon: int) -> str:

@@ -7,13 +7,16 @@ therefore settles the form, and the cast settles the range, such as 30 February
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from deskhouse.functions.times import session_is_utc
+
 _TIME_FORM = r"^ *(?!0000)\d\d\d\d-\d\d-\d\d[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d *\z"
 _INTEGER_FORM = r"^ *[+-]?\d+ *\z"
 
 
 def parse_time(text: Column) -> Column:
     """The UTC instant of ``yyyy-MM-dd HH:mm:ss`` text, with a space or ``T`` in the middle."""
-    return F.when(text.rlike(_TIME_FORM), F.concat(F.trim(text), F.lit("Z")).try_cast("timestamp"))
+    zoned = F.when(session_is_utc(), text).otherwise(F.concat(F.trim(text), F.lit("Z")))
+    return F.when(text.rlike(_TIME_FORM), zoned.try_cast("timestamp"))
 
 
 def parse_day(text: Column) -> Column:

@@ -15,6 +15,11 @@ def sla_seconds(priority: Column, rules: ServiceRules) -> Column:
     return allowed
 
 
+def due_at() -> Column:
+    """When a silver row's SLA runs out; null without an opening time or an SLA."""
+    return F.timestamp_seconds(F.unix_seconds("dt_aberto") + F.col("sla_segundos"))
+
+
 def is_kpi_eligible(
     priority: Column, has_parent: Column, status: Column, rules: ServiceRules
 ) -> Column:

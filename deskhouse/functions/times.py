@@ -7,14 +7,21 @@ SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
 
 
+def session_is_utc() -> Column:
+    """Whether plain casts already mean UTC. The optimizer settles this once, not for every row."""
+    return F.current_timezone().isin("UTC", "Etc/UTC")
+
+
 def utc_clock(instant: Column) -> Column:
     """What a UTC clock shows at the instant, as a timestamp without zone."""
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
+    return F.when(session_is_utc(), instant.cast("timestamp_ntz")).otherwise(
+        F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
+    )
 
 
 def utc_day(instant: Column) -> Column:
-    return utc_clock(instant).cast("date")
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 
 
 def date_key(day: Column) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskhouse.domain import Period
+from deskhouse.operators.frames import core_count
 
 # Spark numbers the days of the week from Sunday.
 SUNDAY = 1
@@ -50,7 +51,8 @@ def fill_days(
     by_day = Window.partitionBy(*keys).orderBy(day)
     is_first = F.lag(day).over(by_day).isNull()
     until = F.coalesce(F.date_sub(F.lead(day).over(by_day), 1), F.lit(period.last))
-    reach = rows.withColumns(
+    # A fixed count: sized by its sparse input, the shuffle would be far too coarse for the output.
+    reach = rows.repartition(core_count(rows.sparkSession), *keys).withColumns(
         {
             "_back": F.when(is_first, F.datediff(F.lit(period.first), day)).otherwise(0),
             "_ahead": F.datediff(until, day),

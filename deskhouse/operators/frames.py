@@ -7,6 +7,10 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from deskhouse.functions.rows import as_rows
+from deskhouse.storage import files
+
+# By default Spark gives no task less of a file than this.
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
 def constant_rows(spark: SparkSession, rows: Iterable[Mapping[str, Any]]) -> DataFrame:
@@ -19,7 +23,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def core_count(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
 def spread(rows: DataFrame) -> DataFrame:
-    """Give a plain scan at least one partition per core, ahead of costly work on each row."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    """Share a scan that is too small to reach every core among all. A larger one is left alone."""
+    cores = core_count(rows.sparkSession)
+    is_small = files.reads_at_most(rows, cores * _SMALLEST_SPLIT_BYTES // 2)
+    return rows.repartition(cores) if is_small else rows

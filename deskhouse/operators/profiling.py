@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from deskhouse.functions.numbers import percent, share, sum_or_zero
 from deskhouse.functions.rows import as_rows, quoted, text_digest
 from deskhouse.operators.frames import constant_rows, union_all
-from deskhouse.operators.joins import matching
+from deskhouse.operators.joins import lookup
 from deskhouse.operators.ordering import with_position
 from deskhouse.storage.scratch import materialize
 
@@ -22,10 +22,8 @@ def is_missing(value: Column) -> Column:
 
 def missing_shares(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column, the number and percentage of rows on which it is missing."""
-    counts = rows.agg(
-        F.count("*").alias("total_rows"),
-        F.array(*[F.count_if(is_missing(F.col(quoted(name)))) for name in columns]).alias("missing"),
-    )
+    missing = [F.count_if(is_missing(F.col(quoted(name)))) for name in columns]
+    counts = rows.agg(F.count("*").alias("total_rows"), F.array(*missing).alias("missing"))
     per_column = as_rows(
         {"column_name": name, "missing_rows": F.col("missing")[index]}
         for index, name in enumerate(columns)
@@ -58,6 +56,34 @@ def cardinalities(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def spelling_variants(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The values that are a more frequent value in another case, spacing, accent or Unicode form.
+
+    Of equally frequent spellings, the least is taken for the usual one.
+    """
+    spaced = F.trim(F.regexp_replace("raw_value", r"(?U)\s+", " "))
+    counts = materialize(value_counts(rows, columns).dropna()).withColumn(
+        "meaning", F.collate(spaced, "UNICODE_CI_AI")
+    )
+    usual = F.min(F.struct(-F.col("row_count"), "raw_value", "row_count"))
+    ambiguous = (
+        counts.groupBy("column_name", "meaning")
+        .agg(F.count("*").alias("spellings"), usual.alias("usual"))
+        .where(F.col("spellings") > 1)
+    )
+    return (
+        counts.join(ambiguous, ["column_name", "meaning"])
+        .where(F.col("raw_value") != F.col("usual.raw_value"))
+        .select(
+            "column_name",
+            "raw_value",
+            "row_count",
+            F.col("usual.raw_value").alias("usual_value"),
+            F.col("usual.row_count").alias("usual_rows"),
+        )
+    )
+
+
 def text_volumes(
     rows: DataFrame, columns: Sequence[str], by: str, groups: Sequence[str]
 ) -> DataFrame:
@@ -120,9 +146,10 @@ def describe_repeats(rows: DataFrame, key: str, origin: str, content: Sequence[s
     Only the rows of repeated keys are compared, and they travel as digests instead of full text.
     """
     repeated = materialize(repeated_keys(rows, key))
+    # Spark would push a semi join below the digest, and then shuffle the text after all.
     digests = rows.select(key, origin, text_digest(content).alias("_content"))
     return (
-        matching(digests, repeated, [key])
+        lookup(digests, repeated, key, "inner")
         .groupBy(key)
         .agg(
             F.count("*").alias("row_count"),
@@ -160,13 +187,14 @@ def drift(old: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.count_if(~F.col("is_new")).alias("old"), F.count_if("is_new").alias("new")
     )
     value, in_old, in_new = F.col("raw_value"), F.col("old"), F.col("new")
+    missing = is_missing(value)
     gap = F.abs(share(in_old, old_total) - share(in_new, new_total))
     return (
         _with_every_column(counts, columns)
         .groupBy("column_name")
         .agg(
-            percent(sum_or_zero(F.when(is_missing(value), in_old)), old_total).alias("old_missing_pct"),
-            percent(sum_or_zero(F.when(is_missing(value), in_new)), new_total).alias("new_missing_pct"),
+            percent(sum_or_zero(F.when(missing, in_old)), old_total).alias("old_missing_pct"),
+            percent(sum_or_zero(F.when(missing, in_new)), new_total).alias("new_missing_pct"),
             F.count(F.when(in_old == 0, value)).alias("added_values"),
             F.count(F.when(in_new == 0, value)).alias("absent_values"),
             (F.sum(gap) / 2).alias("distance"),

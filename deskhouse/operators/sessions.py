@@ -10,24 +10,50 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from deskhouse.operators.joins import lookup
+from deskhouse.operators.skew import split_busy
+from deskhouse.storage.scratch import materialize
+
 
 def time_slot(instant: Column, gap_seconds: int) -> Column:
     return F.floor(F.unix_seconds(instant) / gap_seconds)
 
 
 def with_session(
-    spans: DataFrame, keys: Sequence[str], start: str, end: str, gap_seconds: int
+    spans: DataFrame, keys: Sequence[str], start: str, end: str, gap_seconds: int, label: str
 ) -> DataFrame:
-    """Add ``session``, a number within the key, to spans of time that may overlap or nest.
+    """Add ``session``, the ``label`` of the session's first span. Spans may overlap or nest.
 
     A span continues the session if it starts at most ``gap_seconds`` after everything before it
     has ended.
     """
-    by_start = Window.partitionBy(*keys).orderBy(start, end)
-    ended = F.max(end).over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-    pause = F.unix_seconds(start) - F.unix_seconds(ended)
+    in_order = Window.partitionBy(*keys).orderBy(start, end, label)
+    ended = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    continues = F.unix_seconds(start) - F.unix_seconds(ended) <= gap_seconds
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return spans.withColumn("session", F.when(continues, None).otherwise(F.col(label))).withColumn(
+        "session", F.last("session", ignorenulls=True).over(so_far)
+    )
+
+
+def with_event_session(
+    events: DataFrame, key: str, time: str, gap_seconds: int, label: str
+) -> DataFrame:
+    """Add ``session``, the ``label`` of one event of the session, to stored events.
+
+    An event without a key or a time is a session by itself. The events of a busy key stay out of
+    the window and look their session up by slot.
+    """
+    is_placed = F.col(key).isNotNull() & F.col(time).isNotNull()
+    quiet, busy = split_busy(events.where(is_placed), key)
+    busy = busy.withColumn("_slot", time_slot(F.col(time), gap_seconds))
+    slots = busy.groupBy(key, "_slot").agg(
+        F.min(time).alias("_start"), F.max(time).alias("_end"), F.min(label).alias(label)
+    )
+    sessions = with_session(slots, [key], "_start", "_end", gap_seconds, label)
+    by_slot = materialize(sessions.select(key, "_slot", "session"))
     return (
-        spans.withColumn("_after_pause", pause > gap_seconds)
-        .withColumn("session", F.count_if("_after_pause").over(by_start))
-        .drop("_after_pause")
+        with_session(quiet, [key], time, time, gap_seconds, label)
+        .unionByName(lookup(busy, by_slot, [key, "_slot"]).drop("_slot"))
+        .unionByName(events.where(~is_placed).withColumn("session", F.col(label)))
     )

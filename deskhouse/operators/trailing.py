@@ -5,14 +5,14 @@ Each block is processed together with a copy of the block before it, so a task s
 blocks' worth of seconds for a key.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskhouse.operators.frames import union_all
-from deskhouse.operators.joins import lookup
+from deskhouse.operators.skew import split_busy
 from deskhouse.storage.scratch import materialize
 
 _SECOND = "_second"
@@ -29,42 +29,46 @@ class LookBack(NamedTuple):
 def with_trailing_counts(
     rows: DataFrame, key: str, time: str, counts: Mapping[str, LookBack]
 ) -> DataFrame:
-    """Add the named counts and ``seconds_since_previous``. Key and time must not be null.
+    """Add the named counts and ``seconds_since_previous`` to stored rows with a key and a time.
 
-    Rows of the same second don't count for each other. ``rows`` is read twice.
+    Rows of the same second don't count for each other. Only busy keys are cut into blocks; the
+    others go through one plain window.
     """
-    block_seconds = max(look_back.seconds for look_back in counts.values())
-    rows = rows.withColumn(_SECOND, F.unix_seconds(time))
-    ticks = materialize(
-        rows.groupBy(key, _SECOND).agg(
-            *[F.count_if(look_back.condition).alias(name) for name, look_back in counts.items()]
-        )
+    marks = {name: F.when(each.condition, 1).otherwise(0) for name, each in counts.items()}
+    quiet, busy = split_busy(rows.withColumns({_SECOND: F.unix_seconds(time), **marks}), key)
+
+    ticks = materialize(busy.groupBy(key, _SECOND).agg(*[F.sum(n).alias(n) for n in counts]))
+    length = max(each.seconds for each in counts.values())
+    history = (
+        union_all([_in_own_and_next_block(ticks, length), _last_before_block(ticks, key, length)])
+        .withColumns(_look_backs([key, _BLOCK], counts))
+        .where(F.col(_BLOCK) == _own_block(length))
+        .drop(_BLOCK)
     )
-    blocks = union_all(
-        [_in_own_and_next_block(ticks, block_seconds), _last_before_block(ticks, key, block_seconds)]
+    return (
+        quiet.withColumns(_look_backs([key], counts))
+        .unionByName(busy.drop(*counts).join(history.hint("merge"), [key, _SECOND], "left"))
+        .drop(_SECOND)
     )
 
-    # Spark sums a sliding frame anew for each row, but a growing frame incrementally. A count is
-    # therefore taken as the difference of two growing frames.
+
+def _look_backs(partition: Sequence[str], counts: Mapping[str, LookBack]) -> dict[str, Column]:
+    """Each count is the difference of two growing frames over the column of its own name.
+
+    Spark sums a growing frame incrementally, but a sliding frame anew for each row.
+    """
+    by_second = Window.partitionBy(*partition).orderBy(_SECOND)
+
     def until(aggregate: Column, seconds_before: int) -> Column:
-        by_second = Window.partitionBy(key, _BLOCK).orderBy(_SECOND)
         return aggregate.over(by_second.rangeBetween(Window.unboundedPreceding, -seconds_before))
 
     def rows_until(name: str, seconds_before: int) -> Column:
         return F.coalesce(until(F.sum(name), seconds_before), F.lit(0))
 
-    history = blocks.select(
-        key,
-        _SECOND,
-        _BLOCK,
-        (F.col(_SECOND) - until(F.max(_SECOND), 1)).alias("seconds_since_previous"),
-        *[
-            (rows_until(name, 1) - rows_until(name, look_back.seconds + 1)).alias(name)
-            for name, look_back in counts.items()
-        ],
-    )
-    originals = history.where(F.col(_BLOCK) == _own_block(block_seconds)).drop(_BLOCK)
-    return lookup(rows, originals, [key, _SECOND]).drop(_SECOND)
+    return {
+        "seconds_since_previous": F.col(_SECOND) - until(F.max(_SECOND), 1),
+        **{n: rows_until(n, 1) - rows_until(n, each.seconds + 1) for n, each in counts.items()},
+    }
 
 
 def with_time_since(
@@ -76,12 +80,13 @@ def with_time_since(
     paired, so the work is linear even if a key has very many of both. ``rows`` is read twice.
     """
     rows = rows.withColumn(_SECOND, F.unix_seconds(time))
-    asked = rows.select(key, _SECOND, _own_block(within_seconds).alias(_BLOCK))
-    happened = _in_own_and_next_block(
-        events.select(key, F.unix_seconds(time).alias(_SECOND)), within_seconds
+    asked = rows.select(key, _SECOND).withColumns(
+        {_BLOCK: _own_block(within_seconds), "_asked": F.lit(True)}
     )
+    second = F.unix_seconds(time)
+    happened = events.select(key, second.alias(_SECOND), second.alias("_event"))
     ticks = (
-        union_all([asked.withColumn("_asked", F.lit(True)), happened.withColumn("_event", F.col(_SECOND))])
+        union_all([asked, _in_own_and_next_block(happened, within_seconds)])
         .groupBy(key, _BLOCK, _SECOND)
         .agg(F.max("_asked").alias("_asked"), F.max("_event").alias("_event"))
     )
@@ -91,7 +96,7 @@ def with_time_since(
         .where(F.col("_asked") & (F.col(name) <= within_seconds))
         .select(key, _SECOND, name)
     )
-    return rows.join(answers, [key, _SECOND]).drop(_SECOND)
+    return rows.join(answers.hint("merge"), [key, _SECOND]).drop(_SECOND)
 
 
 def _own_block(block_seconds: int) -> Column:

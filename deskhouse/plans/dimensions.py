@@ -46,10 +46,14 @@ TEAM = MemberDimension("equipe", "grupo_designado")
 MEMBER_DIMENSIONS = (PRODUCT, CATEGORY, TEAM)
 
 
-def all_dimensions(silver: DataFrame, calendar: Period = HISTORY) -> Dimensions:
+def all_dimensions(
+    silver: DataFrame, calendar: Period = HISTORY, known: Dimensions | None = None
+) -> Dimensions:
+    """The five dimensions. Members of the ``known`` dimensions keep their keys."""
+    has_keys = any(each.table in (known or {}) for each in MEMBER_DIMENSIONS)
     return {
         DATE_TABLE: date_dimension(silver.sparkSession, calendar),
-        **member_dimensions(silver),
+        **(extend_member_dimensions(known, silver) if has_keys else member_dimensions(silver)),
         PRIORITY_TABLE: priority_dimension(silver),
     }
 
@@ -87,7 +91,9 @@ def extend_member_dimensions(stored: Dimensions, silver: DataFrame) -> Dimension
 
 
 def with_members(
-    silver: DataFrame, wanted: Sequence[MemberDimension] = MEMBER_DIMENSIONS, keep: Sequence[str] = ()
+    silver: DataFrame,
+    wanted: Sequence[MemberDimension] = MEMBER_DIMENSIONS,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """One row per input row and dimension: ``dimension``, ``member`` and the columns to keep."""
     members = as_rows({"dimension": each.name, "member": F.col(each.column)} for each in wanted)
@@ -103,6 +109,7 @@ def stack_members(dimensions: Dimensions) -> DataFrame:
             F.col(each.column).alias("member"),
         )
         for each in MEMBER_DIMENSIONS
+        if each.table in dimensions
     )
 
 

@@ -35,14 +35,24 @@ def check_star_schema(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
     return check_foreign_keys(fact, targets, BLOCKING_KEYS)
 
 
-def build_gold(layer: Layer, silver: DataFrame, calendar: Period = HISTORY) -> None:
+def stored_dimensions(layer: Layer) -> Dimensions:
+    """Those of the five dimensions that the layer holds."""
+    return {table: layer.read(table) for table in FOREIGN_KEYS.values() if layer.has(table)}
+
+
+def build_gold(
+    layer: Layer, silver: DataFrame, calendar: Period = HISTORY, stable_keys: bool = False
+) -> None:
     """Replace the dimensions and the incident fact and, if the gate passes, the daily fact.
 
+    Args:
+        stable_keys: extend the stored member dimensions instead of numbering them anew.
+
     Raises:
         IntegrityError: the stored fact has orphans on a blocking key. There is then no daily fact.
     """
-    dimensions = all_dimensions(silver, calendar)
-    # The keys are about to be renumbered, so an earlier daily fact would name the wrong members.
+    dimensions = all_dimensions(silver, calendar, stored_dimensions(layer) if stable_keys else None)
+    # The keys may be about to move, and an earlier daily fact would then name the wrong members.
     layer.withdraw(DAILY_FACT_TABLE)
     stored = layer.replace_all(dimensions)
     fact = layer.replace(FACT_TABLE, incident_fact(silver, stored))

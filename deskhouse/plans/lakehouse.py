@@ -1,25 +1,45 @@
-"""The whole chain in one call: setup, landing, bronze, exploration, silver and gold."""
+"""The whole chain in one call: from uploaded files to the star schema, and what builds on it."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskhouse.concurrency import map_concurrently
 from deskhouse.config import LakehouseConfig
+from deskhouse.forecasting.features import forecast_examples
+from deskhouse.forecasting.publishing import publish_forecasts, train_and_save
 from deskhouse.operators.frames import union_all
-from deskhouse.plans.gold import GOLD_TABLES, build_gold
+from deskhouse.plans.dimensions import PRODUCT
+from deskhouse.plans.gold import GOLD_TABLES, build_gold, stored_dimensions
 from deskhouse.plans.inventory import inventory
-from deskhouse.plans.silver import INCIDENTS_TABLE, QUARANTINE_TABLE, SILVER_TABLES, SilverLayer
+from deskhouse.plans.silver import (
+    INCIDENTS_TABLE,
+    PRODUCT_SERIES_TABLE,
+    QUARANTINE_TABLE,
+    SILVER_TABLES,
+    SilverLayer,
+)
 from deskhouse.quality.exploration import publish_exploration
-from deskhouse.sources.landing import LandingZone, with_short_names
+from deskhouse.reports.publishing import publish_reports
+from deskhouse.sources.landing import LandingZone
+from deskhouse.sources.uploads import land_uploads
 from deskhouse.storage.catalog import Layer
-from deskhouse.streaming.bronze import BRONZE_TABLE, BronzeTable
+from deskhouse.storage.scratch import materialize, scratch_scope
+from deskhouse.streaming.bronze import BRONZE_TABLE, BronzeTable, as_deliveries
+from deskhouse.streaming.job import LiveJob
+from deskhouse.streaming.overdue import OverdueIncidents
+from deskhouse.streaming.spikes import SpikeAlerts
+from deskhouse.streaming.storms import AlertStorms
 
 log = logging.getLogger(__name__)
 
-TASKS = ("setup", "landing", "bronze", "exploration", "silver", "gold")
+CORE_TASKS = ("setup", "landing", "bronze", "exploration", "silver", "gold")
+ALL_TASKS = (*CORE_TASKS, "reports", "forecast", "alerts")
+
+ALERT_JOBS = (SpikeAlerts, AlertStorms, OverdueIncidents)
 
 
 @dataclass(frozen=True)
@@ -39,6 +59,7 @@ class Lakehouse:
     """The four layers of one environment. All state is in storage, so any run can be repeated."""
 
     def __init__(self, spark: SparkSession, config: LakehouseConfig) -> None:
+        self.spark = spark
         self.config = config
         names = config.layers
         self.landing, self.bronze, self.silver, self.gold = (
@@ -48,37 +69,43 @@ class Lakehouse:
 
     @property
     def landing_zone(self) -> LandingZone:
-        return LandingZone(self.landing.spark, self.landing.folder())
+        return LandingZone(self.spark, self.landing.folder())
 
     @property
     def bronze_table(self) -> BronzeTable:
         return BronzeTable(self.bronze, self.landing_zone)
 
     def run(
-        self, uploads: Sequence[DataFrame] = (), until: str = "gold", reset_bronze: bool = False
+        self,
+        extracts: Sequence[DataFrame] = (),
+        tasks: Collection[str] = CORE_TASKS,
+        reset_bronze: bool = False,
     ) -> RunReport:
-        """Run the tasks in order, stopping at the first that fails.
+        """Run the tasks in the order of `ALL_TASKS`, stopping at the first that fails.
 
         Args:
-            uploads: new extracts to land, as typed rows or as the screened rows of a format reader.
-            until: the last task to run.
+            extracts: rows to land, in addition to the new files in the uploads folder.
             reset_bronze: rebuild bronze from all landed files instead of adding the new ones.
         """
-        if until not in TASKS:
-            raise ValueError(f"unknown task {until!r}: choose from {TASKS}")
+        if unknown := sorted(set(tasks) - set(ALL_TASKS)):
+            raise ValueError(f"unknown tasks {unknown}: choose from {ALL_TASKS}")
         actions = {
             "setup": self.set_up,
-            "landing": lambda: self.land(uploads),
-            "bronze": lambda: self.bronze_table.ingest(reset=reset_bronze),
+            "landing": lambda: self.land(extracts),
+            "bronze": lambda: self.bronze_table.ingest(reset_bronze, self.config.files_per_batch),
             "exploration": self.explore,
             "silver": self.build_silver,
             "gold": self.build_gold,
+            "reports": self.publish_reports,
+            "forecast": self.publish_forecast,
+            "alerts": self.update_alerts,
         }
-        wanted = TASKS[: TASKS.index(until) + 1]
+        wanted = tuple(task for task in ALL_TASKS if task in tasks)
         for position, task in enumerate(wanted):
             log.info("starting task %s", task)
             try:
-                actions[task]()
+                with scratch_scope(self.spark):
+                    actions[task]()
             except Exception as error:
                 log.error("task %s failed: %s", task, error)
                 return RunReport(wanted[:position], task, error)
@@ -90,22 +117,51 @@ class Lakehouse:
             layer.create()
         self.landing_zone.create()
 
-    def land(self, uploads: Sequence[DataFrame]) -> None:
-        for upload in uploads:
-            self.landing_zone.receive(upload)
+    def land(self, extracts: Sequence[DataFrame] = ()) -> None:
+        zone = self.landing_zone
+        land_uploads(zone)
+        for rows in extracts:
+            zone.land(rows)
+
+    def deliveries(self) -> DataFrame:
+        """Bronze as raw rows, the input of the quality, silver and report functions."""
+        return as_deliveries(self.bronze.read(BRONZE_TABLE))
 
     def explore(self) -> None:
-        publish_exploration(self.bronze, self._raw(), self.config.rules)
+        publish_exploration(self.bronze, self.deliveries(), self.config.rules)
 
     def build_silver(self) -> None:
         silver = SilverLayer(self.silver, self.config.calendar, self.config.rules)
-        silver.build(self._raw(), self.config.quarantine)
+        silver.build(self.deliveries(), self.config.quarantine)
 
     def build_gold(self) -> None:
-        build_gold(self.gold, self.silver.read(INCIDENTS_TABLE), self.config.calendar)
+        incidents = self.silver.read(INCIDENTS_TABLE)
+        build_gold(self.gold, incidents, self.config.calendar, self.config.stable_keys)
+
+    def publish_reports(self) -> None:
+        incidents = self.silver.read(INCIDENTS_TABLE)
+        publish_reports(self.gold, self.deliveries(), incidents, self.config)
+
+    def publish_forecast(self) -> None:
+        """Retrain on the stable period and forecast from the last day of the calendar."""
+        series, stable = self.silver.read(PRODUCT_SERIES_TABLE), self.config.stable_period
+        examples = materialize(forecast_examples(series, PRODUCT.column, stable.first))
+        models = train_and_save(self.gold, examples)
+        publish_forecasts(self.gold, models, examples, stored_dimensions(self.gold), stable.last)
+
+    def update_alerts(self) -> None:
+        """Feed the new bronze rows to the alerting jobs and publish what each has found."""
+        bronze = self.bronze_table
+
+        def update(kind: type[LiveJob]) -> None:
+            job = kind(self.gold, self.config.rules, feed=bronze.generation())
+            job.run(as_deliveries(bronze.follow()))
+            self.gold.replace(f"live_{job.name}", job.result())
+
+        map_concurrently(self.spark, update, ALERT_JOBS)
 
     def inventory(self) -> DataFrame:
-        """What each table of bronze, silver and gold holds now."""
+        """What each table of bronze, silver and the star schema holds now."""
         quarantine = [QUARANTINE_TABLE] if self.config.quarantine else []
         contents = [
             (self.bronze, [BRONZE_TABLE]),
@@ -116,6 +172,3 @@ class Lakehouse:
             inventory(layer, tables).select(F.lit(layer.name).alias("layer"), "*")
             for layer, tables in contents
         )
-
-    def _raw(self) -> DataFrame:
-        return with_short_names(self.bronze.read(BRONZE_TABLE))

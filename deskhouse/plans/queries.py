@@ -11,7 +11,7 @@ from deskhouse.domain import EXTENDED_HISTORY, HISTORY, YES
 from deskhouse.functions.rows import as_rows
 from deskhouse.functions.times import utc_day
 from deskhouse.operators.calendar import period_covered
-from deskhouse.operators.frames import union_all
+from deskhouse.operators.frames import spread, union_all
 from deskhouse.operators.integrity import IntegrityError
 from deskhouse.operators.joins import lookup
 from deskhouse.operators.series import DailySeries
@@ -20,9 +20,15 @@ from deskhouse.plans.history import change_history
 from deskhouse.plans.inventory import inventory
 from deskhouse.plans.lakehouse import Lakehouse
 from deskhouse.plans.refresh import CurrentIncidents, DailyAggregate, StoredSeries
-from deskhouse.sources.archive import read_deliveries, read_history, read_table, read_updates
+from deskhouse.sources.archive import (
+    ARCHIVE_TIE_BREAK,
+    read_deliveries,
+    read_history,
+    read_table,
+    read_updates,
+)
 from deskhouse.storage.catalog import Layer, managed_trial_layer, trial_layer, trial_storage
-from deskhouse.storage.scratch import materialize, scratch_folder
+from deskhouse.storage.scratch import materialize
 
 
 def silver_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,14 +65,14 @@ def event_type_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_layer_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the four silver tables and report what each holds."""
     layer = trial_layer(spark, "silver")
-    silver.SilverLayer(layer).build(read_history(spark, data_dir))
+    silver.SilverLayer(layer).build(spread(read_history(spark, data_dir)))
     return inventory(layer, silver.SILVER_TABLES).drop("written")
 
 
 def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the history into keyable and quarantined rows, and list the latter with reasons."""
     layer = trial_layer(spark, "silver")
-    silver.SilverLayer(layer).store_keyable(read_history(spark, data_dir))
+    silver.SilverLayer(layer).store_keyable(spread(read_history(spark, data_dir)))
     return layer.read(silver.QUARANTINE_TABLE).select(
         "numero", "source_file", "aberto", "grupo_designado", "prioridade", "reasons"
     )
@@ -107,7 +113,7 @@ def gold_integrity_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_datamart_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the star schema and report each table, and the orphans if the gate failed."""
     silver_layer = silver.SilverLayer(trial_layer(spark, "silver"))
-    incidents = silver_layer.store_incidents(read_history(spark, data_dir))
+    incidents = silver_layer.store_incidents(spread(read_history(spark, data_dir)))
     layer = trial_layer(spark, "gold")
     try:
         gold.build_gold(layer, incidents)
@@ -141,11 +147,11 @@ def lakehouse_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def lakehouse_rerun_after_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the history, then the updates in a run that stops after bronze and is started again."""
     config = LakehouseConfig(trial_storage(spark), quarantine=True)
-    Lakehouse(spark, config).run([read_history(spark, data_dir)]).raise_for_failure()
+    Lakehouse(spark, config).run([spread(read_history(spark, data_dir))]).raise_for_failure()
 
     config = replace(config, calendar=EXTENDED_HISTORY)
     updates = read_updates(spark, data_dir)
-    Lakehouse(spark, config).run([updates], until="bronze").raise_for_failure()
+    Lakehouse(spark, config).run([updates], ["setup", "landing", "bronze"]).raise_for_failure()
     restarted = Lakehouse(spark, config)
     restarted.run().raise_for_failure()
     return restarted.inventory().drop("written")
@@ -197,7 +203,7 @@ def silver_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
         "kpi_violado_fonte",
         "canal",
     ]
-    current = CurrentIncidents(spark, scratch_folder(spark, "current"), columns)
+    current = CurrentIncidents(trial_layer(spark, "silver"), columns=columns)
     current.load(read_history(spark, data_dir))
     current.merge(read_updates(spark, data_dir))
     return current.read().drop("landed_at")
@@ -216,7 +222,7 @@ def dimension_stable_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_fact_late_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily aggregate after late and corrected incidents were worked into it."""
-    aggregate = DailyAggregate(spark, scratch_folder(spark, "daily"))
+    aggregate = DailyAggregate(trial_layer(spark, "gold"))
     aggregate.load(read_history(spark, data_dir))
     aggregate.refresh(read_updates(spark, data_dir))
     return aggregate.read()
@@ -224,7 +230,7 @@ def daily_fact_late_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_late_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the stored product series that the updates and one more month add or change."""
-    series = StoredSeries(spark, scratch_folder(spark, "series"), ["produto"])
+    series = StoredSeries(trial_layer(spark, "silver"), ["produto"])
     series.add(silver_incidents(spark, data_dir), HISTORY, batch=1)
     updates = silver.type_incidents(read_updates(spark, data_dir))
     return series.add(updates, EXTENDED_HISTORY, batch=2)
@@ -232,4 +238,4 @@ def series_late_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incident_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each incident's versions of status, team, priority and product, with validity periods."""
-    return change_history(read_deliveries(spark, data_dir), tie_break=["source_file", "is_update"])
+    return change_history(read_deliveries(spark, data_dir), tie_break=ARCHIVE_TIE_BREAK)

@@ -1,26 +1,22 @@
-"""Keep stored tables current from incremental extracts, without going through the history again."""
+"""Keep stored tables current from incremental extracts, without rewriting the history."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskhouse.domain import OPTIONAL_HEADERS, STANDARD_RULES, Period, ServiceRules
+from deskhouse.domain import DELIVERY_ORDER, OPTIONAL_HEADERS, STANDARD_RULES, Period, ServiceRules
 from deskhouse.functions.rules import counts_for_kpi
 from deskhouse.operators.frames import union_all
 from deskhouse.operators.joins import lookup, matching, null_safe_join
 from deskhouse.operators.latest import latest_per_key
 from deskhouse.plans.facts import DAILY_GRAIN, DAILY_TOTALS, daily_measures, daily_totals
-from deskhouse.plans.silver import (
-    DELIVERY_ORDER,
-    SILVER_COLUMNS,
-    incident_series,
-    with_typed_columns,
-)
+from deskhouse.plans.silver import SILVER_COLUMNS, incident_series, with_typed_columns
 from deskhouse.storage import files
+from deskhouse.storage.catalog import Layer
+from deskhouse.storage.incremental import IncrementalTable
 from deskhouse.storage.scratch import materialize
-from deskhouse.storage.versioned import VersionedTable
 
 _NUMBER = "numero_incidente"
 
@@ -40,7 +36,9 @@ class Changes:
 class CurrentIncidents:
     """A silver table with one row per incident: its latest delivery.
 
-    ``merge_action`` tells how a row relates to the initial load: kept, updated or inserted.
+    ``merge_action`` tells how a row relates to the initial load: kept, updated or inserted. The
+    load is stored in one bucket per shuffle partition, just as it leaves its only shuffle. Merges
+    and readers then shuffle nothing but the updates.
 
     Args:
         columns: the silver columns to store, beside the number and the delivery's lineage.
@@ -48,12 +46,13 @@ class CurrentIncidents:
 
     def __init__(
         self,
-        spark: SparkSession,
-        folder: str,
+        layer: Layer,
+        name: str = "incidentes_atuais",
         columns: Sequence[str] = (*SILVER_COLUMNS, *OPTIONAL_HEADERS),
         rules: ServiceRules = STANDARD_RULES,
     ) -> None:
-        self._table = VersionedTable(spark, folder, keys=[_NUMBER], cluster_by=[_NUMBER])
+        buckets = int(layer.spark.conf.get("spark.sql.shuffle.partitions"))
+        self._table = IncrementalTable(layer, name, [_NUMBER], buckets)
         self._columns = list(dict.fromkeys([_NUMBER, *columns, *DELIVERY_ORDER]))
         self._rules = rules
 
@@ -71,28 +70,33 @@ class CurrentIncidents:
 
     def merge(self, updates: DataFrame) -> Changes:
         """Insert new incidents and replace superseded ones. An older delivery never wins."""
-        offered = materialize(self._latest(updates))
-        rivals = materialize(matching(self.read(), offered, [_NUMBER]))
-        standing = rivals.select(
-            _NUMBER, F.struct(*DELIVERY_ORDER).alias("stored"), F.col("merge_action").alias("was")
-        )
+        before, offered = self.read(), materialize(self._latest(updates))
         delivery, stored, was = F.struct(*DELIVERY_ORDER), F.col("stored"), F.col("was")
+        standing = _with_number_in(before, offered).select(
+            _NUMBER, delivery.alias("stored"), F.col("merge_action").alias("was")
+        )
         # An update wins a tie with the initial load only, so merging it again changes nothing.
         wins = stored.isNull() | (delivery > stored) | ((delivery == stored) & (was == KEPT))
         action = F.when(was.isin(KEPT, UPDATED), UPDATED).otherwise(INSERTED)
-        winners = materialize(
-            lookup(offered, standing, _NUMBER)
-            .where(wins)
-            .select(*self._columns, action.alias("merge_action"))
+        winners = offered.join(standing, _NUMBER, "left").where(wins)
+        self._table.merge(
+            winners.select(*self._columns, action.alias("merge_action")), self.revision() + 1
         )
-        self._table.merge(winners, self.revision() + 1)
-        return Changes(removed=matching(rivals, winners, [_NUMBER]), added=winners)
+        added = self._table.last_written()
+        return Changes(removed=_with_number_in(before, added), added=added)
 
     def _latest(self, raw: DataFrame) -> DataFrame:
-        typed = with_typed_columns(raw, self._rules).select(*self._columns)
+        absent = [name for name in OPTIONAL_HEADERS if name not in raw.columns]
+        complete = raw.withColumns(dict.fromkeys(absent, F.lit(None).cast("string")))
+        typed = with_typed_columns(complete, self._rules).select(*self._columns)
         return latest_per_key(typed, [_NUMBER], DELIVERY_ORDER)
 
 
+def _with_number_in(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """By plain equality, since a null-safe join could not use the buckets."""
+    return lookup(rows, others.select(_NUMBER), _NUMBER, "left_semi")
+
+
 class DailyAggregate:
     """The daily KPI aggregate over each incident's latest delivery.
 
@@ -100,12 +104,10 @@ class DailyAggregate:
     each incident contributes.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, layer: Layer, name: str = "fato_diario_atual") -> None:
         inputs = [*DAILY_GRAIN, "entrou_kpi_flag_fonte", "kpi_violado_fonte", "duracao_segundos"]
-        self._incidents = CurrentIncidents(spark, files.join(folder, "incidents"), inputs)
-        self._totals = VersionedTable(
-            spark, files.join(folder, "totals"), keys=DAILY_GRAIN, cluster_by=DAILY_GRAIN
-        )
+        self._incidents = CurrentIncidents(layer, files.join(name, "incidents"), inputs)
+        self._totals = IncrementalTable(layer, files.join(name, "totals"), DAILY_GRAIN)
 
     def read(self) -> DataFrame:
         return daily_measures(self._totals.read())
@@ -144,16 +146,15 @@ class StoredSeries:
     needs no second look at the incidents.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, segment: Sequence[str]) -> None:
+    def __init__(self, layer: Layer, segment: Sequence[str]) -> None:
+        name = "_".join(["series_atuais", *segment])
         self._definition = incident_series(segment)
         self._keys = [self._definition.day, *segment]
-        self._counts = VersionedTable(spark, files.join(folder, "counts"))
-        self._series = VersionedTable(
-            spark, files.join(folder, "series"), keys=self._keys, cluster_by=self._keys
-        )
+        self._counts = IncrementalTable(layer, files.join(name, "counts"))
+        self._series = IncrementalTable(layer, files.join(name, "series"), self._keys)
 
     def read(self) -> DataFrame:
-        return self._series.read()
+        return self._series.read().drop("change_kind")
 
     def add(self, silver: DataFrame, calendar: Period, batch: int) -> DataFrame:
         """Count in further silver rows, upsert the series rows that change, and return those.
@@ -166,17 +167,17 @@ class StoredSeries:
         kpi_rows = silver.where(counts_for_kpi())
         self._counts.append(kpi_rows.groupBy(*self._keys).agg(F.count("*").alias(count)), batch)
         series = self._definition.build(self._counts.read(), calendar, weight=count)
-        if not self._series.exists():
-            self._series.replace(series)
-            return self.read().withColumn("change_kind", F.lit(INSERTED))
+        self._series.merge(self._changed(series))
+        return self._series.last_written()
 
+    def _changed(self, series: DataFrame) -> DataFrame:
+        if not self._series.exists():
+            return series.withColumn("change_kind", F.lit(INSERTED))
         values = F.struct(*[name for name in series.columns if name not in self._keys])
         stored = self.read().select(*self._keys, values.alias("stored"))
         kind = F.when(F.col("stored").isNull(), INSERTED).otherwise(UPDATED)
-        changed = materialize(
+        return (
             null_safe_join(series, stored, self._keys, "left")
             .where(~values.eqNullSafe(F.col("stored")))
             .select(*series.columns, kind.alias("change_kind"))
         )
-        self._series.merge(changed.drop("change_kind"))
-        return changed

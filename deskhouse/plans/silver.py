@@ -5,12 +5,21 @@ Doubtful rows are flagged, never dropped or corrected, so silver can always be s
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskhouse.concurrency import map_concurrently
-from deskhouse.domain import HISTORY, KNOWN_HEADERS, STANDARD_RULES, UNCLASSIFIED, YES, Period, ServiceRules
+from deskhouse.domain import (
+    DELIVERY_ORDER,
+    HISTORY,
+    STANDARD_RULES,
+    UNCLASSIFIED,
+    YES,
+    Period,
+    ServiceRules,
+)
 from deskhouse.functions.parsing import (
     parse_day,
     parse_integer,
@@ -27,8 +36,10 @@ from deskhouse.storage.catalog import Layer
 INCIDENTS_TABLE = "incidentes_tratados"
 QUARANTINE_TABLE = "incidentes_quarentena"
 CALENDAR_TABLE = "features_calendario"
+PRODUCT_SERIES_TABLE = "features_series_produto"
+CATEGORY_SERIES_TABLE = "features_series_categoria"
 # Table -> the columns that its series are segmented by.
-SERIES_TABLES = {"features_series_produto": ["produto"], "features_series_categoria": ["categoria"]}
+SERIES_TABLES = {PRODUCT_SERIES_TABLE: ["produto"], CATEGORY_SERIES_TABLE: ["categoria"]}
 SILVER_TABLES = (INCIDENTS_TABLE, CALENDAR_TABLE, *SERIES_TABLES)
 
 # The published columns of the typed incidents, in order.
@@ -60,17 +71,21 @@ SILVER_COLUMNS = (
     "duracao_suspeita",
 )
 
-# Of two deliveries of an incident, the one that sorts last by these columns counts.
-DELIVERY_ORDER = ("landed_at", "source_file")
-
 
 def with_typed_columns(raw: DataFrame, rules: ServiceRules = STANDARD_RULES) -> DataFrame:
     """Raw rows with all silver columns added, for jobs that need typed and raw values together.
 
     Only ``produto`` and ``categoria`` change: most monitoring alerts have neither, which is a class
-    of its own and no defect. Columns that a job doesn't use are never computed, and source columns
-    that it leaves out read as null.
+    of its own and no defect. Columns that a job doesn't use are never computed.
     """
+    for columns in _typing_steps(raw.sparkSession, rules):
+        raw = raw.withColumns(columns)
+    return raw
+
+
+@lru_cache(maxsize=8)
+def _typing_steps(session: SparkSession, rules: ServiceRules) -> list[dict[str, Column]]:
+    """The expressions take thousands of calls into the JVM to build, so a session keeps them."""
     priority, has_parent = F.col("prioridade_num"), F.col("tem_incidente_pai")
     values = {
         "numero_incidente": F.col("numero"),
@@ -93,8 +108,7 @@ def with_typed_columns(raw: DataFrame, rules: ServiceRules = STANDARD_RULES) ->
         "kpi_regra_divergente": counts_for_kpi() != F.col("entrou_kpi_flag_calculada"),
         "duracao_suspeita": counts_for_kpi() & (F.col("duracao_segundos") > plausible_limit),
     }
-    absent = {name: F.lit(None).cast("string") for name in KNOWN_HEADERS if name not in raw.columns}
-    return raw.withColumns(absent).withColumns(values).withColumns(by_the_rules).withColumns(doubts)
+    return [values, by_the_rules, doubts]
 
 
 def type_incidents(raw: DataFrame, rules: ServiceRules = STANDARD_RULES) -> DataFrame:
@@ -176,7 +190,9 @@ class SilverLayer:
                 QUARANTINE_TABLE: judged.where(~is_keyable),
             }
         )
-        received, *kept = map_concurrently(self.layer.spark, lambda rows: rows.count(), [raw, *stored.values()])
-        if sum(kept) != received:
-            raise RowsLostError(f"{received} rows came in, but {dict(zip(stored, kept))} are stored")
+        received, accepted, refused = map_concurrently(
+            self.layer.spark, lambda rows: rows.count(), [raw, *stored.values()]
+        )
+        if accepted + refused != received:
+            raise RowsLostError(f"of {received} rows, {accepted} passed and {refused} did not")
         return stored[INCIDENTS_TABLE]

@@ -1,6 +1,8 @@
 """Audits that follow incidents across extracts and layers."""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskhouse.functions.numbers import share, sum_or_zero
@@ -13,7 +15,7 @@ from deskhouse.operators.joins import lookup
 from deskhouse.operators.ordering import with_position
 
 # The columns whose values become dimension members, flags or model features.
-DRIFT_COLUMNS = (
+VOCABULARY_COLUMNS = (
     "prioridade",
     "produto",
     "categoria",
@@ -24,29 +26,33 @@ DRIFT_COLUMNS = (
 )
 
 
-def arrival_audit(deliveries: DataFrame) -> DataFrame:
+def arrival_audit(deliveries: DataFrame, tie_break: Sequence[str] = ("source_file",)) -> DataFrame:
     """Per extract, how many incidents it brought for the first time, again, or late.
 
-    An incident is late if it was already closed when an earlier extract landed. ``deliveries`` are
-    raw rows with ``is_update``, which breaks ties in favour of the history.
+    An incident is late if it was already closed when an earlier extract landed. Of deliveries that
+    landed together, the least by ``tie_break``, which starts with ``source_file``, is the first.
     """
-    arrival = F.struct("landed_at", "source_file", "is_update", parse_time(F.col("encerrado")).alias("closed"))
-    per_extract = deliveries.groupBy("numero", "source_file").agg(
-        F.count("*").alias("rows"), F.min(arrival).alias("arrival")
-    )
-    # Copies are folded by now, so the window sees an incident once per extract at most.
-    is_first = F.row_number().over(Window.partitionBy("numero").orderBy("arrival")) == 1
-    ranked = per_extract.select("rows", "arrival.*", is_first.alias("is_first"))
-    is_late = F.col("is_first") & (F.col("closed") < F.col("previous_landing"))
-    return (
-        lookup(ranked, _previous_landings(deliveries), "landed_at")
+    arrival = F.struct("landed_at", *tie_break, parse_time(F.col("encerrado")).alias("closed"))
+    firsts = deliveries.groupBy("numero").agg(F.min(arrival).alias("first")).select("first.*")
+    brought = (
+        lookup(firsts, _previous_landings(deliveries), "landed_at")
         .groupBy("source_file")
         .agg(
-            F.sum("rows").alias("row_count"),
-            F.count("*").alias("distinct_numbers"),
-            F.count_if("is_first").alias("first_deliveries"),
-            F.count_if(~F.col("is_first")).alias("redeliveries"),
-            F.count_if(is_late).alias("late_deliveries"),
+            F.count("*").alias("new"),
+            F.count_if(F.col("closed") < F.col("previous_landing")).alias("late"),
+        )
+    )
+    extracts = deliveries.groupBy("source_file").agg(
+        F.count("*").alias("row_count"), F.count_distinct("numero").alias("distinct_numbers")
+    )
+    return (
+        extracts.join(brought, "source_file", "left")
+        .fillna(0)
+        .select(
+            *extracts.columns,
+            F.col("new").alias("first_deliveries"),
+            (F.col("distinct_numbers") - F.col("new")).alias("redeliveries"),
+            F.col("late").alias("late_deliveries"),
         )
     )
 

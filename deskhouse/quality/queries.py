@@ -9,7 +9,7 @@ from deskhouse.plans.dimensions import member_dimensions
 from deskhouse.plans.facts import daily_fact, incident_fact
 from deskhouse.plans.silver import kpi_series, type_incidents
 from deskhouse.quality import audits, exploration
-from deskhouse.sources.archive import read_deliveries, read_history, read_updates
+from deskhouse.sources.archive import ARCHIVE_TIE_BREAK, read_deliveries, read_history, read_updates
 from deskhouse.storage.catalog import trial_layer
 
 
@@ -51,6 +51,11 @@ def profile_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.cardinalities(read_history(spark, data_dir), exploration.DIMENSION_CANDIDATES)
 
 
+def profile_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Misspelled values that split a dimension member or slip past a business rule."""
+    return profiling.spelling_variants(read_history(spark, data_dir), audits.VOCABULARY_COLUMNS)
+
+
 def kpi_rule_two_way(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, rows flagged for the KPI against the rule, and rows left out against it."""
     return exploration.kpi_rule_by_month(read_history(spark, data_dir))
@@ -84,12 +89,12 @@ def typing_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the new extracts differ from the history, column by column."""
     old, new = read_history(spark, data_dir), read_updates(spark, data_dir)
-    return profiling.drift(old, new, audits.DRIFT_COLUMNS)
+    return profiling.drift(old, new, audits.VOCABULARY_COLUMNS)
 
 
 def extract_arrival_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per extract, the incidents that are new, delivered again or late."""
-    return audits.arrival_audit(read_deliveries(spark, data_dir))
+    return audits.arrival_audit(read_deliveries(spark, data_dir), ARCHIVE_TIE_BREAK)
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 All functions take deliveries from `with_typed_columns` and use each incident's latest one.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskhouse.domain import BURST_GAP_SECONDS
@@ -12,7 +12,7 @@ from deskhouse.functions.times import SECONDS_PER_DAY
 from deskhouse.operators.frames import union_all
 from deskhouse.operators.graph import connected_components, follow_to_end
 from deskhouse.operators.joins import lookup
-from deskhouse.operators.sessions import time_slot, with_session
+from deskhouse.operators.sessions import with_event_session
 from deskhouse.operators.trailing import LookBack, with_trailing_counts
 from deskhouse.plans.silver import latest_incidents
 from deskhouse.storage.scratch import materialize
@@ -68,55 +68,38 @@ def outage_clusters(deliveries: DataFrame, gap_seconds: int = BURST_GAP_SECONDS)
     """Clusters of two or more incidents, linked by parents or by closeness in time on one item.
 
     Closeness is settled by sessions, without forming pairs. Only the parent links between different
-    sessions are left for the graph search, and clusters are summed from pre-aggregated cells.
+    sessions are left for the graph search, and clusters are summed from the sessions' totals.
     """
-    columns = ["incidente_pai", _ITEM, "dt_aberto", counts_for_kpi()]
-    # Incidents in one cell are certainly linked. One without an item or a time is a cell by itself.
-    cell = F.struct(
-        F.col(_ITEM).alias("item"),
-        F.when(F.col(_ITEM).isNull() | F.col("dt_aberto").isNull(), F.col("numero")).alias("loner"),
-        time_slot(F.col("dt_aberto"), gap_seconds).alias("slot"),
+    latest = latest_incidents(deliveries, ["incidente_pai", _ITEM, "dt_aberto", counts_for_kpi()])
+    incidents = materialize(
+        with_event_session(materialize(latest), _ITEM, "dt_aberto", gap_seconds, label="numero")
+    )
+    components = connected_components(_session_links(incidents))
+    sessions = incidents.groupBy(F.col("session").alias("node"), _ITEM).agg(
+        F.min("numero").alias("least_number"),
+        F.count("*").alias("incident_count"),
+        F.count_if(counts_for_kpi()).alias("kpi_count"),
+        F.min("dt_aberto").alias("first_opened"),
+        F.max("dt_aberto").alias("last_opened"),
     )
-    incidents = materialize(latest_incidents(deliveries, columns)).withColumn("cell", cell)
-    cells = _cells_with_sessions(incidents, gap_seconds)
-    components = connected_components(_session_links(incidents, cells))
     return (
-        lookup(cells, components, "node")
+        lookup(sessions, components, "node")
+        .where((F.col("incident_count") > 1) | F.col("component").isNotNull())
         .groupBy(F.coalesce("component", "node").alias("cluster"))
         .agg(
             F.min("least_number").alias("cluster_id"),
             F.sum("incident_count").alias("incident_count"),
-            F.count_distinct("cell.item").alias("item_count"),
+            F.count_distinct(_ITEM).alias("item_count"),
             F.sum("kpi_count").alias("kpi_count"),
             F.min("first_opened").alias("first_opened"),
             F.max("last_opened").alias("last_opened"),
         )
-        .where(F.col("incident_count") > 1)
         .drop("cluster")
     )
 
 
-def _cells_with_sessions(incidents: DataFrame, gap_seconds: int) -> DataFrame:
-    """The totals of each cell, and as ``node`` an id of its session. Storing fixes the ids."""
-    cells = incidents.groupBy("cell").agg(
-        F.min("numero").alias("least_number"),
-        F.count("*").alias("incident_count"),
-        F.count_if(counts_for_kpi()).alias("kpi_count"),
-        F.min("dt_aberto").alias("first_opened"),
-        F.max("dt_aberto").alias("last_opened"),
-    )
-    place = ["cell.item", "cell.loner"]
-    sessions = with_session(cells, place, "first_opened", "last_opened", gap_seconds)
-    node = F.min("cell_id").over(Window.partitionBy(*place, "session"))
-    numbered = sessions.withColumn("cell_id", F.monotonically_increasing_id())
-    return materialize(numbered.select(*cells.columns, node.alias("node")))
-
-
-def _session_links(incidents: DataFrame, cells: DataFrame) -> DataFrame:
+def _session_links(incidents: DataFrame) -> DataFrame:
     """Edges from each child's session to its parent's."""
-    children = incidents.select("incidente_pai", F.col("cell").alias("child")).dropna().distinct()
-    parents = incidents.select(F.col("numero").alias("incidente_pai"), F.col("cell").alias("parent"))
-    links = lookup(children, parents, "incidente_pai", "inner")
-    nodes = cells.select("cell", "node")
-    links = lookup(links, nodes.toDF("child", "a"), "child", "inner")
-    return lookup(links, nodes.toDF("parent", "b"), "parent", "inner").select("a", "b")
+    children = incidents.select("incidente_pai", F.col("session").alias("a")).dropna().distinct()
+    parents = incidents.select(F.col("numero").alias("incidente_pai"), F.col("session").alias("b"))
+    return lookup(children, parents, "incidente_pai", "inner").select("a", "b")

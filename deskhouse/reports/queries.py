@@ -2,19 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deskhouse.plans.dimensions import CATEGORY, DATE_TABLE, PRODUCT, date_dimension, member_dimensions
+from deskhouse.plans import dimensions
 from deskhouse.plans.facts import daily_fact
 from deskhouse.plans.silver import with_typed_columns
 from deskhouse.quality.exploration import DIMENSION_CANDIDATES
 from deskhouse.reports import dashboard, estimates, noise, outages, trends, workload
-from deskhouse.sources.archive import read_history
+from deskhouse.sources.archive import ARCHIVE_TIE_BREAK, read_deliveries, read_history
 
 
 def dashboard_kpi_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """KPI volume and violations by year, quarter and month, answered from the star schema."""
     silver = _typed_history(spark, data_dir)
-    dimensions = {DATE_TABLE: date_dimension(spark), **member_dimensions(silver, [PRODUCT, CATEGORY])}
-    return dashboard.kpi_rollup(daily_fact(silver, dimensions), dimensions)
+    members = dimensions.member_dimensions(silver, [dimensions.PRODUCT, dimensions.CATEGORY])
+    star = {dimensions.DATE_TABLE: dimensions.date_dimension(spark), **members}
+    return dashboard.kpi_rollup(daily_fact(silver, star), star)
 
 
 def breach_risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +28,11 @@ def resolution_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame
     return dashboard.duration_percentiles(_typed_history(spark, data_dir))
 
 
+def calendar_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A calendar of the period that the history covers, with each day's total and KPI volume."""
+    return trends.volume_calendar(_typed_history(spark, data_dir))
+
+
 def critical_priority_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly KPI volume of priorities 2 and 3 per product, against the four weeks before."""
     return trends.weekly_priority_trend(_typed_history(spark, data_dir))
@@ -57,6 +63,11 @@ def weekday_hour_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return workload.weekly_rhythm(_typed_history(spark, data_dir))
 
 
+def team_handovers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reassignments between each pair of teams, which point to misrouted incidents."""
+    return workload.handovers(read_deliveries(spark, data_dir), ARCHIVE_TIE_BREAK)
+
+
 def open_backlog_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's daily backlog of unfinished and overdue incidents."""
     return workload.daily_backlog(_typed_history(spark, data_dir))

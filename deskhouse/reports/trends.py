@@ -10,14 +10,25 @@ from deskhouse.domain import HISTORY, STABLE_PERIOD, Period
 from deskhouse.functions.numbers import share
 from deskhouse.functions.rows import named
 from deskhouse.functions.rules import counts_for_kpi
-from deskhouse.operators.calendar import fill_days
+from deskhouse.operators.calendar import fill_days, period_covered
 from deskhouse.operators.change_points import level_changes
-from deskhouse.plans.silver import incident_series
+from deskhouse.operators.joins import lookup
+from deskhouse.plans.silver import calendar_table, incident_series
 from deskhouse.quality.exploration import volume_counts
+from deskhouse.storage.scratch import materialize
 
 _COUNT = "qtd_incidentes"
 
 
+def volume_calendar(silver: DataFrame) -> DataFrame:
+    """Every day from the first opening to the last, with its attributes and its volumes."""
+    counts = {"total_rows": F.count("*"), "kpi_rows": F.count_if(counts_for_kpi())}
+    daily = materialize(silver.groupBy("data_abertura").agg(*named(counts)))
+    period = period_covered(daily, "data_abertura")
+    days = calendar_table(silver.sparkSession, period or HISTORY).where(F.lit(period is not None))
+    return lookup(days, daily, "data_abertura").fillna(0, list(counts))
+
+
 def weekly_priority_trend(
     silver: DataFrame,
     priorities: Sequence[int] = (2, 3),
@@ -29,7 +40,8 @@ def weekly_priority_trend(
     pair = ["produto", "prioridade_num"]
     day = F.col("data_abertura")
     counts = (
-        silver.where(counts_for_kpi() & F.col("prioridade_num").isin(*priorities) & weeks.contains(day))
+        silver.where(counts_for_kpi() & F.col("prioridade_num").isin(*priorities))
+        .where(weeks.contains(day))
         .groupBy(F.trunc(day, "week").alias("week_start"), *pair)
         .agg(F.count("*").alias(_COUNT))
     )

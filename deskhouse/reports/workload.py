@@ -1,6 +1,7 @@
 """The teams' workload: when incidents come in, and how many are left open."""
 
 from collections import Counter
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -9,9 +10,10 @@ from pyspark.sql import functions as F
 from deskhouse.domain import HISTORY, STABLE_PERIOD, Period
 from deskhouse.functions.numbers import share
 from deskhouse.functions.rows import as_rows
-from deskhouse.functions.rules import counts_for_kpi
+from deskhouse.functions.rules import counts_for_kpi, due_at
 from deskhouse.functions.times import utc_clock, utc_day
 from deskhouse.operators.calendar import SATURDAY, SUNDAY, fill_days
+from deskhouse.plans.history import change_history
 from deskhouse.plans.silver import latest_incidents
 
 _TEAM = "grupo_designado"
@@ -54,6 +56,18 @@ def _weekday_counts(period: Period) -> list[int]:
     return [counts[weekday] for weekday in range(7)]
 
 
+def handovers(deliveries: DataFrame, tie_break: Sequence[str] = ("source_file",)) -> DataFrame:
+    """How often incidents moved from one team to another between two extracts."""
+    previous_team = F.lag(_TEAM).over(Window.partitionBy("numero").orderBy("valid_from"))
+    return (
+        change_history(deliveries, [_TEAM], tie_break)
+        .withColumn("from_team", previous_team)
+        .where(F.col("version_number") > 1)
+        .groupBy("from_team", F.col(_TEAM).alias("to_team"))
+        .agg(F.count("*").alias("handovers"), F.count_distinct("numero").alias("incidents"))
+    )
+
+
 def daily_backlog(deliveries: DataFrame, calendar: Period = HISTORY) -> DataFrame:
     """Each team's unfinished and overdue incidents at the end of every day.
 
@@ -91,7 +105,7 @@ def _backlog_steps(incidents: DataFrame) -> DataFrame:
         _TEAM,
         utc_day(F.col("dt_aberto")).alias("opened"),
         utc_day(F.col("finished")).alias("finished"),
-        utc_day(F.timestamp_seconds(F.unix_seconds("dt_aberto") + F.col("sla_segundos"))).alias("due"),
+        utc_day(due_at()).alias("due"),
     )
     opened, finished, due = F.col("opened"), F.col("finished"), F.col("due")
     steps = [

@@ -1,31 +1,36 @@
-"""Read the archive: a folder holding past deliveries as Parquet tables named ``<table>.parquet``."""
+"""Read the archive: a folder of past deliveries as Parquet tables named ``<table>.parquet``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
 
-from deskhouse.operators.frames import union_all
+from deskhouse.domain import KNOWN_HEADERS, SOURCE_COLUMNS
+from deskhouse.operators.frames import core_count, union_all
+from deskhouse.sources.landing import text_schema
 from deskhouse.storage import files
 
+# Between deliveries that landed together, the update wins over the history's extract of that name.
+ARCHIVE_TIE_BREAK = ("source_file", "is_update")
 
-def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """An archived table. Its timestamps carry no zone but mean UTC, and are read as instants."""
-    path = files.join(data_dir, f"{table}.parquet")
-    fields = [
-        StructField(field.name, TimestampType()) if field.dataType == TimestampNTZType() else field
-        for field in spark.read.parquet(path).schema
-    ]
-    return spark.read.schema(StructType(fields)).parquet(path)
+_SHELVES_PER_CORE = 5
+
+
+def delivery_schema(source_columns: Iterable[str] = SOURCE_COLUMNS) -> StructType:
+    """Raw rows: the source columns as text, the extract they came in and when it landed."""
+    return text_schema([*source_columns, "source_file"]).add("landed_at", TimestampType())
 
 
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly extracts: the source columns as text, ``source_file`` and ``landed_at``."""
-    return read_table(spark, data_dir, "incidents")
+    """The monthly extracts, as raw rows."""
+    return spark.read.schema(delivery_schema()).parquet(_path(data_dir, "incidents"))
 
 
 def read_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incremental extracts that followed the history. They add the column ``canal``."""
-    return read_table(spark, data_dir, "incident_updates")
+    reader = spark.read.schema(delivery_schema(KNOWN_HEADERS))
+    return reader.parquet(_path(data_dir, "incident_updates"))
 
 
 def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,3 +41,30 @@ def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
             read_updates(spark, data_dir).withColumn("is_update", F.lit(True)),
         ]
     )
+
+
+def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Any archived table. Its timestamps carry no zone but mean UTC, and are read as instants."""
+    path = _path(data_dir, table)
+    fields = [
+        StructField(field.name, TimestampType()) if field.dataType == TimestampNTZType() else field
+        for field in spark.read.parquet(path).schema
+    ]
+    return spark.read.schema(StructType(fields)).parquet(path)
+
+
+def restore_text_files(archived: DataFrame, folder: str) -> None:
+    """Write the ``content`` of each archived ``file_id`` as a file of its own, in a new folder."""
+    # Spark lists a folder with one task per subfolder. Shelves keep that to a few tasks per core.
+    shelves = _SHELVES_PER_CORE * core_count(archived.sparkSession)
+    shelved = archived.select(F.pmod("file_id", shelves).alias("shelf"), "file_id", "content")
+    shelved.repartition(shelves, "shelf").write.partitionBy("shelf", "file_id").text(folder)
+
+
+def restored_file_id(path: str) -> Column:
+    """The ``file_id``, as text, of a file that `restore_text_files` wrote."""
+    return F.regexp_extract(path, r"/file_id=([^/]+)/[^/]+$", 1)
+
+
+def _path(data_dir: str, table: str) -> str:
+    return files.join(data_dir, f"{table}.parquet")

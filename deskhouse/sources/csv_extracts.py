@@ -6,8 +6,9 @@ account of bad records, so they are split with regular expressions instead, stil
 Every quantifier is possessive: matching takes linear time and no stack, however long a field is.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from deskhouse.domain import REQUIRED_HEADERS
 from deskhouse.sources.headers import header_fault, header_positions, missing_headers, pick_columns
@@ -23,9 +24,9 @@ _FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?:\A\uFEFF)?+({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 
 
-def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
+def read_csv_folder(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """One row per file in the folder or below: its text as ``content``, and ``source_file``."""
-    return spark.read.text(folder, wholetext=True, recursiveFileLookup=True).select(
+    return reader.text(folder, wholetext=True, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("content")
     )
 

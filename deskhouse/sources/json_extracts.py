@@ -1,7 +1,8 @@
 """Read JSON-lines extracts: one flat object per line, keyed by source headers."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import ArrayType
 
 from deskhouse.domain import KNOWN_HEADERS
@@ -11,9 +12,9 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "_end_of_line"
 
 
-def read_json_folder(spark: SparkSession, folder: str) -> DataFrame:
+def read_json_folder(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """One row per line: ``payload`` and ``source_file``. Large files are read by many tasks."""
-    return spark.read.text(folder).select(
+    return reader.text(folder, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("payload")
     )
 

@@ -4,14 +4,15 @@ Strings throughout keep extracts compatible. With inferred types, a column that
 in one file and numeric in the next would stop the ingest.
 """
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from deskhouse.domain import KNOWN_HEADERS, REQUIRED_HEADERS
+from deskhouse.domain import DELIVERY_ORDER, KNOWN_HEADERS, REQUIRED_HEADERS
 from deskhouse.functions.formatting import as_text
 from deskhouse.functions.rows import quoted
 from deskhouse.storage import files
@@ -21,76 +22,106 @@ from deskhouse.storage import files
 REASON = "reason"
 REFUSED_TEXT = "refused_text"
 
+# What every landing file holds at least.
+LANDED_COLUMNS = (*REQUIRED_HEADERS.values(), *DELIVERY_ORDER)
+
 
 class MissingColumnsError(ValueError):
     """An extract lacks some of the required columns."""
 
 
 class LandingZone:
-    """A folder that is only ever added to: each delivery gets a new subfolder."""
+    """A folder that is only ever added to.
+
+    Each *delivery* is a new subfolder that appears when it is complete and never changes after.
+    Another system may put its own all-string Parquet files or folders beside them in the same way.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
+        self.folder = folder
+        self.uploads_folder = files.join(folder, "uploads")
         self.incidents_folder = files.join(folder, "incidentes")
         self.refused_folder = files.join(folder, "refused")
 
     def create(self) -> "LandingZone":
-        files.make_folder(self.spark, self.incidents_folder)
+        for folder in (self.uploads_folder, self.incidents_folder, self.refused_folder):
+            files.make_folder(self.spark, folder)
         return self
 
-    def land(self, rows: DataFrame, file_per: str | None = None) -> None:
+    def land(
+        self, rows: DataFrame, delivery: str | None = None, file_per: str | None = None
+    ) -> None:
         """Store the rows as text under the source headers. Further columns keep their names.
 
         Args:
             rows: columns of any flat type, under their short names or their source headers.
+                ``source_file`` and ``landed_at`` default to the delivery's name and the time now.
+            delivery: a name that makes the call repeatable: a delivery that exists is left as is.
             file_per: a column whose values must not share a file.
         """
+        delivery = delivery or _new_delivery_name()
         rows = rows.withColumnsRenamed(KNOWN_HEADERS)
         present = set(rows.columns)
         if missing := [header for header in REQUIRED_HEADERS.values() if header not in present]:
             raise MissingColumnsError(f"the extract lacks the columns {missing}")
-        text = rows.select(
-            *[as_text(F.col(quoted(f.name)), f.dataType).alias(f.name) for f in rows.schema]
-        )
+        lineage = {"source_file": F.lit(delivery), "landed_at": F.current_timestamp()}
+        rows = rows.withColumns({name: lineage[name] for name in lineage if name not in present})
+        typed = [field for field in rows.schema if field.dataType != StringType()]
+        text = rows.withColumns({f.name: as_text(rows[quoted(f.name)], f.dataType) for f in typed})
         if file_per:
             # A digest is always a valid folder name, which the value itself may not be.
-            writer = text.withColumn("extract", F.md5(file_per)).write.partitionBy("extract")
+            writer = text.withColumn("_extract", F.md5(file_per)).write.partitionBy("_extract")
         else:
             writer = text.write
-        writer.parquet(_new_delivery(self.incidents_folder))
+        self._deliver(writer, files.join(self.incidents_folder, delivery))
 
-    def receive(self, upload: DataFrame) -> None:
-        """Land an upload. Of screened rows, the refused ones are set aside with their reason."""
-        if REASON not in upload.columns:
-            self.land(upload)
-            return
+    def receive(self, screened: DataFrame, delivery: str | None = None) -> None:
+        """`land` the accepted rows of a format reader, and set the others aside with the reason."""
+        delivery = delivery or _new_delivery_name()
         is_refused = F.col(REASON).isNotNull()
-        upload.persist()
+        screened.persist()
         try:
-            refused = upload.where(is_refused).drop(*KNOWN_HEADERS)
-            refused.write.parquet(_new_delivery(self.refused_folder))
-            self.land(upload.where(~is_refused).drop(REASON, REFUSED_TEXT))
+            refused = screened.where(is_refused).drop(*KNOWN_HEADERS)
+            self._deliver(refused.write, files.join(self.refused_folder, delivery))
+            self.land(screened.where(~is_refused).drop(REASON, REFUSED_TEXT), delivery)
         finally:
-            upload.unpersist()
+            screened.unpersist()
+
+    def deliveries(self) -> list[str]:
+        return files.list_names(self.spark, self.incidents_folder)
+
+    def columns(self, deliveries: Sequence[str]) -> list[str]:
+        """Every column that a file of these deliveries has, from the files' footers."""
+        folders = [files.join(self.incidents_folder, name) for name in deliveries]
+        schema = self._read_merged(folders, LANDED_COLUMNS).schema
+        if typed := [field.name for field in schema if field.dataType != StringType()]:
+            raise ValueError(f"landing files must hold text only, but {typed} are typed")
+        return schema.names
 
     def read(self) -> DataFrame:
         """All landed rows, with every column that any file has."""
-        try:
-            return self._read_merged(self.incidents_folder)
-        except AnalysisException as error:
-            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-                raise
-            return self.spark.createDataFrame([], text_schema(list(REQUIRED_HEADERS.values())))
+        return self._read_merged([self.incidents_folder], LANDED_COLUMNS)
 
     def read_refused(self) -> DataFrame:
         """The files, records and lines that were set aside: lineage, reason and text."""
-        return self._read_merged(self.refused_folder)
+        return self._read_merged([self.refused_folder], ["source_file", REASON, REFUSED_TEXT])
+
+    def _deliver(self, writer: DataFrameWriter, target: str) -> None:
+        if not files.exists(self.spark, target):
+            with files.drafted(self.spark, self.folder, target) as draft:
+                writer.parquet(draft)
 
-    def _read_merged(self, folder: str) -> DataFrame:
-        return self.spark.read.parquet(folder, mergeSchema=True, recursiveFileLookup=True)
+    def _read_merged(self, folders: Sequence[str], columns_if_empty: Sequence[str]) -> DataFrame:
+        try:
+            return self.spark.read.parquet(*folders, mergeSchema=True, recursiveFileLookup=True)
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return self.spark.read.schema(text_schema(columns_if_empty)).parquet(*folders)
 
 
-def text_schema(columns: list[str]) -> StructType:
+def text_schema(columns: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in columns])
 
 
@@ -99,5 +130,5 @@ def with_short_names(rows: DataFrame) -> DataFrame:
     return rows.withColumnsRenamed({header: name for name, header in KNOWN_HEADERS.items()})
 
 
-def _new_delivery(folder: str) -> str:
-    return files.join(folder, files.unique_name(f"{datetime.now(UTC):%Y%m%dT%H%M%S}"))
+def _new_delivery_name() -> str:
+    return files.unique_name(f"{datetime.now(UTC):%Y%m%dT%H%M%S}")

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from deskhouse.domain import KNOWN_HEADERS, SOURCE_COLUMNS
 from deskhouse.operators.frames import spread, union_all
-from deskhouse.sources.archive import read_table
+from deskhouse.sources.archive import read_table, restore_text_files, restored_file_id
 from deskhouse.sources.csv_extracts import check_csv_shapes, read_csv_folder, screen_csv
 from deskhouse.sources.json_extracts import screen_json
-from deskhouse.sources.landing import LandingZone, with_short_names
+from deskhouse.sources.landing import REASON, LandingZone, with_short_names
 from deskhouse.sources.workbooks import screen_workbooks
 from deskhouse.storage.scratch import scratch_folder
 
@@ -32,13 +32,10 @@ def landing_convert_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_csv_multiline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sound records of all acceptable CSV extracts, read as files from an upload folder."""
-    uploads = scratch_folder(spark, "uploads")
-    extracts = read_table(spark, data_dir, "incident_csv_files").select("file_id", "content")
-    spread(extracts).write.partitionBy("file_id").mode("append").text(uploads)
-
     zone = _trial_zone(spark)
-    file_id = F.regexp_extract("source_file", r"/file_id=([^/]+)/[^/]+$", 1)
-    zone.receive(screen_csv(read_csv_folder(spark, uploads).withColumn("file_id", file_id)))
+    restore_text_files(read_table(spark, data_dir, "incident_csv_files"), zone.uploads_folder)
+    uploads = read_csv_folder(spark.read, zone.uploads_folder)
+    zone.receive(screen_csv(uploads.withColumn("file_id", restored_file_id("source_file"))))
     return with_short_names(zone.read()).select(F.col("file_id").cast("bigint"), *KNOWN_HEADERS)
 
 
@@ -51,7 +48,7 @@ def landing_shape_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every JSON line: with its values if it landed, without if it was set aside."""
     zone = _trial_zone(spark)
-    lines = read_table(spark, data_dir, "incident_json_lines")
+    lines = spread(read_table(spark, data_dir, "incident_json_lines"))
     zone.receive(screen_json(lines.select("line_id", "source_file", "payload")))
     outcomes = [
         with_short_names(zone.read()).withColumn("accepted", F.lit(True)),
@@ -61,5 +58,22 @@ def landing_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(numbered).select("line_id", "accepted", *KNOWN_HEADERS)
 
 
+def landing_refusals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What landing would set aside, per extract and reason, to send back to whoever made it."""
+    readers = {
+        "workbook": (screen_workbooks, "incident_workbooks"),
+        "csv": (screen_csv, "incident_csv_files"),
+        "json": (screen_json, "incident_json_lines"),
+    }
+    screened = union_all(
+        screen(read_table(spark, data_dir, table)).select(
+            F.lit(source_format).alias("source_format"), "source_file", REASON
+        )
+        for source_format, (screen, table) in readers.items()
+    )
+    counts = screened.groupBy(screened.columns).agg(F.count(REASON).alias("refused"))
+    return counts.where(F.col("refused") > 0)
+
+
 def _trial_zone(spark: SparkSession) -> LandingZone:
     return LandingZone(spark, scratch_folder(spark, "landing"))

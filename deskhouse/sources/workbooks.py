@@ -8,12 +8,13 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from deskhouse.operators.frames import spread
+from deskhouse.operators.frames import core_count
 from deskhouse.sources import xlsx
 from deskhouse.sources.headers import header_fault, header_positions, pick_columns
 from deskhouse.sources.landing import REASON, REFUSED_TEXT
@@ -21,6 +22,7 @@ from deskhouse.sources.landing import REASON, REFUSED_TEXT
 # The sheet on which the ticketing system exports incidents.
 INCIDENT_SHEET = "Dataset Geral"
 
+_BINARY_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 _ROWS_PER_CHUNK = 2000
 _CHUNK_COLUMNS = (
     "fault string, header array<string>, rows array<struct<sheet_row int, cells array<string>>>"
@@ -30,9 +32,9 @@ _CHUNK_COLUMNS = (
 cloudpickle.register_pickle_by_value(xlsx)
 
 
-def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per .xlsx file: its bytes as ``content``, and ``source_file``."""
-    found = spark.read.load(folder, format="binaryFile", pathGlobFilter="*.xlsx")
+def read_workbook_folder(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """One row per file in the folder or below: its bytes as ``content``, and ``source_file``."""
+    found = reader.load(folder, "binaryFile", _BINARY_FILE_COLUMNS, recursiveFileLookup=True)
     return found.select(F.col("path").alias("source_file"), "content")
 
 
@@ -44,7 +46,9 @@ def screen_workbooks(workbooks: DataFrame, sheet: str = INCIDENT_SHEET) -> DataF
     """
     lineage = [name for name in workbooks.columns if name != "content"]
     header = F.col("header")
-    chunks = _decode(spread(workbooks), sheet).withColumns(
+    # Decoding costs a thousand times more than moving the zipped bytes, so evening out always pays.
+    shared_out = workbooks.repartition(core_count(workbooks.sparkSession))
+    chunks = _decode(shared_out, sheet).withColumns(
         {REASON: F.coalesce("fault", header_fault(header)), "positions": header_positions(header)}
     )
     is_accepted, is_opening_chunk = F.col(REASON).isNull(), F.col("rows").isNull()

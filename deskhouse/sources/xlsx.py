@@ -4,6 +4,7 @@ import io
 import math
 import posixpath
 import re
+import string
 import zipfile
 import zlib
 from collections.abc import Iterator
@@ -16,7 +17,6 @@ from xml.etree.ElementTree import Element
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 _ESCAPED_CHARACTER = re.compile(r"_x((?![Dd][89A-Fa-f])[0-9A-Fa-f]{4})_")
-_COLUMN_LETTERS = re.compile(r"[A-Z]{1,3}")
 # What a broken archive, broken XML, or a missing part or value raises on the way.
 _SIGNS_OF_DAMAGE = (
     zipfile.BadZipFile,
@@ -52,8 +52,10 @@ class _Workbook:
         self._parts = {}
         for link in self._elements("xl/_rels/workbook.xml.rels", "Relationship"):
             part = posixpath.normpath(posixpath.join("/xl", link.attrib["Target"])).lstrip("/")
-            self._parts[link.attrib["Id"]] = self._parts[posixpath.basename(link.attrib["Type"])] = part
-        self._strings = [_rich_text(s) for s in self._elements(self._parts.get("sharedStrings"), "si")]
+            kind = posixpath.basename(link.attrib["Type"])
+            self._parts[link.attrib["Id"]] = self._parts[kind] = part
+        shared = self._elements(self._parts.get("sharedStrings"), "si")
+        self._strings = [_rich_text(item) for item in shared]
         self._date_styles = self._find_date_styles(self._parts.get("styles"))
         settings = self._elements("xl/workbook.xml", "workbookPr")
         from_1904 = any(setting.get("date1904") in ("1", "true") for setting in settings)
@@ -72,10 +74,12 @@ class _Workbook:
                 yield number, [values.get(column) for column in range(max(values) + 1)]
 
     def _cell_text(self, cell: Element) -> str | None:
-        content = {_local_name(child.tag): child for child in cell}
-        if "is" in content:
-            return _rich_text(content["is"])
-        value = content["v"].text if "v" in content else None
+        value = None
+        for child in cell:
+            if child.tag.endswith("}v"):
+                value = child.text
+            elif child.tag.endswith("}is"):
+                return _rich_text(child)
         if not value:
             return None
         match cell.get("t", "n"):
@@ -93,7 +97,7 @@ class _Workbook:
 
     def _sheet_part(self, name: str) -> str:
         for sheet in self._elements("xl/workbook.xml", "sheet"):
-            attributes = {_local_name(key): value for key, value in sheet.attrib.items()}
+            attributes = {key.rpartition("}")[2]: value for key, value in sheet.attrib.items()}
             if attributes["name"] == name:
                 return self._parts[attributes["id"]]
         raise UnreadableWorkbook(f"no sheet named {name!r}")
@@ -122,18 +126,11 @@ class _Workbook:
                     element.clear()
 
 
-def _local_name(tag: str) -> str:
-    return tag.rpartition("}")[2]
-
-
 def _column_index(address: str, default: int) -> int:
-    letters = _COLUMN_LETTERS.match(address)
-    if not letters:
-        return default
-    index = 0
-    for letter in letters.group():
-        index = index * 26 + ord(letter) - ord("A") + 1
-    return index - 1
+    number = 0
+    for letter in address[:3].rstrip(string.digits):
+        number = number * 26 + string.ascii_uppercase.index(letter) + 1
+    return number - 1 if number else default
 
 
 def _rich_text(item: Element) -> str:

@@ -1,9 +1,10 @@
 """Lakehouse layers as catalog schemas, in managed or external storage."""
 
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -41,6 +42,11 @@ class Storage:
             raise ValueError("external storage needs a root folder")
 
 
+class Buckets(NamedTuple):
+    count: int
+    columns: Sequence[str]
+
+
 @dataclass(frozen=True)
 class Layer:
     """One schema of the lakehouse and the tables in it."""
@@ -80,11 +86,14 @@ class Layer:
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace the table's rows and schema, and return it as stored.
 
-        An external table is written to a new folder and switched over when that is complete, so a
-        failed write leaves the previous table in place.
+        The rows are written elsewhere first and take over the name when they are complete. A failed
+        write thus leaves the previous table in place, and the rows may be derived from that table.
         """
         if self.storage.mode == MANAGED:
-            rows.write.saveAsTable(self.qualified(table), format="parquet", mode="overwrite")
+            with self._passing_name() as draft:
+                rows.write.saveAsTable(draft, format="parquet")
+                self.withdraw(table)
+                self.spark.sql(f"ALTER TABLE {draft} RENAME TO {quoted(table)}")
         else:
             folder = self.folder(table, files.unique_name("edition"))
             rows.write.parquet(folder)
@@ -105,6 +114,36 @@ class Layer:
         """Take the table out of the catalog, if it is there."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
 
+    def write_bucketed(self, rows: DataFrame, folder: str, buckets: Buckets) -> None:
+        """Write to a new folder such that joins on the bucket columns need not shuffle the rows.
+
+        Spark knows buckets only through the catalog, so the folder has a table name for a moment.
+        """
+        count, columns = buckets
+        writer = rows.repartition(count, *columns).write.bucketBy(count, *columns)
+        with self._passing_name() as table:
+            writer.saveAsTable(table, format="parquet", path=folder)
+
+    def read_bucketed(self, folder: str, schema: StructType, buckets: Buckets) -> DataFrame:
+        """Read what `write_bucketed` wrote with the same buckets."""
+        columns = ", ".join(map(quoted, buckets.columns))
+        with self._passing_name() as table:
+            self.spark.sql(
+                f"CREATE TABLE {table} ({schema.toDDL()}) USING parquet"
+                f" CLUSTERED BY ({columns}) INTO {buckets.count} BUCKETS LOCATION :folder",
+                {"folder": folder},
+            )
+            return self.spark.table(table)
+
+    @contextmanager
+    def _passing_name(self) -> Iterator[str]:
+        """A new table name, which is taken out of the catalog again on leaving."""
+        table = f"draft_{uuid.uuid4().hex}"
+        try:
+            yield self.qualified(table)
+        finally:
+            self.withdraw(table)
+
 
 def trial_storage(spark: SparkSession) -> Storage:
     """External storage in the scratch folder, under schema names that nothing else uses."""

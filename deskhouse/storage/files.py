@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from typing import Any
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def join(folder: str, *names: str) -> str:
@@ -45,6 +45,11 @@ def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[
         filesystem.delete(path, True)
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    filesystem, path = _resolve(spark, location)
+    return filesystem.exists(path)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without those that Spark hides; none if it doesn't exist."""
     filesystem, path = _resolve(spark, folder)
@@ -54,10 +59,32 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
-def file_size(spark: SparkSession, uri: str) -> int:
-    """The bytes in a file, named as `DataFrame.inputFiles` names it."""
-    filesystem, path = _resolve(spark, _java_class(spark, "java.net.URI")(uri))
-    return filesystem.getFileStatus(path).getLen()
+def reads_at_most(rows: DataFrame, limit_bytes: int) -> bool:
+    """Whether the rows come from files that together fit the limit. Measuring stops beyond it."""
+    spark = rows.sparkSession
+    data_files = rows.inputFiles()
+    for uri in data_files:
+        filesystem, path = _resolve(spark, _java_class(spark, "java.net.URI")(uri))
+        limit_bytes -= filesystem.getFileStatus(path).getLen()
+        if limit_bytes < 0:
+            return False
+    return bool(data_files)
+
+
+@contextmanager
+def drafted(spark: SparkSession, drafts_folder: str, target: str) -> Iterator[str]:
+    """A new path to write to, which is renamed to ``target`` once the writing has succeeded.
+
+    Raises:
+        FileExistsError: the target exists. Nothing is ever overwritten.
+    """
+    draft = join(drafts_folder, unique_name("_draft"))
+    yield draft
+    filesystem, source = _resolve(spark, draft)
+    _, destination = _resolve(spark, target)
+    filesystem.mkdirs(destination.getParent())
+    if filesystem.exists(destination) or not filesystem.rename(source, destination):
+        raise FileExistsError(f"another writer has created {target}")
 
 
 def read_json(spark: SparkSession, file: str) -> Any:
@@ -71,15 +98,13 @@ def read_json(spark: SparkSession, file: str) -> Any:
 
 def create_json(spark: SparkSession, folder: str, name: str, content: Any) -> None:
     """Create a JSON file that readers see whole or not at all. An existing file is an error."""
-    filesystem, target = _resolve(spark, join(folder, name))
-    _, draft = _resolve(spark, join(folder, unique_name("_draft")))
-    stream = filesystem.create(draft, False)
-    try:
-        stream.write(json.dumps(content).encode())
-    finally:
-        stream.close()
-    if filesystem.exists(target) or not filesystem.rename(draft, target):
-        raise FileExistsError(f"another writer has created {join(folder, name)}")
+    with drafted(spark, folder, join(folder, name)) as draft:
+        filesystem, path = _resolve(spark, draft)
+        stream = filesystem.create(path, False)
+        try:
+            stream.write(json.dumps(content).encode())
+        finally:
+            stream.close()
 
 
 def _resolve(spark: SparkSession, location: str | JavaObject) -> tuple[JavaObject, JavaObject]:

@@ -5,7 +5,7 @@ Nothing here lives on an executor's disk or in its memory, so losing an executor
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +22,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return files.application_folder(spark, _shared_folder(spark), f"deskhouse-{purpose}")
 
 
+def temporary_scratch_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[str]:
+    """A new shared folder, which lasts until the ``with`` block ends."""
+    return files.temporary_folder(spark, _shared_folder(spark), f"deskhouse-{purpose}")
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Discard on leaving what is materialized inside, so that repeated work doesn't pile up files.
@@ -29,7 +34,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     Inside, rows are read back through ``spark``. That frees a micro-batch from its stream's
     session, in which adaptive execution may be switched off.
     """
-    with files.temporary_folder(spark, _shared_folder(spark), "deskhouse-scope") as folder:
+    with temporary_scratch_folder(spark, "scope") as folder:
         token = _scope.set((spark, folder))
         try:
             yield

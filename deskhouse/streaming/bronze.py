@@ -1,18 +1,30 @@
 """Bronze: every landed row, exactly once, as text under its source headers, with lineage."""
 
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
-from deskhouse.sources.landing import LandingZone, text_schema
+from deskhouse.functions.parsing import parse_time
+from deskhouse.sources.landing import LANDED_COLUMNS, LandingZone, text_schema, with_short_names
 from deskhouse.storage import files
 from deskhouse.storage.catalog import Layer
 from deskhouse.storage.journal import Journal
-from deskhouse.streaming.runner import follow_folder, run_available, run_one_batch
+from deskhouse.streaming.runner import file_stream, run_available, run_one_batch
 
 BRONZE_TABLE = "incidentes"
 
 
+@dataclass(frozen=True)
+class _Generation:
+    """What is remembered between runs: the columns, and the deliveries they were taken from."""
+
+    name: str
+    columns: Sequence[str] = LANDED_COLUMNS
+    inspected: Sequence[str] = ()
+
+
 class BronzeTable:
     """An append-only catalog table that is fed from a landing zone.
 
@@ -25,54 +37,75 @@ class BronzeTable:
         self._layer = layer
         self._landing = landing
         self._table = table
+        self._runs = Journal(layer.spark, layer.folder(table, "_runs"))
 
     def read(self) -> DataFrame:
         return self._layer.read(self._table)
 
+    def generation(self) -> str:
+        """A name that changes with every reset."""
+        number, record = self._runs.latest()
+        if not number:
+            raise FileNotFoundError(f"nothing has been ingested into {self._table}")
+        return _Generation(**record).name
+
+    def follow(self) -> DataFrame:
+        """The committed rows of the current generation, as a stream."""
+        data = self._layer.folder(self._table, self.generation(), "data")
+        return file_stream(self._layer.spark).schema(self.read().schema).parquet(data)
+
     def ingest(
         self, reset: bool = False, files_per_batch: int | None = None, one_batch: bool = False
     ) -> None:
         """Append the files that have landed since the last run, then stop.
 
-        Columns that new files bring are added to the table; older rows read null in them.
+        Columns that new files bring are added to the table; older rows read null in them. They are
+        looked up as the run starts, so let landing finish first.
 
         Args:
             reset: start from an empty table and ingest every landed file again.
             files_per_batch: commit in steps of this many files, so that a stop loses little work.
             one_batch: stop after the first step. The next run carries on from there.
         """
-        run, generation, columns = self._begin_run(reset)
-        folder = self._layer.folder(self._table, generation)
-        data = files.join(folder, "data")
-        landed = follow_folder(
-            self._layer.spark, self._landing.incidents_folder, text_schema(columns), files_per_batch
+        last_run, record = self._runs.latest()
+        if reset or not last_run:
+            record = {"name": files.unique_name("generation")}
+        generation = self._widened(_Generation(**record))
+        self._runs.add(last_run + 1, asdict(generation))
+
+        reader = file_stream(self._layer.spark, files_per_batch)
+        landed = reader.schema(text_schema(generation.columns)).parquet(
+            self._landing.incidents_folder
         )
         rows = landed.withColumns(
             {
                 "_ingested_at": F.current_timestamp(),
                 "_source_file": F.col("_metadata.file_path"),
-                "_ingest_run": F.lit(run),
+                "_ingest_run": F.lit(last_run + 1),
             }
         )
-        writer = rows.writeStream.format("parquet").option("path", data)
-        execute = run_one_batch if one_batch else run_available
-        execute(writer, files.join(folder, "progress"))
+        folder = self._layer.folder(self._table, generation.name)
+        data = files.join(folder, "data")
+        run = run_one_batch if one_batch else run_available
+        run(rows.writeStream.format("parquet").option("path", data), files.join(folder, "progress"))
         self._layer.attach(self._table, data, rows.schema)
 
-    def _begin_run(self, reset: bool) -> tuple[int, str, list[str]]:
-        """Record the run, with the remembered columns widened by those now found in landing."""
-        runs = Journal(self._layer.spark, self._layer.folder(self._table, "_runs"))
-        number, last = runs.latest()
-        if reset or not last:
-            last = {"generation": files.unique_name("generation"), "columns": []}
-        known = {name.lower() for name in last["columns"]}
-        added = [name for name in self._landed_columns() if name.lower() not in known]
-        columns = last["columns"] + added
-        runs.add(number + 1, {"generation": last["generation"], "columns": columns})
-        return number + 1, last["generation"], columns
-
-    def _landed_columns(self) -> list[str]:
-        schema = self._landing.read().schema
-        if typed := [field.name for field in schema if field.dataType != StringType()]:
-            raise ValueError(f"landing files must hold text only, but {typed} are typed")
-        return schema.names
+    def _widened(self, generation: _Generation) -> _Generation:
+        """Add the columns of the new deliveries. Those seen before are not opened again."""
+        deliveries = self._landing.deliveries()
+        unseen = sorted(set(deliveries) - set(generation.inspected))
+        if not unseen:
+            return generation
+        known = {name.lower() for name in generation.columns}
+        added = [name for name in self._landing.columns(unseen) if name.lower() not in known]
+        return _Generation(generation.name, [*generation.columns, *added], deliveries)
+
+
+def as_deliveries(bronze: DataFrame) -> DataFrame:
+    """Bronze rows as the jobs take them: under their short names, with ``landed_at`` as a time."""
+    return with_short_names(bronze).withColumns(
+        {
+            "landed_at": F.coalesce(parse_time(F.col("landed_at")), "_ingested_at"),
+            "source_file": F.coalesce("source_file", "_source_file"),
+        }
+    )

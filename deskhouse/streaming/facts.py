@@ -1,46 +1,47 @@
 """Live jobs that keep the facts current between rebuilds of gold."""
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from deskhouse.domain import SOURCE_COLUMNS
 from deskhouse.plans.dimensions import MEMBER_DIMENSIONS, Dimensions
 from deskhouse.plans.facts import DAILY_GRAIN, FACT_COLUMNS, daily_measures, daily_totals, with_keys
 from deskhouse.plans.silver import with_typed_columns
-from deskhouse.storage.versioned import VersionedTable
-from deskhouse.streaming.job import LiveJob
+from deskhouse.streaming.job import LiveJob, TableJob
 
 
+@dataclass(frozen=True)
 class FactAppender(LiveJob):
     """Appends each arriving row to a fact, keyed by the published dimensions.
 
     A row with a member that the dimensions lack is kept and marked ``needs_keys``.
     """
 
-    input_columns = (*SOURCE_COLUMNS, "source_file")
+    name = "appended_fact"
 
-    def __init__(self, spark: SparkSession, folder: str, dimensions: Dimensions) -> None:
-        super().__init__(spark, folder)
-        self._dimensions = dimensions
-        self._fact = VersionedTable(spark, self.path("fact"))
+    dimensions: Dimensions = field(kw_only=True)
 
-    def prepare(self, deliveries: DataFrame) -> DataFrame:
-        keys = F.array(*[F.col(each.key).isNull() for each in MEMBER_DIMENSIONS])
-        return with_keys(with_typed_columns(deliveries), self._dimensions).select(
-            *FACT_COLUMNS, "source_file", F.array_contains(keys, True).alias("needs_keys")
+    def writer(self, deliveries: DataFrame) -> DataStreamWriter:
+        lacks_key = F.array(*[F.col(each.key).isNull() for each in MEMBER_DIMENSIONS])
+        fact = with_keys(with_typed_columns(deliveries, self.rules), self.dimensions).select(
+            *FACT_COLUMNS, "source_file", F.array_contains(lacks_key, True).alias("needs_keys")
         )
-
-    def store(self, rows: DataFrame, batch: int) -> None:
-        self._fact.append(rows, batch)
+        return fact.writeStream.format("parquet").option("path", self._folder())
 
     def result(self) -> DataFrame:
-        return self._fact.read()
+        return self.layer.spark.read.parquet(self._folder())
+
+    def _folder(self) -> str:
+        return self.layer.folder(self.name, self.feed, "data")
 
 
-class LiveDailyFact(LiveJob):
-    """Keeps the daily KPI aggregate current. Its state has one entry per group, not per incident."""
+class LiveDailyFact(TableJob):
+    """Keeps the daily KPI aggregate current. Its state has an entry per group, not per incident."""
 
-    input_columns = (
+    name = "daily_fact"
+    source_columns = (
         "prioridade",
         "produto",
         "categoria",
@@ -50,16 +51,12 @@ class LiveDailyFact(LiveJob):
         "kpi_violado",
     )
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
-        self._daily = VersionedTable(spark, self.path("daily"), DAILY_GRAIN, cluster_by=DAILY_GRAIN)
-
     def prepare(self, deliveries: DataFrame) -> DataFrame:
-        return daily_measures(daily_totals(with_typed_columns(deliveries)))
+        return daily_totals(with_typed_columns(deliveries, self.rules))
 
     def store(self, rows: DataFrame, batch: int) -> None:
         # The rows are totals, not increments, so storing a batch twice changes nothing.
-        self._daily.merge(rows)
+        self.table("totals", DAILY_GRAIN).merge(rows)
 
     def result(self) -> DataFrame:
-        return self._daily.read()
+        return daily_measures(self.table("totals", DAILY_GRAIN).read())

@@ -1,21 +1,22 @@
 """Pair child incidents with their parents, whichever of the two arrives first."""
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskhouse.functions.parsing import parse_time
 from deskhouse.functions.times import SECONDS_PER_DAY
-from deskhouse.operators.frames import union_all
 from deskhouse.operators.joins import matching
 from deskhouse.operators.trailing import with_time_since
 from deskhouse.storage.scratch import materialize
-from deskhouse.storage.versioned import VersionedTable
-from deskhouse.streaming.job import LiveJob
+from deskhouse.streaming.job import TableJob
 
 _PARENT = "parent_numero"
 
 
-class ParentChildMatcher(LiveJob):
+@dataclass(frozen=True)
+class ParentChildMatcher(TableJob):
     """Stores a match when a child was opened at most ``max_delay_seconds`` after its parent.
 
     Any row may still find a partner, or a closer one, so the number, parent and opening time of all
@@ -23,15 +24,10 @@ class ParentChildMatcher(LiveJob):
     delivery of its children, in one task. An as-of join finds the closest without forming pairs.
     """
 
-    input_columns = ("numero", "incidente_pai", "aberto")
+    name = "parent_matches"
+    source_columns = ("numero", "incidente_pai", "aberto")
 
-    def __init__(
-        self, spark: SparkSession, folder: str, max_delay_seconds: int = SECONDS_PER_DAY
-    ) -> None:
-        super().__init__(spark, folder)
-        self._max_delay = max_delay_seconds
-        self._seen = VersionedTable(spark, self.path("seen"))
-        self._matches = VersionedTable(spark, self.path("matches"))
+    max_delay_seconds: int = SECONDS_PER_DAY
 
     def prepare(self, deliveries: DataFrame) -> DataFrame:
         return deliveries.select(
@@ -41,20 +37,22 @@ class ParentChildMatcher(LiveJob):
         ).dropna(subset=["opened"])
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        arrived = materialize(rows.distinct())
-        self._seen.append(arrived, batch)
-        seen = self._seen.read()
+        remembered = self.table("seen")
+        remembered.append(rows.distinct(), batch)
+        arrived, seen = remembered.last_written(), remembered.read()
 
         # A new match needs a new row on one side: the child itself, or the parent of a known child.
         awaited = matching(_children(seen), _as_parents(arrived), [_PARENT])
-        children = materialize(union_all([_children(arrived), awaited]).distinct())
+        children = materialize(_children(arrived).union(awaited).distinct())
         parents = matching(_as_parents(seen), children.select(_PARENT).distinct(), [_PARENT])
-        delays = with_time_since(children, parents, _PARENT, "opened", self._max_delay, "delay")
-        self._matches.append(delays.select("numero", _PARENT, "delay"), batch)
+        delays = with_time_since(
+            children, parents, _PARENT, "opened", self.max_delay_seconds, "delay"
+        )
+        self.table("matches").append(delays.drop("opened"), batch)
 
     def result(self) -> DataFrame:
-        pairs = self._matches.read().groupBy(F.col("numero").alias("child_numero"), _PARENT)
-        return pairs.agg(F.min("delay").alias("delay_seconds"))
+        found = self.table("matches").read().withColumnRenamed("numero", "child_numero")
+        return found.groupBy("child_numero", _PARENT).agg(F.min("delay").alias("delay_seconds"))
 
 
 def _children(rows: DataFrame) -> DataFrame:

@@ -5,59 +5,83 @@ boundaries, arrival order and restarts never change a job's final result.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
 
+from deskhouse.domain import SOURCE_COLUMNS, STANDARD_RULES, ServiceRules
 from deskhouse.storage import files
-from deskhouse.storage.scratch import scratch_folder, scratch_scope
-from deskhouse.streaming.runner import follow_folder, run_available
+from deskhouse.storage.catalog import Layer
+from deskhouse.storage.incremental import IncrementalTable
+from deskhouse.storage.scratch import scratch_scope, temporary_scratch_folder
+from deskhouse.streaming.runner import file_stream, run_available
 
 
+@dataclass(frozen=True)
 class LiveJob(ABC):
     """Follows a stream of raw deliveries and keeps a stored result current.
 
-    Progress, state and result all live in ``folder``: a new instance on the same folder resumes.
+    Progress, state and result all live in the layer, in a folder with the job's ``name``. A new
+    instance on the same layer carries on where the last one stopped.
+
+    Attributes:
+        feed: names the stream. The job starts over for a new feed instead of counting rows twice.
     """
 
-    input_columns: ClassVar[tuple[str, ...]]
+    name: ClassVar[str]
+    source_columns: ClassVar[tuple[str, ...]] = SOURCE_COLUMNS
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark = spark
-        self.folder = folder
+    layer: Layer
+    rules: ServiceRules = STANDARD_RULES
+    feed: str = "deliveries"
 
-    @abstractmethod
-    def prepare(self, deliveries: DataFrame) -> DataFrame:
-        """The streaming part. If it aggregates, each batch yields the groups that changed."""
+    def run(self, deliveries: DataFrame) -> None:
+        """Process whatever the stream has delivered since the last run."""
+        run_available(self.writer(deliveries), self.layer.folder(self.name, self.feed, "progress"))
 
     @abstractmethod
-    def store(self, rows: DataFrame, batch: int) -> None:
-        """Work one batch into the stored tables. After a restart, the last batch may come again."""
+    def writer(self, deliveries: DataFrame) -> DataStreamWriter:
+        """The job as a streaming query that only lacks its trigger and checkpoint."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The stored result as of now."""
 
-    def run(self, deliveries: DataFrame) -> None:
-        """Process whatever the stream has delivered since the last run."""
 
+class TableJob(LiveJob):
+    """A live job that works each batch into incremental tables."""
+
+    @abstractmethod
+    def prepare(self, deliveries: DataFrame) -> DataFrame:
+        """The streaming part. If it aggregates, each batch yields the groups that changed."""
+
+    @abstractmethod
+    def store(self, rows: DataFrame, batch: int) -> None:
+        """Work one batch into the tables. After a restart, the last batch may come again."""
+
+    def writer(self, deliveries: DataFrame) -> DataStreamWriter:
         def store_batch(rows: DataFrame, batch: int) -> None:
-            with scratch_scope(self.spark):
+            with scratch_scope(self.layer.spark):
                 self.store(rows, batch)
 
-        writer = self.prepare(deliveries).writeStream.outputMode("update").foreachBatch(store_batch)
-        run_available(writer, self.path("progress"))
+        return self.prepare(deliveries).writeStream.outputMode("update").foreachBatch(store_batch)
 
-    def path(self, name: str) -> str:
-        return files.join(self.folder, name)
+    def table(self, name: str, keys: Sequence[str] = ()) -> IncrementalTable:
+        return IncrementalTable(self.layer, files.join(self.name, self.feed, name), keys)
 
 
 def replay(job: LiveJob, deliveries: Iterable[DataFrame]) -> DataFrame:
-    """Let past deliveries arrive in turn, restarting a new job for each, and return its result."""
-    inbox = scratch_folder(job.spark, "inbox")
-    for delivery in deliveries:
-        rows = delivery.select(*job.input_columns)
-        rows.write.mode("append").parquet(inbox)
-        job.run(follow_folder(job.spark, inbox, rows.schema))
+    """Let past deliveries arrive in turn, with a restart after each, and return a new job's result.
+
+    Source columns that the job doesn't read are not copied; its stream sees them as null.
+    """
+    spark = job.layer.spark
+    unused = set(SOURCE_COLUMNS) - set(job.source_columns)
+    with temporary_scratch_folder(spark, "inbox") as inbox:
+        for delivery in deliveries:
+            delivery.drop(*unused).write.mode("append").parquet(inbox)
+            job.run(file_stream(spark).schema(delivery.schema).parquet(inbox))
     return job.result()

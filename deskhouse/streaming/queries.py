@@ -13,22 +13,30 @@ from deskhouse.concurrency import map_concurrently
 from deskhouse.domain import KNOWN_HEADERS, SOURCE_COLUMNS
 from deskhouse.functions.numbers import sum_or_zero
 from deskhouse.functions.rows import named
-from deskhouse.operators.frames import union_all
+from deskhouse.operators.frames import spread, union_all
 from deskhouse.operators.profiling import text_volumes
 from deskhouse.plans.dimensions import member_dimensions
 from deskhouse.plans.silver import type_incidents
-from deskhouse.sources.archive import read_deliveries, read_history, read_table, read_updates
+from deskhouse.sources.archive import (
+    ARCHIVE_TIE_BREAK,
+    read_deliveries,
+    read_history,
+    read_table,
+    read_updates,
+)
 from deskhouse.sources.csv_extracts import screen_csv
 from deskhouse.sources.json_extracts import screen_json
 from deskhouse.sources.landing import LandingZone, with_short_names
 from deskhouse.storage.catalog import trial_layer
 from deskhouse.storage.scratch import scratch_folder
-from deskhouse.streaming.alerts import AlertStorms, OverdueIncidents, SpikeAlerts
 from deskhouse.streaming.bronze import BronzeTable
 from deskhouse.streaming.facts import FactAppender, LiveDailyFact
 from deskhouse.streaming.families import ParentChildMatcher
 from deskhouse.streaming.job import replay
+from deskhouse.streaming.overdue import OverdueIncidents
 from deskhouse.streaming.redeliveries import DistinctStates
+from deskhouse.streaming.spikes import SpikeAlerts
+from deskhouse.streaming.storms import AlertStorms
 
 # The moments at which replays of the history and of the updates are interrupted.
 HISTORY_PAUSE = datetime(2025, 10, 1, tzinfo=UTC)
@@ -51,7 +59,7 @@ def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     layer, zone = trial_layer(spark, "bronze"), _trial_zone(spark)
     bronze = BronzeTable(layer, zone)
     for delivery in (read_history(spark, data_dir), read_updates(spark, data_dir)):
-        zone.land(delivery)
+        zone.land(spread(delivery))
         bronze.ingest()
     return _with_run(bronze).select(*KNOWN_HEADERS, "source_file", "ingest_run")
 
@@ -77,7 +85,7 @@ def bronze_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_reset_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze after each of four runs: history, updates, nothing new, and a reset on the history."""
-    history = read_history(spark, data_dir)
+    history = spread(read_history(spark, data_dir))
     states: list[DataFrame] = []
     layer, zone = trial_layer(spark, "bronze"), _trial_zone(spark)
 
@@ -111,23 +119,23 @@ def bronze_mixed_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     def extracts(table: str, source_format: str) -> DataFrame:
         return read_table(spark, data_dir, table).withColumn("source_format", F.lit(source_format))
 
-    uploads = {
-        "csv": screen_csv(extracts("incident_csv_files", "csv")),
-        "json": screen_json(extracts("incident_json_lines", "json")),
-        "sheet": extracts("incident_sheet_rows", "sheet"),
-    }
     layer, zone = trial_layer(spark, "bronze"), _trial_zone(spark)
-    map_concurrently(spark, zone.receive, uploads.values())
+    arrivals = {
+        "csv": lambda: zone.receive(screen_csv(extracts("incident_csv_files", "csv"))),
+        "json": lambda: zone.receive(screen_json(extracts("incident_json_lines", "json"))),
+        "sheet": lambda: zone.land(extracts("incident_sheet_rows", "sheet")),
+    }
+    map_concurrently(spark, lambda land: land(), arrivals.values())
     bronze = BronzeTable(layer, zone)
     bronze.ingest()
     columns = list(KNOWN_HEADERS.values())
-    return text_volumes(bronze.read(), columns, "source_format", list(uploads))
+    return text_volumes(bronze.read(), columns, "source_format", list(arrivals))
 
 
 def stream_fact_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact rows appended from the updates, keyed by the dimensions of the history."""
     dimensions = member_dimensions(type_incidents(read_history(spark, data_dir)))
-    job = FactAppender(spark, scratch_folder(spark, "fact"), dimensions)
+    job = FactAppender(trial_layer(spark, "gold"), dimensions=dimensions)
     return replay(job, _split_at(read_updates(spark, data_dir), UPDATES_PAUSE)).select(
         "numero_incidente",
         "source_file",
@@ -147,37 +155,37 @@ def stream_fact_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily KPI aggregate as kept current while the history arrives."""
-    job = LiveDailyFact(spark, scratch_folder(spark, "daily"))
+    job = LiveDailyFact(trial_layer(spark, "gold"))
     return replay(job, _interrupted_history(spark, data_dir))
 
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct state of an incident in history and updates, once."""
-    job = DistinctStates(spark, scratch_folder(spark, "states"))
-    return replay(job, _history_then_updates(spark, data_dir))
+    job = DistinctStates(trial_layer(spark, "silver"))
+    return replay(job, map(spread, _history_then_updates(spark, data_dir)))
 
 
 def stream_overdue_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The KPI incidents still unresolved past their SLA when the last extract landed."""
-    job = OverdueIncidents(spark, scratch_folder(spark, "overdue"))
+    job = OverdueIncidents(trial_layer(spark, "gold"), tie_break=ARCHIVE_TIE_BREAK)
     return replay(job, _history_then_updates(spark, data_dir))
 
 
 def stream_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sliding hours in which a team received ten incidents or more."""
-    job = SpikeAlerts(spark, scratch_folder(spark, "spikes"))
+    job = SpikeAlerts(trial_layer(spark, "gold"))
     return replay(job, _interrupted_history(spark, data_dir))
 
 
 def stream_alert_storms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The storms of three or more monitoring alerts on one configuration item."""
-    job = AlertStorms(spark, scratch_folder(spark, "storms"))
+    job = AlertStorms(trial_layer(spark, "gold"))
     return replay(job, _interrupted_history(spark, data_dir))
 
 
 def stream_parent_child_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The children opened within a day of their parent, with the least delay."""
-    job = ParentChildMatcher(spark, scratch_folder(spark, "families"))
+    job = ParentChildMatcher(trial_layer(spark, "gold"))
     return replay(job, _interrupted_history(spark, data_dir))
 
 

@@ -1,18 +1,17 @@
 """Pass on each state of an incident once, although extracts overlap."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from deskhouse.domain import SOURCE_COLUMNS
 from deskhouse.functions.rows import text_digest
-from deskhouse.operators.joins import lookup, matching
+from deskhouse.operators.joins import matching, not_matching
 from deskhouse.storage.scratch import materialize
-from deskhouse.storage.versioned import VersionedTable
-from deskhouse.streaming.job import LiveJob
+from deskhouse.streaming.job import TableJob
 
 _DIGEST = "_digest"
 
 
-class DistinctStates(LiveJob):
+class DistinctStates(TableJob):
     """Appends a combination of the source columns when it is first seen.
 
     The output doubles as the memory, through a digest column. Streaming ``dropDuplicates`` would
@@ -20,22 +19,20 @@ class DistinctStates(LiveJob):
     Here each task drops its own copies before the shuffle.
     """
 
-    input_columns = SOURCE_COLUMNS
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
-        self._states = VersionedTable(spark, self.path("states"))
+    name = "distinct_states"
 
     def prepare(self, deliveries: DataFrame) -> DataFrame:
-        return deliveries.select(*SOURCE_COLUMNS, text_digest(SOURCE_COLUMNS).alias(_DIGEST))
+        return deliveries.select(*SOURCE_COLUMNS)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        states = rows.dropDuplicates([_DIGEST])
-        if self._states.exists():
-            offered = materialize(rows.select(_DIGEST).distinct())
-            seen = materialize(matching(self._states.read().select(_DIGEST), offered, [_DIGEST]))
-            states = lookup(states, seen, _DIGEST, "left_anti")
-        self._states.append(states, batch)
+        stored = self.table("states")
+        states = rows.distinct().withColumn(_DIGEST, text_digest(SOURCE_COLUMNS))
+        if stored.exists():
+            # Probing the history with the batch lets a small batch spare the history a shuffle.
+            states = materialize(states)
+            seen = materialize(matching(stored.read().select(_DIGEST), states, [_DIGEST]))
+            states = not_matching(states, seen, [_DIGEST])
+        stored.append(states, batch)
 
     def result(self) -> DataFrame:
-        return self._states.read().drop(_DIGEST)
+        return self.table("states").read().drop(_DIGEST)

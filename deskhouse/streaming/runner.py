@@ -1,25 +1,22 @@
 """Follow a folder as a stream, for as long as there is something to do."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
+from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
-_FOREVER = "36500"
+_DAYS_IN_A_CENTURY = 36525
 _POLL_SECONDS = 0.05
 
 
-def follow_folder(
-    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
-) -> DataFrame:
-    """A stream of the Parquet files in and below the folder.
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader for the files in and below a folder.
 
     By default Spark ignores a file that is a week older than the newest one it has seen, which
     would lose extracts that are moved in with their original timestamp. Here none is too old.
     """
-    options = {"recursiveFileLookup": True, "maxFileAge": f"{_FOREVER}d"}
+    options = {"recursiveFileLookup": True, "maxFileAge": f"{_DAYS_IN_A_CENTURY}d"}
     if files_per_batch:
         options["maxFilesPerTrigger"] = files_per_batch
-    return spark.readStream.schema(schema).options(**options).parquet(folder)
+    return spark.readStream.options(**options)
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
@@ -37,7 +34,8 @@ def run_one_batch(writer: DataStreamWriter, checkpoint: str) -> None:
     The "once" trigger would ignore the batch size. A timed trigger starts its first batch at once,
     and with this interval never reaches a second.
     """
-    query = writer.trigger(processingTime=f"{_FOREVER} days").start(checkpointLocation=checkpoint)
+    timed = writer.trigger(processingTime=f"{_DAYS_IN_A_CENTURY} days")
+    query = timed.start(checkpointLocation=checkpoint)
     try:
         while not query.awaitTermination(_POLL_SECONDS):
             if query.status["message"].startswith("Waiting"):

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterable
 from pathlib import Path
+from typing import Any
 
 import duckdb
 import pyarrow as pa
@@ -28,10 +29,15 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in columns), strict=True))
 
 
+def records_of(frame: DataFrame) -> list[dict[str, Any]]:
+    names = frame.columns
+    return [dict(zip(names, row, strict=True)) for row in rows_of(frame)]
+
+
 def assert_rows(frame: DataFrame, expected: Iterable[tuple]) -> None:
     actual, wanted = sorted(rows_of(frame), key=_order), sorted(expected, key=_order)
     for left, right in zip(actual, wanted, strict=False):
-        assert len(left) == len(right) and all(map(_same, left, right)), f"{left} != {right}"
+        assert left == right or _nearly_equal(left, right), f"{left} != {right}"
     assert len(actual) == len(wanted), f"{len(actual)} rows instead of {len(wanted)}"
 
 
@@ -45,6 +51,10 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
         assert_rows(frame, expected.fetchall())
 
 
+def _nearly_equal(left: tuple, right: tuple) -> bool:
+    return len(left) == len(right) and all(map(_same, left, right))
+
+
 def _same(left: object, right: object) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9)
