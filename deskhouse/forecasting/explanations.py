@@ -13,6 +13,7 @@ import numpy as np
 import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +22,8 @@ from deskhouse.operators.frames import spread, union_all
 from deskhouse.storage import files
 from deskhouse.storage.scratch import scratch_folder
 
+Ensemble = GBTRegressionModel | RandomForestRegressionModel
+
 # A decision on the way to a leaf: the threshold or left-hand categories of the split, whether it is
 # categorical, whether the path goes left, and the share of training rows that went the same way.
 _Decision = tuple[list[float], bool, bool, float]
@@ -40,13 +43,19 @@ def explain_forecasts(forecaster: VolumeForecaster, examples: DataFrame) -> Data
     )
 
 
-def _explain(model: PipelineModel, examples: DataFrame) -> DataFrame:
-    names = feature_names(model)
-    leaves = _read_leaves(examples.sparkSession, model)
+def shapley_values(spark: SparkSession, ensemble: Ensemble) -> tuple[float, Column]:
+    """The ensemble's mean output in training, and what each feature of a row adds to that."""
+    leaves = _read_leaves(spark, ensemble)
     base_value = sum(
         value * np.prod([share for decisions in path.values() for *_, share in decisions])
         for value, path in leaves
     )
+    return float(base_value), _contributions(vector_to_array(ensemble.getFeaturesCol()), leaves)
+
+
+def _explain(model: PipelineModel, examples: DataFrame) -> DataFrame:
+    names = feature_names(model)
+    base_value, contributions = shapley_values(examples.sparkSession, model.stages[-1])
     per_feature = F.arrays_zip(
         F.lit(names).alias("feature"),
         F.array(*[F.col(name).cast("string") for name in names]).alias("feature_value"),
@@ -54,21 +63,20 @@ def _explain(model: PipelineModel, examples: DataFrame) -> DataFrame:
     )
     return (
         model.transform(examples)
-        .withColumn("in_units", _shapley_values(vector_to_array("features"), leaves))
+        .withColumn("in_units", contributions)
         .select(
             "data_abertura",
             names[0],
             "horizon_days",
             F.inline_outer(per_feature),
-            (float(base_value) * count_unit()).alias("base_value"),
+            (base_value * count_unit()).alias("base_value"),
             (F.col("prediction") * count_unit()).alias("predicted"),
         )
     )
 
 
-def _read_leaves(spark: SparkSession, model: PipelineModel) -> list[_Leaf]:
+def _read_leaves(spark: SparkSession, ensemble: Ensemble) -> list[_Leaf]:
     """The ensemble's leaves, from its saved node table, whose size the settings bound."""
-    ensemble = model.stages[-1]
     folder = files.join(scratch_folder(spark, "model"), "ensemble")
     ensemble.save(folder)
     table = spark.read.parquet(files.join(folder, "data")).select("treeID", "nodeData.*").collect()
@@ -91,7 +99,7 @@ def _read_leaves(spark: SparkSession, model: PipelineModel) -> list[_Leaf]:
     return [leaf for tree in range(len(weights)) for leaf in descend(nodes[tree, 0], {})]
 
 
-def _shapley_values(features: Column, leaves: list[_Leaf]) -> Column:
+def _contributions(features: Column, leaves: list[_Leaf]) -> Column:
     longest_path = max(len(path) for _, path in leaves)
     points, weights = np.polynomial.legendre.leggauss(longest_path // 2 + 1)
     presence, weights = ((points + 1) / 2)[:, None, None], weights / 2

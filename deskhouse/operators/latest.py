@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """The last row of each key in the given order. Works on streams too.
+    """The last row of each key in the given order. The other columns break ties, so retries agree.
 
     Every task reduces its own rows before the shuffle, so a key with very many rows sends one row
     per task. Select the needed columns first: the row travels as one value and is not pruned.
     """
-    others = [name for name in rows.columns if name not in keys]
-    winner = F.max_by(F.struct(*others), F.struct(*order_by))
-    return rows.groupBy(*keys).agg(winner.alias("_winner")).select(*keys, "_winner.*")
+    values = [name for name in rows.columns if name not in keys]
+    winner = F.max(F.struct(*dict.fromkeys([*order_by, *values])))
+    winners = rows.groupBy(*keys).agg(winner.alias("_winner"))
+    return winners.select(*keys, "_winner.*").select(*keys, *values)

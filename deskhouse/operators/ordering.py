@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskhouse.operators.joins import null_safe_join
+from deskhouse.storage import files
 from deskhouse.storage.scratch import materialize
 
 _SLICE = "_slice"
@@ -43,13 +44,17 @@ def with_running_totals(
     # after a lost executor, see the same ones.
     ranged = rows.repartitionByRange(*within, *order_by)
     sliced = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
+    is_one_slice = files.input_count(sliced) == 1
+    if is_one_slice:
+        # Telling Spark that the slice is in one piece spares the windows their shuffle.
+        sliced = sliced.coalesce(1)
 
     in_slice = Window.partitionBy(_SLICE, *within)
     so_far = in_slice.orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     summed = sliced.withColumns(
         {f"running_{name}": F.sum(amount).over(so_far) for name, amount in amounts.items()}
     )
-    if len(sliced.inputFiles()) == 1:
+    if is_one_slice:
         return summed.withColumns(
             {f"total_{name}": F.sum(amount).over(in_slice) for name, amount in amounts.items()}
         )

@@ -140,16 +140,22 @@ def kpi_series(silver: DataFrame, segment: Sequence[str], calendar: Period = HIS
     return incident_series(segment).build(silver.where(counts_for_kpi()), calendar)
 
 
-def quarantine_reasons(calendar: Period = HISTORY) -> Column:
-    """The comma-separated reasons why the star schema could not key a raw row; empty if it can."""
-    in_calendar = calendar.contains(parse_day(F.col("aberto")))
-    checks = {
-        "no_date": in_calendar.isNull(),
+def split_keyable(raw: DataFrame, calendar: Period = HISTORY) -> tuple[DataFrame, DataFrame]:
+    """The raw rows that the star schema can key, and the others with comma-separated ``reasons``."""
+    day = parse_day(F.col("aberto"))
+    in_calendar = calendar.contains(day)
+    has_team = F.col("grupo_designado").isNotNull()
+    has_priority = priority_number(F.col("prioridade")).isNotNull()
+    failures = {
+        "no_date": day.isNull(),
         "outside_calendar": ~in_calendar,
-        "no_team": F.col("grupo_designado").isNull(),
-        "no_priority": priority_number(F.col("prioridade")).isNull(),
+        "no_team": ~has_team,
+        "no_priority": ~has_priority,
     }
-    return F.concat_ws(",", *[F.when(failed, reason) for reason, failed in checks.items()])
+    reasons = F.concat_ws(",", *[F.when(failed, reason) for reason, failed in failures.items()])
+    is_keyable = in_calendar & has_team & has_priority
+    others = raw.where(~is_keyable.eqNullSafe(True))
+    return raw.where(is_keyable), others.withColumn("reasons", reasons)
 
 
 class RowsLostError(Exception):
@@ -182,13 +188,9 @@ class SilverLayer:
 
     def store_keyable(self, raw: DataFrame) -> DataFrame:
         """Store the rows that gold can key, typed, and quarantine the rest raw, with reasons."""
-        judged = raw.withColumn("reasons", quarantine_reasons(self.calendar))
-        is_keyable = F.col("reasons") == ""
+        keyable, others = split_keyable(raw, self.calendar)
         stored = self.layer.replace_all(
-            {
-                INCIDENTS_TABLE: type_incidents(judged.where(is_keyable), self.rules),
-                QUARANTINE_TABLE: judged.where(~is_keyable),
-            }
+            {INCIDENTS_TABLE: type_incidents(keyable, self.rules), QUARANTINE_TABLE: others}
         )
         received, accepted, refused = map_concurrently(
             self.layer.spark, lambda rows: rows.count(), [raw, *stored.values()]

@@ -22,19 +22,19 @@ def daily_noise(silver: DataFrame, calendar: Period = HISTORY) -> DataFrame:
         "noise_rows": F.count_if(is_noise()),
         "kpi_rows": F.count_if(counts_for_kpi()),
     }
-    per_item = (
-        silver.where(calendar.contains(F.col("data_abertura")))
-        .groupBy("data_abertura", F.when(is_noise(), F.col(_ITEM)).alias("noisy_item"))
-        .agg(*named(counts))
-    )
+    noisy_item = F.when(is_noise(), F.col(_ITEM)).alias("noisy_item")
+    per_item = silver.groupBy("data_abertura", noisy_item).agg(*named(counts))
     every_day = days_of(silver.sparkSession, calendar, "data_abertura")
     return (
-        union_all([per_item, every_day])
+        union_all([per_item, every_day.withColumn("in_calendar", F.lit(True))])
         .groupBy("data_abertura")
         .agg(
             *[sum_or_zero(name).alias(name) for name in counts],
             F.count("noisy_item").alias("noisy_items"),
+            F.bool_or("in_calendar").alias("in_calendar"),
         )
+        .where("in_calendar")
+        .drop("in_calendar")
         .withColumn("noise_share", share("noise_rows", "total_rows"))
     )
 

@@ -10,6 +10,7 @@ from deskhouse.domain import KNOWN_HEADERS, SOURCE_COLUMNS
 from deskhouse.operators.frames import core_count, union_all
 from deskhouse.sources.landing import text_schema
 from deskhouse.storage import files
+from deskhouse.streaming.runner import file_stream
 
 # Between deliveries that landed together, the update wins over the history's extract of that name.
 ARCHIVE_TIE_BREAK = ("source_file", "is_update")
@@ -22,25 +23,32 @@ def delivery_schema(source_columns: Iterable[str] = SOURCE_COLUMNS) -> StructTyp
     return text_schema([*source_columns, "source_file"]).add("landed_at", TimestampType())
 
 
-def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_history(spark: SparkSession, data_dir: str, as_stream: bool = False) -> DataFrame:
     """The monthly extracts, as raw rows."""
-    return spark.read.schema(delivery_schema()).parquet(_path(data_dir, "incidents"))
+    reader = file_stream(spark) if as_stream else spark.read
+    return reader.schema(delivery_schema()).parquet(_path(data_dir, "incidents"))
 
 
-def read_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_updates(spark: SparkSession, data_dir: str, as_stream: bool = False) -> DataFrame:
     """The incremental extracts that followed the history. They add the column ``canal``."""
-    reader = spark.read.schema(delivery_schema(KNOWN_HEADERS))
-    return reader.parquet(_path(data_dir, "incident_updates"))
+    reader = file_stream(spark) if as_stream else spark.read
+    schema = delivery_schema(KNOWN_HEADERS)
+    return reader.schema(schema).parquet(_path(data_dir, "incident_updates"))
+
+
+def history_and_updates(
+    spark: SparkSession, data_dir: str, stream_history: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """Both tables, told apart by ``is_update``."""
+    return (
+        read_history(spark, data_dir, stream_history).withColumn("is_update", F.lit(False)),
+        read_updates(spark, data_dir).withColumn("is_update", F.lit(True)),
+    )
 
 
 def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """History and updates together, told apart by ``is_update``."""
-    return union_all(
-        [
-            read_history(spark, data_dir).withColumn("is_update", F.lit(False)),
-            read_updates(spark, data_dir).withColumn("is_update", F.lit(True)),
-        ]
-    )
+    """`history_and_updates` as one table."""
+    return union_all(history_and_updates(spark, data_dir))
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

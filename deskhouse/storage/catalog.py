@@ -106,9 +106,18 @@ class Layer:
         return dict(zip(tables, stored, strict=True))
 
     def attach(self, table: str, folder: str, schema: StructType) -> None:
-        """Make the table's name stand for the Parquet files in ``folder``."""
-        self.withdraw(table)
-        self.spark.catalog.createTable(self.qualified(table), folder, "parquet", schema)
+        """Make the table's name stand for the Parquet files in ``folder``.
+
+        Unless the columns change, this is a single step and readers never miss the table.
+        """
+        name = self.qualified(table)
+        known = self.spark.catalog.listColumns(name) if self.has(table) else []
+        columns = [(field.name, field.dataType.simpleString()) for field in schema]
+        if [(column.name, column.dataType) for column in known] == columns:
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION :folder", {"folder": folder})
+        else:
+            self.withdraw(table)
+            self.spark.catalog.createTable(name, folder, "parquet", schema)
 
     def withdraw(self, table: str) -> None:
         """Take the table out of the catalog, if it is there."""

@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
@@ -59,16 +59,21 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def input_count(rows: DataFrame) -> int:
+    """How many files the rows come from."""
+    return len(_input_files(rows))
+
+
 def reads_at_most(rows: DataFrame, limit_bytes: int) -> bool:
     """Whether the rows come from files that together fit the limit. Measuring stops beyond it."""
     spark = rows.sparkSession
-    data_files = rows.inputFiles()
+    data_files = _input_files(rows)
     for uri in data_files:
         filesystem, path = _resolve(spark, _java_class(spark, "java.net.URI")(uri))
         limit_bytes -= filesystem.getFileStatus(path).getLen()
         if limit_bytes < 0:
             return False
-    return bool(data_files)
+    return len(data_files) > 0
 
 
 @contextmanager
@@ -107,6 +112,11 @@ def create_json(spark: SparkSession, folder: str, name: str, content: Any) -> No
             stream.close()
 
 
+def _input_files(rows: DataFrame) -> Sequence[str]:
+    """The names stay in the JVM until they are used. A large table has millions."""
+    return rows._jdf.inputFiles()
+
+
 def _resolve(spark: SparkSession, location: str | JavaObject) -> tuple[JavaObject, JavaObject]:
     path = _java_class(spark, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from deskhouse.domain import SOURCE_COLUMNS, STANDARD_RULES, ServiceRules
+from deskhouse.operators.frames import union_all
 from deskhouse.storage import files
 from deskhouse.storage.catalog import Layer
 from deskhouse.storage.incremental import IncrementalTable
@@ -73,15 +74,18 @@ class TableJob(LiveJob):
         return IncrementalTable(self.layer, files.join(self.name, self.feed, name), keys)
 
 
-def replay(job: LiveJob, deliveries: Iterable[DataFrame]) -> DataFrame:
-    """Let past deliveries arrive in turn, with a restart after each, and return a new job's result.
+def replay(job: LiveJob, backlog: DataFrame, latecomers: DataFrame) -> DataFrame:
+    """Run a new job on a stream of past deliveries, restart it for further ones, give its result.
 
-    Source columns that the job doesn't read are not copied; its stream sees them as null.
+    The backlog is streamed from where it lies. Only the latecomers are copied to an inbox, without
+    the source columns that the job doesn't read.
     """
     spark = job.layer.spark
     unused = set(SOURCE_COLUMNS) - set(job.source_columns)
     with temporary_scratch_folder(spark, "inbox") as inbox:
-        for delivery in deliveries:
-            delivery.drop(*unused).write.mode("append").parquet(inbox)
-            job.run(file_stream(spark).schema(delivery.schema).parquet(inbox))
+        arrivals = file_stream(spark).schema(latecomers.schema).parquet(inbox)
+        deliveries = union_all([backlog, arrivals])
+        job.run(deliveries)
+        latecomers.drop(*unused).write.mode("append").parquet(inbox)
+        job.run(deliveries)
     return job.result()

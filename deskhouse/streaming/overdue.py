@@ -8,9 +8,19 @@ from pyspark.sql import functions as F
 
 from deskhouse.functions.rules import counts_for_kpi, due_at
 from deskhouse.plans.silver import with_typed_columns
+from deskhouse.session import defaults
 from deskhouse.storage.scratch import materialize
 from deskhouse.streaming.job import TableJob
 
+# State with an entry per incident does not fit the executors' heaps.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 @dataclass(frozen=True)
 class OverdueIncidents(TableJob):
@@ -37,14 +47,21 @@ class OverdueIncidents(TableJob):
 
     tie_break: Sequence[str] = ("source_file",)
 
+    def run(self, deliveries: DataFrame) -> None:
+        with defaults(deliveries.sparkSession, _STATE_ON_DISK):
+            super().run(deliveries)
+
     def prepare(self, deliveries: DataFrame) -> DataFrame:
         is_unresolved = counts_for_kpi() & F.col("resolvido").isNull() & F.col("encerrado").isNull()
         details = F.struct("grupo_designado", "prioridade_num", "dt_aberto", "sla_segundos")
-        delivery = F.struct("landed_at", *self.tie_break, F.when(is_unresolved, details).alias("open"))
-        return (
-            with_typed_columns(deliveries, self.rules)
-            .groupBy("numero")
-            .agg(F.max(delivery).alias("latest"), F.bool_or(is_unresolved).alias("was_open"))
+        still_open = F.when(is_unresolved, details).alias("open")
+        news = with_typed_columns(deliveries, self.rules).withColumn(
+            "delivery", F.struct("landed_at", *self.tie_break, still_open)
+        )
+        # The state's type must not change, as it would if a batch proved some field never null.
+        delivery = F.col("delivery").cast(news.schema["delivery"].dataType.toNullable())
+        return news.groupBy("numero").agg(
+            F.max(delivery).alias("latest"), F.bool_or(is_unresolved).alias("was_open")
         )
 
     def store(self, rows: DataFrame, batch: int) -> None:

@@ -3,23 +3,25 @@
 These are the drills to run before trusting a new cluster or storage system with the live ingest.
 """
 
-from datetime import UTC, datetime
+from collections.abc import Callable
+from datetime import UTC, date, datetime
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskhouse.concurrency import map_concurrently
-from deskhouse.domain import KNOWN_HEADERS, SOURCE_COLUMNS
+from deskhouse.domain import KNOWN_HEADERS, SOURCE_COLUMNS, Period
 from deskhouse.functions.numbers import sum_or_zero
 from deskhouse.functions.rows import named
+from deskhouse.functions.times import utc_day
 from deskhouse.operators.frames import spread, union_all
 from deskhouse.operators.profiling import text_volumes
 from deskhouse.plans.dimensions import member_dimensions
 from deskhouse.plans.silver import type_incidents
 from deskhouse.sources.archive import (
     ARCHIVE_TIE_BREAK,
-    read_deliveries,
+    history_and_updates,
     read_history,
     read_table,
     read_updates,
@@ -27,6 +29,7 @@ from deskhouse.sources.archive import (
 from deskhouse.sources.csv_extracts import screen_csv
 from deskhouse.sources.json_extracts import screen_json
 from deskhouse.sources.landing import LandingZone, with_short_names
+from deskhouse.storage import files
 from deskhouse.storage.catalog import trial_layer
 from deskhouse.storage.scratch import scratch_folder
 from deskhouse.streaming.bronze import BronzeTable
@@ -38,16 +41,19 @@ from deskhouse.streaming.redeliveries import DistinctStates
 from deskhouse.streaming.spikes import SpikeAlerts
 from deskhouse.streaming.storms import AlertStorms
 
-# The moments at which replays of the history and of the updates are interrupted.
-HISTORY_PAUSE = datetime(2025, 10, 1, tzinfo=UTC)
-UPDATES_PAUSE = datetime(2026, 1, 16, tzinfo=UTC)
+# The first run of the bronze ingest sees the extracts that landed before this moment.
+FIRST_INGEST = datetime(2025, 10, 1, tzinfo=UTC)
+# The extracts that landed on these days reach the live jobs out of order, after a restart.
+DELAYED_HISTORY = Period(date(2025, 8, 1), date(2025, 8, 31))
+DELAYED_UPDATES = Period(date(2026, 1, 10), date(2026, 1, 16))
 
 
 def bronze_incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze after three runs, of which the last finds nothing new, with each row's run."""
     layer, zone = trial_layer(spark, "bronze"), _trial_zone(spark)
     bronze = BronzeTable(layer, zone)
-    for delivery in _split_at(read_history(spark, data_dir), HISTORY_PAUSE):
+    history, is_early = read_history(spark, data_dir), F.col("landed_at") < FIRST_INGEST
+    for delivery in (history.where(is_early), history.where(~is_early)):
         zone.land(delivery, file_per="source_file")
         bronze.ingest()
     bronze.ingest()
@@ -68,7 +74,7 @@ def bronze_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """What bronze holds per extract after an ingest in three batches that was stopped after one."""
     layer, zone = trial_layer(spark, "bronze"), _trial_zone(spark)
     zone.land(read_history(spark, data_dir), file_per="source_file")
-    files_per_batch = ceil(len(zone.read().inputFiles()) / 3)
+    files_per_batch = ceil(files.input_count(zone.read()) / 3)
     BronzeTable(layer, zone).ingest(files_per_batch=files_per_batch, one_batch=True)
     restarted = BronzeTable(layer, zone)
     restarted.ingest(files_per_batch=files_per_batch)
@@ -136,7 +142,7 @@ def stream_fact_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact rows appended from the updates, keyed by the dimensions of the history."""
     dimensions = member_dimensions(type_incidents(read_history(spark, data_dir)))
     job = FactAppender(trial_layer(spark, "gold"), dimensions=dimensions)
-    return replay(job, _split_at(read_updates(spark, data_dir), UPDATES_PAUSE)).select(
+    return replay(job, *_delay(read_updates, spark, data_dir, DELAYED_UPDATES)).select(
         "numero_incidente",
         "source_file",
         "data_sk",
@@ -156,37 +162,37 @@ def stream_fact_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily KPI aggregate as kept current while the history arrives."""
     job = LiveDailyFact(trial_layer(spark, "gold"))
-    return replay(job, _interrupted_history(spark, data_dir))
+    return replay(job, *_delay(read_history, spark, data_dir, DELAYED_HISTORY))
 
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct state of an incident in history and updates, once."""
     job = DistinctStates(trial_layer(spark, "silver"))
-    return replay(job, map(spread, _history_then_updates(spark, data_dir)))
+    return replay(job, *history_and_updates(spark, data_dir, stream_history=True))
 
 
 def stream_overdue_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The KPI incidents still unresolved past their SLA when the last extract landed."""
     job = OverdueIncidents(trial_layer(spark, "gold"), tie_break=ARCHIVE_TIE_BREAK)
-    return replay(job, _history_then_updates(spark, data_dir))
+    return replay(job, *history_and_updates(spark, data_dir, stream_history=True))
 
 
 def stream_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sliding hours in which a team received ten incidents or more."""
     job = SpikeAlerts(trial_layer(spark, "gold"))
-    return replay(job, _interrupted_history(spark, data_dir))
+    return replay(job, *_delay(read_history, spark, data_dir, DELAYED_HISTORY))
 
 
 def stream_alert_storms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The storms of three or more monitoring alerts on one configuration item."""
     job = AlertStorms(trial_layer(spark, "gold"))
-    return replay(job, _interrupted_history(spark, data_dir))
+    return replay(job, *_delay(read_history, spark, data_dir, DELAYED_HISTORY))
 
 
 def stream_parent_child_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The children opened within a day of their parent, with the least delay."""
     job = ParentChildMatcher(trial_layer(spark, "gold"))
-    return replay(job, _interrupted_history(spark, data_dir))
+    return replay(job, *_delay(read_history, spark, data_dir, DELAYED_HISTORY))
 
 
 def _trial_zone(spark: SparkSession) -> LandingZone:
@@ -197,15 +203,10 @@ def _with_run(bronze: BronzeTable) -> DataFrame:
     return with_short_names(bronze.read()).withColumnRenamed("_ingest_run", "ingest_run")
 
 
-def _split_at(deliveries: DataFrame, pause: datetime) -> list[DataFrame]:
-    is_early = F.col("landed_at") < pause
-    return [deliveries.where(is_early), deliveries.where(~is_early)]
-
-
-def _interrupted_history(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return _split_at(read_history(spark, data_dir), HISTORY_PAUSE)
-
-
-def _history_then_updates(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    deliveries = read_deliveries(spark, data_dir)
-    return [deliveries.where("NOT is_update"), deliveries.where("is_update")]
+def _delay(
+    read: Callable[..., DataFrame], spark: SparkSession, data_dir: str, landed_in: Period
+) -> tuple[DataFrame, DataFrame]:
+    """A table as a stream without the extracts that landed in the period, and those extracts."""
+    is_delayed = landed_in.contains(utc_day(F.col("landed_at")))
+    on_time = read(spark, data_dir, as_stream=True).where(~is_delayed)
+    return on_time, read(spark, data_dir).where(is_delayed)
