@@ -13,6 +13,8 @@ from xml.sax.saxutils import escape
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from deskhouse.domain import REQUIRED_HEADERS, SOURCE_COLUMNS
 
@@ -63,6 +65,13 @@ def deliveries(spark: SparkSession, rows: Iterable[Mapping[str, Any]]) -> DataFr
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), schema))
 
 
+def table(spark: SparkSession, columns: str, rows: Iterable[Sequence[Any]]) -> DataFrame:
+    """Tuples as a frame with the given DDL columns, made without starting a Python worker."""
+    schema = StructType.fromDDL(columns)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 def write_archive(folder: Path, tables: Mapping[str, Sequence[Mapping[str, Any]]]) -> str:
     """Write every table of an archive; those that are not given are empty."""
     for name, columns in _ARCHIVE_COLUMNS.items():

@@ -5,21 +5,26 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from deskhouse.operators.joins import BROADCAST_LIMIT_SETTING
+from deskhouse.operators.skew import BUSY_KEY_SETTING
 from deskhouse.session import build_session
+from deskhouse.sources.landing import LandingZone
+from deskhouse.storage.catalog import Layer, trial_layer
 from tests import odd_rows
-from tests.builders import write_archive
+from tests.builders import settings, write_archive
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    settings = {
+    local = {
         "spark.driver.memory": "4g",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*]", local)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -34,3 +39,33 @@ def archives(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
         "odd": write_archive(tmp_path_factory.mktemp("odd"), odd_rows.tables()),
         "empty": write_archive(tmp_path_factory.mktemp("empty"), {}),
     }
+
+
+@pytest.fixture
+def archive(request: pytest.FixtureRequest, archives: dict[str, str]) -> str:
+    """The folder of the archive that an indirect parameter names."""
+    return archives[request.param]
+
+
+@pytest.fixture
+def layer(spark: SparkSession) -> Layer:
+    return trial_layer(spark, "silver")
+
+
+@pytest.fixture
+def zone(spark: SparkSession, tmp_path: Path) -> LandingZone:
+    return LandingZone(spark, str(tmp_path / "landing")).create()
+
+
+@pytest.fixture
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    """Make tiny inputs take the paths of huge ones: many partitions, busy keys and no broadcast."""
+    limits = {
+        BROADCAST_LIMIT_SETTING: 0,
+        BUSY_KEY_SETTING: 8,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.shuffle.partitions": 4,
+    }
+    with settings(spark, limits):
+        yield
