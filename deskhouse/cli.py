@@ -17,14 +17,23 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options.command(options)
 
 
-def _run(options: argparse.Namespace) -> None:
+def _lakehouse(options: argparse.Namespace) -> Lakehouse:
     config = LakehouseConfig.from_file(options.config) if options.config else LakehouseConfig()
-    lakehouse = Lakehouse(build_session(), config)
+    return Lakehouse(build_session(), config)
+
+
+def _run(options: argparse.Namespace) -> None:
+    lakehouse = _lakehouse(options)
     report = lakehouse.run(tasks=options.tasks, reset_bronze=options.reset_bronze)
     lakehouse.inventory().show(truncate=False)
     report.raise_for_failure()
 
 
+def _superseded(options: argparse.Namespace) -> None:
+    for folder in _lakehouse(options).superseded_folders():
+        print(folder)
+
+
 def _query(options: argparse.Namespace) -> None:
     result = QUERIES[options.name](build_session(), options.archive)
     if options.output:
@@ -42,15 +51,21 @@ def _list(_: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="deskhouse", description=__doc__)
     commands = parser.add_subparsers(required=True)
+    configured = argparse.ArgumentParser(add_help=False)
+    configured.add_argument("--config", help="a TOML file with the settings of the environment")
 
-    run = commands.add_parser("run", help="take new uploads through the layers")
-    run.add_argument("--config", help="a TOML file with the settings of the environment")
+    run = commands.add_parser("run", parents=[configured], help="take uploads through the layers")
     selection = run.add_mutually_exclusive_group()
     selection.add_argument("--tasks", nargs="+", choices=ALL_TASKS, help="default: setup to gold")
     selection.add_argument("--all-tasks", dest="tasks", action="store_const", const=ALL_TASKS)
     run.add_argument("--reset-bronze", action="store_true", help="ingest all landed files anew")
     run.set_defaults(command=_run, tasks=CORE_TASKS)
 
+    superseded = commands.add_parser(
+        "superseded", parents=[configured], help="list the folders of replaced tables"
+    )
+    superseded.set_defaults(command=_superseded)
+
     query = commands.add_parser("query", help="run one query on an archive of past deliveries")
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("archive", help="the folder with the archive's Parquet tables")

@@ -1,7 +1,7 @@
 """Plain DuckDB SQL that states what a query must return, as an independent test of it.
 
-A query's SQL lies in the ``sql`` folder of its package, under the query's name. It reads the archive
-tables as views. ``${name}`` stands for the SQL file of that name, as a subquery.
+A query's SQL lies in the ``sql`` folder of its package, under the query's name. It reads the
+archive tables as views. ``${name}`` stands for the SQL file of that name, as a subquery.
 """
 
 import re

@@ -47,7 +47,7 @@ def score_breach_risk(deliveries: DataFrame, training: Period = TRAINING_PERIOD)
 
 
 def _features() -> dict[str, Column]:
-    """Every feature as a category. Hashing needs no vocabulary and takes unseen values as they come."""
+    """Every feature as a category. Hashing needs no vocabulary and takes unseen values too."""
     hour = F.hour(utc_clock(F.col("dt_aberto")))
     values = {
         **{name: F.col(name) for name in _KNOWN_AT_OPENING},
@@ -59,10 +59,15 @@ def _features() -> dict[str, Column]:
 
 
 def _fit(examples: DataFrame, example_count: int) -> PipelineModel:
-    stages = [
-        FeatureHasher(inputCols=list(_features()), outputCol="features", numFeatures=_HASH_BUCKETS),
-        LogisticRegression(
-            family="binomial", regParam=_PENALTY / example_count, standardization=False, tol=1e-4
-        ),
-    ]
-    return Pipeline(stages=stages).fit(examples.withColumn("label", F.col("violated").cast("double")))
+    """Equal examples become one weighted row, so the solver's passes don't grow with the data."""
+    names = list(_features())
+    weighted = examples.groupBy(*names, F.col("violated").cast("double").alias("label")).count()
+    regression = LogisticRegression(
+        family="binomial",
+        weightCol="count",
+        regParam=_PENALTY / example_count,
+        standardization=False,
+        tol=1e-4,
+    )
+    hasher = FeatureHasher(inputCols=names, outputCol="features", numFeatures=_HASH_BUCKETS)
+    return Pipeline(stages=[hasher, regression]).fit(weighted)

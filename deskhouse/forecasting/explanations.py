@@ -1,9 +1,9 @@
 """Split every forecast into additive contributions of its features: exact Shapley values.
 
 As in TreeSHAP (Lundberg et al., 2020), a feature that is left out sends a row down both branches of
-a split, in the proportions seen in training. A leaf then adds its value times one factor per feature
-on its path: whether the row passes, if the feature is in, or the training share, if it is out. The
-Shapley value of such a product is the integral of a polynomial (Owen, 1972), which a few
+a split, in the proportions seen in training. A leaf then adds its value times one factor per
+feature on its path: whether the row passes, if the feature is in, or the training share, if it is
+out. The Shapley value of such a product is the integral of a polynomial (Owen, 1972), which a few
 Gauss-Legendre points give exactly.
 """
 
@@ -17,13 +17,15 @@ from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionMode
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from deskhouse.concurrency import map_concurrently
 from deskhouse.forecasting.volume import VolumeForecaster, count_unit, feature_names
-from deskhouse.operators.frames import spread, union_all
+from deskhouse.operators.frames import core_count, union_all
 from deskhouse.storage import files
-from deskhouse.storage.scratch import scratch_folder
+from deskhouse.storage.scratch import temporary_scratch_folder
 
 Ensemble = GBTRegressionModel | RandomForestRegressionModel
 
+# Plain tuples, so that executors can unpickle them without having this package installed.
 # A decision on the way to a leaf: the threshold or left-hand categories of the split, whether it is
 # categorical, whether the path goes left, and the share of training rows that went the same way.
 _Decision = tuple[list[float], bool, bool, float]
@@ -34,13 +36,17 @@ _Leaf = tuple[float, dict[int, list[_Decision]]]
 def explain_forecasts(forecaster: VolumeForecaster, examples: DataFrame) -> DataFrame:
     """One row per example and feature. ``base_value`` plus the contributions is ``predicted``.
 
-    ``base_value`` is the forecast for an average day at the segment's recent level. ``predicted`` is
-    the model's own output, before a negative forecast would be raised to zero.
+    ``base_value`` is the forecast for an average day at the segment's recent level. ``predicted``
+    is the model's own output, before a negative forecast would be raised to zero.
     """
-    return union_all(
-        _explain(model, spread(examples.where(F.col("horizon_days") == horizon)))
-        for horizon, model in forecaster.models.items()
-    )
+    spark = examples.sparkSession
+
+    def explain_horizon(horizon: int) -> DataFrame:
+        # Examples are few bytes but much work: every leaf of the ensemble is visited for each.
+        shared_out = examples.where(F.col("horizon_days") == horizon).repartition(core_count(spark))
+        return _explain(forecaster.models[horizon], shared_out)
+
+    return union_all(map_concurrently(spark, explain_horizon, forecaster.models))
 
 
 def shapley_values(spark: SparkSession, ensemble: Ensemble) -> tuple[float, Column]:
@@ -77,9 +83,10 @@ def _explain(model: PipelineModel, examples: DataFrame) -> DataFrame:
 
 def _read_leaves(spark: SparkSession, ensemble: Ensemble) -> list[_Leaf]:
     """The ensemble's leaves, from its saved node table, whose size the settings bound."""
-    folder = files.join(scratch_folder(spark, "model"), "ensemble")
-    ensemble.save(folder)
-    table = spark.read.parquet(files.join(folder, "data")).select("treeID", "nodeData.*").collect()
+    with temporary_scratch_folder(spark, "model") as folder:
+        ensemble.save(files.join(folder, "ensemble"))
+        saved = spark.read.parquet(files.join(folder, "ensemble", "data"))
+        table = saved.select("treeID", "nodeData.*").collect()
     nodes: dict[tuple[int, int], Row] = {(node.treeID, node.id): node for node in table}
     weights = np.array(ensemble.treeWeights)
     if ensemble.hasParam("numTrees"):

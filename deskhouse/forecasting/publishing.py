@@ -18,7 +18,8 @@ FORECAST_TABLE = "fato_previsoes"
 def train_and_save(gold: Layer, examples: DataFrame) -> str:
     """Fit on every product example whose target is known; return the new folder of the models."""
     folder = gold.folder("_models", files.unique_name("volume"))
-    VolumeForecaster.fit(examples.dropna(subset=["target"]), PRODUCT.column).save(gold.spark, folder)
+    forecaster = VolumeForecaster.fit(examples.dropna(subset=["target"]), PRODUCT.column)
+    forecaster.save(gold.spark, folder)
     return folder
 
 

@@ -78,7 +78,7 @@ class VolumeForecaster:
     def fit(
         cls, training: DataFrame, segment: str, settings: ModelSettings = DEFAULT_SETTINGS
     ) -> "VolumeForecaster":
-        """Fit on `forecast_examples` with known targets. They are read several times: store them."""
+        """Fit on stored `forecast_examples` with known targets. They are read several times."""
 
         def fit_horizon(horizon: int) -> PipelineModel:
             return _fit_model(training.where(F.col("horizon_days") == horizon), segment, settings)
@@ -94,7 +94,8 @@ class VolumeForecaster:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Save to a folder that holds no models yet."""
-        map_concurrently(spark, lambda n: self.models[n].save(_model_folder(folder, n)), self.models)
+        by_path = {_model_folder(folder, horizon): model for horizon, model in self.models.items()}
+        map_concurrently(spark, lambda path: by_path[path].save(path), by_path)
 
     def predict(self, examples: DataFrame) -> DataFrame:
         """Add ``predicted``, which is never negative."""

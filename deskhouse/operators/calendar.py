@@ -60,7 +60,8 @@ def fill_days(
     )
     offset = F.col("_offset")
     values = [name for name in rows.columns if name not in (day, *keys)]
-    return reach.withColumn("_offset", F.explode(F.sequence("_back", "_ahead", F.lit(step)))).select(
+    offsets = F.sequence("_back", "_ahead", F.lit(step))
+    return reach.withColumn("_offset", F.explode(offsets)).select(
         F.date_add(day, offset).alias(day),
         *keys,
         *[F.when(offset == 0, F.col(name)).alias(name) for name in values],

@@ -34,6 +34,7 @@ def _make_best_cut(
     days_before, sum_before = F.col("days_before"), F.col("sum_before")
     days_after, sum_after = F.col("days_after"), F.col("sum_after")
     is_allowed = F.least(days_before, days_after) >= min_days
+    gain = _gain(days_before, sum_before, days_after, sum_after)
     candidates = (
         days.withColumn("stretch", F.count("cut").over(whole_series.orderBy(day)))
         .withColumns(
@@ -45,7 +46,7 @@ def _make_best_cut(
                 "sum_after": F.sum(count).over(stretch) - sum_before,
             }
         )
-        .withColumn("gain", F.when(is_allowed, _gain(days_before, sum_before, days_after, sum_after)))
+        .withColumn("gain", F.when(is_allowed, gain))
     )
     is_best = F.row_number().over(whole_series.orderBy(F.desc("gain"), day)) == 1
     cut = F.struct(

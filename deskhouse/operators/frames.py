@@ -11,6 +11,8 @@ from deskhouse.storage import files
 
 # By default Spark gives no task less of a file than this.
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+# Extracts compress so well that this much is already several thousand rows to parse and write.
+_WORTH_A_TASK_BYTES = 256 * 1024
 
 
 def constant_rows(spark: SparkSession, rows: Iterable[Mapping[str, Any]]) -> DataFrame:
@@ -28,7 +30,8 @@ def core_count(spark: SparkSession) -> int:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Share a scan that is too small to reach every core among all. A larger one is left alone."""
+    """Share out a scan that is too small to reach every core. A larger one is left alone."""
     cores = core_count(rows.sparkSession)
-    is_small = files.reads_at_most(rows, cores * _SMALLEST_SPLIT_BYTES // 2)
-    return rows.repartition(cores) if is_small else rows
+    size = files.input_bytes(rows, limit=cores * _SMALLEST_SPLIT_BYTES // 2) or 0
+    tasks = min(cores, size // _WORTH_A_TASK_BYTES)
+    return rows.repartition(tasks) if tasks > 1 else rows

@@ -108,7 +108,8 @@ def _pick_leaders(edges: DataFrame, seed: int) -> DataFrame:
         both_ways.groupBy("node").agg(F.min_by("neighbour", rank("neighbour")).alias("first"))
     )
     leader = F.when(rank("first") < rank("second"), F.col("first")).otherwise(F.col("second"))
-    return lookup(picks, picks.toDF("first", "second"), "first").select("node", leader.alias("leader"))
+    both_picks = lookup(picks, picks.toDF("first", "second"), "first")
+    return both_picks.select("node", leader.alias("leader"))
 
 
 def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ DEFAULT_BROADCAST_LIMIT = 8 * 1024 * 1024
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark for broadcast a stored table, or a selection from one, whose files fit the limit."""
     limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-    return F.broadcast(table) if files.reads_at_most(table, int(limit)) else table
+    return F.broadcast(table) if files.input_bytes(table, int(limit)) else table
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from deskhouse.operators.joins import null_safe_join
+from deskhouse.operators.joins import broadcast_if_small, null_safe_join
 from deskhouse.storage import files
 from deskhouse.storage.scratch import materialize
 
@@ -55,16 +55,15 @@ def with_running_totals(
         {f"running_{name}": F.sum(amount).over(so_far) for name, amount in amounts.items()}
     )
     if is_one_slice:
-        return summed.withColumns(
-            {f"total_{name}": F.sum(amount).over(in_slice) for name, amount in amounts.items()}
-        )
+        totals = {f"total_{name}": F.sum(amount).over(in_slice) for name, amount in amounts.items()}
+        return summed.withColumns(totals).drop(_SLICE)
 
-    offsets = _slice_offsets(sliced, amounts, within)
+    offsets = broadcast_if_small(materialize(_slice_offsets(sliced, amounts, within)))
     shifted = {f"running_{n}": F.col(f"running_{n}") + F.col(f"_before_{n}") for n in amounts}
     return (
         null_safe_join(summed, offsets, [_SLICE, *within], "inner")
         .withColumns(shifted)
-        .drop(*[f"_before_{name}" for name in amounts])
+        .drop(_SLICE, *[f"_before_{name}" for name in amounts])
     )
 
 
@@ -80,5 +79,6 @@ def _slice_offsets(
     for name in amounts:
         subtotal = F.col(f"_in_{name}")
         before = F.sum(subtotal).over(group.orderBy(_SLICE)) - subtotal
-        columns += [before.alias(f"_before_{name}"), F.sum(subtotal).over(group).alias(f"total_{name}")]
+        total = F.sum(subtotal).over(group)
+        columns += [before.alias(f"_before_{name}"), total.alias(f"total_{name}")]
     return subtotals.select(_SLICE, *within, *columns)

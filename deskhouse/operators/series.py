@@ -52,11 +52,12 @@ class DailySeries:
     def features(self) -> dict[str, Column]:
         """Lags and targets are null beyond the period; averages shorten at its start."""
         by_day = Window.partitionBy(*self.segment).orderBy(self.day)
+
+        def moving_average(days: int) -> Column:
+            return F.round(F.avg(self.count).over(by_day.rowsBetween(1 - days, 0)), 2)
+
         return {
             **{f"lag_{n}d": F.lag(self.count, n).over(by_day) for n in self.lags},
-            **{
-                f"media_movel_{n}d": F.round(F.avg(self.count).over(by_day.rowsBetween(1 - n, 0)), 2)
-                for n in self.averages
-            },
+            **{f"media_movel_{n}d": moving_average(n) for n in self.averages},
             **{f"target_d{n}": F.lead(self.count, n).over(by_day) for n in self.horizons},
         }

@@ -1,6 +1,6 @@
 """The five dimensions of the star schema.
 
-Subcategory and configuration item have too many values to be worth a dimension and stay in the fact.
+Subcategory and configuration item have too many values for a dimension and stay in the fact.
 """
 
 from collections.abc import Mapping, Sequence

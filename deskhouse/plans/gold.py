@@ -30,7 +30,7 @@ GOLD_TABLES = (*FOREIGN_KEYS.values(), FACT_TABLE, DAILY_FACT_TABLE)
 
 
 def check_star_schema(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """The orphans on each of the fact's five keys. Pass the result to `require_integrity` to stop."""
+    """The orphans on each of the fact's five keys, as `require_integrity` takes them."""
     targets = {key: dimensions[table] for key, table in FOREIGN_KEYS.items()}
     return check_foreign_keys(fact, targets, BLOCKING_KEYS)
 

@@ -19,8 +19,8 @@ def inventory(layer: Layer, tables: Iterable[str]) -> DataFrame:
 
 
 def _describe(layer: Layer, table: str) -> DataFrame:
-    unknown = F.lit(None).cast("bigint")
-    figures = {"table_name": table, "written": False, "row_count": unknown, "incident_count": unknown}
+    unknown = dict.fromkeys(["row_count", "incident_count"], F.lit(None).cast("bigint"))
+    figures = {"table_name": table, "written": False, **unknown}
     if not layer.has(table):
         return constant_rows(layer.spark, [figures])
     rows = layer.read(table)

@@ -1,6 +1,7 @@
 """The whole chain in one call: from uploaded files to the star schema, and what builds on it."""
 
 import logging
+import time
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
@@ -29,6 +30,7 @@ from deskhouse.sources.uploads import land_uploads
 from deskhouse.storage.catalog import Layer
 from deskhouse.storage.scratch import materialize, scratch_scope
 from deskhouse.streaming.bronze import BRONZE_TABLE, BronzeTable, as_deliveries
+from deskhouse.streaming.facts import LiveDailyFact
 from deskhouse.streaming.job import LiveJob
 from deskhouse.streaming.overdue import OverdueIncidents
 from deskhouse.streaming.spikes import SpikeAlerts
@@ -37,9 +39,9 @@ from deskhouse.streaming.storms import AlertStorms
 log = logging.getLogger(__name__)
 
 CORE_TASKS = ("setup", "landing", "bronze", "exploration", "silver", "gold")
-ALL_TASKS = (*CORE_TASKS, "reports", "forecast", "alerts")
+ALL_TASKS = (*CORE_TASKS, "reports", "forecast", "live")
 
-ALERT_JOBS = (SpikeAlerts, AlertStorms, OverdueIncidents)
+LIVE_JOBS = (LiveDailyFact, SpikeAlerts, AlertStorms, OverdueIncidents)
 
 
 @dataclass(frozen=True)
@@ -98,17 +100,19 @@ class Lakehouse:
             "gold": self.build_gold,
             "reports": self.publish_reports,
             "forecast": self.publish_forecast,
-            "alerts": self.update_alerts,
+            "live": self.update_live_tables,
         }
         wanted = tuple(task for task in ALL_TASKS if task in tasks)
         for position, task in enumerate(wanted):
             log.info("starting task %s", task)
+            started = time.monotonic()
             try:
                 with scratch_scope(self.spark):
                     actions[task]()
             except Exception as error:
                 log.error("task %s failed: %s", task, error)
                 return RunReport(wanted[:position], task, error)
+            log.info("task %s took %.1f s", task, time.monotonic() - started)
         return RunReport(wanted)
 
     def set_up(self) -> None:
@@ -149,8 +153,8 @@ class Lakehouse:
         models = train_and_save(self.gold, examples)
         publish_forecasts(self.gold, models, examples, stored_dimensions(self.gold), stable.last)
 
-    def update_alerts(self) -> None:
-        """Feed the new bronze rows to the alerting jobs and publish what each has found."""
+    def update_live_tables(self) -> None:
+        """Feed the new bronze rows to the live jobs and publish what each has found."""
         bronze = self.bronze_table
 
         def update(kind: type[LiveJob]) -> None:
@@ -158,7 +162,7 @@ class Lakehouse:
             job.run(as_deliveries(bronze.follow()))
             self.gold.replace(f"live_{job.name}", job.result())
 
-        map_concurrently(self.spark, update, ALERT_JOBS)
+        map_concurrently(self.spark, update, LIVE_JOBS)
 
     def inventory(self) -> DataFrame:
         """What each table of bronze, silver and the star schema holds now."""
@@ -172,3 +176,8 @@ class Lakehouse:
             inventory(layer, tables).select(F.lit(layer.name).alias("layer"), "*")
             for layer, tables in contents
         )
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that rebuilds and resets have left behind. Nothing is deleted here."""
+        layers = (self.bronze, self.silver, self.gold)
+        return [folder for layer in layers for folder in layer.superseded_folders()]

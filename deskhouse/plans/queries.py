@@ -138,7 +138,7 @@ def lakehouse_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     A failed integrity gate shows as an unwritten daily fact. Any other failure is raised.
     """
     lakehouse = Lakehouse(spark, LakehouseConfig(trial_storage(spark)))
-    report = lakehouse.run([read_table(spark, data_dir, "incident_sheet_rows")])
+    report = lakehouse.run([spread(read_table(spark, data_dir, "incident_sheet_rows"))])
     if not isinstance(report.error, IntegrityError):
         report.raise_for_failure()
     return lakehouse.inventory()

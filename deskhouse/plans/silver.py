@@ -141,7 +141,7 @@ def kpi_series(silver: DataFrame, segment: Sequence[str], calendar: Period = HIS
 
 
 def split_keyable(raw: DataFrame, calendar: Period = HISTORY) -> tuple[DataFrame, DataFrame]:
-    """The raw rows that the star schema can key, and the others with comma-separated ``reasons``."""
+    """The raw rows that the star schema can key, and the others with their ``reasons``."""
     day = parse_day(F.col("aberto"))
     in_calendar = calendar.contains(day)
     has_team = F.col("grupo_designado").isNotNull()

@@ -112,7 +112,7 @@ def missing_products(raw: DataFrame) -> DataFrame:
 
 
 def duration_mismatches(raw: DataFrame) -> DataFrame:
-    """The rows whose stated duration is more than the tolerance away from what their times imply."""
+    """The rows whose stated duration is further from what their times imply than tolerated."""
     return (
         _with_duration_check(with_typed_columns(raw))
         .where("is_mismatch")
@@ -134,7 +134,7 @@ def extreme_durations(raw: DataFrame, rules: ServiceRules = STANDARD_RULES) -> D
 
 
 def volume_counts() -> dict[str, Column]:
-    """Aggregates over silver rows: the three volumes whose comparison explains a change of level."""
+    """Aggregates over silver rows: the three volumes that together explain a change of level."""
     return {
         "total": F.count("*"),
         "monitoring": F.count_if(is_monitoring_alert()),

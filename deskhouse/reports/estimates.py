@@ -1,4 +1,4 @@
-"""Estimates from mergeable sketches: one scan each, and a shuffle that doesn't grow with the data."""
+"""Estimates from mergeable sketches: one scan each, and a shuffle of bounded size."""
 
 from collections.abc import Sequence
 from math import ceil
@@ -71,7 +71,8 @@ def _distinct_sketch(column: str) -> Column:
 
 def duration_quantiles(silver: DataFrame) -> DataFrame:
     """Estimated median and tail durations per team and for all teams together."""
-    quantiles = F.percentile_approx("duracao_segundos", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
+    shares = list(_QUANTILES.values())
+    quantiles = F.percentile_approx("duracao_segundos", shares, _QUANTILE_ACCURACY)
     return (
         silver.where(F.col("duracao_segundos") >= 0)
         .rollup("grupo_designado")

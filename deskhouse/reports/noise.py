@@ -15,7 +15,7 @@ _ITEM = "item_configuracao"
 
 
 def daily_noise(silver: DataFrame, calendar: Period = HISTORY) -> DataFrame:
-    """For every day of the calendar, the noise and the items behind it, beside the other volumes."""
+    """For every calendar day, the noise and the items behind it, beside the other volumes."""
     counts = {
         "total_rows": F.count("*"),
         "monitoring_rows": F.count_if(is_monitoring_alert()),

@@ -9,7 +9,9 @@ from deskhouse.reports import dashboard, noise, outages, trends, workload
 from deskhouse.storage.catalog import Layer
 
 
-def publish_reports(gold: Layer, raw: DataFrame, silver: DataFrame, config: LakehouseConfig) -> None:
+def publish_reports(
+    gold: Layer, raw: DataFrame, silver: DataFrame, config: LakehouseConfig
+) -> None:
     """Replace the ``report_*`` tables. Those about an incident's latest state need the raw rows."""
     calendar, stable = config.calendar, config.stable_period
     deliveries = with_typed_columns(raw, config.rules)

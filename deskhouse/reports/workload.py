@@ -35,6 +35,7 @@ def weekly_rhythm(silver: DataFrame, period: Period = STABLE_PERIOD) -> DataFram
     )
     weekday, hour = F.col("dia_semana_num"), F.col("hour_of_day")
     count = F.coalesce(F.try_element_at("per_slot", weekday * 24 + hour), F.lit(0))
+    such_days = F.element_at(F.lit(_weekday_counts(period)), weekday)
     return (
         teams.withColumn("dia_semana_num", F.explode(F.sequence(F.lit(SUNDAY), F.lit(SATURDAY))))
         .withColumn("hour_of_day", F.explode(F.sequence(F.lit(0), F.lit(23))))
@@ -43,7 +44,7 @@ def weekly_rhythm(silver: DataFrame, period: Period = STABLE_PERIOD) -> DataFram
             weekday,
             hour,
             count.alias("qtd_incidentes"),
-            share(count, F.element_at(F.lit(_weekday_counts(period)), weekday)).alias("mean_per_day"),
+            share(count, such_days).alias("mean_per_day"),
             share(count, "team_total").alias("team_share"),
         )
     )

@@ -5,11 +5,19 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Streaming state with an entry per incident does not fit the executors' heaps. A stream records
+# this choice in its checkpoint, so it can be resumed from any session.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    )
+}
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    **STATE_ON_DISK,
 }
 
 
@@ -25,7 +33,10 @@ def build_session(
 
 @contextmanager
 def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply for a while those of the settings that the session doesn't have already."""
+    """Apply for a while those of the settings that the session doesn't have already.
+
+    Other threads see them too, so they must be harmless to any job.
+    """
     applied = _set_where_unset(spark, settings)
     try:
         yield

@@ -22,11 +22,20 @@ _SOUND_RECORD = rf"^{_SOUND_FIELD}(?:,{_SOUND_FIELD})*+\z"
 # quote spoils one record and not the rest of the file.
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?:\A\uFEFF)?+({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+_ALL_QUOTES_CLOSED = rf'\A(?:(?:{_QUOTED_FIELD}|(?!"))[^,\n]*+[,\n])*+\z'
 
 
-def read_csv_folder(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """One row per file in the folder or below: its text as ``content``, and ``source_file``."""
-    return reader.text(folder, wholetext=True, recursiveFileLookup=True).select(
+def read_csv_folder(
+    reader: DataFrameReader | DataStreamReader, folder: str, up_to_bytes: int | None = None
+) -> DataFrame:
+    """One row per file in the folder or below: its text as ``content``, and ``source_file``.
+
+    Files beyond ``up_to_bytes`` are not opened. `read_large_csv_folder` takes those.
+    """
+    found = reader.text(folder, wholetext=True, recursiveFileLookup=True)
+    if up_to_bytes is not None:
+        found = found.where(F.col("_metadata.file_size") <= up_to_bytes)
+    return found.select(
         F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("content")
     )
 
@@ -69,6 +78,16 @@ def check_csv_shapes(extracts: DataFrame) -> DataFrame:
     )
 
 
+def first_record(text: Column) -> Column:
+    """The first record that is not blank; empty if there is none."""
+    return F.regexp_extract(text, rf"\A(?:\r?\n)*+{_RECORD}", 1)
+
+
+def ends_inside_quotes(lines: Column) -> Column:
+    """Whether whole lines that begin with a record leave a quoted field open."""
+    return ~lines.rlike(_ALL_QUOTES_CLOSED)
+
+
 def _lineage(extracts: DataFrame) -> list[str]:
     return [name for name in extracts.columns if name != "content"]
 

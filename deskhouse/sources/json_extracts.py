@@ -11,6 +11,13 @@ from deskhouse.sources.landing import REASON, REFUSED_TEXT, text_schema
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "_end_of_line"
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_FRACTION = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+# Everything up to the object's next number with a fraction or an exponent, and that number.
+_NEXT_FRACTION = (
+    rf'\G((?:\A\s*+\{{)?+(?:{_STRING}|[^"{{\[:]++|:(?!\s*+{_FRACTION}))*+:\s*+)({_FRACTION})'
+)
+
 
 def read_json_folder(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """One row per line: ``payload`` and ``source_file``. Large files are read by many tasks."""
@@ -26,10 +33,12 @@ def screen_json(lines: DataFrame) -> DataFrame:
     The columns beside ``payload`` are kept as lineage.
     """
     lineage = [name for name in lines.columns if name != "payload"]
-    # from_json stops after the first value and would overlook anything behind it. The line is
-    # therefore parsed as an array element, followed by a mark that only a complete line leads up to.
+    # Unless it stands in quotes, from_json would turn 31536000.0 into 3.1536E7.
+    line = F.regexp_replace("payload", _NEXT_FRACTION, '$1"$2"')
+    # It also stops after the first value and would overlook anything behind it. So the line is
+    # parsed as an array element, followed by a mark that only a complete line leads up to.
     length = F.octet_length("payload").cast("string")
-    wrapped = F.concat(F.lit("["), "payload", F.lit(f',{{"{_END_MARK}":'), length, F.lit("}]"))
+    wrapped = F.concat(F.lit("["), line, F.lit(f',{{"{_END_MARK}":'), length, F.lit("}]"))
     schema = ArrayType(text_schema([*KNOWN_HEADERS.values(), _END_MARK]))
     parsed = F.col("parsed")
     is_complete = (F.array_size(parsed) == 2) & (F.get(parsed, 1)[_END_MARK] == length)

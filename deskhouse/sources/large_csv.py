@@ -1,0 +1,82 @@
+"""Cut CSV files that are too large for one task into parts that each read like a small file.
+
+A line break ends a record only outside quotes, which depends on everything before it. So the file
+is read as plain lines by many tasks and gathered into pieces, and each piece works out where it
+would end from either start. Following those two bits through the file shows where it can be cut.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+
+from deskhouse.operators.joins import lookup
+from deskhouse.sources.csv_extracts import ends_inside_quotes, first_record, screen_csv
+from deskhouse.storage.scratch import materialize
+
+LINES_PER_PIECE = 1000
+
+
+def read_large_csv_folder(
+    reader: DataFrameReader | DataStreamReader, folder: str, above_bytes: int = 0
+) -> DataFrame:
+    """One row per line of the files above a size: ``source_file``, ``block`` and ``text``."""
+    lines = reader.text(folder, lineSep="\n", recursiveFileLookup=True)
+    return lines.where(F.col("_metadata.file_size") > above_bytes).select(
+        F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.concat("value", F.lit("\n")).alias("text"),
+    )
+
+
+def screen_large_csv(lines: DataFrame, lines_per_piece: int = LINES_PER_PIECE) -> DataFrame:
+    """`screen_csv` for lines as they were read. A refused file is reported once for each part."""
+    lineage = [name for name in lines.columns if name not in ("block", "text")]
+    line = F.col("line")
+    pieces = materialize(
+        lines.withColumn("line", F.monotonically_increasing_id())
+        .groupBy(*lineage, F.struct("block", line - line % lines_per_piece).alias("piece"))
+        .agg(_joined_text(order_by="line"))
+    )
+    placed = lookup(pieces, materialize(_part_numbers(pieces)), ["source_file", "piece"], "inner")
+    parts = placed.groupBy(*lineage, "part").agg(_joined_text(order_by="piece"))
+    return screen_csv(_with_headers(parts, lineage))
+
+
+def _joined_text(order_by: str) -> Column:
+    """Aggregate: the texts of a piece's lines or of a part's pieces, end to end."""
+    in_order = F.sort_array(F.collect_list(F.struct(order_by, "text")))
+    return F.array_join(in_order["text"], "").alias("text")
+
+
+def _part_numbers(pieces: DataFrame) -> DataFrame:
+    """Each piece's ``part``, from 0. A part ends with the first piece that ends a record."""
+    text, from_outside = F.col("text"), F.col("from_outside")
+    outcomes = pieces.select(
+        "source_file",
+        "piece",
+        ends_inside_quotes(text).alias("from_outside"),
+        ends_inside_quotes(F.concat(F.lit('"'), text)).alias("from_inside"),
+        (first_record(text) != "").alias("has_record"),
+    )
+    # A piece that ends alike from both starts settles the matter. Each one after it, up to the next
+    # of that kind, either keeps the state or flips it.
+    in_file = Window.partitionBy("source_file").orderBy("piece")
+    since_settled = Window.partitionBy("source_file", "settled").orderBy("piece")
+    settled = F.count_if(from_outside == F.col("from_inside")).over(in_file)
+    ends_outside = F.count_if(from_outside).over(since_settled) % 2 == 0
+    part = F.count_if("ends_part").over(in_file.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        outcomes.withColumn("settled", settled)
+        .withColumn("ends_part", ends_outside & F.col("has_record"))
+        .select("source_file", "piece", part.alias("part"))
+    )
+
+
+def _with_headers(parts: DataFrame, lineage: Sequence[str]) -> DataFrame:
+    is_first, text = F.col("part") == 0, F.col("text")
+    headers = parts.where(is_first).select("source_file", first_record(text).alias("header"))
+    content = F.when(is_first, text).otherwise(F.concat("header", F.lit("\r\n"), text))
+    headed = lookup(parts, materialize(headers), "source_file")
+    return headed.select(*lineage, content.alias("content"))

@@ -16,7 +16,7 @@ from deskhouse.storage.scratch import scratch_folder
 def landing_normalize_typed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed spreadsheet rows as they land: all text, with real nulls for empty cells."""
     zone = _trial_zone(spark)
-    zone.land(read_table(spark, data_dir, "incident_sheet_rows").drop("landed_at"))
+    zone.land(spread(read_table(spark, data_dir, "incident_sheet_rows")).drop("landed_at"))
     return with_short_names(zone.read()).select(*SOURCE_COLUMNS, "source_file")
 
 

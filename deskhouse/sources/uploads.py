@@ -1,6 +1,7 @@
 """Land the files that people and systems drop into the uploads folder, each exactly once."""
 
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameReader
@@ -11,10 +12,16 @@ from deskhouse.concurrency import map_concurrently
 from deskhouse.sources.csv_extracts import read_csv_folder, screen_csv
 from deskhouse.sources.json_extracts import read_json_folder, screen_json
 from deskhouse.sources.landing import LandingZone
+from deskhouse.sources.large_csv import read_large_csv_folder, screen_large_csv
 from deskhouse.sources.workbooks import read_workbook_folder, screen_workbooks
 from deskhouse.storage import files
+from deskhouse.storage.scratch import scratch_scope
 from deskhouse.streaming.runner import file_stream, run_available
 
+# Larger CSV files are shared among tasks. Each of the two CSV readers notes as done the files that
+# it leaves to the other, so change this only after a run that has finished.
+WHOLE_CSV_LIMIT_BYTES = 64 * 1024 * 1024
+
 
 class UploadFormat(NamedTuple):
     extension: str
@@ -22,27 +29,35 @@ class UploadFormat(NamedTuple):
     screen: Callable[[DataFrame], DataFrame]
 
 
-UPLOAD_FORMATS = (
-    UploadFormat("xlsx", read_workbook_folder, screen_workbooks),
-    UploadFormat("csv", read_csv_folder, screen_csv),
-    UploadFormat("jsonl", read_json_folder, screen_json),
-)
+def land_uploads(zone: LandingZone, whole_csv_limit: int = WHOLE_CSV_LIMIT_BYTES) -> None:
+    """Convert the uploads that are new since the last call. The uploaded files stay as they are."""
+    read_small_csv = partial(read_csv_folder, up_to_bytes=whole_csv_limit)
+    read_large_csv = partial(read_large_csv_folder, above_bytes=whole_csv_limit)
+    formats = {
+        "xlsx": UploadFormat("xlsx", read_workbook_folder, screen_workbooks),
+        "csv": UploadFormat("csv", read_small_csv, screen_csv),
+        "large-csv": UploadFormat("csv", read_large_csv, screen_large_csv),
+        "jsonl": UploadFormat("jsonl", read_json_folder, screen_json),
+    }
+    if files.list_names(zone.spark, zone.uploads_folder):
+        map_concurrently(zone.spark, lambda name: _land_format(zone, name, formats[name]), formats)
 
 
-def land_uploads(zone: LandingZone) -> None:
-    """Convert the uploads that are new since the last call. The uploaded files stay as they are."""
+def _land_format(zone: LandingZone, name: str, upload_format: UploadFormat) -> None:
+    extension, read, screen = upload_format
 
-    def land_format(upload_format: UploadFormat) -> None:
-        extension, read, screen = upload_format
+    def land_batch(uploads: DataFrame, batch: int) -> None:
+        if uploads.isEmpty():
+            return
+        # A batch that is replayed after a stop finds its delivery already there.
+        with scratch_scope(zone.spark):
+            zone.receive(screen(uploads), f"{name}-{batch:08d}")
 
-        def land_batch(uploads: DataFrame, batch: int) -> None:
-            # A batch that is replayed after a stop finds its delivery already there.
-            zone.receive(screen(uploads), f"{extension}-{batch:08d}")
+    reader = file_stream(zone.spark).option("pathGlobFilter", _in_any_case(f"*.{extension}"))
+    uploads = read(reader, zone.uploads_folder).withColumn("landed_at", F.current_timestamp())
+    progress = files.join(zone.folder, "_progress", name)
+    run_available(uploads.writeStream.foreachBatch(land_batch), progress)
 
-        reader = file_stream(zone.spark).option("pathGlobFilter", f"*.{extension}")
-        uploads = read(reader, zone.uploads_folder).withColumn("landed_at", F.current_timestamp())
-        progress = files.join(zone.folder, "_progress", extension)
-        run_available(uploads.writeStream.foreachBatch(land_batch), progress)
 
-    if files.list_names(zone.spark, zone.uploads_folder):
-        map_concurrently(zone.spark, land_format, UPLOAD_FORMATS)
+def _in_any_case(glob: str) -> str:
+    return "".join(f"[{each}{each.upper()}]" if each.isalpha() else each for each in glob)

@@ -1 +1 @@
-"""Where tables live: catalog layers, versioned Parquet tables and the shared scratch folder."""
+"""Where tables live: catalog layers, tables that take merges, and the shared scratch folder."""

@@ -1,5 +1,6 @@
 """Lakehouse layers as catalog schemas, in managed or external storage."""
 
+import json
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -17,6 +18,10 @@ from deskhouse.storage.scratch import scratch_folder
 MANAGED = "managed"
 EXTERNAL = "external"
 
+# How the folder of a replaced table, and that of an appended table, begin.
+EDITION = "edition"
+GENERATION = "generation"
+
 
 @dataclass(frozen=True)
 class Storage:
@@ -95,7 +100,7 @@ class Layer:
                 self.withdraw(table)
                 self.spark.sql(f"ALTER TABLE {draft} RENAME TO {quoted(table)}")
         else:
-            folder = self.folder(table, files.unique_name("edition"))
+            folder = self.folder(table, files.unique_name(EDITION))
             rows.write.parquet(folder)
             self.attach(table, folder, rows.schema)
         return self.read(table)
@@ -123,6 +128,24 @@ class Layer:
         """Take the table out of the catalog, if it is there."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
 
+    def superseded_folders(self) -> list[str]:
+        """The earlier editions and generations of the layer's tables, for an operator to delete.
+
+        Ask between runs: a folder that is still being written is not in use yet either.
+        """
+        superseded = []
+        for table in self.spark.catalog.listTables(self.schema_name):
+            if table.tableType != "EXTERNAL":
+                continue
+            described = self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(table.name)} AS JSON")
+            in_use = json.loads(described.first()[0])["location"].split("/")
+            superseded += [
+                self.folder(table.name, name)
+                for name in files.list_names(self.spark, self.folder(table.name))
+                if name.startswith((EDITION, GENERATION)) and name not in in_use
+            ]
+        return superseded
+
     def write_bucketed(self, rows: DataFrame, folder: str, buckets: Buckets) -> None:
         """Write to a new folder such that joins on the bucket columns need not shuffle the rows.
 

@@ -64,16 +64,16 @@ def input_count(rows: DataFrame) -> int:
     return len(_input_files(rows))
 
 
-def reads_at_most(rows: DataFrame, limit_bytes: int) -> bool:
-    """Whether the rows come from files that together fit the limit. Measuring stops beyond it."""
+def input_bytes(rows: DataFrame, limit: int) -> int | None:
+    """The size of the files that the rows come from; None without files, or beyond the limit."""
     spark = rows.sparkSession
-    data_files = _input_files(rows)
-    for uri in data_files:
+    total = 0
+    for uri in _input_files(rows):
         filesystem, path = _resolve(spark, _java_class(spark, "java.net.URI")(uri))
-        limit_bytes -= filesystem.getFileStatus(path).getLen()
-        if limit_bytes < 0:
-            return False
-    return len(data_files) > 0
+        total += filesystem.getFileStatus(path).getLen()
+        if total > limit:
+            return None
+    return total or None
 
 
 @contextmanager

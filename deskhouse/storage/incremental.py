@@ -161,7 +161,8 @@ class IncrementalTable:
     def _scan_base(self, contents: _Contents) -> DataFrame:
         schema, folders = StructType.fromJson(contents.schema), map(self._path, contents.base)
         if contents.buckets:
-            return self._layer.read_bucketed(*folders, schema, Buckets(contents.buckets, self._keys))
+            [folder] = folders
+            return self._layer.read_bucketed(folder, schema, Buckets(contents.buckets, self._keys))
         return self._layer.spark.read.schema(schema).parquet(*folders)
 
     def _scan_changes(self, contents: _Contents) -> DataFrame:

@@ -7,14 +7,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskhouse.functions.parsing import parse_time
+from deskhouse.session import defaults
 from deskhouse.sources.landing import LANDED_COLUMNS, LandingZone, text_schema, with_short_names
 from deskhouse.storage import files
-from deskhouse.storage.catalog import Layer
+from deskhouse.storage.catalog import GENERATION, Layer
 from deskhouse.storage.journal import Journal
 from deskhouse.streaming.runner import file_stream, run_available, run_one_batch
 
 BRONZE_TABLE = "incidentes"
 
+# By default a file weighs 4 MB more than it has. Tasks would then get equally many landing files,
+# and the first task all the largest.
+_SHARE_FILES_BY_SIZE = {"spark.sql.files.openCostInBytes": "64k"}
+
 
 @dataclass(frozen=True)
 class _Generation:
@@ -69,7 +74,7 @@ class BronzeTable:
         """
         last_run, record = self._runs.latest()
         if reset or not last_run:
-            record = {"name": files.unique_name("generation")}
+            record = {"name": files.unique_name(GENERATION)}
         generation = self._widened(_Generation(**record))
         self._runs.add(last_run + 1, asdict(generation))
 
@@ -87,7 +92,9 @@ class BronzeTable:
         folder = self._layer.folder(self._table, generation.name)
         data = files.join(folder, "data")
         run = run_one_batch if one_batch else run_available
-        run(rows.writeStream.format("parquet").option("path", data), files.join(folder, "progress"))
+        writer = rows.writeStream.format("parquet").option("path", data)
+        with defaults(self._layer.spark, _SHARE_FILES_BY_SIZE):
+            run(writer, files.join(folder, "progress"))
         self._layer.attach(self._table, data, rows.schema)
 
     def _widened(self, generation: _Generation) -> _Generation:

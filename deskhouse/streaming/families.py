@@ -37,14 +37,17 @@ class ParentChildMatcher(TableJob):
         ).dropna(subset=["opened"])
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        remembered = self.table("seen")
-        remembered.append(rows.distinct(), batch)
-        arrived, seen = remembered.last_written(), remembered.read()
-
-        # A new match needs a new row on one side: the child itself, or the parent of a known child.
-        awaited = matching(_children(seen), _as_parents(arrived), [_PARENT])
-        children = materialize(_children(arrived).union(awaited).distinct())
-        parents = matching(_as_parents(seen), children.select(_PARENT).distinct(), [_PARENT])
+        seen = self.table("seen")
+        earlier = seen.read() if seen.exists() else None
+        seen.append(rows.distinct(), batch)
+        arrived = seen.last_written()
+
+        # A new match needs a new row on one side: the child, or the parent of an earlier child.
+        children = _children(arrived)
+        if earlier is not None:
+            awaited = matching(_children(earlier), _as_parents(arrived), [_PARENT])
+            children = materialize(children.union(awaited).distinct())
+        parents = matching(_as_parents(seen.read()), children.select(_PARENT).distinct(), [_PARENT])
         delays = with_time_since(
             children, parents, _PARENT, "opened", self.max_delay_seconds, "delay"
         )

@@ -8,19 +8,10 @@ from pyspark.sql import functions as F
 
 from deskhouse.functions.rules import counts_for_kpi, due_at
 from deskhouse.plans.silver import with_typed_columns
-from deskhouse.session import defaults
+from deskhouse.session import STATE_ON_DISK, defaults
 from deskhouse.storage.scratch import materialize
 from deskhouse.streaming.job import TableJob
 
-# State with an entry per incident does not fit the executors' heaps.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 @dataclass(frozen=True)
 class OverdueIncidents(TableJob):
@@ -48,7 +39,7 @@ class OverdueIncidents(TableJob):
     tie_break: Sequence[str] = ("source_file",)
 
     def run(self, deliveries: DataFrame) -> None:
-        with defaults(deliveries.sparkSession, _STATE_ON_DISK):
+        with defaults(deliveries.sparkSession, STATE_ON_DISK):
             super().run(deliveries)
 
     def prepare(self, deliveries: DataFrame) -> DataFrame:

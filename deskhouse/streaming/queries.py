@@ -123,7 +123,8 @@ def bronze_mixed_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What one bronze table holds per column after CSV, JSON and typed extracts went into it."""
 
     def extracts(table: str, source_format: str) -> DataFrame:
-        return read_table(spark, data_dir, table).withColumn("source_format", F.lit(source_format))
+        archived = spread(read_table(spark, data_dir, table))
+        return archived.withColumn("source_format", F.lit(source_format))
 
     layer, zone = trial_layer(spark, "bronze"), _trial_zone(spark)
     arrivals = {

@@ -41,7 +41,9 @@ ODD_TIMES = [
 ]
 ODD_DURATIONS = [None, "", "nan", "10.0", "1e3", "\t5", "- 5", "٣", " +7 ", "-45", "0", "007"]
 HUGE_DURATIONS = [str(2**31), str(2**62), str(2**63)]
-ODD_PRIORITIES = [None, "", "-", "3 - Média", " 2-Alta", "2-ALTA", "Alta", "3", "7-x-y", "0-", "٣-a"]
+PRIORITIES = ["1-Crítica", "2-Alta", "3-Média", "4-Baixa", "5-Mínima"]
+MISSPELLED_PRIORITIES = ["3 - Média", " 2-Alta", "2-ALTA", "Alta", "3"]
+ODD_PRIORITIES = [None, "", "-", *MISSPELLED_PRIORITIES, "7-x-y", "0-", "٣-a"]
 ODD_NAMES = [None, "", "nan", "mail", "Mail ", "Caf\u00e9", "Cafe\u0301", "\uff21", "\U0001f600"]
 ODD_TEXTS = [None, "", "nan", " a ", 'say "hi", twice', "a\nb", "a\r\nb", "c:\\", "\t\U0001f525"]
 
@@ -89,10 +91,11 @@ def _odd_incident(random: Random) -> dict[str, Any]:
     opened += timedelta(days=mostly([0], list(range(-40, 40))))
     seconds = random.choice([-5, 0, 60, 14400, 14401, 43200, 144000, 144001, 432001, 9_000_000])
     finished = str(opened + timedelta(seconds=seconds))
+    durations = [str(seconds + gap) for gap in (0, 60, -61)]
     odd_parents = ["", "nan", "INC-1", "INC0", f"INC{number}", f"INC{number + 1}"]
     return incident(
         f"INC{number}",
-        prioridade=mostly(["1-Crítica", "2-Alta", "3-Média", "4-Baixa", "5-Mínima"], ODD_PRIORITIES),
+        prioridade=mostly(PRIORITIES, ODD_PRIORITIES),
         produto=mostly(["Mail", "Web", "NAO_CLASSIFICADO"], ODD_NAMES),
         categoria=mostly(["Login", "Disk"], ODD_NAMES),
         subcategoria=random.choice(ODD_NAMES),
@@ -101,7 +104,7 @@ def _odd_incident(random: Random) -> dict[str, Any]:
         aberto=mostly([str(opened)], ODD_TIMES),
         resolvido=mostly([finished, None], ODD_TIMES),
         encerrado=mostly([finished, None], ODD_TIMES),
-        duracao=mostly([str(seconds + gap) for gap in (0, 60, -61)], ODD_DURATIONS + HUGE_DURATIONS),
+        duracao=mostly(durations, ODD_DURATIONS + HUGE_DURATIONS),
         codigo_fechamento=random.choice(ODD_NAMES),
         descricao_resumida=random.choice(ODD_TEXTS),
         solucao=random.choice(ODD_TEXTS),
@@ -186,7 +189,8 @@ def _workbooks(random: Random) -> list[bytes]:
 
 def _files(key: str, column: str, contents: list) -> list[dict[str, Any]]:
     lineage = {"source_file": "upload", "landed_at": _FIRST_LANDINGS[0]}
-    return [{key: number, **lineage, column: each} for number, each in enumerate(contents, start=-1)]
+    numbered = enumerate(contents, start=-1)
+    return [{key: number, **lineage, column: content} for number, content in numbered]
 
 
 def _event(random: Random) -> dict[str, Any]:

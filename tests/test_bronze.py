@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from deskhouse.streaming.bronze import BronzeTable, as_deliveries
+from deskhouse.streaming.bronze import BRONZE_TABLE, BronzeTable, as_deliveries
 from tests.builders import HEADERS
 from tests.comparison import assert_rows, records_of
 
@@ -85,7 +85,7 @@ def test_a_failed_batch_stays_invisible_and_is_repeated(bronze, zone):
     assert_holds(bronze, {"INC1": 1, "INC2": 3, "INC3": 3})
 
 
-def test_a_reset_ingests_the_untouched_landing_files_again(bronze, zone):
+def test_a_reset_ingests_the_untouched_landing_files_again(bronze, layer, zone):
     landed = drop(zone, "INC1")
     before = landed.read_bytes()
     bronze.ingest()
@@ -93,6 +93,7 @@ def test_a_reset_ingests_the_untouched_landing_files_again(bronze, zone):
     bronze.ingest(reset=True)
     assert_holds(bronze, {"INC1": 2})
     assert bronze.generation() != generation and landed.read_bytes() == before
+    assert layer.superseded_folders() == [layer.folder(BRONZE_TABLE, generation)]
 
 
 def test_a_typed_landing_file_is_refused_by_name(bronze, zone):

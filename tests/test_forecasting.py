@@ -79,7 +79,8 @@ def test_errors_by_segment_are_those_of_the_forecasts(spark, archives):
     errors = frame(queries.forecast_error_by_segment(spark, archives["odd"]))
     columns = ["produto", "horizon_days", "test_days", "actual_total", "mae", "rmse"]
     actual = errors[columns].sort_values(columns[:2], ignore_index=True)
-    pd.testing.assert_frame_equal(actual, pd.DataFrame(expected, columns=columns), check_dtype=False)
+    wanted = pd.DataFrame(expected, columns=columns)
+    pd.testing.assert_frame_equal(actual, wanted, check_dtype=False)
 
 
 @pytest.mark.parametrize(("archive", "total"), [("sf0.01", 1), ("empty", 0)], indirect=["archive"])
@@ -132,7 +133,8 @@ def test_contributions_are_the_shapley_values(spark, kind, size):
 def test_intervals_cover_about_nine_days_in_ten(spark, archives):
     intervals = frame(queries.forecast_prediction_intervals(spark, archives["sf0.1"]))
     assert intervals.predicted.between(intervals.lower_bound, intervals.upper_bound).all()
-    assert 0.86 < intervals.actual.between(intervals.lower_bound, intervals.upper_bound).mean() < 0.94
+    covered = intervals.actual.between(intervals.lower_bound, intervals.upper_bound)
+    assert 0.86 < covered.mean() < 0.94
 
 
 def test_backtests_train_on_a_growing_past_and_stay_ahead(spark, archives):

@@ -91,8 +91,9 @@ def test_any_number_reads_back_from_its_text(spark):
 
 def test_means_round_halves_away_from_zero(spark):
     parts = [(total, count) for total in range(-45, 46) for count in (1, 3, 4, 20, 200)]
+    tenth = Decimal("0.1")
     expected = [
-        (total, count, float((Decimal(total) / count).quantize(Decimal("0.1"), ROUND_HALF_UP)) + 0.0)
+        (total, count, float((Decimal(total) / count).quantize(tenth, ROUND_HALF_UP)))
         for total, count in parts
     ]
     rows = table(spark, "total bigint, n bigint", [*parts, (None, 0)])

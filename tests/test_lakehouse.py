@@ -50,6 +50,7 @@ def test_uploads_reach_gold_reports_forecasts_and_alerts(spark, tmp_path):
     assert_rows(stored("mart.report_outages")["cluster_id", "incident_count"], [("INC0", 11)])
     forecast_days = [(1, date(2025, 4, 1)), (7, date(2025, 4, 7))]
     assert_rows(stored("mart.fato_previsoes")["horizon_days", "target_day"], forecast_days)
+    assert_rows(stored("mart.live_daily_fact").select("qtd_incidentes"), [(11,), (1,)])
     assert_rows(stored("mart.live_spike_alerts").select("row_count"), [(11,)] * 4)
     assert_rows(stored("mart.live_alert_storms").select("alert_rows"), [(10,)])
     assert_rows(stored("mart.live_overdue_incidents").select("numero"), [("INC10",)])
@@ -58,7 +59,8 @@ def test_uploads_reach_gold_reports_forecasts_and_alerts(spark, tmp_path):
 def test_managed_storage_recovers_from_a_failed_gate(spark):
     config = LakehouseConfig(Storage(schema_prefix=unused_prefix()))
     extract = deliveries(spark, [incident("INC1"), incident("INC2", aberto="2026-01-05 08:00:00")])
-    report = Lakehouse(spark, config).run([extract], ["setup", "landing", "bronze", "silver", "gold"])
+    tasks = ["setup", "landing", "bronze", "silver", "gold"]
+    report = Lakehouse(spark, config).run([extract], tasks)
     assert report.failed == "gold" and isinstance(report.error, IntegrityError)
 
     longer = Lakehouse(spark, replace(config, calendar=Period(HISTORY.first, date(2026, 1, 5))))

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from deskhouse.domain import KNOWN_HEADERS
 from deskhouse.sources import queries
 from deskhouse.sources.csv_extracts import check_csv_shapes, screen_csv
+from deskhouse.sources.json_extracts import screen_json
 from deskhouse.sources.landing import MissingColumnsError
+from deskhouse.sources.large_csv import read_large_csv_folder, screen_large_csv
 from deskhouse.sources.uploads import land_uploads
 from deskhouse.sources.workbooks import screen_workbooks
 from deskhouse.streaming.queries import bronze_mixed_formats
@@ -28,6 +30,7 @@ from tests.builders import (
     csv_text,
     deliveries,
     incident,
+    settings,
     source_values,
     table,
     workbook,
@@ -39,7 +42,7 @@ from tests.odd_rows import ODD_NAMES, ODD_TEXTS
 on_each_archive = pytest.mark.parametrize("archive", ["sf0.001", "odd", "empty"], indirect=True)
 
 
-def judge_csv(file_id: int, content: str) -> tuple[tuple, list[tuple]]:
+def read_strictly(file_id: int, content: str) -> tuple[tuple, list[tuple]]:
     """A file's line in the shape check, and the rows that land from it."""
     header, *records = list(brute_force.csv_records(content)) or [[]]
     names = Counter(header)
@@ -62,27 +65,49 @@ def test_typed_rows_land_as_text(spark, archive):
 @on_each_archive
 def test_csv_files_land_record_for_record(spark, archive):
     files = archived(archive, "incident_csv_files")
-    judged = [judge_csv(file["file_id"], file["content"]) for file in files]
-    assert_rows(queries.landing_shape_check(spark, archive), [shape for shape, _ in judged])
+    verdicts = [read_strictly(file["file_id"], file["content"]) for file in files]
+    assert_rows(queries.landing_shape_check(spark, archive), [shape for shape, _ in verdicts])
     landed = queries.landing_csv_multiline(spark, archive)
-    assert_rows(landed, [row for _, rows in judged for row in rows])
+    assert_rows(landed, [row for _, rows in verdicts for row in rows])
 
 
-def test_mangled_csv_files_are_read_as_a_strict_parser_reads_them(spark):
-    random = Random(7)
+def mangled_csv(random: Random, records: int) -> str:
+    body = list(csv_text([random.choices(ODD_TEXTS, k=len(HEADERS)) for _ in range(records)]))
+    for _ in range(random.randrange(4)):
+        body[random.randrange(len(body))] = random.choice(["", '"', ",", "\n", "\r", "x"])
+    return csv_text([HEADERS]) + "".join(body)
 
-    def mangled() -> str:
-        body = list(csv_text([random.choices(ODD_TEXTS, k=len(HEADERS)) for _ in range(6)]))
-        for _ in range(random.randrange(4)):
-            body[random.randrange(len(body))] = random.choice(["", '"', ",", "\n", "\r", "x"])
-        return csv_text([HEADERS]) + "".join(body)
 
-    files = [(number, mangled()) for number in range(300)]
-    judged = [judge_csv(*file) for file in files]
+def test_mangled_csv_files_are_read_as_a_strict_parser_reads_them(spark):
+    random = Random(7)
+    files = [(number, mangled_csv(random, 6)) for number in range(300)]
+    verdicts = [read_strictly(*file) for file in files]
     extracts = table(spark, "file_id bigint, content string", files)
-    assert_rows(check_csv_shapes(extracts), [shape for shape, _ in judged])
+    assert_rows(check_csv_shapes(extracts), [shape for shape, _ in verdicts])
     accepted = screen_csv(extracts).where("reason IS NULL").select("file_id", *KNOWN_HEADERS)
-    assert_rows(accepted, [row for _, rows in judged for row in rows])
+    assert_rows(accepted, [row for _, rows in verdicts for row in rows])
+
+
+@pytest.mark.parametrize("lines_per_piece", [1, 3, 1000])
+def test_csv_files_read_in_pieces_give_the_same_records(spark, archives, tmp_path, lines_per_piece):
+    random = Random(8)
+    contents = [file["content"] for file in archived(archives["odd"], "incident_csv_files")]
+    contents += [mangled_csv(random, 60) + "\r\n" for _ in range(20)]
+    contents += [contents[0].replace(HEADERS[0], f'\ufeff"{HEADERS[0]}"'), contents[0] + '"open\n,']
+    for number, content in enumerate(contents):
+        (tmp_path / str(number)).write_bytes(content.encode())
+    verdicts = [read_strictly(*file) for file in enumerate(contents)]
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 2000}):
+        lines = read_large_csv_folder(spark.read, str(tmp_path))
+        assert lines.select("block").distinct().count() > 2
+        screened = screen_large_csv(lines, lines_per_piece)
+    file_id = F.substring_index("source_file", "/", -1).cast("int")
+    rows = rows_of(screened.select("reason", file_id, *KNOWN_HEADERS))
+    expected = Counter(row for _, landed in verdicts for row in landed)
+    assert Counter(row[1:] for row in rows if not row[0]) == expected
+    refused = Counter(row[1] for row in rows if row[0])
+    assert all(refused[number] == bad for (number, accepted, *_, bad), _ in verdicts if accepted)
 
 
 def test_a_very_long_csv_field_lands_whole(spark):
@@ -101,6 +126,15 @@ def test_json_lines_land_or_are_set_aside(spark, archive):
     assert_rows(queries.landing_json_lines(spark, archive), expected)
 
 
+def test_json_numbers_keep_their_text(spark):
+    numbers = ["31536000.0", "10.50", "-0.00001", "1e3", "1E+999", "0.1234567890123456789"]
+    malformed = ["1.", "1.5.5", "01.5", ".5", "1e"]
+    line = '{{"Solução": "say \\": 1.0", "Duração": {0}, "Produto":{0}}}'
+    lines = table(spark, "payload string", zip(map(line.format, numbers + malformed)))
+    accepted = screen_json(lines).where("reason IS NULL").select("solucao", "duracao", "produto")
+    assert_rows(accepted, [('say ": 1.0', number, number) for number in numbers])
+
+
 def test_workbooks_make_an_exact_round_trip(spark, tmp_path):
     random = Random(9)
     cells = [*ODD_TEXTS, *ODD_NAMES, 0.0, 10.5, -3.0, 1e22, datetime(2025, 12, 31, 23, 59, 59)]
@@ -168,8 +202,8 @@ def test_given_workbooks_hold_times_that_agree_with_their_durations(spark, archi
 
 def test_refusals_account_for_everything_that_did_not_land(spark, archives):
     archive = archives["odd"]
-    shapes = [judge_csv(0, file["content"])[0] for file in archived(archive, "incident_csv_files")]
-    lines = archived(archive, "incident_json_lines")
+    files, lines = archived(archive, "incident_csv_files"), archived(archive, "incident_json_lines")
+    shapes = [read_strictly(0, file["content"])[0] for file in files]
     expected = {
         "csv": sum(bad if accepted else 1 for _, accepted, *_, bad in shapes),
         "json": sum(brute_force.json_values(line["payload"]) is None for line in lines),
@@ -183,7 +217,7 @@ def test_refusals_account_for_everything_that_did_not_land(spark, archives):
 def test_all_formats_meet_in_one_bronze_table(spark, archive):
     files, lines = archived(archive, "incident_csv_files"), archived(archive, "incident_json_lines")
     formats = {
-        "csv": [row[1:] for file in files for row in judge_csv(0, file["content"])[1]],
+        "csv": [row[1:] for file in files for row in read_strictly(0, file["content"])[1]],
         "json": list(filter(None, [brute_force.json_values(line["payload"]) for line in lines])),
         "sheet": [
             [*map(brute_force.landing_text, source_values(row)), None]
@@ -199,7 +233,8 @@ def test_all_formats_meet_in_one_bronze_table(spark, archive):
 
 
 def test_landing_files_hold_only_text_and_are_never_overwritten(spark, zone):
-    rows = deliveries(spark, [incident()]).withColumns({"duracao": F.lit(7), "solucao": F.lit(None)})
+    typed = {"duracao": F.lit(7), "solucao": F.lit(None)}
+    rows = deliveries(spark, [incident()]).withColumns(typed)
     zone.land(rows)
     zone.land(rows)
     landed = [pq.read_table(file) for file in Path(zone.incidents_folder).rglob("*.parquet")]
@@ -229,12 +264,12 @@ def test_uploads_of_every_format_land_once(spark, zone):
     (uploads / "a.xlsx").write_bytes(workbook([HEADERS, values("INC1")]))
     (uploads / "b.csv").write_bytes(csv_text([HEADERS, values("INC2"), ["short"]]).encode())
     (uploads / "c.jsonl").write_text(json.dumps(dict(zip(HEADERS, values("INC3")))) + "\n{broken\n")
-    land_uploads(zone)
-    (uploads / "d.csv").write_bytes(csv_text([HEADERS, values("INC4")]).encode())
-    land_uploads(zone)
+    land_uploads(zone, whole_csv_limit=1000)
+    (uploads / "LARGE.CSV").write_bytes(csv_text([HEADERS, *[values("INC4")] * 9]).encode())
+    land_uploads(zone, whole_csv_limit=1000)
 
     file_name = F.substring_index("source_file", "/", -1)
-    landed = [("INC1", "a.xlsx"), ("INC2", "b.csv"), ("INC3", "c.jsonl"), ("INC4", "d.csv")]
-    assert_rows(zone.read().select("Número", file_name), landed)
+    landed = [("INC1", "a.xlsx"), ("INC2", "b.csv"), ("INC3", "c.jsonl")]
+    assert_rows(zone.read().select("Número", file_name), landed + [("INC4", "LARGE.CSV")] * 9)
     refused = [("short", "b.csv"), ("{broken", "c.jsonl")]
     assert_rows(zone.read_refused().select("refused_text", file_name), refused)

@@ -84,7 +84,8 @@ def test_archived_children_find_their_parents(spark, archive):
 
 def test_a_late_alert_joins_two_storms(deliver, layer):
     def alerts(*clock_times: str) -> list:
-        return [incident(aberto=f"2025-03-03 {at}", aberto_por="Monitoramento") for at in clock_times]
+        alert = incident(aberto_por="Monitoramento")
+        return [alert | {"aberto": f"2025-03-03 {at}"} for at in clock_times]
 
     job = AlertStorms(layer)
     apart = deliver(job, alerts("10:00:00", "11:00:00") * 3)

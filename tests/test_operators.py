@@ -55,7 +55,7 @@ def test_running_totals_carry_across_slices(spark):
     amounts = table(spark, "key string, n int, amount int", rows)
     summed = with_running_totals(amounts, {"sum": F.col("amount")}, [F.desc("n")], ["key"])
     assert len(summed.inputFiles()) > 1
-    assert_rows(summed.select(*amounts.columns, "running_sum", "total_sum"), expected)
+    assert_rows(summed, expected)
 
 
 def test_positions_follow_code_points_with_null_first(spark):
@@ -100,7 +100,8 @@ def test_as_of_join_finds_the_closest_event_within_reach(spark):
         if within_reach := [age for age in ages if 0 <= age <= 20]:
             expected.append((number, min(within_reach)))
     asked, known = stored_events(spark, rows), stored_events(spark, happened)
-    assert_rows(with_time_since(asked, known, "key", "time", 20, "age").select("id", "age"), expected)
+    answered = with_time_since(asked, known, "key", "time", 20, "age")
+    assert_rows(answered.select("id", "age"), expected)
 
 
 def test_sessions_are_the_chains_of_close_events(spark):

@@ -25,6 +25,7 @@ def dated_history(archive: str) -> list[dict]:
     for row in rows:
         opened = brute_force.read_time(row["aberto"])
         row["day"] = opened and opened.date()
+        row["month"] = opened and opened.isoformat()[:7]
     return rows
 
 
@@ -56,7 +57,7 @@ def test_regime_changes_are_the_best_cuts(spark, archive):
 
 @on_sketched_archives
 def test_monthly_cardinalities_are_close(spark, archive):
-    months = brute_force.grouped(dated_history(archive), lambda row: row["day"] and str(row["day"])[:7])
+    months = brute_force.grouped(dated_history(archive), lambda row: row["month"])
     estimates = rows_of(queries.approx_cardinality_profile(spark, archive))
     assert len({row[:2] for row in estimates}) == len(estimates) == 7 * len(months)
     for month, column, filled_rows, estimate in estimates:

@@ -45,7 +45,7 @@ def test_unusable_storage_settings_are_refused(mode, root):
 
 def test_a_table_can_be_replaced_from_itself_with_another_schema(spark, any_layer):
     stored = any_layer.create().replace("things", table(spark, PAIRS, [(1, "a"), (2, "b")]))
-    any_layer.replace("things", stored.where("key = 2").select(F.col("value").alias("KPI Violado?")))
+    any_layer.replace("things", stored.where("key = 2").select("value").toDF("KPI Violado?"))
     assert any_layer.read("things").columns == ["KPI Violado?"]
     assert_rows(any_layer.read("things"), [("b",)])
 
@@ -64,6 +64,15 @@ def test_external_tables_lie_under_the_root_in_the_layers_folder(spark, layer):
     assert all(path.is_relative_to(home) for path in paths_of(stored))
 
 
+def test_an_earlier_edition_is_kept_and_listed_as_superseded(spark, layer):
+    rows = table(spark, PAIRS, [(1, "a")])
+    earlier = paths_of(layer.replace("things", rows))[0]
+    assert layer.superseded_folders() == []
+    layer.replace("things", rows)
+    assert [Path(urlparse(each).path) for each in layer.superseded_folders()] == [earlier.parent]
+    assert earlier.exists()
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize(("buckets", "keys"), [(None, [None, *range(12)]), (3, list(range(12)))])
 def test_merges_behave_like_a_dictionary(spark, layer, buckets, keys):
