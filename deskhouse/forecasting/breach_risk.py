@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from deskhouse.domain import NO, STABLE_PERIOD, YES, Period
 from deskhouse.functions.rules import counts_for_kpi
-from deskhouse.functions.times import utc_clock
+from deskhouse.functions.times import utc_clock, utc_day
 from deskhouse.plans.silver import latest_incidents
 from deskhouse.storage.scratch import materialize
 
@@ -30,11 +30,14 @@ def score_breach_risk(deliveries: DataFrame, training: Period = TRAINING_PERIOD)
     ``deliveries`` come from `with_typed_columns`. ``violated`` is the outcome, where it is known.
     """
     violated = F.when(F.col("kpi_violado").isin(YES, NO), F.col("kpi_violado") == YES)
-    columns = [*_KNOWN_AT_OPENING, "dt_aberto", "data_abertura", counts_for_kpi()]
     opened = F.col("data_abertura")
+    details = F.struct(*_KNOWN_AT_OPENING, "dt_aberto", violated.alias("violated"))
+    # The other deliveries can still supersede one that counts, but need no details for that.
+    latest = latest_incidents(deliveries, [F.when(counts_for_kpi(), details).alias("kpi")])
     incidents = materialize(
-        latest_incidents(deliveries, [*columns, violated.alias("violated")])
-        .where(counts_for_kpi() & (opened >= training.first))
+        latest.select("numero", "kpi.*")
+        .withColumn("data_abertura", utc_day(F.col("dt_aberto")))
+        .where(opened >= training.first)
         .withColumns(_features())
     )
     examples = incidents.where(training.contains(opened) & F.col("violated").isNotNull())

@@ -16,10 +16,17 @@ from deskhouse.storage.scratch import materialize
 _SLICE = "_slice"
 
 
-def first_rows(rows: DataFrame, count: int, order_by: Sequence[Column | str]) -> DataFrame:
-    """The first rows in order, with ``row_position``. Each task passes on only its own first."""
+def first_rows(rows: DataFrame, count: int, order_by: Sequence[str]) -> DataFrame:
+    """The first rows in ascending order, with ``row_position``.
+
+    A scan of the leading column alone finds how far they reach. The scan of all columns can then
+    skip the row groups beyond that, and each task passes on only its own first rows.
+    """
+    leading = F.col(order_by[0])
+    [reach] = rows.orderBy(leading).limit(count).agg(F.max(leading)).first()
+    candidates = rows.where(leading.isNull() | (leading <= reach))
     position = F.row_number().over(Window.orderBy(*order_by)).alias("row_position")
-    return rows.orderBy(*order_by).limit(count).select(position, "*")
+    return candidates.orderBy(*order_by).limit(count).select(position, "*")
 
 
 def with_position(
@@ -46,7 +53,7 @@ def with_running_totals(
     sliced = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
     is_one_slice = files.input_count(sliced) == 1
     if is_one_slice:
-        # Telling Spark that the slice is in one piece spares the windows their shuffle.
+        # Only a small input ends up as one slice. Saying so spares the windows their shuffle.
         sliced = sliced.coalesce(1)
 
     in_slice = Window.partitionBy(_SLICE, *within)

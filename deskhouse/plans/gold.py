@@ -55,6 +55,6 @@ def build_gold(
     # The keys may be about to move, and an earlier daily fact would then name the wrong members.
     layer.withdraw(DAILY_FACT_TABLE)
     stored = layer.replace_all(dimensions)
-    fact = layer.replace(FACT_TABLE, incident_fact(silver, stored))
+    fact = layer.replace(FACT_TABLE, incident_fact(silver, stored), day="data_sk")
     require_integrity(check_star_schema(fact, stored))
     layer.replace(DAILY_FACT_TABLE, daily_fact(silver, stored))

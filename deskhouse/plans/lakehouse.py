@@ -2,7 +2,7 @@
 
 import logging
 import time
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +23,7 @@ from deskhouse.plans.silver import (
     SILVER_TABLES,
     SilverLayer,
 )
+from deskhouse.quality.audits import publish_audits
 from deskhouse.quality.exploration import publish_exploration
 from deskhouse.reports.publishing import publish_reports
 from deskhouse.sources.landing import LandingZone
@@ -39,7 +40,7 @@ from deskhouse.streaming.storms import AlertStorms
 log = logging.getLogger(__name__)
 
 CORE_TASKS = ("setup", "landing", "bronze", "exploration", "silver", "gold")
-ALL_TASKS = (*CORE_TASKS, "reports", "forecast", "live")
+ALL_TASKS = (*CORE_TASKS, "audits", "reports", "forecast", "live")
 
 LIVE_JOBS = (LiveDailyFact, SpikeAlerts, AlertStorms, OverdueIncidents)
 
@@ -79,14 +80,14 @@ class Lakehouse:
 
     def run(
         self,
-        extracts: Sequence[DataFrame] = (),
+        extracts: Mapping[str, DataFrame] | None = None,
         tasks: Collection[str] = CORE_TASKS,
         reset_bronze: bool = False,
     ) -> RunReport:
         """Run the tasks in the order of `ALL_TASKS`, stopping at the first that fails.
 
         Args:
-            extracts: rows to land, in addition to the new files in the uploads folder.
+            extracts: rows to land beside the new uploads, by name. Each name lands only once.
             reset_bronze: rebuild bronze from all landed files instead of adding the new ones.
         """
         if unknown := sorted(set(tasks) - set(ALL_TASKS)):
@@ -98,6 +99,7 @@ class Lakehouse:
             "exploration": self.explore,
             "silver": self.build_silver,
             "gold": self.build_gold,
+            "audits": self.publish_audits,
             "reports": self.publish_reports,
             "forecast": self.publish_forecast,
             "live": self.update_live_tables,
@@ -121,18 +123,19 @@ class Lakehouse:
             layer.create()
         self.landing_zone.create()
 
-    def land(self, extracts: Sequence[DataFrame] = ()) -> None:
+    def land(self, extracts: Mapping[str, DataFrame] | None = None) -> None:
         zone = self.landing_zone
         land_uploads(zone)
-        for rows in extracts:
-            zone.land(rows)
+        for name, rows in (extracts or {}).items():
+            zone.land(rows, name)
 
     def deliveries(self) -> DataFrame:
         """Bronze as raw rows, the input of the quality, silver and report functions."""
         return as_deliveries(self.bronze.read(BRONZE_TABLE))
 
     def explore(self) -> None:
-        publish_exploration(self.bronze, self.deliveries(), self.config.rules)
+        config = self.config
+        publish_exploration(self.bronze, self.deliveries(), config.rules, config.stable_from)
 
     def build_silver(self) -> None:
         silver = SilverLayer(self.silver, self.config.calendar, self.config.rules)
@@ -142,6 +145,9 @@ class Lakehouse:
         incidents = self.silver.read(INCIDENTS_TABLE)
         build_gold(self.gold, incidents, self.config.calendar, self.config.stable_keys)
 
+    def publish_audits(self) -> None:
+        publish_audits(self.deliveries(), self.silver, self.gold)
+
     def publish_reports(self) -> None:
         incidents = self.silver.read(INCIDENTS_TABLE)
         publish_reports(self.gold, self.deliveries(), incidents, self.config)

@@ -138,7 +138,7 @@ def lakehouse_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     A failed integrity gate shows as an unwritten daily fact. Any other failure is raised.
     """
     lakehouse = Lakehouse(spark, LakehouseConfig(trial_storage(spark)))
-    report = lakehouse.run([spread(read_table(spark, data_dir, "incident_sheet_rows"))])
+    report = lakehouse.run({"sheets": spread(read_table(spark, data_dir, "incident_sheet_rows"))})
     if not isinstance(report.error, IntegrityError):
         report.raise_for_failure()
     return lakehouse.inventory()
@@ -147,13 +147,14 @@ def lakehouse_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def lakehouse_rerun_after_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the history, then the updates in a run that stops after bronze and is started again."""
     config = LakehouseConfig(trial_storage(spark), quarantine=True)
-    Lakehouse(spark, config).run([spread(read_history(spark, data_dir))]).raise_for_failure()
+    history = {"history": spread(read_history(spark, data_dir))}
+    Lakehouse(spark, config).run(history).raise_for_failure()
 
     config = replace(config, calendar=EXTENDED_HISTORY)
-    updates = read_updates(spark, data_dir)
-    Lakehouse(spark, config).run([updates], ["setup", "landing", "bronze"]).raise_for_failure()
+    updates = {"updates": read_updates(spark, data_dir)}
+    Lakehouse(spark, config).run(updates, ["setup", "landing", "bronze"]).raise_for_failure()
     restarted = Lakehouse(spark, config)
-    restarted.run().raise_for_failure()
+    restarted.run(updates).raise_for_failure()
     return restarted.inventory().drop("written")
 
 

@@ -10,7 +10,7 @@ from functools import lru_cache
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskhouse.concurrency import map_concurrently
+from deskhouse.concurrency import run_concurrently
 from deskhouse.domain import (
     DELIVERY_ORDER,
     HISTORY,
@@ -182,19 +182,23 @@ class SilverLayer:
 
     def store_incidents(self, raw: DataFrame) -> DataFrame:
         """Store every row, typed. A quarantine from an earlier run no longer applies."""
-        incidents = self.layer.replace(INCIDENTS_TABLE, type_incidents(raw, self.rules))
+        incidents = self._store_typed(raw)
         self.layer.withdraw(QUARANTINE_TABLE)
         return incidents
 
     def store_keyable(self, raw: DataFrame) -> DataFrame:
         """Store the rows that gold can key, typed, and quarantine the rest raw, with reasons."""
         keyable, others = split_keyable(raw, self.calendar)
-        stored = self.layer.replace_all(
-            {INCIDENTS_TABLE: type_incidents(keyable, self.rules), QUARANTINE_TABLE: others}
-        )
-        received, accepted, refused = map_concurrently(
-            self.layer.spark, lambda rows: rows.count(), [raw, *stored.values()]
+        accepted, refused, received = run_concurrently(
+            self.layer.spark,
+            lambda: self._store_typed(keyable).count(),
+            lambda: self.layer.replace(QUARANTINE_TABLE, others).count(),
+            raw.count,
         )
         if accepted + refused != received:
             raise RowsLostError(f"of {received} rows, {accepted} passed and {refused} did not")
-        return stored[INCIDENTS_TABLE]
+        return self.layer.read(INCIDENTS_TABLE)
+
+    def _store_typed(self, raw: DataFrame) -> DataFrame:
+        typed = type_incidents(raw, self.rules)
+        return self.layer.replace(INCIDENTS_TABLE, typed, day="data_abertura")

@@ -13,6 +13,11 @@ from deskhouse.functions.times import month_label, month_of, month_of_date_key
 from deskhouse.operators.frames import union_all
 from deskhouse.operators.joins import lookup
 from deskhouse.operators.ordering import with_position
+from deskhouse.operators.profiling import spelling_variants
+from deskhouse.plans.gold import DAILY_FACT_TABLE, FACT_TABLE
+from deskhouse.plans.silver import INCIDENTS_TABLE, PRODUCT_SERIES_TABLE
+from deskhouse.quality.exploration import typing_losses
+from deskhouse.storage.catalog import Layer
 
 # The columns whose values become dimension members, flags or model features.
 VOCABULARY_COLUMNS = (
@@ -26,6 +31,20 @@ VOCABULARY_COLUMNS = (
 )
 
 
+def publish_audits(raw: DataFrame, silver: Layer, gold: Layer) -> None:
+    """Replace the ``audit_*`` tables in silver, from bronze's raw rows and the stored layers."""
+    incidents, series = silver.read(INCIDENTS_TABLE), silver.read(PRODUCT_SERIES_TABLE)
+    fact, daily_fact = gold.read(FACT_TABLE), gold.read(DAILY_FACT_TABLE)
+    audits = {
+        "arrivals": arrival_audit(raw),
+        "typing_losses": typing_losses(raw),
+        "spelling_variants": spelling_variants(raw, VOCABULARY_COLUMNS),
+        "violation_flag": violation_flag_audit(incidents),
+        "reconciliation": reconcile_layers(incidents, series, fact, daily_fact),
+    }
+    silver.replace_all({f"audit_{name}": rows for name, rows in audits.items()})
+
+
 def arrival_audit(deliveries: DataFrame, tie_break: Sequence[str] = ("source_file",)) -> DataFrame:
     """Per extract, how many incidents it brought for the first time, again, or late.
 

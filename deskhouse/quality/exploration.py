@@ -34,7 +34,10 @@ HEADLINE_TABLE = "exploration_headline"
 
 
 def publish_exploration(
-    layer: Layer, raw: DataFrame, rules: ServiceRules = STANDARD_RULES
+    layer: Layer,
+    raw: DataFrame,
+    rules: ServiceRules = STANDARD_RULES,
+    stable_from: date = STABLE_PERIOD.first,
 ) -> DataFrame:
     """Store the headline findings and all detail tables, and return the headline."""
     tables = {
@@ -44,7 +47,7 @@ def publish_exploration(
         "exploration_missing_products": missing_products(raw),
         "exploration_cardinalities": profiling.cardinalities(raw, DIMENSION_CANDIDATES),
         "exploration_extreme_durations": extreme_durations(raw, rules),
-        "exploration_monthly_volumes": monthly_volumes(raw),
+        "exploration_monthly_volumes": monthly_volumes(raw, stable_from=stable_from),
     }
     return layer.replace_all(tables)[HEADLINE_TABLE]
 

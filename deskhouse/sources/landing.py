@@ -4,6 +4,7 @@ Strings throughout keep extracts compatible. With inferred types, a column that
 in one file and numeric in the next would stop the ingest.
 """
 
+import re
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
@@ -25,6 +26,9 @@ REFUSED_TEXT = "refused_text"
 # What every landing file holds at least.
 LANDED_COLUMNS = (*REQUIRED_HEADERS.values(), *DELIVERY_ORDER)
 
+# Spark hides folders that start with a dot or an underscore, and reads other signs as patterns.
+_DELIVERY_NAME = re.compile(r"[A-Za-z0-9][\w.-]*")
+
 
 class MissingColumnsError(ValueError):
     """An extract lacks some of the required columns."""
@@ -74,7 +78,7 @@ class LandingZone:
             writer = text.withColumn("_extract", F.md5(file_per)).write.partitionBy("_extract")
         else:
             writer = text.write
-        self._deliver(writer, files.join(self.incidents_folder, delivery))
+        self._deliver(writer, self.incidents_folder, delivery)
 
     def receive(self, screened: DataFrame, delivery: str | None = None) -> None:
         """`land` the accepted rows of a format reader, and set the others aside with the reason."""
@@ -83,7 +87,7 @@ class LandingZone:
         screened.persist()
         try:
             refused = screened.where(is_refused).drop(*KNOWN_HEADERS)
-            self._deliver(refused.write, files.join(self.refused_folder, delivery))
+            self._deliver(refused.write, self.refused_folder, delivery)
             self.land(screened.where(~is_refused).drop(REASON, REFUSED_TEXT), delivery)
         finally:
             screened.unpersist()
@@ -107,7 +111,10 @@ class LandingZone:
         """The files, records and lines that were set aside: lineage, reason and text."""
         return self._read_merged([self.refused_folder], ["source_file", REASON, REFUSED_TEXT])
 
-    def _deliver(self, writer: DataFrameWriter, target: str) -> None:
+    def _deliver(self, writer: DataFrameWriter, folder: str, delivery: str) -> None:
+        if not _DELIVERY_NAME.fullmatch(delivery):
+            raise ValueError(f"the delivery name {delivery!r} must match {_DELIVERY_NAME.pattern}")
+        target = files.join(folder, delivery)
         if not files.exists(self.spark, target):
             with files.drafted(self.spark, self.folder, target) as draft:
                 writer.parquet(draft)

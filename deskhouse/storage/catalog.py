@@ -33,12 +33,16 @@ class Storage:
         root: any folder that Spark can write to; required for external storage.
         catalog: the catalog that holds the layers' schemas.
         schema_prefix: put before each layer's name, so that environments can share a catalog.
+        partition_by_day: store the tables with a row per incident in a folder per opening day, so
+            that readers of a period skip the rest. It costs a shuffle, and pays once a day's rows
+            fill a file.
     """
 
     mode: str = MANAGED
     root: str | None = None
     catalog: str = "spark_catalog"
     schema_prefix: str = ""
+    partition_by_day: bool = False
 
     def __post_init__(self) -> None:
         if self.mode not in (MANAGED, EXTERNAL):
@@ -88,21 +92,30 @@ class Layer:
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self.qualified(table))
 
-    def replace(self, table: str, rows: DataFrame) -> DataFrame:
+    def replace(self, table: str, rows: DataFrame, day: str | None = None) -> DataFrame:
         """Replace the table's rows and schema, and return it as stored.
 
         The rows are written elsewhere first and take over the name when they are complete. A failed
         write thus leaves the previous table in place, and the rows may be derived from that table.
+
+        Args:
+            day: the column to partition by, if the storage says so. It then comes last.
         """
+        partitions = [day] if day and self.storage.partition_by_day else []
+        # Rebalancing gathers a quiet day in one file and shares a busy one among tasks.
+        writer = rows.hint("rebalance", day).write.partitionBy(day) if partitions else rows.write
         if self.storage.mode == MANAGED:
             with self._passing_name() as draft:
-                rows.write.saveAsTable(draft, format="parquet")
+                writer.saveAsTable(draft, format="parquet")
                 self.withdraw(table)
                 self.spark.sql(f"ALTER TABLE {draft} RENAME TO {quoted(table)}")
+            if partitions:
+                # Not every catalog moves the partitions' locations along with the table's.
+                self.spark.sql(f"REPAIR TABLE {self.qualified(table)} SYNC PARTITIONS")
         else:
             folder = self.folder(table, files.unique_name(EDITION))
-            rows.write.parquet(folder)
-            self.attach(table, folder, rows.schema)
+            writer.parquet(folder)
+            self.attach(table, folder, rows.schema, partitions)
         return self.read(table)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -110,19 +123,25 @@ class Layer:
         stored = map_concurrently(self.spark, lambda name: self.replace(name, tables[name]), tables)
         return dict(zip(tables, stored, strict=True))
 
-    def attach(self, table: str, folder: str, schema: StructType) -> None:
+    def attach(
+        self, table: str, folder: str, schema: StructType, partitions: Sequence[str] = ()
+    ) -> None:
         """Make the table's name stand for the Parquet files in ``folder``.
 
-        Unless the columns change, this is a single step and readers never miss the table.
+        With the same columns as before and no partitions, readers never miss the table.
         """
-        name = self.qualified(table)
-        known = self.spark.catalog.listColumns(name) if self.has(table) else []
-        columns = [(field.name, field.dataType.simpleString()) for field in schema]
-        if [(column.name, column.dataType) for column in known] == columns:
+        name, catalog = self.qualified(table), self.spark.catalog
+        known = catalog.listColumns(name) if self.has(table) and not partitions else []
+        wanted = [(field.name, field.dataType.simpleString(), False) for field in schema]
+        if [(each.name, each.dataType, each.isPartition) for each in known] == wanted:
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION :folder", {"folder": folder})
+            return
+        self.withdraw(table)
+        if partitions:
+            self._declare(name, folder, schema, f"PARTITIONED BY ({_listed(partitions)})")
+            catalog.recoverPartitions(name)
         else:
-            self.withdraw(table)
-            self.spark.catalog.createTable(name, folder, "parquet", schema)
+            self._declare(name, folder, schema)
 
     def withdraw(self, table: str) -> None:
         """Take the table out of the catalog, if it is there."""
@@ -158,15 +177,16 @@ class Layer:
 
     def read_bucketed(self, folder: str, schema: StructType, buckets: Buckets) -> DataFrame:
         """Read what `write_bucketed` wrote with the same buckets."""
-        columns = ", ".join(map(quoted, buckets.columns))
+        layout = f"CLUSTERED BY ({_listed(buckets.columns)}) INTO {buckets.count} BUCKETS"
         with self._passing_name() as table:
-            self.spark.sql(
-                f"CREATE TABLE {table} ({schema.toDDL()}) USING parquet"
-                f" CLUSTERED BY ({columns}) INTO {buckets.count} BUCKETS LOCATION :folder",
-                {"folder": folder},
-            )
+            self._declare(table, folder, schema, layout)
             return self.spark.table(table)
 
+    def _declare(self, name: str, folder: str, schema: StructType, layout: str = "") -> None:
+        columns = schema.toNullable().toDDL()
+        statement = f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION :folder"
+        self.spark.sql(statement, {"folder": folder})
+
     @contextmanager
     def _passing_name(self) -> Iterator[str]:
         """A new table name, which is taken out of the catalog again on leaving."""
@@ -196,5 +216,9 @@ def managed_trial_layer(spark: SparkSession, name: str) -> Iterator[Layer]:
         spark.sql(f"DROP SCHEMA {layer.schema_name} CASCADE")
 
 
+def _listed(columns: Sequence[str]) -> str:
+    return ", ".join(map(quoted, columns))
+
+
 def _trial_prefix() -> str:
     return f"trial_{uuid.uuid4().hex}_"

@@ -10,7 +10,7 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskhouse.concurrency import map_concurrently
+from deskhouse.concurrency import run_concurrently
 from deskhouse.domain import KNOWN_HEADERS, SOURCE_COLUMNS, Period
 from deskhouse.functions.numbers import sum_or_zero
 from deskhouse.functions.rows import named
@@ -132,7 +132,7 @@ def bronze_mixed_formats(spark: SparkSession, data_dir: str) -> DataFrame:
         "json": lambda: zone.receive(screen_json(extracts("incident_json_lines", "json"))),
         "sheet": lambda: zone.land(extracts("incident_sheet_rows", "sheet")),
     }
-    map_concurrently(spark, lambda land: land(), arrivals.values())
+    run_concurrently(spark, *arrivals.values())
     bronze = BronzeTable(layer, zone)
     bronze.ingest()
     columns = list(KNOWN_HEADERS.values())

@@ -17,10 +17,21 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from deskhouse.domain import REQUIRED_HEADERS, SOURCE_COLUMNS
+from deskhouse.operators.joins import BROADCAST_LIMIT_SETTING
+from deskhouse.operators.skew import BUSY_KEY_SETTING
 
 HEADERS = list(REQUIRED_HEADERS.values())
 TIME_COLUMNS = ("aberto", "resolvido", "encerrado")
 
+# Make tiny inputs take the paths of huge ones: several partitions, busy keys and no broadcast.
+AS_IF_LARGE = {
+    BROADCAST_LIMIT_SETTING: 0,
+    BUSY_KEY_SETTING: 8,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.shuffle.partitions": 4,
+}
+
 _CLOCK = pa.timestamp("us")
 _LINEAGE = {"source_file": pa.string(), "landed_at": _CLOCK}
 _TEXTS = dict.fromkeys(SOURCE_COLUMNS, pa.string())

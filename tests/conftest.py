@@ -5,13 +5,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from deskhouse.operators.joins import BROADCAST_LIMIT_SETTING
-from deskhouse.operators.skew import BUSY_KEY_SETTING
 from deskhouse.session import build_session
 from deskhouse.sources.landing import LandingZone
 from deskhouse.storage.catalog import Layer, trial_layer
 from tests import odd_rows
-from tests.builders import settings, write_archive
+from tests.builders import AS_IF_LARGE, settings, write_archive
 
 
 @pytest.fixture(scope="session")
@@ -63,13 +61,5 @@ def zone(spark: SparkSession, tmp_path: Path) -> LandingZone:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Make tiny inputs take the paths of huge ones: many partitions, busy keys and no broadcast."""
-    limits = {
-        BROADCAST_LIMIT_SETTING: 0,
-        BUSY_KEY_SETTING: 8,
-        "spark.sql.adaptive.coalescePartitions.enabled": False,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.shuffle.partitions": 4,
-    }
-    with settings(spark, limits):
+    with settings(spark, AS_IF_LARGE):
         yield

@@ -6,24 +6,38 @@ import pytest
 
 from deskhouse.expected_sql import expected_sql, has_expected_sql
 from deskhouse.queries import QUERIES
+from tests.builders import AS_IF_LARGE
 from tests.comparison import assert_matches_sql
 
+# Somebody else's session: nothing is broadcast, errors are lenient and clocks are not on UTC.
+FOREIGN_SETTINGS = {
+    **AS_IF_LARGE,
+    "spark.sql.ansi.enabled": False,
+    "spark.sql.session.timeZone": "America/New_York",
+}
+
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark, archives):
     """The selected cases, run several at a time because one alone leaves most cores idle."""
+    sessions = {"own": spark, "foreign": spark.newSession()}
+    for key, value in FOREIGN_SETTINGS.items():
+        sessions["foreign"].conf.set(key, value)
 
-    def compare(name: str, archive: str) -> None:
+    def compare(name: str, archive: str, session: str) -> None:
         data_dir = archives[archive]
-        assert_matches_sql(QUERIES[name](spark, data_dir), expected_sql(name), data_dir)
+        assert_matches_sql(QUERIES[name](sessions[session], data_dir), expected_sql(name), data_dir)
 
     selected = [item for item in request.session.items if item.module is request.module]
-    with ThreadPoolExecutor(4) as pool:
+    with ThreadPoolExecutor(6) as pool:
         yield {item.name: pool.submit(compare, **item.callspec.params) for item in selected}
         pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("archive", ["sf0.001", "odd", "empty"])
+@pytest.mark.parametrize(
+    ("archive", "session"),
+    [("sf0.001", "own"), ("odd", "own"), ("odd", "foreign"), ("empty", "own")],
+)
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_expected_sql(name)])
-def test_query_matches_its_sql(request, comparisons, name, archive):
+def test_query_matches_its_sql(request, comparisons, name, archive, session):
     comparisons[request.node.name].result()

@@ -47,6 +47,7 @@ def test_uploads_reach_gold_reports_forecasts_and_alerts(spark, tmp_path):
     assert stored("bronze.incidentes").count() == 12
     assert_rows(stored("silver.incidentes_quarentena")["numero", "reasons"], [("INC11", "no_date")])
     assert_rows(stored("mart.fato_incidentes_diario"), [(20250303, 1, 1, 3, 11, 0, 3600.0)])
+    assert_rows(stored("silver.audit_reconciliation"), [("2025-03", 11, 11, 11, 11, 11, True)])
     assert_rows(stored("mart.report_outages")["cluster_id", "incident_count"], [("INC0", 11)])
     forecast_days = [(1, date(2025, 4, 1)), (7, date(2025, 4, 7))]
     assert_rows(stored("mart.fato_previsoes")["horizon_days", "target_day"], forecast_days)
@@ -57,10 +58,10 @@ def test_uploads_reach_gold_reports_forecasts_and_alerts(spark, tmp_path):
 
 
 def test_managed_storage_recovers_from_a_failed_gate(spark):
-    config = LakehouseConfig(Storage(schema_prefix=unused_prefix()))
+    config = LakehouseConfig(Storage(schema_prefix=unused_prefix(), partition_by_day=True))
     extract = deliveries(spark, [incident("INC1"), incident("INC2", aberto="2026-01-05 08:00:00")])
     tasks = ["setup", "landing", "bronze", "silver", "gold"]
-    report = Lakehouse(spark, config).run([extract], tasks)
+    report = Lakehouse(spark, config).run({"march": extract}, tasks)
     assert report.failed == "gold" and isinstance(report.error, IntegrityError)
 
     longer = Lakehouse(spark, replace(config, calendar=Period(HISTORY.first, date(2026, 1, 5))))
@@ -71,7 +72,7 @@ def test_managed_storage_recovers_from_a_failed_gate(spark):
 
 def test_no_task_starts_after_a_failed_one(spark):
     lakehouse = Lakehouse(spark, LakehouseConfig(trial_storage(spark)))
-    report = lakehouse.run([deliveries(spark, [incident()]).drop("status")])
+    report = lakehouse.run({"march": deliveries(spark, [incident()]).drop("status")})
     assert (report.completed, report.failed) == (("setup",), "landing")
     assert lakehouse.inventory().where("written").isEmpty()
     with pytest.raises(MissingColumnsError):

@@ -250,6 +250,12 @@ def test_a_named_delivery_lands_once(spark, zone):
     assert zone.read().count() == 1
 
 
+@pytest.mark.parametrize("name", ["_march", ".march", "../march", "march[1]"])
+def test_a_delivery_name_that_bronze_would_miss_is_refused(spark, zone, name):
+    with pytest.raises(ValueError, match="delivery name"):
+        zone.land(deliveries(spark, [incident()]), delivery=name)
+
+
 def test_an_extract_without_all_columns_is_refused(spark, zone):
     with pytest.raises(MissingColumnsError, match="Grupo designado"):
         zone.land(deliveries(spark, [incident()]).drop("grupo_designado"))

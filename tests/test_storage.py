@@ -1,5 +1,6 @@
 """Stored tables change completely or not at all, and scratch files go to the shared folder."""
 
+from dataclasses import replace
 from pathlib import Path
 from random import Random
 from types import SimpleNamespace
@@ -14,7 +15,7 @@ from deskhouse.storage.incremental import IncrementalTable
 from deskhouse.storage.journal import Journal
 from deskhouse.storage.scratch import CHECKPOINT_SETTING, materialize, scratch_folder, scratch_scope
 from tests.builders import table
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, rows_of
 
 PAIRS = "key int, value string"
 
@@ -58,6 +59,16 @@ def test_a_failed_replacement_leaves_the_table(spark, any_layer):
     assert [each.name for each in spark.catalog.listTables(any_layer.schema_name)] == ["things"]
 
 
+def test_partitioning_by_day_can_be_switched_on_and_off(spark, any_layer):
+    partitioned = replace(any_layer, storage=replace(any_layer.storage, partition_by_day=True))
+    for edition, each in enumerate([any_layer, partitioned, partitioned, any_layer]):
+        rows = [(f"v{edition}", day) for day in (None, 20250303 + edition)]
+        stored = each.replace("things", table(spark, "value string, day int", rows), day="day")
+        assert_rows(stored, rows)
+        [(file,)] = rows_of(stored.where("day > 0").select("_metadata.file_path"))
+        assert (f"/day={20250303 + edition}/" in file) == (each is partitioned)
+
+
 def test_external_tables_lie_under_the_root_in_the_layers_folder(spark, layer):
     stored = layer.replace("things", table(spark, PAIRS, [(1, "a")]))
     home = Path(urlparse(layer.storage.root).path, layer.name)
