@@ -19,13 +19,21 @@ SESSION_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     **STATE_ON_DISK,
 }
+# These only count when the session is created. A run builds thousands of expressions and starts
+# several streams: don't record a call site for each, and let the streams share compiled code.
+STARTUP_SETTINGS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Get or create the session. What the cluster or ``settings`` set wins over the defaults."""
-    builder = SparkSession.builder.appName("deskhouse").config(map=dict(settings or {}))
+    """Get or create the session. The cluster's settings win over `SESSION_DEFAULTS`."""
+    chosen = {**STARTUP_SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName("deskhouse").config(map=chosen)
     spark = (builder.master(master) if master else builder).getOrCreate()
     _set_where_unset(spark, SESSION_DEFAULTS)
     return spark

@@ -128,10 +128,11 @@ def _records(extracts: DataFrame) -> DataFrame:
 
 def _split_fields(record: Column) -> Column:
     raw_fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"))
-    return F.transform(raw_fields, _field_value)
+    unquoted = F.transform(raw_fields, _without_quotes)
+    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
 
 
-def _field_value(raw: Column) -> Column:
+def _without_quotes(raw: Column) -> Column:
     is_quoted = raw.startswith('"') & raw.rlike(rf"^{_QUOTED_FIELD}\z")
-    unquoted = F.replace(F.substr(raw, F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
-    return F.when(raw.isin("", '""'), None).when(is_quoted, unquoted).otherwise(raw)
+    inside = F.replace(F.substr(raw, F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
+    return F.when(is_quoted, inside).otherwise(raw)

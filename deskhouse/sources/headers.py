@@ -27,8 +27,11 @@ def header_positions(header: Column) -> Column:
 
 
 def pick_columns(fields: Column, positions: Column) -> list[Column]:
-    """The known columns of a record, under their short names."""
-    return [F.get(fields, positions[index]).alias(name) for index, name in enumerate(KNOWN_HEADERS)]
+    """The known columns of a record, under their short names. An empty field is null."""
+    return [
+        F.nullif(F.get(fields, positions[index]), F.lit("")).alias(name)
+        for index, name in enumerate(KNOWN_HEADERS)
+    ]
 
 
 def _required() -> Column:

@@ -16,6 +16,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from deskhouse.domain import DELIVERY_ORDER, KNOWN_HEADERS, REQUIRED_HEADERS
 from deskhouse.functions.formatting import as_text
 from deskhouse.functions.rows import quoted
+from deskhouse.operators.frames import spread
 from deskhouse.storage import files
 
 # Format readers return "screened" rows: lineage, the source columns and these two. The reason is
@@ -75,7 +76,8 @@ class LandingZone:
         text = rows.withColumns({f.name: as_text(rows[quoted(f.name)], f.dataType) for f in typed})
         if file_per:
             # A digest is always a valid folder name, which the value itself may not be.
-            writer = text.withColumn("_extract", F.md5(file_per)).write.partitionBy("_extract")
+            labelled = spread(text, file_per).withColumn("_extract", F.md5(file_per))
+            writer = labelled.write.partitionBy("_extract")
         else:
             writer = text.write
         self._deliver(writer, self.incidents_folder, delivery)
