@@ -8,6 +8,9 @@ from deskhouse.config import LakehouseConfig
 from deskhouse.plans.lakehouse import ALL_TASKS, CORE_TASKS, Lakehouse
 from deskhouse.queries import QUERIES
 from deskhouse.session import build_session
+from deskhouse.storage.catalog import SESSION_CATALOG
+
+log = logging.getLogger(__name__)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -19,7 +22,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _lakehouse(options: argparse.Namespace) -> Lakehouse:
     config = LakehouseConfig.from_file(options.config) if options.config else LakehouseConfig()
-    return Lakehouse(build_session(), config)
+    spark = build_session()
+    is_forgetful = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
+    if is_forgetful and config.storage.catalog == SESSION_CATALOG:
+        log.warning("the catalog is in memory: tables and stable keys of earlier runs are unknown")
+    return Lakehouse(spark, config)
 
 
 def _run(options: argparse.Namespace) -> None:

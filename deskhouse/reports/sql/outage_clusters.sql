@@ -1,15 +1,17 @@
 -- Passes the least number along the links until no incident hears of a lesser one.
 WITH RECURSIVE nodes AS (SELECT * FROM ${latest_in_history}),
+timed AS (
+    SELECT *, date_diff('second', lag(dt_aberto) OVER w, dt_aberto) <= 1800 AS continues
+    FROM nodes
+    WHERE item_configuracao IS NOT NULL
+    WINDOW w AS (PARTITION BY item_configuracao ORDER BY dt_aberto, numero)
+),
 links(a, b) AS (
     SELECT numero, incidente_pai FROM nodes WHERE incidente_pai IN (SELECT numero FROM nodes)
     UNION ALL
-    (
-        SELECT numero, lag(numero) OVER w
-        FROM nodes
-        WHERE item_configuracao IS NOT NULL
-        WINDOW w AS (PARTITION BY item_configuracao ORDER BY dt_aberto, numero)
-        QUALIFY date_diff('second', lag(dt_aberto) OVER w, dt_aberto) <= 1800
-    )
+    SELECT numero, last_value(if(continues, NULL, numero) IGNORE NULLS) OVER w
+    FROM timed
+    WINDOW w AS (PARTITION BY item_configuracao ORDER BY dt_aberto, numero)
 ),
 neighbours(a, b) AS (SELECT a, b FROM links UNION ALL SELECT b, a FROM links),
 labels(numero, cluster_id) USING KEY (numero) AS (

@@ -17,6 +17,7 @@ from deskhouse.storage.scratch import scratch_folder
 
 MANAGED = "managed"
 EXTERNAL = "external"
+SESSION_CATALOG = "spark_catalog"
 
 # How the folder of a replaced table, and that of an appended table, begin.
 EDITION = "edition"
@@ -40,7 +41,7 @@ class Storage:
 
     mode: str = MANAGED
     root: str | None = None
-    catalog: str = "spark_catalog"
+    catalog: str = SESSION_CATALOG
     schema_prefix: str = ""
     partition_by_day: bool = False
 

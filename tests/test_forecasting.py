@@ -11,6 +11,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
+from deskhouse.concurrency import map_concurrently
 from deskhouse.forecasting import queries
 from deskhouse.forecasting.explanations import shapley_values
 from deskhouse.forecasting.features import HOLDOUT, NUMERIC_FEATURES, forecast_examples
@@ -187,3 +188,14 @@ def test_breach_risk_ranks_and_is_calibrated_on_later_incidents(spark, archive):
 @pytest.mark.parametrize("archive", ["odd", "empty"], indirect=True)
 def test_breach_risk_is_given_for_odd_and_unseen_values(spark, archive):
     assert frame(queries.breach_risk_scoring(spark, archive)).risk.between(0, 1).all()
+
+
+def test_nothing_is_forecast_from_an_empty_history(spark, archives):
+    forecasts = [
+        queries.forecast_product_volume,
+        queries.forecast_prediction_intervals,
+        queries.forecast_local_explanations,
+        queries.forecast_publish_latest,
+    ]
+    counts = map_concurrently(spark, lambda run: run(spark, archives["empty"]).count(), forecasts)
+    assert not any(counts)

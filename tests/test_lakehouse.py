@@ -12,6 +12,7 @@ from deskhouse.config import LakehouseConfig
 from deskhouse.domain import HISTORY, Period
 from deskhouse.operators.integrity import IntegrityError
 from deskhouse.plans.lakehouse import Lakehouse
+from deskhouse.plans.refresh import CurrentIncidents
 from deskhouse.queries import QUERIES
 from deskhouse.sources.landing import MissingColumnsError
 from deskhouse.storage.catalog import Storage, trial_storage
@@ -69,6 +70,10 @@ def test_managed_storage_recovers_from_a_failed_gate(spark):
     facts = longer.inventory().where("table_name LIKE 'fato%' OR layer = 'bronze'")
     assert_rows(facts["row_count", "incident_count"], [(2, None), (2, None), (2, 2)])
 
+    current = CurrentIncidents(longer.silver)
+    current.load(longer.deliveries())
+    assert_rows(current.read().select("numero_incidente"), [("INC1",), ("INC2",)])
+
 
 def test_no_task_starts_after_a_failed_one(spark):
     lakehouse = Lakehouse(spark, LakehouseConfig(trial_storage(spark)))
