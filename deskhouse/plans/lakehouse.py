@@ -125,7 +125,7 @@ class Lakehouse:
 
     def land(self, extracts: Mapping[str, DataFrame] | None = None) -> None:
         zone = self.landing_zone
-        land_uploads(zone)
+        land_uploads(zone, self.config.files_per_batch)
         for name, rows in (extracts or {}).items():
             zone.land(rows, name)
 

@@ -24,27 +24,32 @@ WHOLE_CSV_LIMIT_BYTES = 64 * 1024 * 1024
 
 
 class UploadFormat(NamedTuple):
+    name: str
     extension: str
     read: Callable[[DataFrameReader | DataStreamReader, str], DataFrame]
     screen: Callable[[DataFrame], DataFrame]
 
 
-def land_uploads(zone: LandingZone, whole_csv_limit: int = WHOLE_CSV_LIMIT_BYTES) -> None:
+def land_uploads(
+    zone: LandingZone,
+    files_per_batch: int | None = None,
+    whole_csv_limit: int = WHOLE_CSV_LIMIT_BYTES,
+) -> None:
     """Convert the uploads that are new since the last call. The uploaded files stay as they are."""
     read_small_csv = partial(read_csv_folder, up_to_bytes=whole_csv_limit)
     read_large_csv = partial(read_large_csv_folder, above_bytes=whole_csv_limit)
-    formats = {
-        "xlsx": UploadFormat("xlsx", read_workbook_folder, screen_workbooks),
-        "csv": UploadFormat("csv", read_small_csv, screen_csv),
-        "large-csv": UploadFormat("csv", read_large_csv, screen_large_csv),
-        "jsonl": UploadFormat("jsonl", read_json_folder, screen_json),
-    }
+    formats = [
+        UploadFormat("xlsx", "xlsx", read_workbook_folder, screen_workbooks),
+        UploadFormat("csv", "csv", read_small_csv, screen_csv),
+        UploadFormat("large-csv", "csv", read_large_csv, screen_large_csv),
+        UploadFormat("jsonl", "jsonl", read_json_folder, screen_json),
+    ]
     if files.list_names(zone.spark, zone.uploads_folder):
-        map_concurrently(zone.spark, lambda name: _land_format(zone, name, formats[name]), formats)
+        map_concurrently(zone.spark, partial(_land_format, zone, files_per_batch), formats)
 
 
-def _land_format(zone: LandingZone, name: str, upload_format: UploadFormat) -> None:
-    extension, read, screen = upload_format
+def _land_format(zone: LandingZone, files_per_batch: int | None, kind: UploadFormat) -> None:
+    name, extension, read, screen = kind
 
     def land_batch(uploads: DataFrame, batch: int) -> None:
         if uploads.isEmpty():
@@ -53,7 +58,8 @@ def _land_format(zone: LandingZone, name: str, upload_format: UploadFormat) -> N
         with scratch_scope(zone.spark):
             zone.receive(screen(uploads), f"{name}-{batch:08d}")
 
-    reader = file_stream(zone.spark).option("pathGlobFilter", _in_any_case(f"*.{extension}"))
+    reader = file_stream(zone.spark, files_per_batch)
+    reader = reader.option("pathGlobFilter", _in_any_case(f"*.{extension}"))
     uploads = read(reader, zone.uploads_folder).withColumn("landed_at", F.current_timestamp())
     progress = files.join(zone.folder, "_progress", name)
     run_available(uploads.writeStream.foreachBatch(land_batch), progress)
