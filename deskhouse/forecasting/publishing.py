@@ -1,4 +1,4 @@
-"""Publish product forecasts to gold, for the dashboards."""
+"""Publish the forecasts for the members of a dimension to gold, for the dashboards."""
 
 from datetime import date
 
@@ -7,36 +7,41 @@ from pyspark.sql import functions as F
 
 from deskhouse.forecasting.volume import VolumeForecaster
 from deskhouse.operators.joins import lookup
-from deskhouse.plans.dimensions import PRODUCT, Dimensions
+from deskhouse.plans.dimensions import PRODUCT, Dimensions, MemberDimension
 from deskhouse.storage import files
 from deskhouse.storage.catalog import Layer
-from deskhouse.storage.scratch import materialize
 
-FORECAST_TABLE = "fato_previsoes"
 
+def forecast_table(segment: MemberDimension = PRODUCT) -> str:
+    return f"fato_previsoes_{segment.name}"
 
-def train_and_save(gold: Layer, examples: DataFrame) -> str:
-    """Fit on every product example whose target is known; return the new folder of the models."""
-    folder = gold.folder("_models", files.unique_name("volume"))
-    forecaster = VolumeForecaster.fit(examples.dropna(subset=["target"]), PRODUCT.column)
+
+def train_and_save(gold: Layer, examples: DataFrame, segment: MemberDimension = PRODUCT) -> str:
+    """Fit on every example whose target is known, and return the new folder of the models."""
+    folder = gold.folder("_models", files.unique_name(segment.name))
+    forecaster = VolumeForecaster.fit(examples.dropna(subset=["target"]), segment.column)
     forecaster.save(gold.spark, folder)
     return folder
 
 
 def publish_forecasts(
-    gold: Layer, model_folder: str, examples: DataFrame, dimensions: Dimensions, origin: date
+    gold: Layer,
+    model_folder: str,
+    examples: DataFrame,
+    dimensions: Dimensions,
+    origin: date,
+    segment: MemberDimension = PRODUCT,
 ) -> DataFrame:
     """Score one origin with saved models, replace its rows in the forecast table and return them.
 
-    Earlier origins stay. Their product keys are looked up afresh, as a rebuild of gold moves them.
+    Earlier origins stay. Their keys are looked up afresh, as a rebuild of gold moves them.
     """
-    is_origin = F.col("data_abertura") == origin
+    table, is_origin = forecast_table(segment), F.col("data_abertura") == origin
     scored = VolumeForecaster.load(gold.spark, model_folder).predict(examples.where(is_origin))
     values = ["horizon_days", "target_day", "qtd_incidentes", "media_movel_14d", "predicted"]
-    forecasts = scored.select("data_abertura", PRODUCT.column, *values)
-    if gold.has(FORECAST_TABLE):
-        others = gold.read(FORECAST_TABLE).where(~is_origin).drop(PRODUCT.key)
-        forecasts = forecasts.unionByName(materialize(others))
-    keyed = lookup(forecasts, dimensions[PRODUCT.table], PRODUCT.column)
-    table = keyed.select("data_abertura", PRODUCT.column, PRODUCT.key, *values)
-    return gold.replace(FORECAST_TABLE, table).where(is_origin)
+    forecasts = scored.select("data_abertura", segment.column, *values)
+    if gold.has(table):
+        forecasts = forecasts.unionByName(gold.read(table).where(~is_origin).drop(segment.key))
+    keyed = lookup(forecasts, dimensions[segment.table], segment.column)
+    rows = keyed.select("data_abertura", segment.column, segment.key, *values)
+    return gold.replace(table, rows).where(is_origin)

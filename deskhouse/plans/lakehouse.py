@@ -13,10 +13,11 @@ from deskhouse.config import LakehouseConfig
 from deskhouse.forecasting.features import forecast_examples
 from deskhouse.forecasting.publishing import publish_forecasts, train_and_save
 from deskhouse.operators.frames import union_all
-from deskhouse.plans.dimensions import PRODUCT
+from deskhouse.plans.dimensions import CATEGORY, PRODUCT
 from deskhouse.plans.gold import GOLD_TABLES, build_gold, stored_dimensions
 from deskhouse.plans.inventory import inventory
 from deskhouse.plans.silver import (
+    CATEGORY_SERIES_TABLE,
     INCIDENTS_TABLE,
     PRODUCT_SERIES_TABLE,
     QUARANTINE_TABLE,
@@ -42,6 +43,7 @@ log = logging.getLogger(__name__)
 CORE_TASKS = ("setup", "landing", "bronze", "exploration", "silver", "gold")
 ALL_TASKS = (*CORE_TASKS, "audits", "reports", "forecast", "live")
 
+FORECAST_SERIES = {PRODUCT_SERIES_TABLE: PRODUCT, CATEGORY_SERIES_TABLE: CATEGORY}
 LIVE_JOBS = (LiveDailyFact, SpikeAlerts, AlertStorms, OverdueIncidents)
 
 
@@ -154,10 +156,12 @@ class Lakehouse:
 
     def publish_forecast(self) -> None:
         """Retrain on the stable period and forecast from the last day of the calendar."""
-        series, stable = self.silver.read(PRODUCT_SERIES_TABLE), self.config.stable_period
-        examples = materialize(forecast_examples(series, PRODUCT.column, stable.first))
-        models = train_and_save(self.gold, examples)
-        publish_forecasts(self.gold, models, examples, stored_dimensions(self.gold), stable.last)
+        stable, dimensions = self.config.stable_period, stored_dimensions(self.gold)
+        for table, segment in FORECAST_SERIES.items():
+            series = self.silver.read(table)
+            examples = materialize(forecast_examples(series, segment.column, stable.first))
+            models = train_and_save(self.gold, examples, segment)
+            publish_forecasts(self.gold, models, examples, dimensions, stable.last, segment)
 
     def update_live_tables(self) -> None:
         """Feed the new bronze rows to the live jobs and publish what each has found."""

@@ -15,7 +15,7 @@ from deskhouse.concurrency import map_concurrently
 from deskhouse.forecasting import queries
 from deskhouse.forecasting.explanations import shapley_values
 from deskhouse.forecasting.features import HOLDOUT, NUMERIC_FEATURES, forecast_examples
-from deskhouse.forecasting.publishing import FORECAST_TABLE, publish_forecasts, train_and_save
+from deskhouse.forecasting.publishing import forecast_table, publish_forecasts, train_and_save
 from deskhouse.forecasting.volume import held_out_predictions
 from deskhouse.plans.dimensions import member_dimensions
 from deskhouse.plans.silver import kpi_series, type_incidents
@@ -170,7 +170,7 @@ def test_publishing_again_replaces_only_that_origin(spark, layer):
     monday, tuesday = date(2025, 12, 29), date(2025, 12, 30)
     for origin in (monday, tuesday, tuesday):
         publish_forecasts(layer, models, examples, members, origin)
-    stored = layer.read(FORECAST_TABLE).select("data_abertura", "horizon_days")
+    stored = layer.read(forecast_table()).select("data_abertura", "horizon_days")
     assert_rows(stored, [(monday, 1), (monday, 7), (tuesday, 1), (tuesday, 7)])
 
 

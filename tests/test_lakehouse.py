@@ -51,12 +51,20 @@ def test_uploads_reach_gold_reports_forecasts_and_alerts(spark, tmp_path):
     assert_rows(stored("silver.audit_reconciliation"), [("2025-03", 11, 11, 11, 11, 11, True)])
     assert_rows(stored("mart.report_outages")["cluster_id", "incident_count"], [("INC0", 11)])
     forecast_days = [(1, date(2025, 4, 1)), (7, date(2025, 4, 7))]
-    assert_rows(stored("mart.fato_previsoes")["horizon_days", "target_day"], forecast_days)
+    for segment in ("produto", "categoria"):
+        forecasts = stored(f"mart.fato_previsoes_{segment}")
+        assert_rows(forecasts["horizon_days", "target_day"], forecast_days)
     assert_rows(stored("mart.live_daily_fact").select("qtd_incidentes"), [(11,), (1,)])
     assert_rows(stored("mart.live_spike_alerts").select("row_count"), [(11,)] * 4)
     assert_rows(stored("mart.live_alert_storms").select("alert_rows"), [(10,)])
     assert_rows(stored("mart.live_overdue_incidents").select("numero"), [("INC10",)])
 
+    (uploads / "closing.xlsx").write_bytes(workbook([HEADERS, source_values(incident("INC10"))]))
+    for options in ([], ["--reset-bronze"]):
+        main(["run", "--config", str(settings), *options, "--tasks", "landing", "bronze", "live"])
+        assert_rows(stored("mart.live_daily_fact").select("qtd_incidentes"), [(12,), (1,)])
+        assert stored("mart.live_overdue_incidents").isEmpty()
+
 
 def test_managed_storage_recovers_from_a_failed_gate(spark):
     config = LakehouseConfig(Storage(schema_prefix=unused_prefix(), partition_by_day=True))

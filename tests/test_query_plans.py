@@ -5,21 +5,35 @@ import re
 from contextlib import redirect_stdout
 
 import pytest
+from pyspark.sql import functions as F
 
-from deskhouse.operators.joins import BROADCAST_LIMIT_SETTING
+from deskhouse.operators.joins import BROADCAST_LIMIT_SETTING, lookup, matching, not_matching
+from deskhouse.operators.trailing import LookBack, with_time_since, with_trailing_counts
 from deskhouse.queries import QUERIES
-from tests.builders import settings
+from deskhouse.storage.scratch import materialize
+from tests.builders import AS_IF_LARGE, settings
+
+# Joins of rows that have a hot key with a table that has one row per key.
+JOINS = {
+    "lookup": lambda rows, table: lookup(rows, table.drop("time"), "key"),
+    "matching": lambda rows, table: matching(rows, table, ["key"]),
+    "not_matching": lambda rows, table: not_matching(rows, table, ["key"]),
+    "as_of": lambda rows, table: with_time_since(rows, table, "key", "time", 60, "age"),
+    "trailing": lambda rows, _: with_trailing_counts(
+        rows, "key", "time", {"recent": LookBack(60, F.lit(True))}
+    ),
+}
+
+
+def explained(rows) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
 
 
 @pytest.fixture
 def plan_of(spark, archives):
-    def explain(name: str) -> str:
-        rows = QUERIES[name](spark, archives["sf0.001"])
-        with redirect_stdout(io.StringIO()) as text:
-            rows.explain("formatted")
-        return text.getvalue()
-
-    return explain
+    return lambda name: explained(QUERIES[name](spark, archives["sf0.001"]))
 
 
 def steps(plan: str) -> list[str]:
@@ -78,3 +92,22 @@ def test_dimensions_are_broadcast_only_within_the_limit(spark, plan_of):
             beyond = steps(plan_of("gold_fact_incidents"))
     assert within.count("BroadcastHashJoin") == 3 and "Exchange" not in within
     assert beyond.count("SortMergeJoin") == 3 and "BroadcastExchange" not in beyond
+
+
+@pytest.mark.parametrize("name", JOINS)
+def test_a_shuffled_join_splits_its_hot_key(spark, name):
+    small_skew = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.files.minPartitionNum": 8,
+        "spark.sql.shuffle.partitions": 32,
+    }
+    number, time = F.col("id"), F.timestamp_seconds(F.lit(0)).alias("time")
+    key = F.when(number % 3 == 0, 0).otherwise(number % 100).alias("key")
+    payload = F.xxhash64(number).alias("payload")
+    with settings(spark, AS_IF_LARGE | small_skew):
+        rows = spark.range(0, 90_000, numPartitions=8).select(key, time, payload)
+        table = spark.range(100).select(number.alias("key"), time, number)
+        joined = JOINS[name](materialize(rows), materialize(table))
+        joined.toArrow()
+    assert "skew=true" in explained(joined)
