@@ -131,16 +131,14 @@ class Layer:
 
         With the same columns as before and no partitions, readers never miss the table.
         """
-        name, catalog = self.qualified(table), self.spark.catalog
-        known = catalog.listColumns(name) if self.has(table) and not partitions else []
-        wanted = [(field.name, field.dataType.simpleString(), False) for field in schema]
-        if [(each.name, each.dataType, each.isPartition) for each in known] == wanted:
+        name = self.qualified(table)
+        if not partitions and self._is_unpartitioned_with(table, schema):
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION :folder", {"folder": folder})
             return
         self.withdraw(table)
         if partitions:
             self._declare(name, folder, schema, f"PARTITIONED BY ({_listed(partitions)})")
-            catalog.recoverPartitions(name)
+            self.spark.catalog.recoverPartitions(name)
         else:
             self._declare(name, folder, schema)
 
@@ -183,6 +181,14 @@ class Layer:
             self._declare(table, folder, schema, layout)
             return self.spark.table(table)
 
+    def _is_unpartitioned_with(self, table: str, schema: StructType) -> bool:
+        """Asks the catalog alone, whose description lists partition columns a second time."""
+        if not self.has(table):
+            return False
+        described = self.spark.sql(f"DESCRIBE TABLE {self.qualified(table)}").collect()
+        wanted = [(field.name, field.dataType.simpleString()) for field in schema]
+        return [(row.col_name, row.data_type) for row in described] == wanted
+
     def _declare(self, name: str, folder: str, schema: StructType, layout: str = "") -> None:
         columns = schema.toNullable().toDDL()
         statement = f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION :folder"

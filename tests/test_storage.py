@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from deskhouse.storage.catalog import EXTERNAL, Storage, managed_trial_layer
+from deskhouse.storage.catalog import EXTERNAL, Layer, Storage, managed_trial_layer
 from deskhouse.storage.incremental import IncrementalTable
 from deskhouse.storage.journal import Journal
 from deskhouse.storage.scratch import CHECKPOINT_SETTING, materialize, scratch_folder, scratch_scope
@@ -75,6 +75,13 @@ def test_external_tables_lie_under_the_root_in_the_layers_folder(spark, layer):
     assert all(path.is_relative_to(home) for path in paths_of(stored))
 
 
+def test_a_table_with_unchanged_columns_never_leaves_the_catalog(spark, layer, monkeypatch):
+    layer.replace("things", table(spark, "`KPI Violado?` string", [("NAO",)]))
+    monkeypatch.delattr(Layer, "withdraw")
+    stored = layer.replace("things", table(spark, "`KPI Violado?` string", [("SIM",)]))
+    assert_rows(stored, [("SIM",)])
+
+
 def test_an_earlier_edition_is_kept_and_listed_as_superseded(spark, layer):
     rows = table(spark, PAIRS, [(1, "a")])
     earlier = paths_of(layer.replace("things", rows))[0]
