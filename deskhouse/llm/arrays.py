@@ -100,3 +100,10 @@ def covered_length(spans: Column) -> Column:
     """How many positions spans that don't overlap hold together."""
     zero = F.lit(0).cast("bigint")
     return F.aggregate(spans, zero, lambda total, one: total + one["end"] - one["start"])
+
+
+def outside(values: Column, spans: Column) -> Column:
+    """The elements that merged spans don't cover. Both arguments are read repeatedly."""
+    starts = F.concat(F.array(F.lit(0)), spans["end"])
+    ends = F.concat(spans["start"], F.array(F.size(values)))
+    return F.flatten(F.zip_with(starts, ends, lambda start, end: between(values, start, end)))

@@ -7,7 +7,7 @@ first occurrence in the corpus stays, and the lines under all later ones are cut
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskhouse.llm.arrays import between, covered_length, indices, let, merge_spans, span
+from deskhouse.llm.arrays import covered_length, indices, let, merge_spans, outside, span
 from deskhouse.llm.tables import document_key, packed, salted_join, store
 
 _BLANKS = " \t\x0b\x0c\r"
@@ -78,10 +78,5 @@ def _windows(text: Column, width: int) -> Column:
 
 
 def _without_lines(text: Column, removed: Column) -> Column:
-    def remainder(lines: Column) -> Column:
-        starts = F.concat(F.array(F.lit(0)), removed["end"])
-        ends = F.concat(removed["start"], F.array(F.size(lines)))
-        return F.flatten(F.zip_with(starts, ends, lambda start, end: between(lines, start, end)))
-
-    rejoined = F.concat_ws("\n", let(F.split(text, "\n"), remainder))
+    rejoined = F.concat_ws("\n", let(F.split(text, "\n"), lambda lines: outside(lines, removed)))
     return F.when(removed.isNull(), text).otherwise(rejoined)

@@ -6,13 +6,30 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskhouse.llm import secret_scan
+from deskhouse.llm.batches import text_or_empty
 from deskhouse.llm.decontamination import find_contamination
 from deskhouse.llm.line_dedup import remove_repeated_lines
 from deskhouse.llm.matches import list_spans
+from deskhouse.llm.near_dedup.groups import NearDuplicates
 from deskhouse.llm.personal_data.detection import find_personal_data
 from deskhouse.llm.personal_data.kinds import BASE_KIND_NAMES, KIND_NAMES
+from deskhouse.llm.quality import judge_quality
+from deskhouse.llm.sharding import ExternalShuffle
+from deskhouse.llm.tokens.counts import TokenCountCache
+from deskhouse.llm.tokens.pieces import PieceCodec
+from deskhouse.llm.tokens.vocabulary import Vocabulary
+from deskhouse.llm.web.templates import TemplateRemoval
 from deskhouse.operators.frames import spread
 from deskhouse.sources.archive import read_table
+from deskhouse.storage import files
+from deskhouse.storage.scratch import scratch_folder
+
+# Files in the tokenizer folder.
+COUNTING_VOCABULARY = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
+FERTILITY_VOCABULARIES = (PIECE_MODEL, "byte_bpe_multi_50k.tiktoken")
+
+CONTEXT_TOKENS = 512
 
 
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +38,12 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *_span_summary(KIND_NAMES, BASE_KIND_NAMES, kind_first=True))
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of texts that share 80 percent of their word pairs, and its keeper."""
+    groups = NearDuplicates(shingle_words=2).groups(_documents(spark, data_dir))
+    return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document repeat ten words of a benchmark item, and of which items."""
     found = find_contamination(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
@@ -34,6 +57,63 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, without its site's template and other furniture."""
+    texts = TemplateRemoval().extract(spread(read_table(spark, data_dir, "pages")))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the documents as 16 shuffled shards of equal row counts, and list what they hold."""
+    folder = files.join(scratch_folder(spark, "shards"), "documents")
+    return (
+        ExternalShuffle(shards=16)
+        .write(_documents(spark, data_dir), folder)
+        .select(
+            "doc_id",
+            (F.octet_length(text_or_empty()).cast("bigint") + 1).alias("size"),
+            F.crc32(text_or_empty()).alias("text_crc32"),
+            F.lit("rows").alias("law"),
+            "shard",
+            "slot",
+            F.lit(None).cast("int").alias("grown_shard"),
+        )
+    )
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tokens in each document, counted through a cache that starts empty."""
+    cache = TokenCountCache(scratch_folder(spark, "counts"), Vocabulary.load(COUNTING_VOCABULARY))
+    counted = cache.count(_documents(spark, data_dir))
+    return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, checked against the original library and by decoding."""
+    texts = _documents(spark, data_dir).select("doc_id", "text")
+    return PieceCodec(Vocabulary.load(PIECE_MODEL)).encode(texts)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document is fit for training, by its repetition and its tokenizer fertility."""
+    vocabularies = [Vocabulary.load(name) for name in FERTILITY_VOCABULARIES]
+    return judge_quality(_documents(spark, data_dir), vocabularies).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        "reason",
+        "script",
+        F.array_min("fertility.chars_per_token").alias("min_chars_per_token"),
+        F.array_max("fertility.fallback_share").alias("max_fallback_share"),
+        F.array_min("fertility.entropy_bits").alias("min_entropy_bits"),
+    )
+
+
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds credentials, and how many are live or widely copied examples.
 

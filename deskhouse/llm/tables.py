@@ -40,6 +40,11 @@ def store(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def join_by_document(docs: DataFrame, findings: DataFrame, how: str = "inner") -> DataFrame:
+    """Join on ``doc``. Findings grow with the corpus, so they are merged and never broadcast."""
+    return docs.join(findings.hint("merge"), "doc", how)
+
+
 def salted_join(
     rows: DataFrame,
     table: DataFrame,
