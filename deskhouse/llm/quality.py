@@ -5,6 +5,7 @@ encodings fall back to raw bytes, and lists and spam lean on a few tokens. What
 language and script, so each has its own band.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskhouse.llm.arrays import let
-from deskhouse.llm.batches import Kernel, add_columns, split_lists, sum_by_group, text_or_empty
+from deskhouse.llm.batches import Kernel, add_columns, split_lists, text_or_empty
 from deskhouse.llm.tokens.vocabulary import Vocabulary
 from deskhouse.llm.words import Hashes, hash_windows, hash_words
 
@@ -152,6 +153,7 @@ def _fault(band: Column) -> Column:
 
 def _open_meter(vocabularies: Sequence[Vocabulary], fallback_ids: Sequence[list[int]]) -> Kernel:
     encoders = [vocabulary.open() for vocabulary in vocabularies]
+    is_fallback = [np.isin(np.arange(max(ids, default=0) + 2), ids) for ids in fallback_ids]
     script_of = _script_table()
 
     def measure(texts: pa.Array) -> list:
@@ -159,9 +161,10 @@ def _open_meter(vocabularies: Sequence[Vocabulary], fallback_ids: Sequence[list[
         windows = Hashes(hash_windows(words, REPEAT_WINDOW_WORDS), words.offsets)
         chars = pc.utf8_length(texts).to_numpy()
         readings = []
-        for vocabulary, encode, fallback in zip(vocabularies, encoders, fallback_ids):
+        for vocabulary, encode, fallback in zip(vocabularies, encoders, is_fallback):
             segments = vocabulary.cut(texts)
-            readings.append(_fertility(segments.assemble(encode(segments.distinct)), chars, fallback))
+            ids = split_lists(segments.assemble(segments.encode(encode)))
+            readings.append([_fertility(*text, fallback) for text in zip(ids, chars)])
         return [
             np.diff(words.offsets),
             [_repeated_words(own) for own in windows.per_text()],
@@ -183,22 +186,19 @@ def _repeated_words(windows: np.ndarray) -> int:
     return REPEAT_WINDOW_WORDS + int(np.minimum(np.diff(starts), REPEAT_WINDOW_WORDS).sum())
 
 
-def _fertility(ids: pa.ListArray, chars: np.ndarray, fallback_ids: list[int]) -> list[tuple]:
-    offsets = ids.offsets.to_numpy()
-    tokens = np.diff(offsets)
-    fallbacks = sum_by_group(np.isin(ids.values.to_numpy(), fallback_ids), offsets)
-    per_token = np.array([chars, fallbacks]) / np.maximum(tokens, 1)
-    return list(zip(tokens, *per_token, map(_collision_entropy, split_lists(ids))))
+def _fertility(ids: np.ndarray, chars: int, is_fallback: np.ndarray) -> tuple:
+    distinct, counts = np.unique(ids, return_counts=True)
+    fallbacks, tokens = counts @ is_fallback.take(distinct, mode="clip"), max(len(ids), 1)
+    return len(ids), chars / tokens, fallbacks / tokens, _collision_entropy(counts, len(ids))
 
 
-def _collision_entropy(ids: np.ndarray) -> float:
+def _collision_entropy(counts: np.ndarray, tokens: int) -> float:
     """Rényi entropy of order 2: in bits, how unlikely two tokens of the text are to be equal.
 
     Unlike Shannon's entropy of the observed counts it doesn't grow with the length of the text, so
     one band serves notes and books alike.
     """
-    counts = np.unique(ids, return_counts=True)[1]
-    return float(np.log2((len(ids) * (len(ids) - 1) + 1) / (counts @ (counts - 1) + 1)))
+    return math.log2((tokens * (tokens - 1) + 1) / (counts @ (counts - 1) + 1))
 
 
 def _script_table() -> np.ndarray:

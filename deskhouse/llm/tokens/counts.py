@@ -70,7 +70,7 @@ class TokenCountCache:
 
             def count(block: pa.Array) -> list:
                 segments = vocabulary.cut(block)
-                return [segments.total([len(ids) for ids in encode(segments.distinct)])]
+                return [segments.total(segments.encode(encode).value_lengths().to_numpy())]
 
             return count
 

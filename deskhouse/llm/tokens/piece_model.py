@@ -1,5 +1,6 @@
 """Read a SentencePiece model file and rebuild it as a tokenizer of the tokenizers library."""
 
+import re
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -72,11 +73,7 @@ class PieceModel:
             raise ValueError("only unigram and BPE models with a leading space marker are supported")
         tokenizer = Tokenizer(self._unigram() if self.algorithm == UNIGRAM else self._bpe())
         tokenizer.normalizer = self._normaliser()
-        symbols = [piece.text for piece in self.pieces if piece.kind == USER_DEFINED]
-        if symbols:
-            longest_first = sorted(symbols, key=len, reverse=True)
-            escaped = ("".join(f"\\x{{{ord(c):X}}}" for c in text) for text in longest_first)
-            tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex("|".join(escaped)), "isolated")
+        tokenizer.pre_tokenizer = pre_tokenizers.Sequence(self._splitters())
         return tokenizer
 
     def decoder(self) -> Tokenizer:
@@ -85,8 +82,8 @@ class PieceModel:
         tokenizer = Tokenizer(models.WordLevel({text: id for id, text in enumerate(surfaces)}))
         tokenizer.add_special_tokens([p.text for p in self.pieces if p.kind == CONTROL])
         steps = [decoders.ByteFallback(), decoders.Fuse()]
-        if self.adds_prefix:
-            steps.append(decoders.Replace(Regex(rf"\A{MARKER}"), ""))
+        if self.adds_prefix or self.squeezes_spaces:
+            steps.append(decoders.Replace(Regex(rf"\A{MARKER}" + "+" * self.squeezes_spaces), ""))
         tokenizer.decoder = decoders.Sequence([*steps, decoders.Metaspace(MARKER, "never")])
         return tokenizer
 
@@ -99,6 +96,20 @@ class PieceModel:
             steps.append(normalizers.Prepend(MARKER))
         return normalizers.Sequence([*steps, normalizers.Replace(" ", MARKER)])
 
+    def _symbols(self) -> list[str]:
+        """The user-defined pieces, longest first. Wherever one stands in a text, it is a token."""
+        return sorted((p.text for p in self.pieces if p.kind == USER_DEFINED), key=len, reverse=True)
+
+    def _splitters(self) -> list[pre_tokenizers.PreTokenizer]:
+        steps = []
+        if symbols := self._symbols():
+            steps.append(pre_tokenizers.Split(Regex("|".join(map(re.escape, symbols))), "isolated"))
+        if self.byte_fallback and (symbols or self.algorithm == UNIGRAM):
+            # These look pieces up by their text, and would take the text "<0x41>" for a byte.
+            inside_byte_name = Regex("(?<=<0)x(?=[0-9A-F]{2}>)")
+            steps.append(pre_tokenizers.Split(inside_byte_name, "merged_with_next"))
+        return steps
+
     def _unknown_id(self) -> int:
         return [piece.kind for piece in self.pieces].index(UNKNOWN)
 
@@ -108,10 +119,7 @@ class PieceModel:
         return [f" {piece.text}" if piece.kind in barred else piece.text for piece in self.pieces]
 
     def _unigram(self) -> models.Unigram:
-        # The text "<0x41>" must not be taken for a byte: its six characters must score better.
-        byte_score = 7 * min(piece.score for piece in self.pieces)
-        scores = [byte_score if piece.kind == BYTE else piece.score for piece in self.pieces]
-        vocabulary = list(zip(self._spellings(), scores))
+        vocabulary = [(text, p.score) for text, p in zip(self._spellings(), self.pieces)]
         return models.Unigram(vocabulary, self._unknown_id(), self.byte_fallback)
 
     def _bpe(self) -> models.BPE:
@@ -125,9 +133,13 @@ class PieceModel:
             for cut in range(len(piece.text) - 1, 0, -1)
             if piece.text[:cut] in ids and piece.text[cut:] in ids
         ]
-        unknown = spellings[self._unknown_id()]
         return models.BPE(
-            ids, merges, unk_token=unknown, fuse_unk=True, byte_fallback=self.byte_fallback
+            ids,
+            merges,
+            unk_token=spellings[self._unknown_id()],
+            fuse_unk=True,
+            byte_fallback=self.byte_fallback,
+            ignore_merges=bool(self._symbols()),
         )
 
 

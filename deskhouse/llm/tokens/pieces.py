@@ -1,5 +1,6 @@
 """SentencePiece encoding and decoding on the tokenizers library, checked against the original."""
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -43,8 +44,8 @@ class PieceCodec:
 
             def encode(texts: pa.Array) -> list:
                 segments = vocabulary.cut(texts)
-                found = rebuilt(segments.distinct)
-                differs = list(map(list.__ne__, found, original(segments.distinct)))
+                found = segments.encode(rebuilt)
+                differs = _differences(found, segments.encode(original))
                 ids = segments.assemble(found)
                 round_trips = pc.equal(_decoded(reader, ids), texts)
                 return [ids, pc.list_value_length(ids), segments.total(differs) == 0, round_trips]
@@ -71,5 +72,11 @@ class PieceCodec:
         return add_columns(encoded, ids, "text string", open_decoder)
 
 
+def _differences(found: pa.ListArray, expected: pa.ListArray) -> np.ndarray:
+    if found.equals(expected):
+        return np.zeros(len(found), bool)
+    return np.array([one != other for one, other in zip(found, expected)])
+
+
 def _decoded(reader: Tokenizer, ids: pa.ListArray) -> pa.Array:
     return pa.array([reader.decode(row.tolist()) for row in split_lists(ids)], pa.string())

@@ -4,7 +4,7 @@ Most tokenizers never let a token run from a word into the space after it. A tex
 such places and encoded piece by piece with the same result, and few of the pieces are distinct.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable
 from itertools import chain
 from typing import NamedTuple
 
@@ -14,13 +14,17 @@ import pyarrow.compute as pc
 
 from deskhouse.llm.batches import offsets_of, sum_by_group
 
+Encode = Callable[[list[str]], list[list[int]]]
+
 _SPACE = 0x20
+# Only this many segments are Python objects at a time.
+_SEGMENTS_PER_CALL = 4096
 
 
 class Segments(NamedTuple):
     """Text ``i`` consists of the ``distinct`` segments ``order[offsets[i]:offsets[i + 1]]``."""
 
-    distinct: list[str]
+    distinct: pa.Array
     order: np.ndarray
     offsets: np.ndarray
 
@@ -57,22 +61,30 @@ class Segments(NamedTuple):
         segments = cls._of(parts, cuts_before + np.arange(len(bounds)))
         if keep_space:
             return segments
-        return segments._replace(distinct=[segment[1:] for segment in segments.distinct])
+        return segments._replace(distinct=pc.utf8_slice_codeunits(segments.distinct, 1))
 
     @classmethod
     def _of(cls, parts: pa.Array, offsets: np.ndarray) -> "Segments":
         coded = parts.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        return cls(distinct, coded.indices.to_numpy(), offsets)
-
-    def total(self, amounts: Sequence[int]) -> np.ndarray:
+        return cls(coded.dictionary, coded.indices.to_numpy(), offsets)
+
+    def encode(self, encode: Encode) -> pa.ListArray:
+        """The token ids of each distinct segment."""
+        values, counts = [], []
+        for start in range(0, len(self.distinct), _SEGMENTS_PER_CALL):
+            part = self.distinct.slice(start, _SEGMENTS_PER_CALL)
+            ids = encode(part.to_numpy(zero_copy_only=False).tolist())
+            values.append(np.fromiter(chain.from_iterable(ids), np.int32))
+            counts.append(np.fromiter(map(len, ids), np.int32))
+        return pa.ListArray.from_arrays(offsets_of(np.concatenate(counts)), np.concatenate(values))
+
+    def total(self, amounts: np.ndarray) -> np.ndarray:
         """Per text, the sum of an amount that is given per distinct segment."""
-        return sum_by_group(np.array(amounts, np.int32)[self.order], self.offsets)
+        return sum_by_group(amounts[self.order], self.offsets)
 
-    def assemble(self, ids: Sequence[Sequence[int]]) -> pa.ListArray:
+    def assemble(self, ids: pa.ListArray) -> pa.ListArray:
         """Per text, its token ids, from those of each distinct segment."""
-        values = np.fromiter(chain.from_iterable(ids), np.int32)
-        placed = pa.ListArray.from_arrays(offsets_of(list(map(len, ids))), values).take(self.order)
+        placed = ids.take(self.order)
         return pa.ListArray.from_arrays(placed.offsets.take(self.offsets), placed.values)
 
 

@@ -4,7 +4,6 @@ import base64
 import hashlib
 import json
 import os
-from collections.abc import Callable
 from dataclasses import dataclass, field
 from importlib.metadata import version
 from pathlib import Path
@@ -15,12 +14,10 @@ import tiktoken
 import tokenizers
 
 from deskhouse.llm.tokens.piece_model import BYTE, PieceModel
-from deskhouse.llm.tokens.segments import Segments
+from deskhouse.llm.tokens.segments import Encode, Segments
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-Encode = Callable[[list[str]], list[list[int]]]
-
 _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece", ".tiktoken": "tiktoken"}
 # How byte-level vocabularies split a text. A file of ranks doesn't say so itself.
 _RANKS_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -74,7 +71,7 @@ class Vocabulary:
         return lambda texts: list(map(encoding.encode_ordinary, texts))
 
 
-def batch_encoder(tokenizer: tokenizers.Tokenizer, threads: int, batch: int = 4096) -> Encode:
+def batch_encoder(tokenizer: tokenizers.Tokenizer, threads: int) -> Encode:
     """Left alone, the library would start a thread per core of the machine in every task."""
     os.environ["TOKENIZERS_PARALLELISM"] = str(threads > 1).lower()
     if threads > 1:
@@ -83,12 +80,7 @@ def batch_encoder(tokenizer: tokenizers.Tokenizer, threads: int, batch: int = 40
     tokenizer.no_padding()
 
     def encode(texts: list[str]) -> list[list[int]]:
-        batches = (texts[start : start + batch] for start in range(0, len(texts), batch))
-        return [
-            encoding.ids
-            for part in batches
-            for encoding in tokenizer.encode_batch_fast(part, add_special_tokens=False)
-        ]
+        return [one.ids for one in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     return encode
 

@@ -31,6 +31,8 @@ _FURNITURE_NAMES = frozenset(
 _CONTENT_TAGS = frozenset(("article", "main"))
 _SIBLINGS = {"li": "li", "dt": "dt dd", "dd": "dt dd", "td": "td th", "th": "td th", "tr": "td th tr"}
 
+# Names that tell what an element has or is about, and not what it is.
+_DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:has|with|no|category|tag)[-_]\S*")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to read a number of thousands of digits, and no character has one of eight.
@@ -51,13 +53,16 @@ class Page(NamedTuple):
 
 @dataclass
 class _Element:
+    """An open element, and how far the reader had come when it opened."""
+
     tag: str
-    start: int
-    pieces_before: int
-    contents_before: int
-    is_furniture: bool
-    seems_furniture: bool
-    is_content: bool
+    start: int = 0
+    pieces: list[str] = field(default_factory=list)
+    pieces_before: int = 0
+    contents_before: int = 0
+    is_furniture: bool = False
+    seems_furniture: bool = False
+    is_content: bool = False
     digest: xxhash.xxh64 = field(default_factory=xxhash.xxh64)
 
 
@@ -79,7 +84,7 @@ class _BlockReader(HTMLParser):
         self._pieces: list[str] = []
         self._subtrees: list[tuple[int, int, int]] = []
         self._contents: list[tuple[str, int, int]] = []
-        self._stack = [_Element("", 0, 0, 0, False, False, False)]
+        self._stack = [_Element("")]
         self._open: Counter[str] = Counter()
 
     def handle_data(self, data: str) -> None:
@@ -98,6 +103,7 @@ class _BlockReader(HTMLParser):
             _Element(
                 tag,
                 start=len(self._blocks),
+                pieces=self._pieces,
                 pieces_before=len(self._pieces),
                 contents_before=len(self._contents),
                 is_furniture=tag in _UNSEEN or tag in _FURNITURE_TAGS,
@@ -130,7 +136,7 @@ class _BlockReader(HTMLParser):
         if tag in ("html", "body", "main"):
             return False
         labels = f"{attributes.get('class', '')} {attributes.get('id', '')}"
-        names = {part.lower() for part in _NAME_PART.findall(labels)}
+        names = {part.lower() for part in _NAME_PART.findall(_DESCRIPTIVE_NAME.sub("", labels))}
         # A header inside the content holds its title, and highlighted code has its own "comments".
         is_site_header = "header" in (tag, *names) and not any(map(self._open.get, _CONTENT_TAGS))
         is_code = self._open["pre"] or self._open["code"]
@@ -153,14 +159,14 @@ class _BlockReader(HTMLParser):
         if text := " ".join("".join(self._pieces).split()):
             self._blocks.append(text)
             self._stack[-1].digest.update(f"{text}\n".encode(errors="replace"))
-        self._pieces.clear()
+        self._pieces = []
 
     def _close(self) -> str:
         if _is_block(self._stack[-1].tag):
             self._end_block()
         element = self._stack.pop()
         self._open[element.tag] -= 1
-        # A form, or a wrapper named "with-sidebar", may well enclose the page's first article.
+        # A form, or a wrapper named "sidebar-layout", may well enclose the page's first article.
         wraps_content = element.contents_before == 0 and len(self._contents) > 0
         if element.is_furniture or (element.seems_furniture and not wraps_content):
             self._take_back(element)
@@ -175,8 +181,8 @@ class _BlockReader(HTMLParser):
         return element.tag
 
     def _take_back(self, element: _Element) -> None:
-        spans_blocks = len(self._blocks) > element.start
-        del self._pieces[0 if spans_blocks else element.pieces_before :]
+        self._pieces = element.pieces
+        self._pieces[element.pieces_before :] = [" "] * (len(self._blocks) > element.start)
         del self._blocks[element.start :]
         del self._contents[element.contents_before :]
         while self._subtrees and self._subtrees[-1][1] >= element.start:
