@@ -4,6 +4,8 @@ Every pass ends in a stored table, which keeps the plans short and survives lost
 with very many links is reduced before each shuffle and split by the skew handling of `lookup`.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from deskhouse.operators.frames import union_all
 from deskhouse.operators.joins import lookup, matching
 from deskhouse.storage.scratch import materialize
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def follow_to_end(links: DataFrame) -> DataFrame:
     """Walk ``node -> parent`` links, at most one per node, as far as they go.
@@ -68,7 +72,7 @@ def _continue_walks(walks: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, store: Store = materialize) -> DataFrame:
     """Label the nodes of undirected ``(a, b)`` edges with a ``component``, one of its nodes.
 
     Each pass merges every node into a nearby leader, picked by a fresh hash order, and carries on
@@ -76,17 +80,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     passes together cost a small multiple of the first. Edges from a node to itself are ignored.
     """
     passes: list[DataFrame] = []
-    edges = materialize(_distinct_edges(edges))
+    edges = store(_distinct_edges(edges))
     while not edges.isEmpty():
-        leaders = _pick_leaders(edges, seed=len(passes))
+        leaders = _pick_leaders(edges, len(passes), store)
         passes.append(leaders)
         contracted = _relabel(_relabel(edges, "a", leaders), "b", leaders)
-        edges = materialize(_distinct_edges(contracted))
+        edges = store(_distinct_edges(contracted))
 
     components = passes.pop() if passes else edges.toDF("node", "leader")
     for earlier in reversed(passes):
         components = _relabel(earlier, "leader", components)
-    return materialize(components.select("node", F.col("leader").alias("component")))
+    return store(components.select("node", F.col("leader").alias("component")))
 
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:
@@ -94,7 +98,7 @@ def _distinct_edges(edges: DataFrame) -> DataFrame:
     return ordered.where(F.col("a") != F.col("b")).distinct()
 
 
-def _pick_leaders(edges: DataFrame, seed: int) -> DataFrame:
+def _pick_leaders(edges: DataFrame, seed: int, store: Store) -> DataFrame:
     """Each node follows its first neighbour in hash order, or that one's, whichever comes first.
 
     The second look lets a whole star, hub included, agree on one leader in a single pass.
@@ -104,7 +108,7 @@ def _pick_leaders(edges: DataFrame, seed: int) -> DataFrame:
         return F.xxhash64(F.lit(seed), node)
 
     both_ways = edges.toDF("node", "neighbour").unionByName(edges.toDF("neighbour", "node"))
-    picks = materialize(
+    picks = store(
         both_ways.groupBy("node").agg(F.min_by("neighbour", rank("neighbour")).alias("first"))
     )
     leader = F.when(rank("first") < rank("second"), F.col("first")).otherwise(F.col("second"))
