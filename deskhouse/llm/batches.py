@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from deskhouse.functions.rows import quoted
+
 # From the values of a block to the new columns, one entry per value.
 Kernel = Callable[[pa.Array], Sequence[pa.Array | np.ndarray | list]]
 
@@ -30,8 +32,9 @@ def add_columns(
     """
     new = StructType.fromDDL(added)
     arrow_fields = to_arrow_schema(new)
-    # The source borrows the one name that no carried column can have.
-    carried = rows.select(source.alias(new.names[0]), *(carry or _all_but(rows, new.names)))
+    carried = rows.select(source, *(carry or map(quoted, rows.drop(*new.names).columns)))
+    # Not every name that Spark allows survives the way through Python.
+    numbered = carried.toDF(*[f"_{position}" for position in range(len(carried.columns))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kernel = None
@@ -43,7 +46,8 @@ def add_columns(
                     result = result.append_column(field, pa.array(values, field.type))
                 yield result
 
-    return carried.mapInArrow(run, StructType([*carried.schema[1:], *new]))
+    extended = numbered.mapInArrow(run, StructType([*numbered.schema[1:], *new]))
+    return extended.toDF(*carried.columns[1:], *new.names)
 
 
 def text_or_empty(column: str = "text") -> Column:
@@ -70,10 +74,6 @@ def split_lists(lists: pa.ListArray) -> list[np.ndarray]:
     return np.split(lists.values.to_numpy(), lists.offsets.to_numpy())[1:-1]
 
 
-def _all_but(rows: DataFrame, names: Sequence[str]) -> list[str]:
-    return ["`" + name.replace("`", "``") + "`" for name in rows.drop(*names).columns]
-
-
 def _blocks(batch: pa.RecordBatch, limit: int) -> Iterator[pa.RecordBatch]:
     if batch.num_rows > 1 and batch.column(0).nbytes > limit:
         half = batch.num_rows // 2

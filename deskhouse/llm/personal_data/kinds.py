@@ -17,7 +17,8 @@ class Kind:
     Attributes:
         pattern: finds the candidates, generously.
         needs: what a text must contain to be worth searching.
-        is_valid: the strict form or checksum of a value, where the kind has one.
+        is_valid: a checksum or strict form, which little else passes.
+        usual_form: what most values look like, and many other things as well.
         is_base: valid matches are personal data whatever the votes, and the others are dropped.
         cue: words that announce a value.
         listed: gazetteer entries, up to two kinds of them, that speak for a value.
@@ -29,6 +30,7 @@ class Kind:
     cue: str
     needs: str | None = "[0-9]"
     is_valid: Callable[[Column], Column] | None = None
+    usual_form: str | None = None
     is_base: bool = False
     listed: tuple[str, ...] = ()
     blocked: str | None = None
@@ -38,10 +40,6 @@ def _one_of(words: Iterable[str]) -> str:
     return "(?:" + "|".join(map(re.escape, words)) + ")"
 
 
-def _has_form(pattern: str) -> Callable[[Column], Column]:
-    return lambda value: value.rlike(f"^(?:{pattern})$")
-
-
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]+", "")
 
@@ -88,7 +86,7 @@ KINDS = (
         "ip",
         r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}",
         cue="ip|address|host|client|login|adresse|dirección",
-        is_valid=_has_form(rf"{_OCTET}(?:\.{_OCTET}){{3}}"),
+        is_valid=lambda value: value.rlike(rf"^{_OCTET}(?:\.{_OCTET}){{3}}$"),
         is_base=True,
         blocked=f"^{_one_of(gazetteers.RESERVED_NETWORKS)}",
     ),
@@ -112,13 +110,13 @@ KINDS = (
         "local_phone",
         r"(?:\([0-9]{2,4}\) ?|[0-9]{3,4}[ .-])[0-9]{3,5}[ .-][0-9]{4}",
         cue=_PHONE_CUE,
-        is_valid=lambda value: F.length(_digits(value)).between(10, 11),
+        usual_form=r"^(?:\D*+\d){10,11}$",
     ),
     Kind(
         "national_id",
         r"[0-9]{3}(?:-[0-9]{2}-[0-9]{4}|\.[0-9]{3}\.[0-9]{3}-[0-9]{2})",
         cue="ssn|social security|tax|id|cpf",
-        is_valid=_has_form("(?!000|666|9..-|...-00|.*-0000).*"),
+        usual_form="^(?!000|666|9..-|...-00|.*-0000)",
     ),
     Kind(
         "iban",
@@ -141,7 +139,7 @@ KINDS = (
         r"(?<![\w.-])[\w.-]++ ?[\[(]at[\])] ?[\w-]++(?:(?:\.| ?[\[(]dot[\])] ?)[\w-]++)++",
         cue=_MAIL_CUE,
         needs=r"[\[(]at[\])]",
-        is_valid=_has_form(r".*\W[A-Za-z]{2,24}"),
+        usual_form=r"\W[A-Za-z]{2,24}$",
         listed=(_KNOWN_DOMAIN, rf"^{_one_of(gazetteers.GIVEN_NAMES)}[^a-z]"),
     ),
     Kind(

@@ -21,10 +21,16 @@ def _in_list(match: Column, pattern: str | None, vote: int) -> Column:
     return _vote(match["value"].rlike(f"(?iu){pattern}"), vote) if pattern else F.lit(0)
 
 
-def _well_formed(kind: Kind, match: Column) -> Column:
+def _valid(kind: Kind, match: Column) -> Column:
     return F.when(kind.is_valid(match["value"]), 1).otherwise(-1) if kind.is_valid else F.lit(0)
 
 
+def _usual_form(kind: Kind, match: Column) -> Column:
+    if not kind.usual_form:
+        return F.lit(0)
+    return F.when(match["value"].rlike(kind.usual_form), 1).otherwise(-1)
+
+
 def _filler(kind: Kind, match: Column) -> Column:
     return _vote(match["value"].rlike(_FILLER), -1)
 
@@ -58,7 +64,8 @@ def _part_of_longer_code(kind: Kind, match: Column) -> Column:
 
 
 LABELERS: dict[str, Callable[[Kind, Column], Column]] = {
-    "regex_well_formed": _well_formed,
+    "regex_valid": _valid,
+    "regex_usual_form": _usual_form,
     "regex_filler": _filler,
     "gazetteer_listed": _listed,
     "gazetteer_also_listed": _also_listed,
