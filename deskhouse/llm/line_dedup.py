@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskhouse.llm.arrays import covered_length, indices, let, merge_spans, outside, span
-from deskhouse.llm.tables import document_key, packed, salted_join, store
+from deskhouse.llm.tables import document_key, join_by_document, packed, salted_join, store
 
 _BLANKS = " \t\x0b\x0c\r"
 
@@ -35,7 +35,7 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
         .withField("n_lines_removed", covered_length(removed))
         .withField("removed_lines", removed)
     )
-    marked = packed(docs).join(_later_occurrences(docs, window), "doc", "left")
+    marked = join_by_document(packed(docs), _later_occurrences(docs, window), "left")
     return marked.select(shortened.alias("row")).select("row.*")
 
 
