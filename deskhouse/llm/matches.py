@@ -42,12 +42,13 @@ def find_all(text: Column, pattern: str) -> Column:
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), locate_any)
 
 
-def without_nested(spans: Column) -> Column:
+def without_nested(spans: Column, in_base_only: bool = False) -> Column:
     """The spans by position, less those that lie inside another and are not ``is_base``."""
 
     def outermost(ordered: Column) -> Column:
+        base_ends = F.transform(ordered, lambda one: F.when(one["is_base"], one["end"]).otherwise(0))
         return let(
-            fold_preceding(ordered["end"], F.greatest),
+            fold_preceding(base_ends if in_base_only else ordered["end"], F.greatest),
             lambda reached: F.filter(
                 ordered, lambda one, i: one["is_base"] | (one["end"] > reached[i])
             ),

@@ -28,7 +28,9 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
     a row, whether its id is null or repeated, and equal texts get equal spans. Other columns are
     ignored. An empty table gives an empty table.
     """
-    voted = store(docs.select("doc_id", _candidates(F.col("text")).alias("candidates")))
+    # What lies inside a base span, such as the local part of a phone number, teaches nothing.
+    candidates = without_nested(_candidates(F.col("text")), in_base_only=True)
+    voted = store(docs.select("doc_id", candidates.alias("candidates")))
     patterns = Patterns.count(
         voted.select(F.inline("candidates")), len(KINDS), len(LABELERS), len(TRAITS)
     )
