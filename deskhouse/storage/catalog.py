@@ -3,7 +3,7 @@
 import json
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -96,8 +96,8 @@ class Layer:
     def replace(self, table: str, rows: DataFrame, day: str | None = None) -> DataFrame:
         """Replace the table's rows and schema, and return it as stored.
 
-        The rows are written elsewhere first and take over the name when they are complete. A failed
-        write thus leaves the previous table in place, and the rows may be derived from that table.
+        The rows are written elsewhere first and take over the name when they are complete. A
+        failure thus leaves the previous table in place, and the rows may be derived from that table.
 
         Args:
             day: the column to partition by, if the storage says so. It then comes last.
@@ -107,12 +107,8 @@ class Layer:
         writer = rows.hint("rebalance", day).write.partitionBy(day) if partitions else rows.write
         if self.storage.mode == MANAGED:
             with self._passing_name() as draft:
-                writer.saveAsTable(draft, format="parquet")
-                self.withdraw(table)
-                self.spark.sql(f"ALTER TABLE {draft} RENAME TO {quoted(table)}")
-            if partitions:
-                # Not every catalog moves the partitions' locations along with the table's.
-                self.spark.sql(f"REPAIR TABLE {self.qualified(table)} SYNC PARTITIONS")
+                writer.saveAsTable(self.qualified(draft), format="parquet")
+                self._take_over(table, draft)
         else:
             folder = self.folder(table, files.unique_name(EDITION))
             writer.parquet(folder)
@@ -135,12 +131,13 @@ class Layer:
         if not partitions and self._is_unpartitioned_with(table, schema):
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION :folder", {"folder": folder})
             return
-        self.withdraw(table)
-        if partitions:
-            self._declare(name, folder, schema, f"PARTITIONED BY ({_listed(partitions)})")
-            self.spark.catalog.recoverPartitions(name)
-        else:
-            self._declare(name, folder, schema)
+        layout = f"PARTITIONED BY ({_listed(partitions)})" if partitions else ""
+        if not partitions and not self.has(table):
+            self._declare(table, folder, schema)
+            return
+        with self._passing_name() as draft:
+            self._declare(draft, folder, schema, layout)
+            self._take_over(table, draft)
 
     def withdraw(self, table: str) -> None:
         """Take the table out of the catalog, if it is there."""
@@ -172,25 +169,47 @@ class Layer:
         count, columns = buckets
         writer = rows.repartition(count, *columns).write.bucketBy(count, *columns)
         with self._passing_name() as table:
-            writer.saveAsTable(table, format="parquet", path=folder)
+            writer.saveAsTable(self.qualified(table), format="parquet", path=folder)
 
     def read_bucketed(self, folder: str, schema: StructType, buckets: Buckets) -> DataFrame:
         """Read what `write_bucketed` wrote with the same buckets."""
         layout = f"CLUSTERED BY ({_listed(buckets.columns)}) INTO {buckets.count} BUCKETS"
         with self._passing_name() as table:
             self._declare(table, folder, schema, layout)
-            return self.spark.table(table)
+            return self.read(table)
+
+    def _take_over(self, table: str, draft: str) -> None:
+        """Give a draft the table's name. The earlier table goes last, and returns if a step fails."""
+        retired = f"retired_{uuid.uuid4().hex}"
+        moves = [(table, retired), (draft, table)] if self.has(table) else [(draft, table)]
+        with ExitStack() as undo:
+            for old, new in moves:
+                self._rename(old, new)
+                undo.callback(self._find_partitions, old)
+                undo.callback(self._rename, new, old)
+                self._find_partitions(new)
+            undo.pop_all()
+        self.withdraw(retired)
+
+    def _rename(self, table: str, to: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.qualified(table)} RENAME TO {quoted(to)}")
+
+    def _find_partitions(self, table: str) -> None:
+        """Not every catalog moves the partitions' locations along with the table's."""
+        if ("# Partition Information", "") in self._description(table):
+            self.spark.sql(f"REPAIR TABLE {self.qualified(table)} SYNC PARTITIONS")
+
+    def _description(self, table: str) -> list[tuple[str, str]]:
+        """Names and types from the catalog alone. Partition columns are listed a second time."""
+        described = self.spark.sql(f"DESCRIBE TABLE {self.qualified(table)}").collect()
+        return [(row.col_name, row.data_type) for row in described]
 
     def _is_unpartitioned_with(self, table: str, schema: StructType) -> bool:
-        """Asks the catalog alone, whose description lists partition columns a second time."""
-        if not self.has(table):
-            return False
-        described = self.spark.sql(f"DESCRIBE TABLE {self.qualified(table)}").collect()
         wanted = [(field.name, field.dataType.simpleString()) for field in schema]
-        return [(row.col_name, row.data_type) for row in described] == wanted
+        return self.has(table) and self._description(table) == wanted
 
-    def _declare(self, name: str, folder: str, schema: StructType, layout: str = "") -> None:
-        columns = schema.toNullable().toDDL()
+    def _declare(self, table: str, folder: str, schema: StructType, layout: str = "") -> None:
+        name, columns = self.qualified(table), schema.toNullable().toDDL()
         statement = f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION :folder"
         self.spark.sql(statement, {"folder": folder})
 
@@ -199,7 +218,7 @@ class Layer:
         """A new table name, which is taken out of the catalog again on leaving."""
         table = f"draft_{uuid.uuid4().hex}"
         try:
-            yield self.qualified(table)
+            yield table
         finally:
             self.withdraw(table)
 
@@ -215,8 +234,10 @@ def trial_layer(spark: SparkSession, name: str) -> Layer:
 
 @contextmanager
 def managed_trial_layer(spark: SparkSession, name: str) -> Iterator[Layer]:
-    """A new schema in the catalog's own storage, dropped again with its tables on leaving."""
-    layer = Layer(spark, Storage(MANAGED, schema_prefix=_trial_prefix()), name).create()
+    """A new schema of managed tables in the scratch folder, dropped with its tables on leaving."""
+    layer = Layer(spark, Storage(MANAGED, schema_prefix=_trial_prefix()), name)
+    location = {"folder": scratch_folder(spark, "warehouse")}
+    spark.sql(f"CREATE SCHEMA {layer.schema_name} LOCATION :folder", location)
     try:
         yield layer
     finally:

@@ -1,6 +1,8 @@
 """Stored tables change completely or not at all, and scratch files go to the shared folder."""
 
+from contextlib import suppress
 from dataclasses import replace
+from itertools import count
 from pathlib import Path
 from random import Random
 from types import SimpleNamespace
@@ -59,6 +61,30 @@ def test_a_failed_replacement_leaves_the_table(spark, any_layer):
     assert [each.name for each in spark.catalog.listTables(any_layer.schema_name)] == ["things"]
 
 
+@pytest.mark.parametrize("by_day", [False, True])
+def test_a_table_survives_the_failure_of_each_statement(spark, any_layer, monkeypatch, by_day):
+    layer = replace(any_layer, storage=replace(any_layer.storage, partition_by_day=by_day))
+    run, statements = spark.sql, []
+
+    def fail_once(statement, *arguments):
+        statements.append(statement)
+        if len(statements) == doomed:
+            raise ConnectionError(statement)
+        return run(statement, *arguments)
+
+    layer.replace("things", table(spark, "v0 int, day int", [(0, 1)]), day="day")
+    monkeypatch.setattr(spark, "sql", fail_once)
+    for doomed in count(1):
+        statements.clear()
+        before = rows_of(layer.read("things"))
+        with suppress(ConnectionError):
+            layer.replace("things", table(spark, f"v{doomed} int, day int", [(doomed, 1)]), "day")
+        assert rows_of(layer.read("things")) in (before, [(doomed, 1)])
+        if len(statements) < doomed:
+            break
+    assert doomed > 4 and rows_of(layer.read("things")) == [(doomed, 1)]
+
+
 def test_partitioning_by_day_can_be_switched_on_and_off(spark, any_layer):
     partitioned = replace(any_layer, storage=replace(any_layer.storage, partition_by_day=True))
     for edition, each in enumerate([any_layer, partitioned, partitioned, any_layer]):
