@@ -29,7 +29,7 @@ def resolution_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def calendar_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A calendar of the period that the history covers, with each day's total and KPI volume."""
+    """The calendar of the history, with each day's total and KPI volume."""
     return trends.volume_calendar(_typed_history(spark, data_dir))
 
 

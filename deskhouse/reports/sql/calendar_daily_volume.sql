@@ -7,9 +7,8 @@ WITH counts AS (
     WHERE data_abertura IS NOT NULL
     GROUP BY ALL
 ), days AS (
-    SELECT unnest(generate_series(min(data_abertura), max(data_abertura), INTERVAL 1 DAY))::DATE
+    SELECT unnest(generate_series(DATE '2023-01-02', DATE '2025-12-31', INTERVAL 1 DAY))::DATE
         AS data_abertura
-    FROM counts
 )
 SELECT
     data_abertura,

@@ -10,7 +10,7 @@ from deskhouse.domain import HISTORY, STABLE_PERIOD, Period
 from deskhouse.functions.numbers import share
 from deskhouse.functions.rows import named
 from deskhouse.functions.rules import counts_for_kpi
-from deskhouse.operators.calendar import fill_days, period_covered
+from deskhouse.operators.calendar import fill_days
 from deskhouse.operators.change_points import level_changes
 from deskhouse.operators.joins import lookup
 from deskhouse.plans.silver import calendar_table, incident_series
@@ -20,12 +20,11 @@ from deskhouse.storage.scratch import materialize
 _COUNT = "qtd_incidentes"
 
 
-def volume_calendar(silver: DataFrame) -> DataFrame:
-    """Every day from the first opening to the last, with its attributes and its volumes."""
+def volume_calendar(silver: DataFrame, calendar: Period = HISTORY) -> DataFrame:
+    """Every day of the calendar, with its attributes and its volumes."""
     counts = {"total_rows": F.count("*"), "kpi_rows": F.count_if(counts_for_kpi())}
     daily = materialize(silver.groupBy("data_abertura").agg(*named(counts)))
-    period = period_covered(daily, "data_abertura")
-    days = calendar_table(silver.sparkSession, period or HISTORY).where(F.lit(period is not None))
+    days = calendar_table(silver.sparkSession, calendar)
     return lookup(days, daily, "data_abertura").fillna(0, list(counts))
 
 

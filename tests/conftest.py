@@ -31,6 +31,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def archives(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
     """Archive folders by name: three given sizes, one of odd rows and one without any rows."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     given = Path(os.environ["TEST_DATA_DIR"])
     return {
         **{scale: str(given / scale) for scale in ("sf0.001", "sf0.01", "sf0.1")},
