@@ -29,9 +29,9 @@ def core_count(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: str, bytes_per_task: int = _WORTH_A_TASK_BYTES) -> DataFrame:
     """Share out a scan that is too small to reach every core. A larger one is left alone."""
     cores = core_count(rows.sparkSession)
     size = files.input_bytes(rows, limit=cores * _SMALLEST_SPLIT_BYTES // 2) or 0
-    tasks = min(cores, size // _WORTH_A_TASK_BYTES)
+    tasks = min(cores, size // bytes_per_task)
     return rows.repartition(tasks, *keys) if tasks > 1 else rows

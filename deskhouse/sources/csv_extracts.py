@@ -6,13 +6,12 @@ account of bad records, so they are split with regular expressions instead, stil
 Every quantifier is possessive: matching takes linear time and no stack, however long a field is.
 """
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from deskhouse.domain import REQUIRED_HEADERS
 from deskhouse.sources.headers import header_fault, header_positions, missing_headers, pick_columns
-from deskhouse.sources.landing import REASON, REFUSED_TEXT
+from deskhouse.sources.landing import IS_WHOLE_FILE, REASON, REFUSED_TEXT
 
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _QUOTED_FIELD = rf'"{_INSIDE_QUOTES}"'
@@ -25,26 +24,15 @@ _RECORD = rf"(?:\A\uFEFF)?+({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 _ALL_QUOTES_CLOSED = rf'\A(?:(?:{_QUOTED_FIELD}|(?!"))[^,\n]*+[,\n])*+\z'
 
 
-def read_csv_folder(
-    reader: DataFrameReader | DataStreamReader, folder: str, up_to_bytes: int | None = None
-) -> DataFrame:
-    """One row per file in the folder or below: its text as ``content``, and ``source_file``.
-
-    Files beyond ``up_to_bytes`` are not opened. `read_large_csv_folder` takes those.
-    """
-    found = reader.text(folder, wholetext=True, recursiveFileLookup=True)
-    if up_to_bytes is not None:
-        found = found.where(F.col("_metadata.file_size") <= up_to_bytes)
-    return found.select(
-        F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("content")
-    )
-
-
 def screen_csv(extracts: DataFrame) -> DataFrame:
     """Screened rows for the landing zone: one per record, or one for a file that is refused.
 
-    ``extracts`` has a whole file in each ``content``; its other columns are kept as lineage.
+    ``extracts`` has a whole file in each ``content``; its other columns are kept as lineage. A quote
+    that never closes makes the rest of the file one record, of which the first line is set aside.
     """
+    record = F.col("record")
+    is_endless = ends_inside_quotes(F.concat(record, F.lit("\n")))
+    shown = F.when(is_endless, F.substring_index(record, "\n", 1)).otherwise(record)
     lineage = _lineage(extracts)
     records = _records(extracts).where(F.col("record").isNotNull())
     reason = F.coalesce("file_fault", "record_fault")
@@ -55,7 +43,8 @@ def screen_csv(extracts: DataFrame) -> DataFrame:
         *lineage,
         *pick_columns(F.col("fields"), F.col("positions")),
         REASON,
-        F.when(F.col(REASON).isNotNull(), F.col("record")).alias(REFUSED_TEXT),
+        F.when(F.col(REASON).isNotNull(), shown).alias(REFUSED_TEXT),
+        F.col("file_fault").isNotNull().alias(IS_WHOLE_FILE),
     )
 
 
@@ -88,6 +77,15 @@ def ends_inside_quotes(lines: Column) -> Column:
     return ~lines.rlike(_ALL_QUOTES_CLOSED)
 
 
+def cannot_close_quotes(text: Column) -> Column:
+    """Whether a quoted field that is open before the text is still open after it."""
+    return text.rlike(rf"\A{_INSIDE_QUOTES}\z")
+
+
+def is_acceptable_header(record: Column) -> Column:
+    return F.exists(F.array(_split_fields(record)), lambda header: header_fault(header).isNull())
+
+
 def _lineage(extracts: DataFrame) -> list[str]:
     return [name for name in extracts.columns if name != "content"]
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from deskhouse.domain import KNOWN_HEADERS, REQUIRED_HEADERS
+from deskhouse.sources.landing import FURTHER_CELLS
 
 
 def missing_headers(header: Column) -> Column:
@@ -21,16 +22,33 @@ def header_fault(header: Column) -> Column:
 
 
 def header_positions(header: Column) -> Column:
-    """Where each known column stands, from 0; -1 if it is absent."""
+    """Where each ``known`` column stands, from 0 or else -1, and the ``further`` headed ones."""
     known = F.lit(list(KNOWN_HEADERS.values()))
-    return F.transform(known, lambda name: (F.array_position(header, name) - 1).cast("int"))
+
+    def if_further(name: Column, position: Column) -> Column:
+        repeats = F.size(F.filter(F.slice(header, 1, position), lambda other: other == name))
+        numbered = F.when(repeats > 0, F.format_string("%s (%d)", name, repeats + 1))
+        is_further = (name != "") & ((repeats > 0) | ~F.array_contains(known, name))
+        column = F.struct(F.coalesce(numbered, name).alias("header"), position.alias("position"))
+        return F.when(is_further, column)
+
+    positions = F.transform(known, lambda name: (F.array_position(header, name) - 1).cast("int"))
+    further = F.array_compact(F.transform(header, if_further))
+    return F.struct(positions.alias("known"), further.alias("further"))
 
 
 def pick_columns(fields: Column, positions: Column) -> list[Column]:
-    """The known columns of a record, under their short names. An empty field is null."""
+    """A record's known columns under their short names, and its further cells. Empty is null."""
+
+    def value(position: Column) -> Column:
+        return F.when(F.get(fields, position) != "", F.get(fields, position))
+
+    def cell(column: Column) -> Column:
+        return F.struct(column["header"].alias("header"), value(column["position"]).alias("value"))
+
     return [
-        F.nullif(F.get(fields, positions[index]), F.lit("")).alias(name)
-        for index, name in enumerate(KNOWN_HEADERS)
+        *[value(positions["known"][index]).alias(name) for index, name in enumerate(KNOWN_HEADERS)],
+        F.transform(positions["further"], cell).alias(FURTHER_CELLS),
     ]
 
 

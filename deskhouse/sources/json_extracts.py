@@ -1,56 +1,69 @@
-"""Read JSON-lines extracts: one flat object per line, keyed by source headers."""
+"""Read JSON-lines extracts: one object per line, keyed by source headers."""
 
-from pyspark.sql import DataFrame, DataFrameReader
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import ArrayType
 
 from deskhouse.domain import KNOWN_HEADERS
-from deskhouse.sources.landing import REASON, REFUSED_TEXT, text_schema
+from deskhouse.sources.landing import FURTHER_CELLS, IS_WHOLE_FILE, REASON, REFUSED_TEXT
+from deskhouse.storage.listing import read_files, source_file
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = "_end_of_line"
+# A text that no extract holds.
+_MARK = f"mark{uuid.uuid4().hex}"
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-_FRACTION = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
-# Everything up to the object's next number with a fraction or an exponent, and that number.
-_NEXT_FRACTION = (
-    rf'\G((?:\A\s*+\{{)?+(?:{_STRING}|[^"{{\[:]++|:(?!\s*+{_FRACTION}))*+:\s*+)({_FRACTION})'
-)
+_FRACTION = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?+(?:[eE][+-]?\d++)?+(?=\s*+[,\]}])"
+# Everything up to the next number with a fraction or an exponent, at any depth, and that number.
+_NEXT_FRACTION = rf'\G((?:{_STRING}|[^"\d-]++|-?\d++(?![.eE]))*+)({_FRACTION})'
 
 
-def read_json_folder(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """One row per line: ``payload`` and ``source_file``. Large files are read by many tasks."""
-    return reader.text(folder, recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("payload")
-    )
+def screen_json_files(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
+    """`screen_json` for files, each named by ``source_file``. Large ones are read by many tasks."""
+    lines = read_files(spark, uris, "text", lineSep="\n")
+    return screen_json(lines.select(source_file(lines), F.col("value").alias("payload")))
 
 
 def screen_json(lines: DataFrame) -> DataFrame:
     """Screened rows for the landing zone, one per line.
 
-    Strings are decoded, other values keep their JSON text, and of a repeated key the last counts.
-    The columns beside ``payload`` are kept as lineage.
+    Strings are decoded, other values give their JSON text without blanks, and of a repeated key the
+    last counts. The columns beside ``payload`` are kept as lineage.
     """
     lineage = [name for name in lines.columns if name != "payload"]
-    # Unless it stands in quotes, from_json would turn 31536000.0 into 3.1536E7.
-    line = F.regexp_replace("payload", _NEXT_FRACTION, '$1"$2"')
+    # from_json would turn 31536000.0 into 3.1536E7, so such numbers pass through it as marked text.
+    line = F.regexp_replace("payload", _NEXT_FRACTION, f'$1"{_MARK}$2"')
     # It also stops after the first value and would overlook anything behind it. So the line is
     # parsed as an array element, followed by a mark that only a complete line leads up to.
-    length = F.octet_length("payload").cast("string")
-    wrapped = F.concat(F.lit("["), line, F.lit(f',{{"{_END_MARK}":'), length, F.lit("}]"))
-    schema = ArrayType(text_schema([*KNOWN_HEADERS.values(), _END_MARK]))
-    parsed = F.col("parsed")
-    is_complete = (F.array_size(parsed) == 2) & (F.get(parsed, 1)[_END_MARK] == length)
+    wrapped = F.concat(F.lit("["), line, F.lit(f',{{"{_MARK}":1}}]'))
+    parsed, record, keys, values = map(F.col, ["parsed", "record", "keys", "values"])
+    is_complete = (F.array_size(parsed) == 2) & F.map_contains_key(F.get(parsed, 1), _MARK)
+
+    def value_of(header: Column | str) -> Column:
+        return F.get(values, F.array_position(keys, header).cast("int") - 1)
 
-    record = F.col("record")
+    def cell(header: Column) -> Column:
+        return F.struct(header.alias("header"), value_of(header).alias("value"))
+
+    further = F.array_except(keys, F.lit(list(KNOWN_HEADERS.values())))
+    last_first = {"keys": F.map_keys(record), "values": F.transform(F.map_values(record), _unmarked)}
     return (
-        lines.withColumn("parsed", F.from_json(wrapped, schema, _STRICT_JSON))
+        lines.withColumn("parsed", F.from_json(wrapped, "array<map<string, string>>", _STRICT_JSON))
         .withColumn("record", F.when(is_complete, F.get(parsed, 0)))
+        .withColumns({name: F.reverse(entries) for name, entries in last_first.items()})
         .select(
             *lineage,
-            *[record[header].alias(name) for name, header in KNOWN_HEADERS.items()],
-            F.when(record.isNull(), "not one complete JSON object").alias(REASON),
-            F.when(record.isNull(), F.col("payload")).alias(REFUSED_TEXT),
+            *[value_of(header).alias(name) for name, header in KNOWN_HEADERS.items()],
+            F.transform(further, cell).alias(FURTHER_CELLS),
+            F.when(keys.isNull(), "not one complete JSON object").alias(REASON),
+            F.when(keys.isNull(), F.col("payload")).alias(REFUSED_TEXT),
+            F.lit(False).alias(IS_WHOLE_FILE),
         )
     )
+
+
+def _unmarked(value: Column) -> Column:
+    bare = F.regexp_replace(value, f'^{_MARK}|"{_MARK}([^"]*)"', "$1")
+    return F.when(value.contains(_MARK), bare).otherwise(value)

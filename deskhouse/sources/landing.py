@@ -7,9 +7,10 @@ in one file and numeric in the next would stop the ingest.
 import re
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from itertools import chain, count
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -18,14 +19,19 @@ from deskhouse.functions.formatting import as_text
 from deskhouse.functions.rows import quoted
 from deskhouse.operators.frames import spread
 from deskhouse.storage import files
+from deskhouse.storage.listing import file_table
 
-# Format readers return "screened" rows: lineage, the source columns and these two. The reason is
-# null on accepted rows.
+# Format readers return "screened" rows: lineage, the source columns and these four. Further cells
+# are pairs of a header that nobody announced and its value. The reason is null on accepted rows.
+FURTHER_CELLS = "further_cells"
 REASON = "reason"
 REFUSED_TEXT = "refused_text"
+IS_WHOLE_FILE = "is_whole_file"
 
 # What every landing file holds at least.
 LANDED_COLUMNS = (*REQUIRED_HEADERS.values(), *DELIVERY_ORDER)
+# What landing and bronze add to the rows. An extract's own column of such a name is numbered.
+TECHNICAL_COLUMNS = (*DELIVERY_ORDER, "sheet_row", "_ingested_at", "_source_file", "_ingest_run")
 
 # Spark hides folders that start with a dot or an underscore, and reads other signs as patterns.
 _DELIVERY_NAME = re.compile(r"[A-Za-z0-9][\w.-]*")
@@ -47,6 +53,7 @@ class LandingZone:
         self.folder = folder
         self.uploads_folder = files.join(folder, "uploads")
         self.incidents_folder = files.join(folder, "incidentes")
+        self.intake_folder = files.join(folder, "intake")
         self.refused_folder = files.join(folder, "refused")
 
     def create(self) -> "LandingZone":
@@ -88,30 +95,35 @@ class LandingZone:
         is_refused = F.col(REASON).isNotNull()
         screened.persist()
         try:
-            refused = screened.where(is_refused).drop(*KNOWN_HEADERS)
+            refused = screened.where(is_refused).drop(*KNOWN_HEADERS, FURTHER_CELLS)
             self._deliver(refused.write, self.refused_folder, delivery)
-            self.land(screened.where(~is_refused).drop(REASON, REFUSED_TEXT), delivery)
+            accepted = screened.where(~is_refused).drop(REASON, REFUSED_TEXT, IS_WHOLE_FILE)
+            self.land(_with_further_columns(accepted), delivery)
         finally:
             screened.unpersist()
 
+    def holds(self, delivery: str) -> bool:
+        return files.exists(self.spark, files.join(self.incidents_folder, delivery))
+
     def deliveries(self) -> list[str]:
         return files.list_names(self.spark, self.incidents_folder)
 
     def columns(self, deliveries: Sequence[str]) -> list[str]:
         """Every column that a file of these deliveries has, from the files' footers."""
-        folders = [files.join(self.incidents_folder, name) for name in deliveries]
-        schema = self._read_merged(folders, LANDED_COLUMNS).schema
+        folders = [files.join(self.incidents_folder, files.literal(name)) for name in deliveries]
+        schema = self._read_merged(folders, text_schema(LANDED_COLUMNS)).schema
         if typed := [field.name for field in schema if field.dataType != StringType()]:
             raise ValueError(f"landing files must hold text only, but {typed} are typed")
         return schema.names
 
     def read(self) -> DataFrame:
         """All landed rows, with every column that any file has."""
-        return self._read_merged([self.incidents_folder], LANDED_COLUMNS)
+        return self._read_merged([self.incidents_folder], text_schema(LANDED_COLUMNS))
 
     def read_refused(self) -> DataFrame:
         """The files, records and lines that were set aside: lineage, reason and text."""
-        return self._read_merged([self.refused_folder], ["source_file", REASON, REFUSED_TEXT])
+        least = text_schema(["source_file", REASON, REFUSED_TEXT]).add(IS_WHOLE_FILE, "boolean")
+        return self._read_merged([self.refused_folder], least)
 
     def _deliver(self, writer: DataFrameWriter, folder: str, delivery: str) -> None:
         if not _DELIVERY_NAME.fullmatch(delivery):
@@ -121,23 +133,47 @@ class LandingZone:
             with files.drafted(self.spark, self.folder, target) as draft:
                 writer.parquet(draft)
 
-    def _read_merged(self, folders: Sequence[str], columns_if_empty: Sequence[str]) -> DataFrame:
+    def _read_merged(self, folders: Sequence[str], if_empty: StructType) -> DataFrame:
         try:
             return self.spark.read.parquet(*folders, mergeSchema=True, recursiveFileLookup=True)
         except AnalysisException as error:
             if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
                 raise
-            return self.spark.read.schema(text_schema(columns_if_empty)).parquet(*folders)
+            return self.spark.read.schema(if_empty).parquet(*folders)
 
 
 def text_schema(columns: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in columns])
 
 
+def refused_files(spark: SparkSession, uris: Sequence[str], reason: str) -> DataFrame:
+    """Screened rows that refuse each of the files whole."""
+    texts = dict.fromkeys([*KNOWN_HEADERS, REFUSED_TEXT], F.lit(None).cast("string"))
+    cells = F.lit(None).cast("array<struct<header string, value string>>")
+    verdict = {REASON: F.lit(reason), IS_WHOLE_FILE: F.lit(True)}
+    return file_table(spark, uris).withColumns({**texts, FURTHER_CELLS: cells, **verdict})
+
+
 def with_short_names(rows: DataFrame) -> DataFrame:
     """Landing or bronze rows with the source headers replaced by their short names."""
     return rows.withColumnsRenamed({header: name for name, header in KNOWN_HEADERS.items()})
 
 
+def _with_further_columns(rows: DataFrame) -> DataFrame:
+    """Give each further header a column. Spark ignores case, so a name that is taken is numbered."""
+    cells = F.col(FURTHER_CELLS)
+    headers = sorted(row[0] for row in rows.select(F.explode(cells["header"])).distinct().collect())
+    taken = {name.lower() for name in (*rows.columns, *KNOWN_HEADERS.values(), *TECHNICAL_COLUMNS)}
+
+    def column_of(header: str) -> Column:
+        names = chain([header], (f"{header} ({number})" for number in count(2)))
+        name = next(name for name in names if name.lower() not in taken)
+        taken.add(name.lower())
+        position = F.array_position(cells["header"], header).cast("int") - 1
+        return F.get(cells, position)["value"].alias(name)
+
+    return rows.select("*", *map(column_of, headers)).drop(FURTHER_CELLS)
+
+
 def _new_delivery_name() -> str:
     return files.unique_name(f"{datetime.now(UTC):%Y%m%dT%H%M%S}")

@@ -1,69 +1,72 @@
-"""Land the files that people and systems drop into the uploads folder, each exactly once."""
+"""Land the files that people and systems drop into the uploads folder, each exactly once.
 
-from collections.abc import Callable
+One log, the *intake*, serves all formats. A batch of files is written to it before any is opened,
+and lands under names that follow from the batch. A run that stops therefore resumes with the very
+same files. Every file ends up landed or refused, but for those whose name begins with a dot or an
+underscore, which count as unfinished.
+"""
+
+from collections import defaultdict
+from collections.abc import Sequence
 from functools import partial
-from typing import NamedTuple
+from pathlib import PurePosixPath
 
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from deskhouse.concurrency import map_concurrently
-from deskhouse.sources.csv_extracts import read_csv_folder, screen_csv
-from deskhouse.sources.json_extracts import read_json_folder, screen_json
-from deskhouse.sources.landing import LandingZone
-from deskhouse.sources.large_csv import read_large_csv_folder, screen_large_csv
-from deskhouse.sources.workbooks import read_workbook_folder, screen_workbooks
+from deskhouse.sources.csv_files import screen_csv_files
+from deskhouse.sources.json_extracts import screen_json_files
+from deskhouse.sources.landing import LandingZone, refused_files
+from deskhouse.sources.parquet_files import screen_parquet_files
+from deskhouse.sources.workbooks import screen_workbook_files
 from deskhouse.storage import files
+from deskhouse.storage.listing import file_table, list_files
 from deskhouse.storage.scratch import scratch_scope
-from deskhouse.streaming.runner import file_stream, run_available
-
-# Larger CSV files are shared among tasks. Each of the two CSV readers notes as done the files that
-# it leaves to the other, so change this only after a run that has finished.
-WHOLE_CSV_LIMIT_BYTES = 64 * 1024 * 1024
 
+READERS = {
+    "csv": screen_csv_files,
+    "json": screen_json_files,
+    "jsonl": screen_json_files,
+    "parquet": screen_parquet_files,
+    "xlsx": screen_workbook_files,
+}
+_OTHER = "other"
+_refuse_other = partial(refused_files, reason=f"unsupported format: use {', '.join(READERS)}")
 
-class UploadFormat(NamedTuple):
-    name: str
-    extension: str
-    read: Callable[[DataFrameReader | DataStreamReader, str], DataFrame]
-    screen: Callable[[DataFrame], DataFrame]
 
-
-def land_uploads(
-    zone: LandingZone,
-    files_per_batch: int | None = None,
-    whole_csv_limit: int = WHOLE_CSV_LIMIT_BYTES,
-) -> None:
+def land_uploads(zone: LandingZone, files_per_batch: int = 10_000) -> None:
     """Convert the uploads that are new since the last call. The uploaded files stay as they are."""
-    read_small_csv = partial(read_csv_folder, up_to_bytes=whole_csv_limit)
-    read_large_csv = partial(read_large_csv_folder, above_bytes=whole_csv_limit)
-    formats = [
-        UploadFormat("xlsx", "xlsx", read_workbook_folder, screen_workbooks),
-        UploadFormat("csv", "csv", read_small_csv, screen_csv),
-        UploadFormat("large-csv", "csv", read_large_csv, screen_large_csv),
-        UploadFormat("jsonl", "jsonl", read_json_folder, screen_json),
-    ]
-    if files.list_names(zone.spark, zone.uploads_folder):
-        map_concurrently(zone.spark, partial(_land_format, zone, files_per_batch), formats)
+    spark, batches = zone.spark, files.list_names(zone.spark, zone.intake_folder)
+    for batch in batches[-1:]:
+        logged = spark.read.parquet(files.join(zone.intake_folder, batch))
+        _land_batch(zone, batch, [uri for [uri] in logged.collect()])
+
+    present = file_table(spark, list_files(spark, zone.uploads_folder))
+    new = sorted(uri for [uri] in present.subtract(taken_uploads(zone)).collect())
+    for number, start in enumerate(range(0, len(new), files_per_batch), start=len(batches)):
+        batch, uris = f"uploads-{number:08d}", new[start : start + files_per_batch]
+        with files.drafted(spark, zone.folder, files.join(zone.intake_folder, batch)) as draft:
+            file_table(spark, uris).coalesce(1).write.parquet(draft)
+        _land_batch(zone, batch, uris)
 
 
-def _land_format(zone: LandingZone, files_per_batch: int | None, kind: UploadFormat) -> None:
-    name, extension, read, screen = kind
+def taken_uploads(zone: LandingZone) -> DataFrame:
+    """The ``source_file`` of every upload that has been taken in."""
+    folders = [zone.intake_folder] if files.exists(zone.spark, zone.intake_folder) else []
+    return zone.spark.read.schema("source_file string").parquet(*folders, recursiveFileLookup=True)
 
-    def land_batch(uploads: DataFrame, batch: int) -> None:
-        if uploads.isEmpty():
-            return
-        # A batch that is replayed after a stop finds its delivery already there.
-        with scratch_scope(zone.spark):
-            zone.receive(screen(uploads), f"{name}-{batch:08d}")
 
-    reader = file_stream(zone.spark, files_per_batch)
-    reader = reader.option("pathGlobFilter", _in_any_case(f"*.{extension}"))
-    uploads = read(reader, zone.uploads_folder).withColumn("landed_at", F.current_timestamp())
-    progress = files.join(zone.folder, "_progress", name)
-    run_available(uploads.writeStream.foreachBatch(land_batch), progress)
+def _land_batch(zone: LandingZone, batch: str, uris: Sequence[str]) -> None:
+    by_format = defaultdict(list)
+    for uri in uris:
+        extension = PurePosixPath(uri).suffix[1:].lower()
+        by_format[extension if extension in READERS else _OTHER].append(uri)
 
+    def land(name: str) -> None:
+        if not zone.holds(delivery := f"{batch}-{name}"):
+            with scratch_scope(zone.spark):
+                screened = READERS.get(name, _refuse_other)(zone.spark, by_format[name])
+                zone.receive(screened.withColumn("landed_at", F.current_timestamp()), delivery)
 
-def _in_any_case(glob: str) -> str:
-    return "".join(f"[{each}{each.upper()}]" if each.isalpha() else each for each in glob)
+    map_concurrently(zone.spark, land, by_format)

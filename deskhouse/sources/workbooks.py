@@ -4,25 +4,27 @@ Spark has no reader for the format, so Python unpacks each workbook inside a tas
 header and picking the columns is left to Spark, by the same rules as for CSV files.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from deskhouse.operators.frames import core_count
+from deskhouse.operators.frames import spread
 from deskhouse.sources import xlsx
 from deskhouse.sources.headers import header_fault, header_positions, pick_columns
-from deskhouse.sources.landing import REASON, REFUSED_TEXT
+from deskhouse.sources.landing import IS_WHOLE_FILE, REASON, REFUSED_TEXT
+from deskhouse.storage.listing import file_table, read_files, source_file
 
 # The sheet on which the ticketing system exports incidents.
 INCIDENT_SHEET = "Dataset Geral"
 
-_BINARY_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
+# Decoding costs a thousand times more than moving the zipped bytes.
+_WORTH_A_TASK_BYTES = 32 * 1024
 _ROWS_PER_CHUNK = 2000
 _CHUNK_COLUMNS = (
     "fault string, header array<string>, rows array<struct<sheet_row int, cells array<string>>>"
@@ -32,10 +34,13 @@ _CHUNK_COLUMNS = (
 cloudpickle.register_pickle_by_value(xlsx)
 
 
-def read_workbook_folder(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """One row per file in the folder or below: its bytes as ``content``, and ``source_file``."""
-    found = reader.load(folder, "binaryFile", _BINARY_FILE_COLUMNS, recursiveFileLookup=True)
-    return found.select(F.col("path").alias("source_file"), "content")
+def screen_workbook_files(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
+    """`screen_workbooks` for files, each named by ``source_file``."""
+    found = read_files(spark, uris, "binaryFile")
+    workbooks = found.select(source_file(found), "content")
+    # Spark gives no row for a file without bytes, which has to be refused all the same.
+    empty = file_table(spark, uris).join(workbooks.drop("content"), "source_file", "left_anti")
+    return screen_workbooks(workbooks.union(empty.withColumn("content", F.lit(b""))))
 
 
 def screen_workbooks(workbooks: DataFrame, sheet: str = INCIDENT_SHEET) -> DataFrame:
@@ -46,8 +51,7 @@ def screen_workbooks(workbooks: DataFrame, sheet: str = INCIDENT_SHEET) -> DataF
     """
     lineage = [name for name in workbooks.columns if name != "content"]
     header = F.col("header")
-    # Decoding costs a thousand times more than moving the zipped bytes, so evening out always pays.
-    shared_out = workbooks.repartition(core_count(workbooks.sparkSession))
+    shared_out = spread(workbooks, bytes_per_task=_WORTH_A_TASK_BYTES)
     chunks = _decode(shared_out, sheet).withColumns(
         {REASON: F.coalesce("fault", header_fault(header)), "positions": header_positions(header)}
     )
@@ -61,6 +65,7 @@ def screen_workbooks(workbooks: DataFrame, sheet: str = INCIDENT_SHEET) -> DataF
             *pick_columns(F.col("cells"), F.col("positions")),
             REASON,
             F.when(~is_accepted, F.array_join(header, ",", "")).alias(REFUSED_TEXT),
+            (~is_accepted).alias(IS_WHOLE_FILE),
         )
     )
 
@@ -76,11 +81,11 @@ def _decode(workbooks: DataFrame, sheet: str) -> DataFrame:
         except xlsx.UnreadableWorkbook as error:
             yield {"fault": str(error)}
             return
-        header = numbered.pop(1, [])
+        number, cells = next(numbered, (None, None))
+        header = cells if number == 1 else []
         yield {"header": header}
-        rows = list(numbered.items())
-        for start in range(0, len(rows), _ROWS_PER_CHUNK):
-            yield {"header": header, "rows": rows[start : start + _ROWS_PER_CHUNK]}
+        while rows := list(islice(numbered, _ROWS_PER_CHUNK)):
+            yield {"header": header, "rows": rows}
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, pending_rows = [], 0

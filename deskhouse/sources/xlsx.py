@@ -10,6 +10,7 @@ import zlib
 from collections.abc import Iterator
 from datetime import datetime, timedelta
 from decimal import Decimal
+from itertools import islice
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -37,11 +38,20 @@ class UnreadableWorkbook(Exception):
     """The file is damaged or lacks the sheet."""
 
 
-def read_sheet(content: bytes, sheet: str) -> dict[int, Cells]:
-    """The non-empty rows of the sheet by row number. The format allows about a million rows."""
+def read_sheet(content: bytes, sheet: str, held_rows: int = 2000) -> Iterator[tuple[int, Cells]]:
+    """The non-empty rows of the sheet with their numbers. Damage is raised by this call, not later.
+
+    A sheet of more than ``held_rows`` is read twice, to be checked to its end without being held.
+    """
+    rows = _stream(content, sheet)
+    held = list(islice(rows, held_rows))
+    return _stream(content, sheet) if sum(1 for _ in rows) else iter(held)
+
+
+def _stream(content: bytes, sheet: str) -> Iterator[tuple[int, Cells]]:
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            return dict(_Workbook(archive).rows(sheet))
+            yield from _Workbook(archive).rows(sheet)
     except _SIGNS_OF_DAMAGE as error:
         raise UnreadableWorkbook(f"damaged workbook: {error}") from error
 
@@ -90,11 +100,18 @@ class _Workbook:
             case "d":
                 return _time_text(datetime.fromisoformat(value).replace(tzinfo=None))
             case "n" if int(cell.get("s", 0)) in self._date_styles:
-                return _time_text(self._epoch + timedelta(days=float(value)))
+                return self._date_or_number(float(value))
             case "n":
                 return _number_text(float(value))
         return _unescape(value)
 
+    def _date_or_number(self, days: float) -> str | None:
+        """People type 20250303 into cells that are styled as dates."""
+        try:
+            return _time_text(self._epoch + timedelta(days=days))
+        except (OverflowError, ValueError):
+            return _number_text(days)
+
     def _sheet_part(self, name: str) -> str:
         for sheet in self._elements("xl/workbook.xml", "sheet"):
             attributes = {key.rpartition("}")[2]: value for key, value in sheet.attrib.items()}

@@ -1,12 +1,14 @@
 """Small-file and folder access through Hadoop, so that any path Spark can read works here too."""
 
 import json
+import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -59,6 +61,34 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def literal(path: str) -> str:
+    """The path as a pattern that matches only itself. Spark takes every path for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def any_of(names: Iterable[object]) -> str:
+    """A pattern that matches just these names."""
+    return "{" + ",".join(literal(str(name)).replace(",", r"\,") for name in names) + "}"
+
+
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a pattern."""
+    filesystem, path = _resolve(spark, pattern)
+    return [status.getPath().toString() for status in filesystem.globStatus(path) or ()]
+
+
+def parquet_layout(spark: SparkSession, file: str) -> str | None:
+    """The schema in a file's footer, as text; None if it is no Parquet file. Starts no job."""
+    reader = _java_class(spark, "org.apache.parquet.hadoop.ParquetFileReader")
+    try:
+        footer = reader.readFooter(spark._jsc.hadoopConfiguration(), _resolve(spark, file)[1])
+    except Py4JJavaError as error:
+        if re.search("not a Parquet file|corrupted file|can not read class", str(error)):
+            return None
+        raise
+    return footer.getFileMetaData().getSchema().toString()
+
+
 def input_count(rows: DataFrame) -> int:
     """How many files the rows come from."""
     return len(_input_files(rows))

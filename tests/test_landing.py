@@ -9,6 +9,7 @@ from datetime import datetime
 from pathlib import Path
 from random import Random
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -16,11 +17,13 @@ from pyspark.sql import functions as F
 from deskhouse.domain import KNOWN_HEADERS
 from deskhouse.sources import queries
 from deskhouse.sources.csv_extracts import check_csv_shapes, screen_csv
+from deskhouse.sources.csv_files import screen_csv_files
 from deskhouse.sources.json_extracts import screen_json
-from deskhouse.sources.landing import MissingColumnsError
-from deskhouse.sources.large_csv import read_large_csv_folder, screen_large_csv
-from deskhouse.sources.uploads import land_uploads
+from deskhouse.sources.landing import TECHNICAL_COLUMNS, MissingColumnsError
+from deskhouse.sources.uploads import land_uploads, taken_uploads
 from deskhouse.sources.workbooks import screen_workbooks
+from deskhouse.storage.listing import list_files
+from deskhouse.streaming.bronze import BronzeTable
 from deskhouse.streaming.queries import bronze_mixed_formats
 from tests import brute_force
 from tests.builders import (
@@ -94,20 +97,23 @@ def test_csv_files_read_in_pieces_give_the_same_records(spark, archives, tmp_pat
     contents = [file["content"] for file in archived(archives["odd"], "incident_csv_files")]
     contents += [mangled_csv(random, 60) + "\r\n" for _ in range(20)]
     contents += [contents[0].replace(HEADERS[0], f'\ufeff"{HEADERS[0]}"'), contents[0] + '"open\n,']
+    record = ",".join("x" * len(HEADERS))
+    contents += [contents[-3].replace(",", ";"), csv_text([HEADERS]) + record + "\r", "", "\n\n"]
+    contents += [csv_text([HEADERS]) + f'{record}\n"never closed\n' + f'{record}""\n' * 200]
     for number, content in enumerate(contents):
         (tmp_path / str(number)).write_bytes(content.encode())
     verdicts = [read_strictly(*file) for file in enumerate(contents)]
 
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 2000}):
-        lines = read_large_csv_folder(spark.read, str(tmp_path))
-        assert lines.select("block").distinct().count() > 2
-        screened = screen_large_csv(lines, lines_per_piece)
+        screened = screen_csv_files(spark, list_files(spark, str(tmp_path)), lines_per_piece)
     file_id = F.substring_index("source_file", "/", -1).cast("int")
     rows = rows_of(screened.select("reason", file_id, *KNOWN_HEADERS))
     expected = Counter(row for _, landed in verdicts for row in landed)
     assert Counter(row[1:] for row in rows if not row[0]) == expected
     refused = Counter(row[1] for row in rows if row[0])
     assert all(refused[number] == bad for (number, accepted, *_, bad), _ in verdicts if accepted)
+    uncut = screen_csv(table(spark, "file_id int, content string", enumerate(contents)))
+    assert_rows(screened.withColumn("source_file", file_id), rows_of(uncut))
 
 
 def test_a_very_long_csv_field_lands_whole(spark):
@@ -135,6 +141,14 @@ def test_json_numbers_keep_their_text(spark):
     assert_rows(accepted, [('say ": 1.0', number, number) for number in numbers])
 
 
+def test_nested_json_keeps_its_numbers_in_any_key_order(spark):
+    entries = ['"Duração": 31536000.0', '"Produto": [31536000.0, {"a": 1e3, "b": "1.0"}, -7]']
+    payloads = ["{" + ", ".join(order) + "}" for order in (entries, entries[::-1])] + ["{1.5: 2}"]
+    screened = screen_json(table(spark, "payload string", zip(payloads)))
+    texts = "31536000.0", '[31536000.0,{"a":1e3,"b":"1.0"},-7]'
+    assert_rows(screened.where("reason IS NULL").select("duracao", "produto"), [texts] * 2)
+
+
 def test_workbooks_make_an_exact_round_trip(spark, tmp_path):
     random = Random(9)
     cells = [*ODD_TEXTS, *ODD_NAMES, 0.0, 10.5, -3.0, 1e22, datetime(2025, 12, 31, 23, 59, 59)]
@@ -164,6 +178,7 @@ def test_every_kind_of_cell_is_decoded(spark):
         't="d"><v>2025-03-03T10:00:00</v>': "2025-03-03 10:00:00",
         't="inlineStr"><is><r><t>bo</t></r><r><t>ld</t></r><rPh><t>hint</t></rPh></is>': "bold",
         's="1"><v>45719.9999999</v>': "2025-03-04 00:00:00",
+        's="1"><v>20250303</v>': "20250303",
         's="2"><v>45719</v>': "45719",
         's="3"><v>45719.5</v>': "2025-03-03 12:00:00",
         "><v>1.5E+7</v>": "15000000",
@@ -179,6 +194,7 @@ def test_an_unusable_workbook_gives_one_row_with_the_reason(spark):
     contents = {
         "damaged workbook": workbook([HEADERS, *rows])[:-30],
         "damaged workbook: mismatched tag": workbook([HEADERS, *rows, [RawCell("><v>")]]),
+        "damaged workbook: mismatched": workbook([HEADERS, *rows * 700, [RawCell("><v>")]]),
         "no sheet named 'Dataset Geral'": workbook([HEADERS, *rows], sheet="Dataset"),
         "missing headers: Número": workbook([HEADERS[1:], *rows]),
         "repeated headers: Status": workbook([[*HEADERS, "Status"], *rows]),
@@ -270,12 +286,76 @@ def test_uploads_of_every_format_land_once(spark, zone):
     (uploads / "a.xlsx").write_bytes(workbook([HEADERS, values("INC1")]))
     (uploads / "b.csv").write_bytes(csv_text([HEADERS, values("INC2"), ["short"]]).encode())
     (uploads / "c.jsonl").write_text(json.dumps(dict(zip(HEADERS, values("INC3")))) + "\n{broken\n")
-    land_uploads(zone, whole_csv_limit=1000)
+    land_uploads(zone)
     (uploads / "LARGE.CSV").write_bytes(csv_text([HEADERS, *[values("INC4")] * 9]).encode())
-    land_uploads(zone, whole_csv_limit=1000)
+    land_uploads(zone)
 
     file_name = F.substring_index("source_file", "/", -1)
     landed = [("INC1", "a.xlsx"), ("INC2", "b.csv"), ("INC3", "c.jsonl")]
     assert_rows(zone.read().select("Número", file_name), landed + [("INC4", "LARGE.CSV")] * 9)
     refused = [("short", "b.csv"), ("{broken", "c.jsonl")]
     assert_rows(zone.read_refused().select("refused_text", file_name), refused)
+
+
+def test_unannounced_columns_of_every_format_reach_bronze(layer, zone):
+    def record(number: str) -> dict:
+        return dict(zip(HEADERS, source_values(incident(number))))
+
+    uploads, repeated = Path(zone.uploads_folder), ["Impacto", "Impacto", "status", "landed_at", ""]
+    rows = [[*HEADERS, *repeated], [*record("csv").values(), *"abcde"]]
+    (uploads / "a {1,2} [x] é%20.csv").write_text(csv_text(rows), newline="")
+    (uploads / "b.json").write_text(json.dumps(record("json") | {"Lote (v1.2)": 7, "Impacto": "f"}))
+    (uploads / "c.xlsx").write_bytes(workbook([["Impacto", *HEADERS], [3, "xlsx"]]))
+    for name, duration in ("d", 10.0), ("e", "11"):
+        typed = record(name) | {"Duração": duration, "Em?": datetime(2025, 3, 3)}
+        pq.write_table(pa.Table.from_pylist([typed]), uploads / f"{name}.parquet")
+    land_uploads(zone)
+    bronze = BronzeTable(layer, zone)
+    bronze.ingest()
+
+    stored = {row["Número"]: row for row in records_of(bronze.read().drop(*TECHNICAL_COLUMNS))}
+    assert (stored["d"]["Duração"], stored["e"]["Duração"]) == ("10", "11")
+    assert {
+        number: {name: value for name, value in row.items() if value and name not in HEADERS}
+        for number, row in stored.items()
+    } == {
+        "csv": {"Impacto": "a", "Impacto (2)": "b", "status (2)": "c", "landed_at (2)": "d"},
+        "json": {"Impacto": "f", "Lote (v1.2)": "7"},
+        "xlsx": {"Impacto": "3"},
+        **dict.fromkeys("de", {"Em?": "2025-03-03 00:00:00"}),
+    }
+
+
+def test_every_finished_file_that_gives_no_rows_is_refused(zone):
+    uploads = Path(zone.uploads_folder)
+    for name in "empty.csv", "empty.xlsx", "empty.parquet", ".unfinished.csv":
+        (uploads / name).touch()
+    for name in "notes.txt", "README", "text.parquet":
+        (uploads / name).write_text("not an extract")
+    pq.write_table(pa.table({"Número": ["INC1"]}), uploads / "narrow.parquet")
+    land_uploads(zone)
+    refusals = zone.read_refused().select(
+        F.substring_index("source_file", "/", -1), F.substring_index("reason", " ", 1)
+    )
+    reasons = {
+        **dict.fromkeys(["empty.csv", "narrow.parquet"], "missing"),
+        **dict.fromkeys(["empty.xlsx", "empty.parquet", "text.parquet"], "damaged"),
+        **dict.fromkeys(["notes.txt", "README"], "unsupported"),
+    }
+    assert_rows(refusals, reasons.items())
+    assert zone.read().isEmpty() and taken_uploads(zone).count() == len(reasons)
+
+
+def test_a_stopped_landing_resumes_with_the_same_files(zone, monkeypatch):
+    def upload(number: str) -> None:
+        Path(zone.uploads_folder, f"{number}.jsonl").write_text(f'{{"Número": "{number}"}}\nbad\n')
+
+    upload("INC2")
+    upload("INC3")
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(zone, "land", lambda *arguments: 1 / 0)
+        land_uploads(zone, files_per_batch=1)
+    upload("INC1")
+    land_uploads(zone)
+    assert_rows(zone.read().select("Número"), [("INC1",), ("INC2",), ("INC3",)])
+    assert zone.read_refused().count() == 3
