@@ -30,7 +30,7 @@ class LakehouseConfig:
         quarantine: set aside the rows that gold cannot key instead of letting them fail the gate.
         stable_keys: keep the keys of known dimension members instead of renumbering them.
         stable_from: the day from which volumes are level enough to learn from.
-        files_per_batch: landing and the bronze ingest commit after this many files.
+        files_per_batch: landing, the bronze ingest and the live jobs commit after this many files.
     """
 
     storage: Storage = Storage()

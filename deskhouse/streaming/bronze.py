@@ -23,7 +23,7 @@ _SHARE_FILES_BY_SIZE = {"spark.sql.files.openCostInBytes": "64k"}
 
 @dataclass(frozen=True)
 class _Generation:
-    """What is remembered between runs: the columns, and the deliveries they were taken from."""
+    """What is remembered between runs: the columns, and the deliveries last looked at for them."""
 
     name: str
     columns: Sequence[str] = LANDED_COLUMNS
@@ -54,18 +54,19 @@ class BronzeTable:
             raise FileNotFoundError(f"nothing has been ingested into {self._table}")
         return _Generation(**record).name
 
-    def follow(self) -> DataFrame:
+    def follow(self, files_per_batch: int | None = None) -> DataFrame:
         """The committed rows of the current generation, as a stream."""
         data = self._layer.folder(self._table, self.generation(), "data")
-        return file_stream(self._layer.spark).schema(self.read().schema).parquet(data)
+        reader = file_stream(self._layer.spark, files_per_batch)
+        return reader.schema(self.read().schema).parquet(data)
 
     def ingest(
         self, reset: bool = False, files_per_batch: int | None = None, one_batch: bool = False
     ) -> None:
         """Append the files that have landed since the last run, then stop.
 
-        Columns that new files bring are added to the table; older rows read null in them. They are
-        looked up as the run starts, so let landing finish first.
+        Columns that new files bring are added to the table; older rows read null in them. A
+        delivery that lands during the run waits for the next one, which looks at its columns first.
 
         Args:
             reset: start from an empty table and ingest every landed file again.
@@ -75,13 +76,14 @@ class BronzeTable:
         last_run, record = self._runs.latest()
         if reset or not last_run:
             record = {"name": files.unique_name(GENERATION)}
-        generation = self._widened(_Generation(**record))
+        spark, folder = self._layer.spark, self._layer.folder(self._table, record["name"])
+        ingested = files.join(folder, "ingested")
+        waiting = sorted(set(self._landing.deliveries()) - set(files.list_names(spark, ingested)))
+        generation = self._widened(_Generation(**record), waiting)
         self._runs.add(last_run + 1, asdict(generation))
 
-        reader = file_stream(self._layer.spark, files_per_batch)
-        landed = reader.schema(text_schema(generation.columns)).parquet(
-            self._landing.incidents_folder
-        )
+        reader = file_stream(spark, files_per_batch).schema(text_schema(generation.columns))
+        landed = reader.parquet(files.join(self._landing.incidents_folder, files.any_of(waiting)))
         rows = landed.withColumns(
             {
                 "_ingested_at": F.current_timestamp(),
@@ -89,22 +91,24 @@ class BronzeTable:
                 "_ingest_run": F.lit(last_run + 1),
             }
         )
-        folder = self._layer.folder(self._table, generation.name)
         data = files.join(folder, "data")
         run = run_one_batch if one_batch else run_available
         writer = rows.writeStream.format("parquet").option("path", data)
-        with defaults(self._layer.spark, _SHARE_FILES_BY_SIZE):
+        with defaults(spark, _SHARE_FILES_BY_SIZE):
             run(writer, files.join(folder, "progress"))
         self._layer.attach(self._table, data, rows.schema)
-
-    def _widened(self, generation: _Generation) -> _Generation:
-        """Add the columns of the new deliveries. Those seen before are not opened again."""
-        deliveries = self._landing.deliveries()
+        if not one_batch:
+            # The stream's own progress keeps rows from repeating. These marks only spare later runs
+            # from listing and opening the whole history.
+            for delivery in waiting:
+                files.make_folder(spark, files.join(ingested, delivery))
+
+    def _widened(self, generation: _Generation, deliveries: Sequence[str]) -> _Generation:
+        """Add the columns of the deliveries. Those that a stopped run saw are not opened again."""
         unseen = sorted(set(deliveries) - set(generation.inspected))
-        if not unseen:
-            return generation
         known = {name.lower() for name in generation.columns}
-        added = [name for name in self._landing.columns(unseen) if name.lower() not in known]
+        found = self._landing.columns(unseen) if unseen else []
+        added = [name for name in found if name.lower() not in known]
         return _Generation(generation.name, [*generation.columns, *added], deliveries)
 
 

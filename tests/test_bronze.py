@@ -49,6 +49,21 @@ def test_a_new_column_is_added_and_remembered(bronze, zone):
     assert_rows(stored, [("INC1", None), ("INC2", "x"), ("INC3", None)])
 
 
+def test_a_delivery_that_lands_during_an_ingest_keeps_its_new_column(bronze, zone, monkeypatch):
+    def columns_then_a_delivery(deliveries, look=zone.columns):
+        columns = look(deliveries)
+        drop(zone, "INC2 {a,b} [1]*", Impacto="Alto")
+        return columns
+
+    drop(zone, "INC1")
+    with monkeypatch.context() as patch:
+        patch.setattr(zone, "columns", columns_then_a_delivery)
+        bronze.ingest()
+    bronze.ingest()
+    stored = bronze.read().select("Número", "Impacto", "_ingest_run")
+    assert_rows(stored, [("INC1", None, 1), ("INC2 {a,b} [1]*", "Alto", 2)])
+
+
 def test_a_file_with_an_old_timestamp_is_not_overlooked(bronze, zone):
     drop(zone, "INC1")
     bronze.ingest()
