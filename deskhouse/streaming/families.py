@@ -13,6 +13,7 @@ from deskhouse.storage.scratch import materialize
 from deskhouse.streaming.job import TableJob
 
 _PARENT = "parent_numero"
+_SEEN = f"numero string, {_PARENT} string, opened timestamp"
 
 
 @dataclass(frozen=True)
@@ -20,8 +21,9 @@ class ParentChildMatcher(TableJob):
     """Stores a match when a child was opened at most ``max_delay_seconds`` after its parent.
 
     Any row may still find a partner, or a closer one, so the number, parent and opening time of all
-    rows are kept in a table. A stream-stream join would pair every delivery of a parent with every
-    delivery of its children, in one task. An as-of join finds the closest without forming pairs.
+    rows are kept, and a batch reads those within the delay of its own. A stream-stream join would
+    pair every delivery of a parent with every delivery of its children, in one task. An as-of join
+    finds the closest without forming pairs.
     """
 
     name = "parent_matches"
@@ -37,17 +39,18 @@ class ParentChildMatcher(TableJob):
         ).dropna(subset=["opened"])
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        seen = self.table("seen")
-        earlier = seen.read() if seen.exists() else None
-        seen.append(rows.distinct(), batch)
-        arrived = seen.last_written()
+        history, opened = self.history(_SEEN), F.col("opened")
+        arrived = materialize(rows.distinct())
 
         # A new match needs a new row on one side: the child, or the parent of an earlier child.
-        children = _children(arrived)
-        if earlier is not None:
+        children, nearby = _children(arrived), arrived
+        if not history.is_empty():
+            reach = history.periods_near(arrived, opened, opened, self.max_delay_seconds)
+            earlier = history.read(reach)
             awaited = matching(_children(earlier), _as_parents(arrived), [_PARENT])
-            children = materialize(children.union(awaited).distinct())
-        parents = matching(_as_parents(seen.read()), children.select(_PARENT).distinct(), [_PARENT])
+            children, nearby = materialize(children.union(awaited).distinct()), earlier.union(arrived)
+        history.append(arrived, history.period(opened), batch)
+        parents = matching(_as_parents(nearby), children.select(_PARENT).distinct(), [_PARENT])
         delays = with_time_since(
             children, parents, _PARENT, "opened", self.max_delay_seconds, "delay"
         )

@@ -18,6 +18,7 @@ from deskhouse.storage import files
 from deskhouse.storage.catalog import Layer
 from deskhouse.storage.incremental import IncrementalTable
 from deskhouse.storage.scratch import scratch_scope, temporary_scratch_folder
+from deskhouse.streaming.history import History
 from deskhouse.streaming.runner import file_stream, run_available
 
 
@@ -30,6 +31,8 @@ class LiveJob(ABC):
 
     Attributes:
         feed: names the stream. The job starts over for a new feed instead of counting rows twice.
+        period_days: how finely a job that looks back partitions its history. Use 1 once a day's
+            rows fill a file. It must not change while the feed stays the same.
     """
 
     name: ClassVar[str]
@@ -38,6 +41,7 @@ class LiveJob(ABC):
     layer: Layer
     rules: ServiceRules = STANDARD_RULES
     feed: str = "deliveries"
+    period_days: int = 7
 
     def run(self, deliveries: DataFrame) -> None:
         """Process whatever the stream has delivered since the last run."""
@@ -73,6 +77,10 @@ class TableJob(LiveJob):
     def table(self, name: str, keys: Sequence[str] = ()) -> IncrementalTable:
         return IncrementalTable(self.layer, files.join(self.name, self.feed, name), keys)
 
+    def history(self, columns: str) -> History:
+        folder = self.layer.folder(self.name, self.feed, "history")
+        return History(self.layer.spark, folder, columns, self.period_days)
+
 
 def replay(job: LiveJob, backlog: DataFrame, latecomers: DataFrame) -> DataFrame:
     """Run a new job on a stream of past deliveries, restart it for further ones, give its result.

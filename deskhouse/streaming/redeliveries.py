@@ -1,14 +1,17 @@
 """Pass on each state of an incident once, although extracts overlap."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from deskhouse.domain import SOURCE_COLUMNS
+from deskhouse.functions.parsing import parse_time
 from deskhouse.functions.rows import text_digest
 from deskhouse.operators.joins import matching, not_matching
 from deskhouse.storage.scratch import materialize
 from deskhouse.streaming.job import TableJob
 
 _DIGEST = "_digest"
+_STATE = ", ".join([*[f"{name} string" for name in SOURCE_COLUMNS], f"{_DIGEST} binary"])
 
 
 class DistinctStates(TableJob):
@@ -16,7 +19,8 @@ class DistinctStates(TableJob):
 
     The output doubles as the memory, through a digest column. Streaming ``dropDuplicates`` would
     have to hold the whole history in its state store, and sends all copies of a row to one task.
-    Here each task drops its own copies before the shuffle.
+    Here each task drops its own copies before the shuffle. Equal states were opened at the same
+    time, so a batch is compared with the periods of its own opening times alone.
     """
 
     name = "distinct_states"
@@ -25,14 +29,14 @@ class DistinctStates(TableJob):
         return deliveries.select(*SOURCE_COLUMNS)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        stored = self.table("states")
-        states = rows.distinct().withColumn(_DIGEST, text_digest(SOURCE_COLUMNS))
-        if stored.exists():
+        history, opened = self.history(_STATE), parse_time(F.col("aberto"))
+        states = materialize(rows.distinct().withColumn(_DIGEST, text_digest(SOURCE_COLUMNS)))
+        if not history.is_empty():
+            earlier = history.read(history.periods_near(states, opened, opened, seconds=0))
             # Probing the history with the batch lets a small batch spare the history a shuffle.
-            states = materialize(states)
-            seen = materialize(matching(stored.read().select(_DIGEST), states, [_DIGEST]))
+            seen = materialize(matching(earlier.select(_DIGEST), states, [_DIGEST]))
             states = not_matching(states, seen, [_DIGEST])
-        stored.append(states, batch)
+        history.append(states, history.period(opened), batch)
 
     def result(self) -> DataFrame:
-        return self.table("states").read().drop(_DIGEST)
+        return self.history(_STATE).read().drop(_DIGEST)

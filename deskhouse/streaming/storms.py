@@ -15,6 +15,8 @@ from deskhouse.streaming.job import TableJob
 
 _ITEM = "item_configuracao"
 _BURST_KEYS = (_ITEM, "first_opened")
+_ENTRY = f"""{_ITEM} string, first_opened timestamp, last_opened timestamp,
+    alert_rows bigint, untouched_rows bigint, sign int"""
 
 
 @dataclass(frozen=True)
@@ -23,6 +25,10 @@ class AlertStorms(TableJob):
 
     Every burst is stored, however small, since a late alert can extend it or join it to the next.
     Spark's session windows would need a watermark for that, and put an item's alerts in one task.
+
+    A burst is filed under every period that it touches, so a batch finds it, however long it has
+    lasted, in the periods around its own alerts. One that has grown is filed again with a negative
+    sign, and nothing is ever rewritten.
     """
 
     name = "alert_storms"
@@ -43,20 +49,22 @@ class AlertStorms(TableJob):
         return alerts.dropna(subset=list(_BURST_KEYS))
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        bursts = self.table("bursts", _BURST_KEYS)
-        slot = time_slot(F.col("first_opened"), self.gap_seconds).alias("slot")
-        arrived = _totals(rows.groupBy(_ITEM, slot)).drop("slot")
-        if not bursts.exists():
-            bursts.replace(self._joined(arrived), batch)
+        history, first, last = self.history(_ENTRY), F.col("first_opened"), F.col("last_opened")
+        if history.holds(batch):
             return
-        arrived = materialize(arrived)
-        reopened = materialize(self._within_reach(bursts.read(), arrived))
-        outdated = reopened.withColumn("outdated", F.lit(True))
-        current = self._joined(arrived.union(reopened)).withColumn("outdated", F.lit(False))
-        bursts.merge(outdated.union(current), batch, delete="outdated")
+        slot = time_slot(first, self.gap_seconds).alias("slot")
+        arrived = materialize(_totals(rows.groupBy(_ITEM, slot)).drop("slot"))
+        reopened = arrived.limit(0)
+        if not history.is_empty():
+            nearby = history.read(history.periods_near(arrived, first, last, self.gap_seconds))
+            reopened = materialize(_standing(self._within_reach(nearby, arrived)))
+        current = self._joined(arrived.union(reopened))
+        entries = current.withColumn("sign", F.lit(1)).union(reopened.withColumn("sign", F.lit(-1)))
+        touched = F.explode(F.sequence(history.period(first), history.period(last)))
+        history.append(entries, touched, batch)
 
     def result(self) -> DataFrame:
-        return self.table("bursts", _BURST_KEYS).read().where(F.col("alert_rows") >= self.min_rows)
+        return _standing(self.history(_ENTRY).read().where(F.col("alert_rows") >= self.min_rows))
 
     def _joined(self, spans: DataFrame) -> DataFrame:
         sessions = with_session(
@@ -74,10 +82,16 @@ class AlertStorms(TableJob):
             lookup(bursts, reach, _ITEM, "inner")
             .where(F.unix_seconds("last_opened") >= F.col("earliest"))
             .where(F.unix_seconds("first_opened") <= F.col("latest"))
-            .select(*arrived.columns)
+            .select(*bursts.columns)
         )
 
 
+def _standing(entries: DataFrame) -> DataFrame:
+    """The bursts that no later entry has withdrawn, once each."""
+    burst = entries.drop("sign").columns
+    return entries.groupBy(burst).agg(F.sum("sign").alias("net")).where("net > 0").select(burst)
+
+
 def _totals(spans: GroupedData) -> DataFrame:
     return spans.agg(
         F.min("first_opened").alias("first_opened"),

@@ -1,16 +1,21 @@
 """Batch boundaries, arrival order, crashes and restarts don't change what a live job finds."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
+from pathlib import Path
 from random import Random
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from deskhouse.expected_sql import expected_sql
+from deskhouse.plans.dimensions import member_dimensions
+from deskhouse.plans.silver import type_incidents
 from deskhouse.sources.archive import delivery_schema
 from deskhouse.streaming import queries
-from deskhouse.streaming.facts import LiveDailyFact
+from deskhouse.streaming.facts import FactAppender, LiveDailyFact
 from deskhouse.streaming.families import ParentChildMatcher
+from deskhouse.streaming.history import History
 from deskhouse.streaming.overdue import OverdueIncidents
 from deskhouse.streaming.redeliveries import DistinctStates
 from deskhouse.streaming.runner import file_stream
@@ -94,6 +99,48 @@ def test_a_late_alert_joins_two_storms(deliver, layer):
     assert_rows(joined, [("host-1", datetime(2025, 3, 3, 10), datetime(2025, 3, 3, 11), 7, 0)])
 
 
+def test_a_storm_of_several_days_is_found_from_its_last_day(deliver, layer):
+    start, alert = datetime(2025, 3, 3), incident(aberto_por="Monitoramento")
+    alerts = [alert | {"aberto": str(start + timedelta(minutes=30 * at))} for at in range(200)]
+    job = AlertStorms(layer, period_days=1)
+    for batch in (alerts[1:-1], alerts[-1:], alerts[:1]):
+        storms = deliver(job, batch)
+    assert_rows(storms, [("host-1", start, start + timedelta(minutes=30 * 199), 200, 0)])
+
+
+@pytest.mark.parametrize(
+    ("kind", "days_read"), [(DistinctStates, 1), (AlertStorms, 1), (ParentChildMatcher, 3)]
+)
+def test_a_small_batch_reads_only_the_days_in_its_reach(deliver, layer, monkeypatch, kind, days_read):
+    alert = incident(aberto_por="Monitoramento")
+    month = [alert | {"aberto": f"2025-03-{day:02d} 10:00:00"} for day in range(1, 31)]
+    job, read, opened = kind(layer, period_days=1), History.read, []
+
+    def watched(history, periods=None):
+        rows = read(history, periods)
+        opened.append(len(rows.inputFiles()))
+        return rows
+
+    deliver(job, month)
+    monkeypatch.setattr(History, "read", watched)
+    monkeypatch.setattr(kind, "result", lambda job: None)
+    deliver(job, [month[9] | {"numero": "INC2", "incidente_pai": "INC1"}])
+    assert opened == [days_read]
+
+
+def test_a_fact_batch_that_was_written_but_not_committed_is_not_repeated(spark, deliver, layer):
+    known = member_dimensions(type_incidents(deliveries(spark, [incident()])))
+    job = FactAppender(layer, dimensions=known)
+    deliver(job, [incident("INC1")])
+    progress = Path(urlparse(layer.folder(job.name, job.feed, "progress")).path)
+    deliver(job, [incident("INC2", produto="New")])
+    # As if the job had died between writing the batch and noting that it had.
+    for commit in [*progress.glob("commits/1*"), *progress.glob("commits/.1*")]:
+        commit.unlink()
+    fact = deliver(job, [incident("INC3")]).select("numero_incidente", "needs_keys")
+    assert_rows(fact, [("INC1", False), ("INC2", True), ("INC3", False)])
+
+
 def test_an_incident_turns_overdue_with_time_and_leaves_when_resolved(deliver, layer):
     def landed(hour: int, **changes) -> list:
         return [incident(landed_at=datetime(2025, 3, 3, hour), source_file=f"at {hour}", **changes)]
