@@ -33,18 +33,22 @@ _Decision = tuple[list[float], bool, bool, float]
 _Leaf = tuple[float, dict[int, list[_Decision]]]
 
 
-def explain_forecasts(forecaster: VolumeForecaster, examples: DataFrame) -> DataFrame:
+def explain_forecasts(
+    forecaster: VolumeForecaster, training: DataFrame, examples: DataFrame
+) -> DataFrame:
     """One row per example and feature. ``base_value`` plus the contributions is ``predicted``.
 
-    ``base_value`` is the forecast for an average day at the segment's recent level. ``predicted``
-    is the model's own output, before a negative forecast would be raised to zero.
+    ``base_value`` is the mean forecast for the training examples, one number per horizon. The
+    segment's recent ``level``, which scales the trees' output, is listed as a feature too.
+    ``predicted`` is the model's own output, before a negative forecast would be raised to zero.
     """
     spark = examples.sparkSession
+    usual_units = dict(training.groupBy("horizon_days").agg(F.avg(count_unit())).collect())
 
     def explain_horizon(horizon: int) -> DataFrame:
         # Examples are few bytes but much work: every leaf of the ensemble is visited for each.
         shared_out = examples.where(F.col("horizon_days") == horizon).repartition(core_count(spark))
-        return _explain(forecaster.models[horizon], shared_out)
+        return _explain(forecaster.models[horizon], shared_out, usual_units.get(horizon, 0.0))
 
     return union_all(map_concurrently(spark, explain_horizon, forecaster.models))
 
@@ -59,13 +63,16 @@ def shapley_values(spark: SparkSession, ensemble: Ensemble) -> tuple[float, Colu
     return float(base_value), _contributions(vector_to_array(ensemble.getFeaturesCol()), leaves)
 
 
-def _explain(model: PipelineModel, examples: DataFrame) -> DataFrame:
-    names = feature_names(model)
+def _explain(model: PipelineModel, examples: DataFrame, usual_unit: float) -> DataFrame:
+    """A forecast is a product. Each factor's change counts at the mean of the other's two values."""
+    names = [*feature_names(model), "level"]
     base_value, contributions = shapley_values(examples.sparkSession, model.stages[-1])
+    of_trees = F.transform("in_units", lambda units: units * (count_unit() + usual_unit) / 2)
+    of_level = (count_unit() - usual_unit) * (F.col("prediction") + base_value) / 2
     per_feature = F.arrays_zip(
         F.lit(names).alias("feature"),
         F.array(*[F.col(name).cast("string") for name in names]).alias("feature_value"),
-        F.transform("in_units", lambda units: units * count_unit()).alias("contribution"),
+        F.array_append(of_trees, of_level).alias("contribution"),
     )
     return (
         model.transform(examples)
@@ -75,7 +82,7 @@ def _explain(model: PipelineModel, examples: DataFrame) -> DataFrame:
             names[0],
             "horizon_days",
             F.inline_outer(per_feature),
-            (base_value * count_unit()).alias("base_value"),
+            F.lit(base_value * usual_unit).alias("base_value"),
             (F.col("prediction") * count_unit()).alias("predicted"),
         )
     )

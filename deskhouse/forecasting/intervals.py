@@ -1,14 +1,17 @@
 """Ranges around the volume forecasts, to staff for a bad day rather than an average one.
 
-This is split conformal prediction (Lei et al., 2018): the model's errors on days that it has not
-seen say how far off it will be on later ones.
+This is split conformal prediction (Lei et al., 2018), segment by segment: the errors that an earlier
+fit made on days it had not seen say how far off the current fit will be on later ones.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deskhouse.concurrency import map_concurrently
 from deskhouse.forecasting.features import HOLDOUT, VALIDATION, TimeSplit
-from deskhouse.forecasting.volume import VolumeForecaster
+from deskhouse.forecasting.volume import held_out_predictions
+from deskhouse.operators.joins import lookup
+from deskhouse.storage.scratch import materialize
 
 
 def prediction_intervals(
@@ -18,26 +21,23 @@ def prediction_intervals(
     calibration: TimeSplit = VALIDATION,
     split: TimeSplit = HOLDOUT,
 ) -> DataFrame:
-    """The split's test examples with ``predicted``, ``lower_bound`` and ``upper_bound``.
+    """The split's `held_out_predictions` with ``lower_bound`` and ``upper_bound``.
 
-    About the share ``coverage`` of all targets lies within its bounds, as long as errors stay as
-    they were in the calibration period. Counts scatter with the root of their size, so errors are
-    measured on that scale and large segments get wider ranges.
+    About the share ``coverage`` of each segment's targets lies within its bounds, as long as errors
+    stay as they were in the calibration period, which must end before the split's test begins.
+    Busy segments swing more than counting noise explains, so each segment has its own margin. It
+    scales with the root of the forecast. A segment without calibration days gets null bounds.
     """
-    forecaster = VolumeForecaster.fit(examples.where(calibration.is_training()), segment)
-    predicted = F.col("predicted")
+    earlier, current = map_concurrently(
+        examples.sparkSession,
+        lambda each: held_out_predictions(examples, segment, each),
+        [calibration, split],
+    )
+    predicted, keys = F.col("predicted"), [segment, "horizon_days"]
     scatter = F.sqrt(predicted + 1)
     error = F.abs(F.col("target") - predicted) / scatter
-    margins = (
-        forecaster.predict(examples.where(calibration.is_test()))
-        .groupBy("horizon_days")
-        .agg(F.percentile_approx(error, coverage).alias("margin"))
-    )
+    margins = materialize(earlier.groupBy(keys).agg(F.percentile(error, coverage).alias("margin")))
     reach = F.col("margin") * scatter
-    return (
-        forecaster.predict(examples.where(split.is_test()))
-        .join(margins, "horizon_days")
-        .withColumn("lower_bound", F.greatest(predicted - reach, F.lit(0.0)))
-        .withColumn("upper_bound", predicted + reach)
-        .drop("margin")
-    )
+    lower = F.when(reach > predicted, 0.0).otherwise(predicted - reach)
+    bounds = {"lower_bound": lower, "upper_bound": predicted + reach}
+    return lookup(current, margins, keys).withColumns(bounds).drop("margin")

@@ -11,16 +11,21 @@ from deskhouse.forecasting.breach_risk import score_breach_risk
 from deskhouse.forecasting.explanations import explain_forecasts
 from deskhouse.forecasting.features import HOLDOUT, feature_matrix, forecast_examples
 from deskhouse.forecasting.intervals import prediction_intervals
+from deskhouse.forecasting.live import LiveForecasts
 from deskhouse.forecasting.publishing import publish_forecasts, train_and_save
 from deskhouse.forecasting.volume import VolumeForecaster, held_out_predictions
+from deskhouse.functions.times import utc_day
 from deskhouse.plans.dimensions import PRODUCT, member_dimensions
 from deskhouse.plans.silver import kpi_series, type_incidents, with_typed_columns
-from deskhouse.sources.archive import read_history
+from deskhouse.sources.archive import read_history, read_updates
 from deskhouse.storage.catalog import trial_layer
 from deskhouse.storage.incremental import IncrementalTable
 from deskhouse.storage.scratch import materialize
+from deskhouse.streaming.job import replay
 
 BACKTEST_MONTHS = (date(2025, 10, 1), date(2025, 11, 1), date(2025, 12, 1))
+# The live forecasts are stopped before the extracts of this day, and resumed.
+RESTART_DAY = date(2026, 1, 16)
 
 
 def forecast_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,8 +69,9 @@ def forecast_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame
 def forecast_local_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each feature adds to, or takes from, every single held-out product forecast."""
     examples = _stored_examples(spark, data_dir)
-    forecaster = VolumeForecaster.fit(examples.where(HOLDOUT.is_training()), "produto")
-    return explain_forecasts(forecaster, examples.where(HOLDOUT.is_test()))
+    training = examples.where(HOLDOUT.is_training())
+    forecaster = VolumeForecaster.fit(training, "produto")
+    return explain_forecasts(forecaster, training, examples.where(HOLDOUT.is_test()))
 
 
 def forecast_rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,6 +104,17 @@ def forecast_publish_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_forecasts(gold, models, examples, products, HISTORY.last).drop("data_abertura")
 
 
+def stream_forecast_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product forecasts issued while the updates arrived, beside the volume that came."""
+    gold, updates = trial_layer(spark, "gold"), read_updates(spark, data_dir)
+    job = LiveForecasts(gold, models=train_and_save(gold, _stored_examples(spark, data_dir)))
+    job.start_from(read_history(spark, data_dir))
+    is_early = utc_day(F.col("landed_at")) < RESTART_DAY
+    replay(job, read_updates(spark, data_dir, as_stream=True).where(is_early), updates.where(~is_early))
+    job.issue()
+    return job.result()
+
+
 def breach_risk_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each recent KPI incident, the chance at opening that it would miss its target."""
     return score_breach_risk(with_typed_columns(read_history(spark, data_dir)))

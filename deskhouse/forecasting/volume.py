@@ -27,15 +27,10 @@ from deskhouse.storage import files
 BOOSTED_TREES = "boosted_trees"
 RANDOM_FOREST = "random_forest"
 
-# A tree keeps statistics per category and node, so only this many of the busiest segments get a
-# category of their own. The others share one, and are told apart by their lags and averages.
-MAX_SEGMENT_CATEGORIES = 1000
 _MIN_BINS = 32
 _EXAMPLES_PER_TASK = 5_000
 # Added to the level, so that segments too sparse to have a reliable one get about the same unit.
 _LEVEL_FLOOR = 10.0
-# An outage or a new product counts as at most this many units, or one such day would rule its leaf.
-_MAX_UNITS = 3.0
 
 
 @dataclass(frozen=True)
@@ -145,25 +140,25 @@ def held_out_predictions(
 
 
 def _fit_model(training: DataFrame, segment: str, settings: ModelSettings) -> PipelineModel:
-    volumes = training.groupBy(segment).agg(F.sum("target").alias("volume"))
-    busiest = volumes.orderBy(F.desc("volume"), segment).take(MAX_SEGMENT_CATEGORIES)
-    if not busiest:
+    # Segments are a catalogue, such as the products: they don't grow with the number of incidents.
+    sizes = dict(training.groupBy(segment).count().collect())
+    if not sizes:
         # MLlib refuses empty input. With nothing to learn from, the forecast is a constant zero.
         blank = dict.fromkeys(training.columns, 0) | {segment: UNCLASSIFIED}
         blanks = constant_rows(training.sparkSession, [blank] * 2)
         return _fit_model(blanks, segment, settings)
 
-    labels = [row[segment] for row in busiest]
+    labels = sorted(label for label in sizes if label is not None)
     stages = [
         StringIndexerModel.from_labels(labels, segment, "segment_code", handleInvalid="keep"),
         VectorAssembler(inputCols=["segment_code", *NUMERIC_FEATURES], outputCol="features"),
         settings.regressor(categories=len(labels) + 1),
     ]
     # Bagging draws by position, so a fixed layout makes the fit repeatable, also after retries.
-    tasks = ceil(training.count() / _EXAMPLES_PER_TASK)
+    tasks = ceil(sum(sizes.values()) / _EXAMPLES_PER_TASK)
     order = [segment, "data_abertura"]
     laid_out = training.repartition(tasks, *order).sortWithinPartitions(order)
-    in_units = F.least(F.col("target") / count_unit(), F.lit(_MAX_UNITS))
+    in_units = F.col("target") / count_unit()
     labelled = laid_out.withColumns({"unit": count_unit(), "target_in_units": in_units})
     return Pipeline(stages=stages).fit(labelled)
 

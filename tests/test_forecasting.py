@@ -1,7 +1,8 @@
 """The models beat simple rules on days that they have not seen, and never look ahead."""
 
-from datetime import date
-from itertools import permutations
+from collections import Counter
+from datetime import date, timedelta
+from itertools import permutations, product
 from statistics import fmean
 
 import numpy as np
@@ -13,15 +14,23 @@ from pyspark.sql import functions as F
 
 from deskhouse.concurrency import map_concurrently
 from deskhouse.forecasting import queries
+from deskhouse.forecasting.evaluation import select_models
 from deskhouse.forecasting.explanations import shapley_values
-from deskhouse.forecasting.features import HOLDOUT, NUMERIC_FEATURES, forecast_examples
+from deskhouse.forecasting.features import (
+    HOLDOUT,
+    NUMERIC_FEATURES,
+    SERIES_FEATURES,
+    forecast_examples,
+)
 from deskhouse.forecasting.publishing import forecast_table, publish_forecasts, train_and_save
-from deskhouse.forecasting.volume import held_out_predictions
+from deskhouse.forecasting.volume import ModelSettings, VolumeForecaster, held_out_predictions
 from deskhouse.plans.dimensions import member_dimensions
 from deskhouse.plans.silver import kpi_series, type_incidents
 from deskhouse.sources.archive import read_history
+from deskhouse.storage.incremental import IncrementalTable
 from deskhouse.storage.scratch import materialize
-from tests.builders import deliveries, incident
+from tests import brute_force
+from tests.builders import archived, deliveries, incident
 from tests.comparison import assert_rows, rows_of
 
 
@@ -57,6 +66,30 @@ def test_forecasts_beat_last_week_and_the_average(spark, query, segment, archive
         assert 0.75 < each.predicted.sum() / each.actual.sum() < 1.33
 
 
+@pytest.mark.parametrize("segment", ["produto", "categoria"])
+def test_forecasts_add_up_at_a_hundred_times_the_volume(spark, archives, segment):
+    examples = examples_of(read_history(spark, archives["sf0.1"]), segment)
+    counts = [*SERIES_FEATURES, "level", "target"]
+    scaled = examples.withColumns({name: F.col(name) * 100 for name in counts})
+    for _, each in frame(held_out_predictions(scaled, segment, HOLDOUT)).groupby("horizon_days"):
+        assert each.predicted.sum() == pytest.approx(each.target.sum(), rel=0.03)
+
+
+def test_each_of_over_a_thousand_segments_is_a_category(spark):
+    number = F.col("id") % 1100
+    examples = spark.range(22_000).select(
+        number.cast("string").alias("shop"),
+        F.col("id").alias("data_abertura"),
+        F.explode(F.lit([1, 7])).alias("horizon_days"),
+        F.when(number % 22 == 0, 0).otherwise(500).alias("target"),
+        *[F.lit(0).alias(name) for name in (*NUMERIC_FEATURES, "level")],
+    )
+    forecaster = VolumeForecaster.fit(examples, "shop", ModelSettings(trees=1, max_depth=1))
+    assert all(len(model.stages[0].labels) == 1100 for model in forecaster.models.values())
+    forecasts = frame(forecaster.predict(examples))
+    np.testing.assert_allclose(forecasts.predicted, forecasts.target)
+
+
 def test_later_counts_do_not_change_a_forecast(spark, archives):
     cut = date(2025, 11, 15)
 
@@ -98,9 +131,12 @@ def test_importances_are_ranked_shares(spark, archive, total):
 def test_contributions_add_up_to_each_forecast(spark, archives):
     explained = frame(queries.forecast_local_explanations(spark, archives["sf0.001"]))
     forecasts = explained.groupby(["data_abertura", "produto", "horizon_days"])
-    assert set(forecasts.size()) == {1 + len(NUMERIC_FEATURES)}
+    assert set(forecasts.size()) == {len(["produto", *NUMERIC_FEATURES, "level"])}
+    assert set(explained.groupby("horizon_days").base_value.nunique()) == {1}
     rebuilt = forecasts.base_value.first() + forecasts.contribution.sum()
     np.testing.assert_allclose(rebuilt, forecasts.predicted.first(), atol=1e-9)
+    issued = frame(queries.forecast_product_volume(spark, archives["sf0.001"]))
+    np.testing.assert_allclose(rebuilt, issued.groupby(forecasts.keys).predicted.first(), atol=1e-9)
     assert not explained.contribution[explained.feature == "ano"].any()
 
 
@@ -136,6 +172,11 @@ def test_intervals_cover_about_nine_days_in_ten(spark, archives):
     assert intervals.predicted.between(intervals.lower_bound, intervals.upper_bound).all()
     covered = intervals.actual.between(intervals.lower_bound, intervals.upper_bound)
     assert 0.86 < covered.mean() < 0.94
+    is_busy = intervals.produto.isin(intervals.groupby("produto").actual.sum().nlargest(10).index)
+    assert 0.85 < covered[is_busy].mean() < 0.95 and 0.85 < covered[~is_busy].mean() < 0.95
+    issued = frame(queries.forecast_product_volume(spark, archives["sf0.1"]))
+    both = intervals.merge(issued, on=["data_abertura", "produto", "horizon_days"], how="outer")
+    np.testing.assert_allclose(both.predicted_x, both.predicted_y, equal_nan=False)
 
 
 def test_backtests_train_on_a_growing_past_and_stay_ahead(spark, archives):
@@ -155,6 +196,15 @@ def test_the_model_with_the_least_validation_error_is_chosen(spark, archives):
         assert (each.train_rows * (61 - horizon) == each.validation_rows * (243 - horizon)).all()
 
 
+def test_the_experiment_log_keeps_the_settings_of_every_comparison(spark, layer):
+    examples, log = examples_of(deliveries(spark, [incident()])), IncrementalTable(layer, "log")
+    tried = [ModelSettings(trees=2, max_depth=1), ModelSettings(trees=1, max_depth=2, seed=3)]
+    for settings in tried:
+        select_models(examples, "produto", log, [settings])
+    logged = log.read().orderBy("recorded_at").where("horizon_days = 1").collect()
+    assert [ModelSettings(**row.settings.asDict()) for row in logged] == tried
+
+
 def test_the_latest_forecast_is_near_the_recent_level(spark, archives):
     published = frame(queries.forecast_publish_latest(spark, archives["sf0.1"]))
     assert set(published.target_day) == {date(2026, 1, 1), date(2026, 1, 7)}
@@ -163,6 +213,36 @@ def test_the_latest_forecast_is_near_the_recent_level(spark, archives):
         assert 0.5 < each.predicted.sum() / each.media_movel_14d.sum() < 2
 
 
+@pytest.mark.parametrize("archive", ["sf0.01", "odd"], indirect=True)
+def test_live_forecasts_know_only_what_had_landed(spark, archive):
+    updates = archived(archive, "incident_updates")
+    known_from = [(row, date.min) for row in archived(archive, "incidents")]
+    known_from += [(row, row["landed_at"].date() - timedelta(1)) for row in updates]
+    origins = {origin for _, origin in known_from} - {date.min}
+    kpi_rows = [
+        ("NAO_CLASSIFICADO" if row["produto"] is None else row["produto"], time and time.date(), since)
+        for row, since in known_from
+        if row["entrou_kpi"] == "SIM"
+        for time in [brute_force.read_time(row["aberto"])]
+    ]
+    final, expected = Counter(row[:2] for row in kpi_rows), []
+    for origin in origins:
+        known = Counter(row[:2] for row in kpi_rows if row[2] <= origin)
+        for name, horizon in product({name for name, _ in known}, (1, 7)):
+            past = [known[name, origin - timedelta(back)] for back in range(14)]
+            target = origin + timedelta(horizon)
+            actual = final[name, target] if target <= max(origins) else None
+            features = past[0], past[7], round(fmean(past), 2)
+            expected.append((origin, name, horizon, target, *features, actual))
+
+    issued = queries.stream_forecast_scoring(spark, archive)
+    assert_rows(issued.drop("predicted"), expected)
+    for _, each in frame(issued).groupby("horizon_days"):
+        recent = each.media_movel_14d.sum()
+        assert (each.predicted >= 0).all()
+        assert len(kpi_rows) < 2000 or recent / 3 < each.predicted.sum() < 3 * recent
+
+
 def test_publishing_again_replaces_only_that_origin(spark, layer):
     raw = deliveries(spark, [incident()])
     examples, members = examples_of(raw), member_dimensions(type_incidents(raw))
@@ -196,6 +276,7 @@ def test_nothing_is_forecast_from_an_empty_history(spark, archives):
         queries.forecast_prediction_intervals,
         queries.forecast_local_explanations,
         queries.forecast_publish_latest,
+        queries.stream_forecast_scoring,
     ]
     counts = map_concurrently(spark, lambda run: run(spark, archives["empty"]).count(), forecasts)
     assert not any(counts)
