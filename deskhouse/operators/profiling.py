@@ -23,7 +23,12 @@ def is_missing(value: Column) -> Column:
 def missing_shares(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column, the number and percentage of rows on which it is missing."""
     missing = [F.count_if(is_missing(F.col(quoted(name)))) for name in columns]
-    counts = rows.agg(F.count("*").alias("total_rows"), F.array(*missing).alias("missing"))
+    return shares_of_missing(rows.agg(F.count("*"), F.array(*missing)), columns)
+
+
+def shares_of_missing(totals: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """`missing_shares` from one row: the number of rows, and an array of each column's missing."""
+    counts = totals.toDF("total_rows", "missing")
     per_column = as_rows(
         {"column_name": name, "missing_rows": F.col("missing")[index]}
         for index, name in enumerate(columns)
@@ -42,15 +47,24 @@ def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def value_frequencies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """`value_counts` with each value's ``frequency_rank``, the most frequent first."""
+    return with_frequency_rank(value_counts(rows, columns))
+
+
+def with_frequency_rank(counts: DataFrame) -> DataFrame:
     order = [F.desc("row_count"), "raw_value"]
-    ranked = with_position(value_counts(rows, columns), "frequency_rank", order, ["column_name"])
+    ranked = with_position(counts, "frequency_rank", order, ["column_name"])
     return ranked.withColumn("frequency_rank", F.col("frequency_rank").cast("int"))
 
 
 def cardinalities(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The exact number of distinct values per column, null counting as one."""
+    return distinct_values(value_counts(rows, columns), columns)
+
+
+def distinct_values(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """`cardinalities` from the `value_counts` of the columns."""
     return (
-        _with_every_column(value_counts(rows, columns), columns)
+        _with_every_column(counts, columns)
         .groupBy("column_name")
         .agg(F.count("row_count").alias("distinct_values"))
     )
@@ -148,14 +162,14 @@ def describe_repeats(rows: DataFrame, key: str, origin: str, content: Sequence[s
     repeated = materialize(repeated_keys(rows, key))
     # Spark would push a semi join below the digest, and then shuffle the text after all.
     digests = rows.select(key, origin, text_digest(content).alias("_content"))
-    return (
-        lookup(digests, repeated, key, "inner")
-        .groupBy(key)
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct(origin).alias("file_count"),
-            F.count_distinct("_content").alias("version_count"),
-        )
+    return count_versions(lookup(digests, repeated, key, "inner"), key, origin, "_content")
+
+
+def count_versions(rows: DataFrame, key: str, origin: str, digest: str) -> DataFrame:
+    return rows.groupBy(key).agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct(origin).alias("file_count"),
+        F.count_distinct(digest).alias("version_count"),
     )
 
 

@@ -60,12 +60,12 @@ def incident_fact(silver: DataFrame, dimensions: Dimensions) -> DataFrame:
     return with_keys(silver, dimensions).select(*FACT_COLUMNS)
 
 
-def daily_totals(silver: DataFrame) -> DataFrame:
+def daily_totals(silver: DataFrame, grain: Sequence[str] = DAILY_GRAIN) -> DataFrame:
     """KPI incidents at the daily grain, as sums that can be added up or taken back exactly."""
     duration = F.col("duracao_segundos")
     return (
         silver.where(counts_for_kpi())
-        .groupBy(*DAILY_GRAIN)
+        .groupBy(*grain)
         .agg(
             F.count("*").alias("qtd_incidentes"),
             F.count_if("kpi_violado_fonte").alias("qtd_kpi_violado"),
@@ -75,10 +75,10 @@ def daily_totals(silver: DataFrame) -> DataFrame:
     )
 
 
-def daily_measures(totals: DataFrame) -> DataFrame:
+def daily_measures(totals: DataFrame, grain: Sequence[str] = DAILY_GRAIN) -> DataFrame:
     """`daily_totals` as dashboards show them, with the mean duration in place of its parts."""
     mean = mean_to_one_decimal(F.col("total_seconds"), F.col("timed_incidents"))
-    return totals.withColumn("duracao_media_segundos", mean).select(*DAILY_GRAIN, *DAILY_MEASURES)
+    return totals.withColumn("duracao_media_segundos", mean).select(*grain, *DAILY_MEASURES)
 
 
 def daily_fact(silver: DataFrame, dimensions: Dimensions) -> DataFrame:

@@ -29,10 +29,12 @@ BLOCKING_KEYS = ("data_sk", PRODUCT.key)
 GOLD_TABLES = (*FOREIGN_KEYS.values(), FACT_TABLE, DAILY_FACT_TABLE)
 
 
-def check_star_schema(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
+def check_star_schema(
+    fact: DataFrame, dimensions: Dimensions, blocking: tuple[str, ...] = BLOCKING_KEYS
+) -> DataFrame:
     """The orphans on each of the fact's five keys, as `require_integrity` takes them."""
     targets = {key: dimensions[table] for key, table in FOREIGN_KEYS.items()}
-    return check_foreign_keys(fact, targets, BLOCKING_KEYS)
+    return check_foreign_keys(fact, targets, blocking)
 
 
 def stored_dimensions(layer: Layer) -> Dimensions:

@@ -25,7 +25,8 @@ from deskhouse.plans.silver import (
     SilverLayer,
 )
 from deskhouse.quality.audits import publish_audits
-from deskhouse.quality.exploration import publish_exploration
+from deskhouse.quality.findings import update_findings
+from deskhouse.quality.report import publish_exploration
 from deskhouse.reports.publishing import publish_reports
 from deskhouse.sources.landing import LandingZone
 from deskhouse.sources.uploads import land_uploads
@@ -33,6 +34,7 @@ from deskhouse.storage.catalog import Layer
 from deskhouse.storage.scratch import materialize, scratch_scope
 from deskhouse.streaming.bronze import BRONZE_TABLE, BronzeTable, as_deliveries
 from deskhouse.streaming.facts import LiveDailyFact
+from deskhouse.streaming.intake import Intake
 from deskhouse.streaming.job import LiveJob
 from deskhouse.streaming.overdue import OverdueIncidents
 from deskhouse.streaming.spikes import SpikeAlerts
@@ -149,6 +151,8 @@ class Lakehouse:
 
     def publish_audits(self) -> None:
         publish_audits(self.deliveries(), self.silver, self.gold)
+        update_findings(self.bronze, self.deliveries(), self.config.rules)
+        self.bronze.replace("upload_accounts", Intake(self.bronze, self.landing_zone).accounts())
 
     def publish_reports(self) -> None:
         incidents = self.silver.read(INCIDENTS_TABLE)
@@ -169,7 +173,7 @@ class Lakehouse:
 
         def update(kind: type[LiveJob]) -> None:
             job = kind(self.gold, self.config.rules, feed=bronze.generation())
-            job.run(as_deliveries(bronze.follow()))
+            job.run(as_deliveries(bronze.follow(self.config.files_per_batch)))
             self.gold.replace(f"live_{job.name}", job.result())
 
         map_concurrently(self.spark, update, LIVE_JOBS)

@@ -16,6 +16,7 @@ from deskhouse.operators.integrity import IntegrityError
 from deskhouse.operators.joins import lookup
 from deskhouse.operators.series import DailySeries
 from deskhouse.plans import dimensions, facts, gold, silver
+from deskhouse.plans.current_star import CurrentStar
 from deskhouse.plans.history import change_history
 from deskhouse.plans.inventory import inventory
 from deskhouse.plans.lakehouse import Lakehouse
@@ -105,9 +106,10 @@ def gold_fact_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_integrity_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact rows that each dimension cannot match, and whether that blocks publishing."""
-    incidents = silver_incidents(spark, data_dir)
+    keyed_by = *facts.DAILY_GRAIN, "grupo_designado", "prioridade_desc", "sla_segundos"
+    incidents = materialize(silver_incidents(spark, data_dir).select(*keyed_by))
     star = dimensions.all_dimensions(incidents)
-    return gold.check_star_schema(facts.incident_fact(incidents, star), star)
+    return gold.check_star_schema(facts.with_keys(incidents, star), star)
 
 
 def gold_datamart_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,6 +231,14 @@ def daily_fact_late_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregate.read()
 
 
+def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored fact of current incidents, after the updates and one more month were worked in."""
+    star = CurrentStar(trial_layer(spark, "gold"))
+    star.load(read_history(spark, data_dir), HISTORY)
+    star.refresh(read_updates(spark, data_dir), EXTENDED_HISTORY)
+    return star.fact()
+
+
 def series_late_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the stored product series that the updates and one more month add or change."""
     series = StoredSeries(trial_layer(spark, "silver"), ["produto"])

@@ -140,20 +140,22 @@ def kpi_series(silver: DataFrame, segment: Sequence[str], calendar: Period = HIS
     return incident_series(segment).build(silver.where(counts_for_kpi()), calendar)
 
 
-def split_keyable(raw: DataFrame, calendar: Period = HISTORY) -> tuple[DataFrame, DataFrame]:
-    """The raw rows that the star schema can key, and the others with their ``reasons``."""
-    day = parse_day(F.col("aberto"))
-    in_calendar = calendar.contains(day)
-    has_team = F.col("grupo_designado").isNotNull()
-    has_priority = priority_number(F.col("prioridade")).isNotNull()
+def unkeyable_reasons(day: Column, priority: Column, calendar: Period) -> Column:
+    """Why the star schema cannot key a row, separated by commas; empty if it can."""
     failures = {
         "no_date": day.isNull(),
-        "outside_calendar": ~in_calendar,
-        "no_team": ~has_team,
-        "no_priority": ~has_priority,
+        "outside_calendar": ~calendar.contains(day),
+        "no_team": F.col("grupo_designado").isNull(),
+        "no_priority": priority.isNull(),
     }
-    reasons = F.concat_ws(",", *[F.when(failed, reason) for reason, failed in failures.items()])
-    is_keyable = in_calendar & has_team & has_priority
+    return F.concat_ws(",", *[F.when(failed, reason) for reason, failed in failures.items()])
+
+
+def split_keyable(raw: DataFrame, calendar: Period = HISTORY) -> tuple[DataFrame, DataFrame]:
+    """The raw rows that the star schema can key, and the others with their ``reasons``."""
+    day, priority = parse_day(F.col("aberto")), priority_number(F.col("prioridade"))
+    reasons = unkeyable_reasons(day, priority, calendar)
+    is_keyable = calendar.contains(day) & F.col("grupo_designado").isNotNull() & priority.isNotNull()
     others = raw.where(~is_keyable.eqNullSafe(True))
     return raw.where(is_keyable), others.withColumn("reasons", reasons)
 

@@ -1,6 +1,6 @@
 """The exploratory analysis of bronze: the evidence behind silver's flags and gold's dimensions.
 
-Every function takes raw rows under their short names and changes nothing.
+Each analysis takes raw rows under their short names, scans them once and changes nothing.
 """
 
 from datetime import date
@@ -8,14 +8,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskhouse.domain import SOURCE_COLUMNS, STABLE_PERIOD, STANDARD_RULES, ServiceRules
+from deskhouse.domain import STABLE_PERIOD, STANDARD_RULES, ServiceRules
 from deskhouse.functions.parsing import parse_day, parse_integer, parse_time, priority_number
 from deskhouse.functions.rows import as_rows, named
 from deskhouse.functions.rules import counts_for_kpi, is_monitoring_alert
 from deskhouse.functions.times import month_label, month_of, utc_day
 from deskhouse.operators import profiling
 from deskhouse.plans.silver import with_typed_columns
-from deskhouse.storage.catalog import Layer
 
 FREQUENCY_COLUMNS = ("prioridade", "status")
 DIMENSION_CANDIDATES = (
@@ -30,47 +29,6 @@ DURATION_TOLERANCE_SECONDS = 60
 # The last month before automatic monitoring multiplied the volume.
 LAST_QUIET_MONTH = date(2025, 8, 1)
 
-HEADLINE_TABLE = "exploration_headline"
-
-
-def publish_exploration(
-    layer: Layer,
-    raw: DataFrame,
-    rules: ServiceRules = STANDARD_RULES,
-    stable_from: date = STABLE_PERIOD.first,
-) -> DataFrame:
-    """Store the headline findings and all detail tables, and return the headline."""
-    tables = {
-        HEADLINE_TABLE: headline(raw, rules),
-        "exploration_null_share": profiling.missing_shares(raw, SOURCE_COLUMNS),
-        "exploration_frequencies": profiling.value_frequencies(raw, FREQUENCY_COLUMNS),
-        "exploration_missing_products": missing_products(raw),
-        "exploration_cardinalities": profiling.cardinalities(raw, DIMENSION_CANDIDATES),
-        "exploration_extreme_durations": extreme_durations(raw, rules),
-        "exploration_monthly_volumes": monthly_volumes(raw, stable_from=stable_from),
-    }
-    return layer.replace_all(tables)[HEADLINE_TABLE]
-
-
-def headline(raw: DataFrame, rules: ServiceRules = STANDARD_RULES) -> DataFrame:
-    """The main findings in one row. All but the duplicates come from one pass without a shuffle."""
-    rows = with_typed_columns(raw.withColumn("no_product", F.col("produto").isNull()), rules)
-    agreement = _rule_agreement()
-    figures = {
-        "total_rows": F.count("*"),
-        "first_text": F.min("aberto"),
-        "last_text": F.max("aberto"),
-        "duplicate_numbers": profiling.repeated_keys(raw, "numero").agg(F.count("*")).scalar(),
-        "monitoring_rows": F.count_if(is_monitoring_alert()),
-        "missing_product_rows": F.count_if("no_product"),
-        "kpi_rows": F.count_if(counts_for_kpi()),
-        "flagged_not_eligible": agreement["flagged_not_eligible"],
-        "eligible_not_flagged": agreement["eligible_not_flagged"],
-        "duration_mismatches": F.count_if("is_mismatch"),
-        "suspect_durations": F.count_if("duracao_suspeita"),
-    }
-    return _with_duration_check(rows).agg(*named(figures))
-
 
 def opening_period(raw: DataFrame) -> DataFrame:
     """The span of the opening times. The raw extremes beside it expose stray formats."""
@@ -101,8 +59,8 @@ def kpi_rule_by_month(raw: DataFrame, rules: ServiceRules = STANDARD_RULES) -> D
     """Per opening month, where the source's KPI flag and the eligibility rule disagree."""
     return (
         with_typed_columns(raw, rules)
-        .groupBy(_opening_month())
-        .agg(F.count("*").alias("row_count"), *named(_rule_agreement()))
+        .groupBy(opening_month())
+        .agg(F.count("*").alias("row_count"), *named(rule_agreement()))
         .withColumn("ano_mes", month_label(F.col("ano_mes")))
     )
 
@@ -116,23 +74,26 @@ def missing_products(raw: DataFrame) -> DataFrame:
 
 def duration_mismatches(raw: DataFrame) -> DataFrame:
     """The rows whose stated duration is further from what their times imply than tolerated."""
-    return (
-        _with_duration_check(with_typed_columns(raw))
-        .where("is_mismatch")
-        .select(
-            "numero",
-            "source_file",
-            F.col("duracao_segundos").alias("duracao_original"),
-            "duracao_recalculada",
-            "diff_segundos",
-        )
+    return listed_mismatches(with_duration_check(with_typed_columns(raw)))
+
+
+def listed_mismatches(checked: DataFrame) -> DataFrame:
+    return checked.where("is_mismatch").select(
+        "numero",
+        "source_file",
+        F.col("duracao_segundos").alias("duracao_original"),
+        "duracao_recalculada",
+        "diff_segundos",
     )
 
 
 def extreme_durations(raw: DataFrame, rules: ServiceRules = STANDARD_RULES) -> DataFrame:
     """KPI rows with a suspect duration, by what the source's violation flag says about them."""
     suspects = with_typed_columns(raw, rules).where("duracao_suspeita")
-    counts = suspects.groupBy("kpi_violado").agg(F.count("*").alias("row_count"))
+    return with_total_outliers(suspects.groupBy("kpi_violado").agg(F.count("*").alias("row_count")))
+
+
+def with_total_outliers(counts: DataFrame) -> DataFrame:
     return counts.withColumn("total_outliers", counts.agg(F.sum("row_count")).scalar())
 
 
@@ -149,6 +110,11 @@ def monthly_volumes(
     raw: DataFrame, recent_from: date = LAST_QUIET_MONTH, stable_from: date = STABLE_PERIOD.first
 ) -> DataFrame:
     """Recent total and monitoring volume, and KPI volume in and before the stable period."""
+    months = with_typed_columns(raw).groupBy(opening_month()).agg(*named(volume_counts()))
+    return volume_series(months, recent_from, stable_from)
+
+
+def volume_series(months: DataFrame, recent_from: date, stable_from: date) -> DataFrame:
     month = F.col("ano_mes")
     shown = {
         "total": F.when(month >= recent_from, F.col("total")),
@@ -160,19 +126,18 @@ def monthly_volumes(
         {"series": name, "ano_mes": month_label(month), "row_count": count}
         for name, count in shown.items()
     )
-    months = with_typed_columns(raw).groupBy(_opening_month()).agg(*named(volume_counts()))
     return months.select(series).where(F.col("row_count") > 0)
 
 
-def _opening_month() -> Column:
+def opening_month() -> Column:
     return month_of(F.col("data_abertura")).alias("ano_mes")
 
 
-def _rule_agreement() -> dict[str, Column]:
+def rule_agreement() -> dict[str, Column]:
     return profiling.flag_agreement(counts_for_kpi(), F.col("entrou_kpi_flag_calculada"))
 
 
-def _with_duration_check(typed: DataFrame) -> DataFrame:
+def with_duration_check(typed: DataFrame) -> DataFrame:
     """A difference too large for 64 bits is still a mismatch, though it can only show as null."""
     finished = F.coalesce("dt_resolvido", "dt_encerrado")
     gap = F.abs(F.col("duracao_segundos").cast("decimal(20,0)") - F.col("duracao_recalculada"))

@@ -1,22 +1,47 @@
 """Profiles and audits of the archived extracts."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from deskhouse.concurrency import run_concurrently
 from deskhouse.domain import SOURCE_COLUMNS
 from deskhouse.operators import profiling
 from deskhouse.operators.ordering import first_rows
 from deskhouse.plans.dimensions import member_dimensions
-from deskhouse.plans.facts import daily_fact, incident_fact
+from deskhouse.plans.facts import DAILY_GRAIN, daily_fact, with_keys
 from deskhouse.plans.silver import kpi_series, type_incidents
 from deskhouse.quality import audits, exploration
-from deskhouse.sources.archive import ARCHIVE_TIE_BREAK, read_deliveries, read_history, read_updates
+from deskhouse.quality.findings import update_findings
+from deskhouse.quality.report import publish_exploration
+from deskhouse.sources.archive import (
+    ARCHIVE_TIE_BREAK,
+    history_and_updates,
+    read_deliveries,
+    read_history,
+    read_updates,
+)
 from deskhouse.storage.catalog import trial_layer
+from deskhouse.storage.scratch import materialize
 
 
 def exploratory_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole exploration, store its detail tables and return the headline findings."""
     layer = trial_layer(spark, "bronze")
-    return exploration.publish_exploration(layer, read_history(spark, data_dir))
+    return publish_exploration(layer, read_history(spark, data_dir))
+
+
+def source_findings_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The faulty incidents to report back to the source, and which of them the updates cleared."""
+    layer = trial_layer(spark, "bronze")
+    history, _ = history_and_updates(spark, data_dir)
+    for raw in (history, read_deliveries(spark, data_dir)):
+        _, register = run_concurrently(
+            spark,
+            partial(publish_exploration, layer, raw),
+            partial(update_findings, layer, raw, tie_break=ARCHIVE_TIE_BREAK),
+        )
+    return register.drop("is_original")
 
 
 def incident_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,12 +124,13 @@ def extract_arrival_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver, the product series and both facts side by side, month by month."""
-    silver = type_incidents(read_history(spark, data_dir))
+    used = "grupo_designado", "duracao_segundos", "entrou_kpi_flag_fonte", "kpi_violado_fonte"
+    silver = materialize(type_incidents(read_history(spark, data_dir)).select(*DAILY_GRAIN, *used))
     members = member_dimensions(silver)
     return audits.reconcile_layers(
         silver,
         kpi_series(silver, ["produto"]),
-        incident_fact(silver, members),
+        with_keys(silver, members),
         daily_fact(silver, members),
     )
 

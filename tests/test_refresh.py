@@ -5,6 +5,7 @@ from datetime import date, datetime
 import pytest
 
 from deskhouse.domain import Period
+from deskhouse.plans.current_star import CurrentStar
 from deskhouse.plans.refresh import CurrentIncidents, DailyAggregate, StoredSeries
 from deskhouse.plans.silver import kpi_series, type_incidents
 from tests.builders import deliveries, incident
@@ -71,3 +72,25 @@ def test_a_refreshed_series_equals_a_rebuild(spark, layer):
     series.add(silver(late), longer, batch=2)
     assert series.add(silver(late), longer, batch=2).isEmpty()
     assert_rows(series.read(), rows_of(kpi_series(silver(history + late), ["produto"], longer)))
+
+
+def test_the_star_withholds_releases_and_recounts_even_after_a_stop(spark, layer, monkeypatch):
+    march, spring = (Period(date(2025, 3, 1), date(2025, month, 30)) for month in (3, 4))
+    history = [incident("INC1"), incident("INC2"), incident("INC3", aberto="2025-04-01 09:00:00")]
+    updates = [
+        incident("INC1", produto="App", aberto="2025-03-04 10:00:00", **LATER),
+        incident("INC2", grupo_designado=None, aberto="2025-03-05 10:00:00", **LATER),
+    ]
+    star = CurrentStar(layer)
+    star.load(deliveries(spark, history), march)
+    assert_rows(star.daily_fact(), [(20250303, 1, 1, 3, 2, 0, 3600.0)])
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(CurrentStar, "_recount", lambda *arguments: 1 / 0)
+        star.refresh(deliveries(spark, updates), spring)
+    star.refresh(deliveries(spark, updates), spring)
+
+    fact = star.fact().select("numero_incidente", "data_sk", "produto_sk")
+    assert_rows(fact, [("INC1", 20250304, 2), ("INC3", 20250401, 1)])
+    assert_rows(star.withheld().select("numero_incidente", "reasons"), [("INC2", "no_team")])
+    days = [(20250304, 2, 1, 3, 1, 0, 3600.0), (20250401, 1, 1, 3, 1, 0, 3600.0)]
+    assert_rows(star.daily_fact(), days)
