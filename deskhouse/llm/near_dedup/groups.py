@@ -12,10 +12,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from deskhouse.llm.batches import add_columns, offsets_of, text_or_empty
+from deskhouse.llm.batches import add_columns, text_or_empty
 from deskhouse.llm.near_dedup.prefix_filter import pairs_across_components
 from deskhouse.llm.near_dedup.setsketch import REGISTER_TYPE, JointEstimate, SetSketch
 from deskhouse.llm.tables import document_key, join_by_document, packed, salted_join, store
@@ -72,7 +72,7 @@ class NearDuplicates:
 
     def _first_of_group(self, docs: DataFrame) -> DataFrame:
         """Per row: ``doc``, ``n_shingles`` and the ``first`` document of its group."""
-        sketched = store(self._sketched(docs))
+        sketched = store(self._sketched(docs, document_key()))
         nodes = store(
             sketched.where("n_shingles > 0")
             .groupBy("set_digest")
@@ -94,46 +94,38 @@ class NearDuplicates:
     def _components(self, docs: DataFrame, nodes: DataFrame) -> DataFrame:
         """The ``component`` of each ``node`` that shares a bucket."""
         seats, buckets = self._shared_buckets(nodes)
-        sets = store(self._full_sets(docs, store(nodes.join(seats, "node", "left_semi"))))
+        seated = nodes.select("node", "doc").join(seats.select("node").distinct(), "node")
+        sets = store(self._full_sets(docs, seated))
 
         led = salted_join(seats, buckets, "bucket", "node", counts=buckets).where("node != leader")
         stars = store(led.select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct())
         alone = sets.select("node", F.col("node").alias("component"))
         known = _merged(alone, self._links(stars, sets))
 
-        in_doubt = sets.join(_unsettled(seats, buckets, known), "node")
-        members = store(in_doubt.select("node", "component", "shingles"))
-        others = store(pairs_across_components(members, self.percent))
-        return _merged(known, _between_components(self._links(others, sets), known))
+        in_doubt = store(sets.join(_unsettled(seats, buckets, known), "node"))
+        others = store(pairs_across_components(in_doubt, self.percent))
+        return _merged(known, _between_components(self._links(others, in_doubt), known))
 
-    def _sketched(self, docs: DataFrame) -> DataFrame:
+    def _sketched(self, texts: DataFrame, key: Column, keep_shingles: bool = False) -> DataFrame:
+        """The key, ``n_shingles``, ``registers``, and the ``shingles`` or their ``set_digest``."""
         sketch, width = self.sketch, self.shingle_words
 
-        def describe(texts: pa.Array) -> list[list]:
-            sets = shingle_sets(texts, width)
+        def describe(block: pa.Array) -> list[list]:
+            sets = shingle_sets(block, width)
             return [
-                [len(shingles) for shingles in sets],
-                [xxhash.xxh3_128_digest(shingles.tobytes()) for shingles in sets],
+                [len(own) for own in sets],
                 [row.tobytes() for row in sketch.registers(sets)],
+                [own.view(np.int64) if keep_shingles else xxhash.xxh3_128_digest(own) for own in sets],
             ]
 
-        added = "n_shingles bigint, set_digest binary, registers binary"
-        carry = [document_key()]
-        return add_columns(docs, text_or_empty(), added, lambda: describe, carry, _BLOCK_BYTES)
+        content = "shingles array<bigint>" if keep_shingles else "set_digest binary"
+        added = f"n_shingles bigint, registers binary, {content}"
+        return add_columns(texts, text_or_empty(), added, lambda: describe, [key], _BLOCK_BYTES)
 
     def _full_sets(self, docs: DataFrame, nodes: DataFrame) -> DataFrame:
         """The given nodes with their ``shingles``, which are too large to be stored for all."""
-        width = self.shingle_words
-
-        def listed(texts: pa.Array) -> list[pa.Array]:
-            sets = shingle_sets(texts, width)
-            offsets = offsets_of([len(shingles) for shingles in sets])
-            return [pa.ListArray.from_arrays(offsets, np.concatenate(sets).view(np.int64))]
-
-        carry = ["node", "n_shingles", "registers"]
-        texts = docs.select(document_key(), "text").dropDuplicates(["doc"])
-        wanted = join_by_document(texts, nodes)
-        return add_columns(wanted, F.col("text"), "shingles array<bigint>", lambda: listed, carry)
+        texts = join_by_document(docs.select(document_key(), "text"), nodes).drop("doc")
+        return self._sketched(texts.dropDuplicates(["node"]), F.col("node"), keep_shingles=True)
 
     def _shared_buckets(self, nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The seats of nodes in buckets of several, and each such bucket's ``count`` and ``leader``.
@@ -194,7 +186,7 @@ def _between_components(links: DataFrame, labels: DataFrame) -> DataFrame:
 
 def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
     """Each ``node`` with its ``component``, once components ``a`` and ``b`` have become one."""
-    unions = connected_components(links).toDF("component", "union")
+    unions = connected_components(links, store).toDF("component", "union")
     relabelled = salted_join(labels, unions, "component", "node", "left")
     return store(relabelled.select("node", F.coalesce("union", "component").alias("component")))
 

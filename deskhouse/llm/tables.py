@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deskhouse.operators.frames import core_count
 from deskhouse.session import defaults
 from deskhouse.storage import files
 from deskhouse.storage.scratch import materialize
@@ -12,6 +13,8 @@ _WHILE_STORING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
 }
+_SOURCE_BYTES_PER_FILE = 8 * 1024 * 1024
+_MAX_PARTITIONS = 2**31 - 1
 
 # A key outside the busiest `_HOT_KEYS` holds less than that fraction of the rows, and needs no salt.
 _HOT_KEYS = 10_000
@@ -35,9 +38,16 @@ def packed(docs: DataFrame) -> DataFrame:
 
 
 def store(rows: DataFrame) -> DataFrame:
-    """Write the rows to the shared scratch folder, free their shuffle files, and read them back."""
+    """Write the rows to the shared scratch folder, free their shuffle files, and read them back.
+
+    A session's partition count is chosen for the texts. Tables of ids and hashes are far smaller,
+    so the number of files follows the bytes that the rows are made from.
+    """
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = {int(str(sources.apply(at).stats().sizeInBytes())) for at in range(sources.size())}
+    wanted = max(core_count(rows.sparkSession), sum(sizes) // _SOURCE_BYTES_PER_FILE)
     with defaults(rows.sparkSession, _WHILE_STORING):
-        return materialize(rows)
+        return materialize(rows.coalesce(min(wanted, _MAX_PARTITIONS)))
 
 
 def join_by_document(docs: DataFrame, findings: DataFrame, how: str = "inner") -> DataFrame:
