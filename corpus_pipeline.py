@@ -32,7 +32,8 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     is_untouched, original = F.col("n_lines_removed") == 0, F.col("original")
     updated = original.withField("text", F.col("text"))
     if "n_chars" in docs.columns:
-        updated = updated.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        updated = updated.withField("n_chars", length)
     row = F.when(is_untouched, original).otherwise(updated).alias("row")
     return cut.where(is_untouched | F.col("text").rlike(r"\S")).select(row).select("row.*")
 

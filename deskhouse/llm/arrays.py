@@ -61,7 +61,8 @@ def fold_preceding(numbers: Column, combine: Combine) -> Column:
         def extend(done: Column, number: Column) -> Column:
             return F.concat(done, F.array(combine(F.element_at(done, -1), number)))
 
-        return F.slice(F.aggregate(part, F.array(first).cast("array<int>"), extend), 1, F.size(part))
+        totals = F.aggregate(part, F.array(first).cast("array<int>"), extend)
+        return F.slice(totals, 1, F.size(part))
 
     def cut(whole: Column) -> Column:
         numbered = indices(F.ceil(F.size(whole) / _SCAN_BLOCK))

@@ -25,7 +25,7 @@ def add_columns(
     carry: Sequence[Column | str] | None = None,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """The columns to ``carry``, then those of the DDL ``added``, which a kernel makes of ``source``.
+    """The columns to ``carry``, then those of the DDL ``added``, made of ``source`` by a kernel.
 
     By default all columns are carried but those named like an added one. ``open_kernel`` runs once
     per task. A single value larger than a block is a block by itself.

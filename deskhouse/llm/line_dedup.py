@@ -7,7 +7,7 @@ first occurrence in the corpus stays, and the lines under all later ones are cut
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskhouse.llm.arrays import covered_length, indices, let, merge_spans, outside, span
+from deskhouse.llm.arrays import covered_length, indices, let, merge_spans, outside
 from deskhouse.llm.tables import document_key, join_by_document, packed, salted_join, store
 
 _BLANKS = " \t\x0b\x0c\r"

@@ -45,10 +45,12 @@ def find_all(text: Column, pattern: str) -> Column:
 def without_nested(spans: Column, in_base_only: bool = False) -> Column:
     """The spans by position, less those that lie inside another and are not ``is_base``."""
 
+    def shielding_end(one: Column) -> Column:
+        return F.when(one["is_base"], one["end"]).otherwise(0) if in_base_only else one["end"]
+
     def outermost(ordered: Column) -> Column:
-        base_ends = F.transform(ordered, lambda one: F.when(one["is_base"], one["end"]).otherwise(0))
         return let(
-            fold_preceding(base_ends if in_base_only else ordered["end"], F.greatest),
+            fold_preceding(F.transform(ordered, shielding_end), F.greatest),
             lambda reached: F.filter(
                 ordered, lambda one, i: one["is_base"] | (one["end"] > reached[i])
             ),

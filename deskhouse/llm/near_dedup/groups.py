@@ -82,9 +82,8 @@ class NearDuplicates:
         )
         linked = store(nodes.drop("registers").join(self._components(docs, nodes), "node", "left"))
         grouped, alone = linked.where("component IS NOT NULL"), linked.where("component IS NULL")
-        firsts = store(
-            grouped.groupBy("component").agg(F.min("doc").alias("first"), F.count("*").alias("count"))
-        )
+        first = F.min("doc").alias("first")
+        firsts = store(grouped.groupBy("component").agg(first, F.count("*").alias("count")))
         led = salted_join(grouped, firsts.drop("count"), "component", "node", counts=firsts)
         copied = alone.where("count > 1").withColumn("first", F.col("doc"))
         shared = store(led.unionByName(copied).select("set_digest", "count", "first"))
@@ -110,13 +109,13 @@ class NearDuplicates:
         """The key, ``n_shingles``, ``registers``, and the ``shingles`` or their ``set_digest``."""
         sketch, width = self.sketch, self.shingle_words
 
+        def content_of(shingles: np.ndarray) -> np.ndarray | bytes:
+            return shingles.view(np.int64) if keep_shingles else xxhash.xxh3_128_digest(shingles)
+
         def describe(block: pa.Array) -> list[list]:
             sets = shingle_sets(block, width)
-            return [
-                [len(own) for own in sets],
-                [row.tobytes() for row in sketch.registers(sets)],
-                [own.view(np.int64) if keep_shingles else xxhash.xxh3_128_digest(own) for own in sets],
-            ]
+            registers = [row.tobytes() for row in sketch.registers(sets)]
+            return [list(map(len, sets)), registers, list(map(content_of, sets))]
 
         content = "shingles array<bigint>" if keep_shingles else "set_digest binary"
         added = f"n_shingles bigint, registers binary, {content}"
@@ -128,10 +127,10 @@ class NearDuplicates:
         return self._sketched(texts.dropDuplicates(["node"]), F.col("node"), keep_shingles=True)
 
     def _shared_buckets(self, nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The seats of nodes in buckets of several, and each such bucket's ``count`` and ``leader``.
+        """The seats of nodes in shared buckets, and each such bucket's ``count`` and ``leader``.
 
         The leader is the member with the most bucket mates overall. Among many edits of one text
-        that is the least edited, which is linked with most of the others and leads all their buckets.
+        that is the least edited, which is linked with most of them and leads most of their buckets.
         """
         band = F.explode(F.sequence(F.lit(0), F.lit(self.sketch.bands - 1))).alias("band")
         bucket = self.sketch.bucket(F.col("registers"), F.col("band")).alias("bucket")
@@ -172,7 +171,7 @@ class NearDuplicates:
 
 
 def _with_both(pairs: DataFrame, values: DataFrame) -> DataFrame:
-    """Add ``of_a`` and ``of_b`` to stored pairs, from a stored table of nodes and one value each."""
+    """Add ``of_a`` and ``of_b`` to stored pairs, from a stored table of nodes and their values."""
     joined = pairs
     for end, other in ("a", "b"), ("b", "a"):
         counts = pairs.groupBy(end).count()

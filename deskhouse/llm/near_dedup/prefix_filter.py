@@ -46,7 +46,7 @@ def pairs_across_components(members: DataFrame, percent: int) -> DataFrame:
 
 
 def _ranked_shingles(members: DataFrame) -> DataFrame:
-    """Each shingle that others have too, with the ``rest`` of its set from it on, itself included."""
+    """Each shingle that others have too, and how many of its set are the ``rest`` from it on."""
     held = members.select(
         "node",
         "component",

@@ -80,7 +80,7 @@ class JointEstimate:
     def __init__(
         self, left: np.ndarray, right: np.ndarray, left_size: np.ndarray, right_size: np.ndarray
     ) -> None:
-        self._tallies = [order(left, right).sum(axis=1) for order in (np.greater, np.less, np.equal)]
+        self._tallies = np.sum([left > right, left < right, left == right], axis=2)
         self._shares = left_size / (left_size + right_size), right_size / (left_size + right_size)
         self._ceiling = np.minimum(left_size, right_size) / np.maximum(left_size, right_size)
 

@@ -46,7 +46,8 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document repeat ten words of a benchmark item, and of which items."""
-    found = find_contamination(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    benchmark = read_table(spark, data_dir, "benchmark")
+    found = find_contamination(_documents(spark, data_dir), benchmark)
     return found.select(
         "doc_id",
         "n_words",
@@ -142,7 +143,9 @@ def _count_spans(field: str, value: str) -> Column:
     return F.size(chosen).cast("bigint").alias(f"n_{value}")
 
 
-def _span_summary(kinds: Sequence[str], base_kinds: Sequence[str], kind_first: bool) -> list[Column]:
+def _span_summary(
+    kinds: Sequence[str], base_kinds: Sequence[str], kind_first: bool
+) -> list[Column]:
     base = F.filter("spans", lambda span: span["is_base"])
     return [
         *[_count_spans("kind", kind) for kind in base_kinds],

@@ -114,7 +114,7 @@ def scan_secrets(
 
 
 def _ownership(sightings: DataFrame) -> DataFrame:
-    """Distinct counts in steps, each combined map-side, so that no task gathers a popular secret."""
+    """Distinct counts in steps, each combined map-side, so no task gathers a popular secret."""
     sighted = F.sum("count").alias("count")
     return (
         sightings.groupBy("digest", "owner", "repository")

@@ -16,7 +16,7 @@ _WHILE_STORING = {
 _SOURCE_BYTES_PER_FILE = 8 * 1024 * 1024
 _MAX_PARTITIONS = 2**31 - 1
 
-# A key outside the busiest `_HOT_KEYS` holds less than that fraction of the rows, and needs no salt.
+# Outside the 10,000 busiest, a key holds less than a 10,000th of the rows and needs no salt.
 _HOT_KEYS = 10_000
 _ROWS_PER_SALT = 256
 _MAX_SALTS = 65_536
@@ -43,9 +43,7 @@ def store(rows: DataFrame) -> DataFrame:
     A session's partition count is chosen for the texts. Tables of ids and hashes are far smaller,
     so the number of files follows the bytes that the rows are made from.
     """
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = {int(str(sources.apply(at).stats().sizeInBytes())) for at in range(sources.size())}
-    wanted = max(core_count(rows.sparkSession), sum(sizes) // _SOURCE_BYTES_PER_FILE)
+    wanted = max(core_count(rows.sparkSession), _source_bytes(rows) // _SOURCE_BYTES_PER_FILE)
     with defaults(rows.sparkSession, _WHILE_STORING):
         return materialize(rows.coalesce(min(wanted, _MAX_PARTITIONS)))
 
@@ -84,3 +82,9 @@ def salted_join(
     dealt = salted(rows, F.pmod(F.xxhash64(spread_by), salts))
     repeated = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(repeated, [key, "_salt"], how).drop("_salt")
+
+
+def _source_bytes(rows: DataFrame) -> int:
+    """The size of the tables that the rows are made from, each once. Unknown sizes are huge."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum({int(str(leaves.apply(at).stats().sizeInBytes())) for at in range(leaves.size())})

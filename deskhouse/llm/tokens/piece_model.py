@@ -57,7 +57,7 @@ class PieceModel:
 
     @property
     def is_wordwise(self) -> bool:
-        """Whether words that are encoded one by one are certain to give the ids of the whole text."""
+        """Whether encoding word by word is certain to give the ids of the whole text."""
         return (
             self.algorithm == BPE
             and self.adds_prefix
@@ -70,7 +70,7 @@ class PieceModel:
     def encoder(self) -> Tokenizer:
         """Control pieces such as ``<s>`` are ordinary text to it, as they are to SentencePiece."""
         if self.algorithm not in (UNIGRAM, BPE) or self.marker_is_suffix or not self.escapes_spaces:
-            raise ValueError("only unigram and BPE models with a leading space marker are supported")
+            raise ValueError("the model must be unigram or BPE, with a leading space marker")
         tokenizer = Tokenizer(self._unigram() if self.algorithm == UNIGRAM else self._bpe())
         tokenizer.normalizer = self._normaliser()
         tokenizer.pre_tokenizer = pre_tokenizers.Sequence(self._splitters())
@@ -98,7 +98,8 @@ class PieceModel:
 
     def _symbols(self) -> list[str]:
         """The user-defined pieces, longest first. Wherever one stands in a text, it is a token."""
-        return sorted((p.text for p in self.pieces if p.kind == USER_DEFINED), key=len, reverse=True)
+        symbols = [piece.text for piece in self.pieces if piece.kind == USER_DEFINED]
+        return sorted(symbols, key=len, reverse=True)
 
     def _splitters(self) -> list[pre_tokenizers.PreTokenizer]:
         steps = []
@@ -123,7 +124,7 @@ class PieceModel:
         return models.Unigram(vocabulary, self._unknown_id(), self.byte_fallback)
 
     def _bpe(self) -> models.BPE:
-        """The file lists no merges. Any two pieces that spell a third merge, by that one's score."""
+        """The file lists no merges. Any two pieces that spell a third merge, by its score."""
         spellings = self._spellings()
         ids = {text: id for id, text in enumerate(spellings)}
         merges = [

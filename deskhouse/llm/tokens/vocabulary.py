@@ -47,7 +47,7 @@ class Vocabulary:
         return hashlib.sha256(release.encode() + self.content).hexdigest()
 
     def fallback_ids(self) -> list[int]:
-        """The ids of the raw bytes that stand in for characters beyond ASCII, where there are any."""
+        """The ids, if any, of the raw bytes that stand in for characters beyond ASCII."""
         pieces = PieceModel.parse(self.content).pieces if self.library == "sentencepiece" else []
         return [id for id, p in enumerate(pieces) if p.kind == BYTE and p.text >= "<0x80>"]
 
@@ -96,5 +96,5 @@ def _is_wordwise(library: str, content: bytes) -> bool:
         settings["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
-        and not any(token["rstrip"] or " " in token["content"] for token in settings["added_tokens"])
+        and not any(one["rstrip"] or " " in one["content"] for one in settings["added_tokens"])
     )

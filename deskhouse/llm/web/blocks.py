@@ -10,8 +10,8 @@ import xxhash
 
 # Elements that don't interrupt a line of text.
 _INLINE = frozenset(
-    """a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q rp rt ruby
-    s samp small span strike strong sub sup time tt u var wbr""".split()
+    """a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q rp rt
+    ruby s samp small span strike strong sub sup time tt u var wbr""".split()
 )
 # Elements that never have content.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -27,9 +27,10 @@ _FURNITURE_NAMES = frozenset(
     cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination
     popup promo related replies share sidebar social sponsor sponsored subscribe""".split()
 )
-# Elements that open the content of a page, or that end an open element of their own sort.
+# Elements that hold the content of a page.
 _CONTENT_TAGS = frozenset(("article", "main"))
-_SIBLINGS = {"li": "li", "dt": "dt dd", "dd": "dt dd", "td": "td th", "th": "td th", "tr": "td th tr"}
+# Start tags that end the open elements of their own sort.
+_SIBLINGS = dict(li="li", dt="dt dd", dd="dt dd", td="td th", th="td th", tr="td th tr")
 
 # Names that tell what an element has or is about, and not what it is.
 _DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:has|with|no|category|tag)[-_]\S*")
@@ -69,7 +70,7 @@ class _Element:
 def read_page(html: str) -> Page:
     """Any text is a page: stray end tags are ignored, and open elements end with their parent."""
     reader = _BlockReader()
-    html = _OVERLONG_REFERENCE.sub(r"&#0\1", html.removeprefix("﻿"))
+    html = _OVERLONG_REFERENCE.sub(r"&#0\1", html.removeprefix("\ufeff"))
     # HTML has no marked sections, and the parser raises an error for those it doesn't know.
     reader.feed(html.replace("<![", "<!"))
     return reader.finish()

@@ -16,9 +16,8 @@ from deskhouse.llm.tables import salted_join, store
 from deskhouse.llm.web.blocks import read_page
 
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*+:)?//)?(?:[^/?#@]*+@)?(?:www\.)?(\[[^\]]*+\]|[^/?#:\s]*+)"
-_PARSED = (
-    "blocks array<string>, subtrees array<struct<hash bigint, start int, end int>>, is_marked boolean"
-)
+_PARSED = """blocks array<string>, subtrees array<struct<hash bigint, start int, end int>>,
+    is_marked boolean"""
 _BLOCK_BYTES = 2 * 1024 * 1024
 
 
@@ -40,8 +39,8 @@ class TemplateRemoval:
         """Per row of ``page_id``, ``url`` and ``html``: the first two, and the main ``text``.
 
         References are decoded, white space becomes single spaces, and blocks are joined by a space.
-        Null, empty and all-furniture pages give an empty text. Pages of any length or depth are read
-        whole. A page whose address names no host has no template. Every input row gets a row,
+        Null, empty and all-furniture pages give an empty text. Pages of any length or depth are
+        read whole. A page whose address names no host has no template. Every input row gets a row,
         whether its id is null or repeated. Other columns are ignored. No rows give no rows.
         """
         parsed = store(_parsed(pages))

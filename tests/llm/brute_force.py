@@ -54,7 +54,11 @@ def personal_spans(text: str | None) -> list[Span]:
 
 def secret_spans(text: str | None) -> list[Span]:
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""
-    kinds = {"assign": (assign, 2, 6), "access": ("AKIA[A-Z0-9]+", 0, 20), "hex": ("[0-9a-f]+", 0, 24)}
+    kinds = {
+        "assign": (assign, 2, 6),
+        "access": ("AKIA[A-Z0-9]+", 0, 20),
+        "hex": ("[0-9a-f]+", 0, 24),
+    }
     spans = [
         (kind, *match.span())
         for kind, (pattern, group, least) in kinds.items()

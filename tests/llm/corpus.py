@@ -46,7 +46,8 @@ def prose(count: int, seed: object, per_line: int = 12) -> str:
 def edited(text: str, edits: int, seed: object) -> str:
     """The text with some words replaced."""
     parts = text.split(" ")
-    for at, word in zip(random.Random(str(seed)).sample(range(len(parts)), edits), words(edits, seed)):
+    places = random.Random(str(seed)).sample(range(len(parts)), edits)
+    for at, word in zip(places, words(edits, seed)):
         parts[at] = word + "x"
     return " ".join(parts)
 
@@ -59,7 +60,7 @@ def odd_docs() -> list[Doc]:
         (9002, ""),
         (9003, " \t\r\n\x0b\x0c\n\n\n"),
         (9004, "one"),
-        (9005, "ÉCOLE école İı ß no break 😀 中文 \x00 ▁ <s> <|endoftext|>  end "),
+        (9005, "ÉCOLE école İı ß\u00a0no\u2003break 😀 中文 \x00 ▁ <s> <|endoftext|>  end "),
         (9006, prose(60_000, "long")),
         (9007, twice),
         (9007, twice),

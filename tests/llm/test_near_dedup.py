@@ -32,7 +32,7 @@ def elements(start: int, end: int) -> np.ndarray:
 
 
 def test_merged_registers_are_those_of_the_union():
-    sets = [elements(0, 1), elements(1, 700), elements(300, 9000), elements(0, 0), elements(0, 9000)]
+    sets = [elements(*ends) for ends in [(0, 1), (1, 700), (300, 9000), (0, 0), (0, 9000)]]
     one, some, many, none, union = SetSketch().registers(sets)
     assert np.array_equal(merge(merge(one, some), merge(many, none)), union)
     assert one.all() and not none.any()
@@ -40,7 +40,7 @@ def test_merged_registers_are_those_of_the_union():
 
 
 @pytest.mark.parametrize(("left", "common", "right"), [(10, 80, 10), (0, 8, 2), (300, 400, 300)])
-def test_joint_estimates_are_unbiased_and_no_worse_than_counting_equal_registers(left, common, right):
+def test_joint_estimates_are_unbiased_and_no_worse_than_the_equal_share(left, common, right):
     union, starts = left + common + right, range(0, 400_000, 1000)
     a = SetSketch().registers([elements(at, at + left + common) for at in starts])
     b = SetSketch().registers([elements(at + left, at + union) for at in starts])

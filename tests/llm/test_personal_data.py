@@ -91,7 +91,8 @@ def test_reliabilities_are_recovered_without_labels_and_the_classifier_does_best
 
     truth, held_out = simulated_votes(2, accuracy)
     classifier = SpanClassifier.fit(training, labels)
-    scores = np.hstack([held_out.votes, held_out.traits]) @ classifier.weights + classifier.intercepts
+    features = np.hstack([held_out.votes, held_out.traits])
+    scores = features @ classifier.weights + classifier.intercepts
     verdicts = held_out.votes.sum(axis=1) > 0, labels.posterior(held_out) > 0.5, scores > 0
     by_majority, by_label_model, by_classifier = (np.mean(each == truth) for each in verdicts)
     assert by_majority < by_label_model < by_classifier

@@ -51,8 +51,8 @@ def test_ownership_separates_examples_from_live_secrets(spark):
     rows += [(40, f"secret: {leaked}", "fork", None), (41, f"secret: {leaked}", None, None)]
     rows += [(50, "password=changeme123 ghp_" + "x" * 20, "ann", "app")]
     rows += [(51, f"db://ann:{made_up('db')}@host token=ghp_{made_up('inner')}", "ann", "app")]
-    docs = with_working_names(table(spark, "doc_id int, text string, org string, repo string", rows))
-    found = scan_secrets(docs, repository="repo", owner="org").collect()
+    docs = table(spark, "doc_id int, text string, org string, repo string", rows)
+    found = scan_secrets(with_working_names(docs), repository="repo", owner="org").collect()
     spans = {
         row.doc_id: [(one.kind, one.verdict, one.n_owners, one.n_repositories) for one in row.spans]
         for row in found

@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 
 from deskhouse.llm import queries
 from deskhouse.llm.sharding import ExternalShuffle
-from tests.comparison import assert_rows, records_of, rows_of
+from tests.comparison import assert_rows, rows_of
 from tests.llm.corpus import WORKING_NAMES, docs_frame, odd_docs, stored, with_working_names
 
 
@@ -18,7 +18,7 @@ def assert_even_and_gapless(placed, shards: int) -> None:
     rows = rows_of(placed.select("shard", "slot"))
     sizes = [sum(shard == number for shard, _ in rows) for number in range(shards)]
     assert max(sizes) - min(sizes) <= 1
-    assert sorted(rows) == [(shard, slot) for shard in range(shards) for slot in range(sizes[shard])]
+    assert sorted(rows) == [(at, slot) for at, size in enumerate(sizes) for slot in range(size)]
 
 
 def test_given_documents(spark, archives):
@@ -51,8 +51,8 @@ def test_the_order_is_random_repeatable_and_spreads_copies(spark, as_if_large):
     records = spark.range(9000).selectExpr("if(id < 6000, id, -1) AS id", "map(1, 2) AS extra")
 
     def order(rows, seed: int) -> np.ndarray:
-        placed = records_of(ExternalShuffle(4, seed, bucket_bytes=10_000).arrange(rows))
-        return np.array([row["id"] for row in sorted(placed, key=lambda r: (r["shard"], r["slot"]))])
+        placed = ExternalShuffle(4, seed, bucket_bytes=10_000).arrange(rows)
+        return np.array(sorted(rows_of(placed.select("shard", "slot", "id"))))[:, 2]
 
     ids = order(records, seed=1)
     assert Counter(ids) == {-1: 3000} | dict.fromkeys(range(6000), 1)

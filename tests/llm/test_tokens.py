@@ -22,8 +22,9 @@ from tests.comparison import assert_rows
 from tests.llm.corpus import WORKING_NAMES, docs_frame, odd_docs, stored, with_working_names
 
 FOLDER = Path(os.environ[FOLDER_VARIABLE])
-BITS = [" ", " ", "  ", " " * 17, "\n", "\t", " ", " ", "　", "\u0085", "▁", "'s", "a"]
-BITS += ["ab", "the", "=", "12", "é", "я", "中", "😀", "<s>", "<unk>", "<0x41>", "<|endoftext|>"]
+BITS = [" ", " ", "  ", " " * 17, "\n", "\t", "\u00a0", "\u2003", "\u3000", "\u0085", "▁"]
+BITS += ["'s", "a", "ab", "the", "=", "12", "é", "я", "中", "😀"]
+BITS += ["<s>", "<unk>", "<0x41>", "<|endoftext|>"]
 
 
 def awkward_texts(count: int = 3000) -> list[str]:
@@ -69,10 +70,10 @@ def test_only_distinct_misses_are_encoded_and_appended(spark, tmp_path, counted,
     first = odd_docs() + [(at, "a copy") for at in range(600)]
     second = [(1, "a copy"), (2, "new"), (3, "new"), (4, None)]
     distinct = len({text or "" for _, text in first})
-    for docs, entries, batches in (first, distinct, 1), (second, distinct + 1, 2), (second, None, 2):
+    for docs, added in (first, 0), (second, 1), (second, 1):
         assert_rows(cache.count(with_working_names(docs_frame(spark, docs))), counted(docs))
-        assert cache.entries(spark).count() == (entries or distinct + 1)
-        assert len(list(tmp_path.glob("*/batch-*"))) == batches
+        assert cache.entries(spark).count() == distinct + added
+        assert len(list(tmp_path.glob("*/batch-*"))) == 1 + added
 
 
 def test_tokenizers_share_a_folder_but_no_counts(spark, tmp_path, processor):
@@ -115,7 +116,8 @@ def made_up_model(algorithm: int, byte_fallback: bool, squeezes_spaces: bool) ->
     """A model file with a few pieces and scores that are written down, not trained."""
 
     def varint(number: int) -> bytes:
-        return bytes([number]) if number < 128 else bytes([number & 127 | 128]) + varint(number >> 7)
+        high, low = divmod(number, 128)
+        return bytes([low + 128]) + varint(high) if high else bytes([low])
 
     def field(number: int, value: int | bytes) -> bytes:
         if isinstance(value, int):

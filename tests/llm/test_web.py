@@ -34,7 +34,7 @@ PAGE_COLUMNS = "page_id bigint, url string, html string"
         ('<pre><span class="comment"># note</span> x</pre>', "# note x"),
         ('<a class="ad" href="/"><div>d</div></a>a<a href="/"><div>b</div></a>', "a b"),
         ('a<span class="ad"><div>d</div></span>b<noscript><p>n</p></noscript>', "a b"),
-        ("﻿<![odd[ x ]]>a &#" + "9" * 5000 + "; 1 < 2", "a � 1 < 2"),
+        ("\ufeff<![odd[ x ]]>a &#" + "9" * 5000 + "; 1 < 2", "a � 1 < 2"),
         ("<div>" * 20_000 + "deep", "deep"),
         ("", ""),
     ],
@@ -67,7 +67,8 @@ def test_only_what_recurs_on_most_pages_of_a_host_is_template(spark, as_if_large
         url = f"https://WWW.shop.test:80/{at}" if at % 2 else f"http://shop.test?page={at}"
         add(url, f"{top}{body}</div><div><p>Visit us</p><p>{at}</p></div>", f"{own} {at}")
     for at in range(6):
-        add(f"http://blog.test/{at}", f"<article><p>{prose(12, at)}<p>Tip me</article>", prose(12, at))
+        post = prose(12, at)
+        add(f"http://blog.test/{at}", f"<article><p>{post}<p>Tip me</article>", post)
         add(f"http://mirror.test/{at}", f"<p>{quote}<nav>{at}</nav>", quote)
         add(f"http://drafts.test/{at}", f"<article><p>{quote}<p>v{at}</article>", f"{quote} v{at}")
         add(None, f"{top}<p>{at}", f"Home Shop now {at}")
