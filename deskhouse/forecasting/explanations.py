@@ -64,7 +64,7 @@ def shapley_values(spark: SparkSession, ensemble: Ensemble) -> tuple[float, Colu
 
 
 def _explain(model: PipelineModel, examples: DataFrame, usual_unit: float) -> DataFrame:
-    """A forecast is a product. Each factor's change counts at the mean of the other's two values."""
+    """A forecast is a product. Each factor's change counts at the other factor's mean value."""
     names = [*feature_names(model), "level"]
     base_value, contributions = shapley_values(examples.sparkSession, model.stages[-1])
     of_trees = F.transform("in_units", lambda units: units * (count_unit() + usual_unit) / 2)

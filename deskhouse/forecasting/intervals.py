@@ -1,6 +1,6 @@
 """Ranges around the volume forecasts, to staff for a bad day rather than an average one.
 
-This is split conformal prediction (Lei et al., 2018), segment by segment: the errors that an earlier
+This is split conformal prediction (Lei et al., 2018) for each segment: the errors that an earlier
 fit made on days it had not seen say how far off the current fit will be on later ones.
 """
 

@@ -92,7 +92,8 @@ def _counted(rows: DataFrame) -> DataFrame:
 
 def _with_actuals(forecasts: DataFrame, counts: DataFrame, origins: list[date]) -> DataFrame:
     """A target day has its ``actual`` count once an origin has reached it."""
-    by_day = counts.groupBy("produto", F.col(_DAY).alias("target_day")).agg(F.sum("kpi_rows"))
-    joined = lookup(forecasts, by_day.toDF("produto", "target_day", "actual"), ["produto", "target_day"])
+    keys = ["produto", "target_day"]
+    by_day = counts.groupBy("produto", _DAY).agg(F.sum("kpi_rows")).toDF(*keys, "actual")
     is_reached = F.col("target_day") <= F.lit(max(origins, default=None))
-    return joined.select(*_ISSUED, F.when(is_reached, F.coalesce("actual", F.lit(0))).alias("actual"))
+    actual = F.when(is_reached, F.coalesce("actual", F.lit(0))).alias("actual")
+    return lookup(forecasts, by_day, keys).select(*_ISSUED, actual)

@@ -110,7 +110,8 @@ def stream_forecast_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     job = LiveForecasts(gold, models=train_and_save(gold, _stored_examples(spark, data_dir)))
     job.start_from(read_history(spark, data_dir))
     is_early = utc_day(F.col("landed_at")) < RESTART_DAY
-    replay(job, read_updates(spark, data_dir, as_stream=True).where(is_early), updates.where(~is_early))
+    stream = read_updates(spark, data_dir, as_stream=True)
+    replay(job, stream.where(is_early), updates.where(~is_early))
     job.issue()
     return job.result()
 

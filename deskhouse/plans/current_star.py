@@ -20,7 +20,12 @@ from deskhouse.plans.gold import (
     stored_dimensions,
 )
 from deskhouse.plans.refresh import CurrentIncidents
-from deskhouse.plans.silver import QUARANTINE_TABLE, SILVER_COLUMNS, type_incidents, unkeyable_reasons
+from deskhouse.plans.silver import (
+    QUARANTINE_TABLE,
+    SILVER_COLUMNS,
+    type_incidents,
+    unkeyable_reasons,
+)
 from deskhouse.storage.catalog import Layer
 from deskhouse.storage.incremental import IncrementalTable
 from deskhouse.storage.scratch import materialize
@@ -54,7 +59,9 @@ class CurrentStar:
         """Start over from raw deliveries. Members that are already published keep their keys."""
         incidents = self._incidents()
         dimensions, _ = run_concurrently(
-            self.layer.spark, lambda: self._extend(history, calendar), lambda: incidents.load(history)
+            self.layer.spark,
+            lambda: self._extend(history, calendar),
+            lambda: incidents.load(history),
         )
         judged = _with_reasons(incidents.read(), calendar)
         self._table(QUARANTINE_TABLE, _NUMBER).replace(judged.where("reasons != ''"))
@@ -68,9 +75,12 @@ class CurrentStar:
         """Write just the rows that the updates, or the calendar's new days, affect."""
         incidents, stale_days = self._incidents(), self._table("_stale_days")
         dimensions, _ = run_concurrently(
-            self.layer.spark, lambda: self._extend(updates, calendar), lambda: incidents.merge(updates)
+            self.layer.spark,
+            lambda: self._extend(updates, calendar),
+            lambda: incidents.merge(updates),
         )
-        numbers = materialize(self.withheld().select(_NUMBER).union(updates.select("numero")).distinct())
+        affected = self.withheld().select(_NUMBER).union(updates.select("numero"))
+        numbers = materialize(affected.distinct())
         judged = materialize(
             _with_reasons(lookup(incidents.read(), numbers, _NUMBER, "left_semi"), calendar)
         )
@@ -92,7 +102,8 @@ class CurrentStar:
         known = stored_dimensions(self.layer)
         extended = dict(all_dimensions(type_incidents(raw, self.rules), calendar, known))
         if PRIORITY_TABLE in known:
-            extended[PRIORITY_TABLE] = extended[PRIORITY_TABLE].union(known[PRIORITY_TABLE]).distinct()
+            priorities = extended[PRIORITY_TABLE].union(known[PRIORITY_TABLE])
+            extended[PRIORITY_TABLE] = priorities.distinct()
         return self.layer.replace_all(extended)
 
     def _check(self, dimensions: Dimensions) -> None:
@@ -101,7 +112,7 @@ class CurrentStar:
     def _recount(self, days: DataFrame) -> None:
         outdated = lookup(self.daily_fact(), days, "data_sk", "left_semi")
         current = _daily(lookup(self.fact(), days, "data_sk", "left_semi"))
-        changes = outdated.withColumn("gone", F.lit(True)).union(current.withColumn("gone", F.lit(False)))
+        changes = outdated.withColumn("gone", F.lit(True)).union(current.select("*", F.lit(False)))
         self._table(DAILY_FACT_TABLE, *_DAILY_KEYS).merge(changes, delete="gone")
 
     def _incidents(self) -> CurrentIncidents:

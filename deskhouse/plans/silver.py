@@ -155,7 +155,8 @@ def split_keyable(raw: DataFrame, calendar: Period = HISTORY) -> tuple[DataFrame
     """The raw rows that the star schema can key, and the others with their ``reasons``."""
     day, priority = parse_day(F.col("aberto")), priority_number(F.col("prioridade"))
     reasons = unkeyable_reasons(day, priority, calendar)
-    is_keyable = calendar.contains(day) & F.col("grupo_designado").isNotNull() & priority.isNotNull()
+    has_team = F.col("grupo_designado").isNotNull()
+    is_keyable = calendar.contains(day) & has_team & priority.isNotNull()
     others = raw.where(~is_keyable.eqNullSafe(True))
     return raw.where(is_keyable), others.withColumn("reasons", reasons)
 

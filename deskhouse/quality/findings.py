@@ -45,8 +45,9 @@ def update_findings(
 
     if layer.has(REGISTER_TABLE):
         original = F.collect_list(F.when(F.col("is_original"), F.col("finding"))).alias("original")
-        noted = layer.read(REGISTER_TABLE).groupBy("numero")
-        latest = lookup(latest, noted.agg(F.collect_list("finding").alias("noted"), original), "numero")
+        by_incident = layer.read(REGISTER_TABLE).groupBy("numero")
+        noted = by_incident.agg(F.collect_list("finding").alias("noted"), original)
+        latest = lookup(latest, noted, "numero")
     else:
         latest = latest.withColumns(dict.fromkeys(["noted", "original"], F.col("holding")))
 

@@ -95,7 +95,8 @@ def _headline(totals: DataFrame, repeated: DataFrame) -> DataFrame:
 def _sums(totals: DataFrame, stable_from: date) -> dict[str, DataFrame]:
     missing = [sum_or_zero(F.col("missing")[index]) for index in range(len(SOURCE_COLUMNS))]
     overall, months = totals.agg(_sum("total"), F.array(*missing)), totals.groupBy("ano_mes")
-    suspects = totals.where("suspects > 0").groupBy("kpi_violado").agg(_sum("suspects", "row_count"))
+    by_flag = totals.where("suspects > 0").groupBy("kpi_violado")
+    suspects = by_flag.agg(_sum("suspects", "row_count"))
     volumes = months.agg(*map(_sum, exploration.volume_counts()))
     rule = months.agg(_sum("total", "row_count"), *map(_sum, exploration.rule_agreement()))
     return {

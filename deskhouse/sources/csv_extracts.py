@@ -27,8 +27,8 @@ _ALL_QUOTES_CLOSED = rf'\A(?:(?:{_QUOTED_FIELD}|(?!"))[^,\n]*+[,\n])*+\z'
 def screen_csv(extracts: DataFrame) -> DataFrame:
     """Screened rows for the landing zone: one per record, or one for a file that is refused.
 
-    ``extracts`` has a whole file in each ``content``; its other columns are kept as lineage. A quote
-    that never closes makes the rest of the file one record, of which the first line is set aside.
+    ``extracts`` has a whole file in each ``content``; its other columns are kept as lineage. A
+    quote that never closes makes the rest of the file one record, whose first line is set aside.
     """
     record = F.col("record")
     is_endless = ends_inside_quotes(F.concat(record, F.lit("\n")))

@@ -37,7 +37,7 @@ def screen_csv_files(
         .groupBy("source_file", "part")
         .agg(_joined_text(order_by="piece"))
     )
-    empty = lookup(file_table(spark, uris), pieces.select("source_file"), "source_file", "left_anti")
+    empty = file_table(spark, uris).subtract(pieces.select("source_file"))
     return screen_csv(_with_headers(parts).union(empty.withColumn("content", F.lit(""))))
 
 

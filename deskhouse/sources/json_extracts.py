@@ -48,11 +48,11 @@ def screen_json(lines: DataFrame) -> DataFrame:
         return F.struct(header.alias("header"), value_of(header).alias("value"))
 
     further = F.array_except(keys, F.lit(list(KNOWN_HEADERS.values())))
-    last_first = {"keys": F.map_keys(record), "values": F.transform(F.map_values(record), _unmarked)}
+    texts = F.transform(F.map_values(record), _unmarked)
     return (
         lines.withColumn("parsed", F.from_json(wrapped, "array<map<string, string>>", _STRICT_JSON))
         .withColumn("record", F.when(is_complete, F.get(parsed, 0)))
-        .withColumns({name: F.reverse(entries) for name, entries in last_first.items()})
+        .withColumns({"keys": F.reverse(F.map_keys(record)), "values": F.reverse(texts)})
         .select(
             *lineage,
             *[value_of(header).alias(name) for name, header in KNOWN_HEADERS.items()],

@@ -160,7 +160,7 @@ def with_short_names(rows: DataFrame) -> DataFrame:
 
 
 def _with_further_columns(rows: DataFrame) -> DataFrame:
-    """Give each further header a column. Spark ignores case, so a name that is taken is numbered."""
+    """Give each further header a column. A name that is taken, in any case, is numbered."""
     cells = F.col(FURTHER_CELLS)
     headers = sorted(row[0] for row in rows.select(F.explode(cells["header"])).distinct().collect())
     taken = {name.lower() for name in (*rows.columns, *KNOWN_HEADERS.values(), *TECHNICAL_COLUMNS)}

@@ -97,7 +97,7 @@ class Layer:
         """Replace the table's rows and schema, and return it as stored.
 
         The rows are written elsewhere first and take over the name when they are complete. A
-        failure thus leaves the previous table in place, and the rows may be derived from that table.
+        failure thus leaves the previous table in place, and the rows may be derived from it.
 
         Args:
             day: the column to partition by, if the storage says so. It then comes last.
@@ -179,7 +179,7 @@ class Layer:
             return self.read(table)
 
     def _take_over(self, table: str, draft: str) -> None:
-        """Give a draft the table's name. The earlier table goes last, and returns if a step fails."""
+        """Give a draft the table's name. The earlier table goes last, and returns on a failure."""
         retired = f"retired_{uuid.uuid4().hex}"
         moves = [(table, retired), (draft, table)] if self.has(table) else [(draft, table)]
         with ExitStack() as undo:

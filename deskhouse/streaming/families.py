@@ -48,7 +48,8 @@ class ParentChildMatcher(TableJob):
             reach = history.periods_near(arrived, opened, opened, self.max_delay_seconds)
             earlier = history.read(reach)
             awaited = matching(_children(earlier), _as_parents(arrived), [_PARENT])
-            children, nearby = materialize(children.union(awaited).distinct()), earlier.union(arrived)
+            children = materialize(children.union(awaited).distinct())
+            nearby = earlier.union(arrived)
         history.append(arrived, history.period(opened), batch)
         parents = matching(_as_parents(nearby), children.select(_PARENT).distinct(), [_PARENT])
         delays = with_time_since(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from deskhouse.domain import REQUIRED_HEADERS
 from deskhouse.functions.numbers import sum_or_zero
-from deskhouse.functions.rows import as_rows, quoted
+from deskhouse.functions.rows import as_rows, named, quoted
 from deskhouse.operators.frames import union_all
 from deskhouse.sources.landing import IS_WHOLE_FILE, TECHNICAL_COLUMNS, LandingZone
 from deskhouse.sources.uploads import land_uploads, taken_uploads
@@ -30,11 +30,11 @@ class Intake:
     def accounts(self) -> DataFrame:
         """Per upload's ``source_file``: what was refused of it, and what bronze holds of it."""
         lengths = [F.length(quoted(header)) for header in REQUIRED_HEADERS.values()]
-        stored = self._bronze().select("source_file", F.array_compact(F.array(*lengths)).alias("cells"))
+        cells = F.array_compact(F.array(*lengths)).alias("cells")
         parts = [
             taken_uploads(self.zone).withColumn("is_upload", F.lit(True)),
             self.zone.read_refused().select("source_file", IS_WHOLE_FILE),
-            stored,
+            self._bronze().select("source_file", cells),
         ]
         chars = F.aggregate("cells", F.lit(0).cast("bigint"), lambda total, length: total + length)
         figures = union_all(parts).groupBy("source_file").agg(
@@ -55,7 +55,7 @@ class Intake:
             {"column_name": name, "cell_value": value}
             for name, value in (values or {"": F.lit(None).cast("string")}).items()
         )
-        row = F.col("_ingest_run").alias("ingest_run"), F.col(REQUIRED_HEADERS["numero"]).alias("numero")
+        row = named({"ingest_run": F.col("_ingest_run"), "numero": F.col("Número")})
         return bronze.select(*row, cells).dropna(subset=["cell_value"])
 
     def _bronze(self) -> DataFrame:

@@ -81,5 +81,6 @@ def test_only_a_newer_delivery_clears_or_raises_a_finding(spark, layer):
 
 def test_misspelled_members_are_listed_with_their_usual_spelling(spark, tmp_path):
     rows = [incident(produto=name) for name in ("Mail", "Mail", "MAIL ", "Web")]
-    variants = queries.profile_spelling_variants(spark, write_archive(tmp_path, {"incidents": rows}))
+    archive = write_archive(tmp_path, {"incidents": rows})
+    variants = queries.profile_spelling_variants(spark, archive)
     assert_rows(variants, [("produto", "MAIL ", 1, "Mail", 2)])

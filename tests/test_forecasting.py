@@ -13,6 +13,7 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
 from deskhouse.concurrency import map_concurrently
+from deskhouse.domain import UNCLASSIFIED
 from deskhouse.forecasting import queries
 from deskhouse.forecasting.evaluation import select_models
 from deskhouse.forecasting.explanations import shapley_values
@@ -220,7 +221,7 @@ def test_live_forecasts_know_only_what_had_landed(spark, archive):
     known_from += [(row, row["landed_at"].date() - timedelta(1)) for row in updates]
     origins = {origin for _, origin in known_from} - {date.min}
     kpi_rows = [
-        ("NAO_CLASSIFICADO" if row["produto"] is None else row["produto"], time and time.date(), since)
+        (UNCLASSIFIED if row["produto"] is None else row["produto"], time and time.date(), since)
         for row, since in known_from
         if row["entrou_kpi"] == "SIM"
         for time in [brute_force.read_time(row["aberto"])]

@@ -111,7 +111,7 @@ def test_a_storm_of_several_days_is_found_from_its_last_day(deliver, layer):
 @pytest.mark.parametrize(
     ("kind", "days_read"), [(DistinctStates, 1), (AlertStorms, 1), (ParentChildMatcher, 3)]
 )
-def test_a_small_batch_reads_only_the_days_in_its_reach(deliver, layer, monkeypatch, kind, days_read):
+def test_a_small_batch_reads_only_the_days_in_reach(deliver, layer, monkeypatch, kind, days_read):
     alert = incident(aberto_por="Monitoramento")
     month = [alert | {"aberto": f"2025-03-{day:02d} 10:00:00"} for day in range(1, 31)]
     job, read, opened = kind(layer, period_days=1), History.read, []

@@ -46,7 +46,10 @@ def test_a_spike_lies_strictly_above_three_deviations(report):
             history += opened(f"02-{day:02d}", 2, produto=product)
     assert_rows(
         report("volume_spike_days", history),
-        [(date(2025, 3, 1), "Mail", 5, 1.0, 1.0, 4.0), (date(2025, 6, 1), "Quiet", 3, 0.0, 0.0, None)],
+        [
+            (date(2025, 3, 1), "Mail", 5, 1.0, 1.0, 4.0),
+            (date(2025, 6, 1), "Quiet", 3, 0.0, 0.0, None),
+        ],
     )
 
 
@@ -58,8 +61,9 @@ def test_drift_is_half_the_summed_change_of_shares(report):
 
 
 def test_the_rollup_adds_up_over_products_and_periods(report):
-    history = opened("03-03", 2) + opened("03-04", kpi_violado="SIM") + opened("04-01", produto=None)
-    rollup = report("dashboard_kpi_rollup", history + opened("04-01", entrou_kpi="NAO"))
+    march = opened("03-03", 2) + opened("03-04", kpi_violado="SIM")
+    april = opened("04-01", produto=None) + opened("04-01", entrou_kpi="NAO")
+    rollup = report("dashboard_kpi_rollup", march + april)
     mail, other = (3, 1, 1 / 3), (1, 0, 0.0)
     first = [("Mail", *mail, 1.0), (None, *mail, 1.0)]
     second = [("NAO_CLASSIFICADO", *other, 1.0), (None, *other, 1.0)]
@@ -78,7 +82,8 @@ def test_the_rollup_adds_up_over_products_and_periods(report):
 def test_handovers_follow_the_order_of_landing(report):
     def passed_through(number: str, teams: str) -> list:
         return [
-            incident(number, grupo_designado=team, source_file=str(at), landed_at=datetime(2025, at, 1))
+            incident(number, grupo_designado=team, source_file=str(at))
+            | {"landed_at": datetime(2025, at, 1)}
             for at, team in enumerate(teams, start=4)
         ]
 
