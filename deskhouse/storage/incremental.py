@@ -103,12 +103,14 @@ class IncrementalTable:
             self._commit(version, contents, batch)
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Add rows to a table without keys."""
+        """Add rows to a small table without keys. Its folders are folded like merged changes."""
         if self._keys:
             raise ValueError(f"{self._folder} has keys: merge into it instead")
         version, before = self._latest()
         if not before.base:
             self.replace(rows, batch)
+        elif len(before.base) > self._compact_after:
+            self.replace(self.read().union(self._conform(before, rows)), batch)
         elif not self.holds(batch):
             added = self._write(self._conform(before, rows))
             self._commit(version, replace(before, base=[*before.base, added]), batch)

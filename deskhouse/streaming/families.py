@@ -14,6 +14,7 @@ from deskhouse.streaming.job import TableJob
 
 _PARENT = "parent_numero"
 _SEEN = f"numero string, {_PARENT} string, opened timestamp"
+_MATCH = f"numero string, {_PARENT} string, delay bigint"
 
 
 @dataclass(frozen=True)
@@ -55,10 +56,10 @@ class ParentChildMatcher(TableJob):
         delays = with_time_since(
             children, parents, _PARENT, "opened", self.max_delay_seconds, "delay"
         )
-        self.table("matches").append(delays.drop("opened"), batch)
+        self.history(_MATCH, "matches").append(delays.drop("opened"), F.lit(0), batch)
 
     def result(self) -> DataFrame:
-        found = self.table("matches").read().withColumnRenamed("numero", "child_numero")
+        found = self.history(_MATCH, "matches").read().withColumnRenamed("numero", "child_numero")
         return found.groupBy("child_numero", _PARENT).agg(F.min("delay").alias("delay_seconds"))
 
 

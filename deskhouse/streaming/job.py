@@ -77,8 +77,8 @@ class TableJob(LiveJob):
     def table(self, name: str, keys: Sequence[str] = ()) -> IncrementalTable:
         return IncrementalTable(self.layer, files.join(self.name, self.feed, name), keys)
 
-    def history(self, columns: str) -> History:
-        folder = self.layer.folder(self.name, self.feed, "history")
+    def history(self, columns: str, name: str = "history") -> History:
+        folder = self.layer.folder(self.name, self.feed, name)
         return History(self.layer.spark, folder, columns, self.period_days)
 
 

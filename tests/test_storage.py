@@ -137,6 +137,14 @@ def test_a_batch_is_stored_once(spark, layer):
     assert_rows(stored.read(), [(0, "a"), (1, "a")])
 
 
+def test_appends_do_not_pile_up_folders(spark, layer):
+    stored = IncrementalTable(layer, "things", compact_after=1)
+    for batch in (0, 1, 2, 2, 3):
+        stored.append(table(spark, PAIRS, [(batch, "a")]), batch)
+    assert_rows(stored.read(), [(batch, "a") for batch in range(4)])
+    assert len({path.parent for path in paths_of(stored.read())}) == 2
+
+
 def test_a_merge_that_stops_midway_leaves_the_table_readable(spark, layer):
     stored = IncrementalTable(layer, "things", ["key"])
     stored.replace(table(spark, PAIRS, [(1, "a")]))
