@@ -1,6 +1,11 @@
 """From a raw corpus to token ids: quality rules, two kinds of dedup, decontamination, encoding.
 
 Each stage takes a session, the documents that the stage before it kept, and the corpus folder.
+
+Any stage can also run by itself. A null or empty text fails the quality rules, passes the three
+stages after them and gets no ids. Null ids sort last, and ties go to the lesser text hash. Repeated
+rows share each verdict, until near dedup keeps one of them. Texts of any length are read whole,
+other columns pass through under any name but those that encoding adds, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession

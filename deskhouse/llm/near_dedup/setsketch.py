@@ -45,7 +45,7 @@ class SetSketch:
         owners = np.repeat(np.arange(len(sets)), [len(elements) for elements in sets])
         clocks, thrown = np.zeros(len(seeds)), 0
         while len(seeds):
-            # The few elements of a small set need many points each, so rounds grow.
+            # The few elements of a small set need many points each, so each pass throws more.
             numbers = np.arange(thrown, thrown + 1 + thrown // 3, dtype=np.uint64)
             draws = mix(seeds + ((numbers + np.uint64(1)) * GOLDEN_STEP)[:, None])
             times = -np.log(((draws >> np.uint64(24)) + 0.5) / 2**40)

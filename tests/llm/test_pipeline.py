@@ -9,7 +9,7 @@ from deskhouse.concurrency import map_concurrently
 from deskhouse.llm import queries
 from deskhouse.llm.tables import store
 from deskhouse.sources.archive import read_table
-from tests.comparison import records_of
+from tests.comparison import assert_rows, records_of
 from tests.llm.corpus import edited, odd_docs, prose, with_working_names, words, write_corpus
 
 QUERIES = [
@@ -52,6 +52,13 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     assert docs.count() == 3 + 5
 
 
+def test_line_dedup_passes_on_the_odd_rows_that_it_does_not_cut(spark, tmp_path):
+    folder = write_corpus(tmp_path, documents=odd_docs())
+    kept = corpus_pipeline.dedup_lines(spark, read_table(spark, folder, "documents"), folder)
+    later_copy = None, prose(60, "twice")
+    assert_rows(kept, [(*doc, None, None, None) for doc in odd_docs() if doc != later_copy])
+
+
 def test_an_empty_corpus_gives_empty_results(spark, tmp_path):
     folder, runs = write_corpus(tmp_path), [corpus_pipeline.run, *QUERIES]
     assert map_concurrently(spark, lambda run: run(spark, folder).collect(), runs) == [[]] * 11
