@@ -22,7 +22,7 @@ from deskhouse.llm.arrays import (
     merge_spans,
     span,
 )
-from deskhouse.llm.tables import document_key, packed, store
+from deskhouse.llm.tables import document_key, join_by_document, packed, store
 from deskhouse.operators.joins import lookup
 
 WINDOW_WORDS = 10
@@ -75,7 +75,7 @@ def find_contamination(
     """
     sizes, hits = _search(docs, benchmark, window)
     spans = F.coalesce("spans", F.array())
-    return sizes.join(hits, "doc", "left").select(
+    return join_by_document(sizes, hits, "left").select(
         "doc.doc_id",
         "n_words",
         covered_length(spans).alias("n_hit"),
@@ -89,7 +89,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows, with all their columns, in which `find_contamination` hits no word."""
     _, hits = _search(docs, benchmark, window)
-    return packed(docs).join(hits, "doc", "left_anti").select("row.*")
+    return join_by_document(packed(docs), hits, "left_anti").select("row.*")
 
 
 def _search(docs: DataFrame, benchmark: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
@@ -188,5 +188,5 @@ def _extend(docs: DataFrame, seeds: DataFrame) -> DataFrame:
 
         return F.transform("windows", one)
 
-    texts = docs.select(document_key(), "text").join(suspects, "doc")
+    texts = join_by_document(docs.select(document_key(), "text"), suspects)
     return texts.select("doc", F.inline(let(_words(F.col("text")), read_out)))
