@@ -127,7 +127,8 @@ def _passages(benchmark: DataFrame, window: int) -> DataFrame:
         count = F.when(F.size(words) > 0, F.greatest(F.size(words) - window + 1, F.lit(1)))
         return F.transform(indices(count), lambda start: between(words, start, start + window))
 
-    each = benchmark.select("item_id", F.explode(let(_words(F.col("text")), windows)).alias("words"))
+    listed = let(_words(F.col("text")), windows)
+    each = benchmark.select("item_id", F.explode(listed).alias("words"))
     return each.select(
         F.col("item_id").cast("string"),
         F.concat_ws(" ", "words").alias("passage"),
