@@ -45,6 +45,8 @@ def add_columns(
                 for field, values in zip(arrow_fields, kernel(block.column(0)), strict=True):
                     result = result.append_column(field, pa.array(values, field.type))
                 yield result
+            # Workers outlive their tasks, and would keep what Arrow has freed through later stages.
+            pa.default_memory_pool().release_unused()
 
     extended = numbered.mapInArrow(run, StructType([*numbered.schema[1:], *new]))
     return extended.toDF(*carried.columns[1:], *new.names)

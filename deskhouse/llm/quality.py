@@ -61,6 +61,8 @@ _SCRIPTS = "Latin Cyrillic Greek Arabic Hebrew Devanagari Han Hiragana Katakana
 # A text of n tokens cannot show much more than log2(n) bits, and is held to this share of that.
 _SHORT_TEXT_ENTROPY_SHARE = 0.7
 
+# Measuring takes some fifteen times the memory of the texts.
+_BLOCK_BYTES = 4 * 1024 * 1024
 _MEASURED = """n_words bigint, n_repeat_words bigint, script string, fertility array<struct<
     n_tokens bigint, chars_per_token double, fallback_share double, entropy_bits double>>"""
 
@@ -98,6 +100,7 @@ def _judged(
         _MEASURED,
         lambda: _open_meter(vocabularies, fallback_ids),
         carry=[F.struct("*").alias("row")],
+        block_bytes=_BLOCK_BYTES,
     )
     language = F.col("row.lang").cast("string") if "lang" in docs.columns else F.lit("")
     is_short = F.col("n_words") < MIN_WORDS
