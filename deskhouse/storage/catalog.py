@@ -1,6 +1,7 @@
 """Lakehouse layers as catalog schemas, in managed or external storage."""
 
 import json
+import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
@@ -23,6 +24,9 @@ SESSION_CATALOG = "spark_catalog"
 EDITION = "edition"
 GENERATION = "generation"
 
+# The name of a table that has stepped aside tells for which draft, and what it was called.
+_RETIRED = re.compile(r"retired_(?P<draft>draft_[0-9a-f]{32})_(?P<table>.+)")
+
 
 @dataclass(frozen=True)
 class Storage:
@@ -73,12 +77,13 @@ class Layer:
         return f"{self.schema_name}.{quoted(table)}"
 
     def create(self) -> "Layer":
-        """Create the schema unless it exists."""
+        """Create the schema unless it exists, and undo a `replace` whose process died midway."""
         statement = f"CREATE SCHEMA IF NOT EXISTS {self.schema_name}"
         if self.storage.mode == EXTERNAL:
             self.spark.sql(f"{statement} LOCATION :folder", {"folder": self.folder()})
         else:
             self.spark.sql(statement)
+        self._reinstate_retired()
         return self
 
     def folder(self, *names: str) -> str:
@@ -180,7 +185,7 @@ class Layer:
 
     def _take_over(self, table: str, draft: str) -> None:
         """Give a draft the table's name. The earlier table goes last, and returns on a failure."""
-        retired = f"retired_{uuid.uuid4().hex}"
+        retired = f"retired_{draft}_{table}"
         moves = [(table, retired), (draft, table)] if self.has(table) else [(draft, table)]
         with ExitStack() as undo:
             for old, new in moves:
@@ -191,6 +196,15 @@ class Layer:
             undo.pop_all()
         self.withdraw(retired)
 
+    def _reinstate_retired(self) -> None:
+        """Give its name back to each table that stepped aside for a draft that never took it."""
+        listed = self.spark.sql(f"SHOW TABLES IN {self.schema_name}").collect()
+        names = {row.tableName for row in listed if not row.isTemporary}
+        for retired in filter(None, map(_RETIRED.fullmatch, names)):
+            if retired["draft"] in names and retired["table"] not in names:
+                self._rename(retired.string, retired["table"])
+                self._find_partitions(retired["table"])
+
     def _rename(self, table: str, to: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.qualified(table)} RENAME TO {quoted(to)}")
 

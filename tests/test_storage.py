@@ -85,6 +85,35 @@ def test_a_table_survives_the_failure_of_each_statement(spark, any_layer, monkey
     assert doomed > 4 and rows_of(layer.read("things")) == [(doomed, 1)]
 
 
+@pytest.mark.parametrize("by_day", [False, True])
+def test_the_next_run_finds_a_table_whose_process_died(spark, any_layer, monkeypatch, by_day):
+    layer = replace(any_layer, storage=replace(any_layer.storage, partition_by_day=by_day))
+    run = spark.sql
+
+    def replace_and_die(value: str, after_renames: int) -> None:
+        statements = []
+
+        def until_dead(statement, *arguments):
+            if sum("RENAME" in earlier for earlier in statements) == after_renames:
+                raise ConnectionError(statement)
+            statements.append(statement)
+            return run(statement, *arguments)
+
+        rows = table(spark, f"{value}_value string, day int", [(value, 1)])
+        with monkeypatch.context() as patched, pytest.raises(ConnectionError):
+            patched.setattr(spark, "sql", until_dead)
+            layer.replace("things", rows, day="day")
+
+    layer.replace("things", table(spark, "value string, day int", [("first", 1)]), day="day")
+    replace_and_die("second", after_renames=1)
+    assert not layer.has("things")
+    assert_rows(layer.create().read("things"), [("first", 1)])
+
+    replace_and_die("third", after_renames=2)
+    layer.withdraw("things")
+    assert not layer.create().has("things")
+
+
 def test_partitioning_by_day_can_be_switched_on_and_off(spark, any_layer):
     partitioned = replace(any_layer, storage=replace(any_layer.storage, partition_by_day=True))
     for edition, each in enumerate([any_layer, partitioned, partitioned, any_layer]):
