@@ -4,6 +4,9 @@ Winnowing (Schleimer, Wilkerson and Aiken, 2003) hashes every k-gram of words an
 hash of each w neighbours. Two texts that share w + k - 1 words then share a fingerprint for
 certain. Only fingerprints are joined; each hit is extended to the full windows around it, which are
 compared word for word and merged into spans. So nothing is missed and no hash is trusted.
+
+A Bloom filter of the benchmark stops nearly all other fingerprints before they are stored or
+shuffled, so a benchmark too large to broadcast costs little more than a small one.
 """
 
 import string
@@ -22,8 +25,14 @@ from deskhouse.llm.arrays import (
     merge_spans,
     span,
 )
-from deskhouse.llm.tables import document_key, join_by_document, packed, store
-from deskhouse.operators.joins import lookup
+from deskhouse.llm.tables import (
+    document_key,
+    join_by_document,
+    packed,
+    salted_join,
+    screened,
+    store,
+)
 
 WINDOW_WORDS = 10
 
@@ -101,8 +110,10 @@ def _search(docs: DataFrame, benchmark: DataFrame, window: int) -> tuple[DataFra
     lengths = sorted(row.length for row in passages.select("length").distinct().collect())
     schemes = [Winnowing(length) for length in lengths or [window]]
 
-    probed = store(_probe(docs, store(_test_fingerprints(passages, schemes)), schemes))
-    confirmed = lookup(_extend(docs, probed.where("is_seed")), passages, "passage", "inner")
+    wanted = store(_test_fingerprints(passages, schemes))
+    probed = store(_probe(docs, wanted, schemes))
+    seeds = salted_join(probed.where("fingerprint IS NOT NULL"), wanted, "fingerprint", "doc")
+    confirmed = salted_join(_extend(docs, seeds), passages, "passage", "doc")
     found = confirmed.groupBy("doc").agg(
         F.collect_set("span").alias("spans"),
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
@@ -139,12 +150,11 @@ def _passages(benchmark: DataFrame, window: int) -> DataFrame:
 def _test_fingerprints(passages: DataFrame, schemes: Sequence[Winnowing]) -> DataFrame:
     hashes = _hashed(F.split("passage", " "))
     choices = [F.when(F.col("length") == s.length, s.fingerprints(hashes)[0]) for s in schemes]
-    fingerprints = passages.select(F.coalesce(*choices).alias("fingerprint")).distinct()
-    return fingerprints.withColumn("is_seed", F.lit(True))
+    return passages.select(F.coalesce(*choices).alias("fingerprint")).distinct()
 
 
 def _probe(docs: DataFrame, wanted: DataFrame, schemes: Sequence[Winnowing]) -> DataFrame:
-    """The fingerprints that the benchmark has too, and one row per document that ``opens_row``.
+    """The fingerprints that the benchmark may have, and one row per document that ``opens_row``.
 
     A fingerprint stands for the windows from its ``start`` on, at most ``reach`` of them.
     """
@@ -163,14 +173,15 @@ def _probe(docs: DataFrame, wanted: DataFrame, schemes: Sequence[Winnowing]) ->
         )
 
     opens_row = (F.col("length") == schemes[0].length) & (F.coalesce("start", F.lit(0)) == 0)
+    is_needed = F.col("fingerprint").isNotNull() | F.col("opens_row")
     chosen = (
         docs.select(document_key(), F.inline(let(_hashed(_words(F.col("text"))), by_scheme)))
         .select("*", F.posexplode_outer("fingerprints").alias("start", "fingerprint"))
         .withColumn("opens_row", opens_row)
-        .where(F.col("fingerprint").isNotNull() | F.col("opens_row"))
+        .where(is_needed)
         .drop("fingerprints")
     )
-    return lookup(chosen, wanted, "fingerprint").where("is_seed OR opens_row").drop("fingerprint")
+    return screened(chosen, wanted, "fingerprint").where(is_needed)
 
 
 def _extend(docs: DataFrame, seeds: DataFrame) -> DataFrame:

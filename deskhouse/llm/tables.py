@@ -1,5 +1,7 @@
 """Identify documents, store intermediate tables and join against them despite hot keys."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,10 @@ _HOT_KEYS = 10_000
 _ROWS_PER_SALT = 256
 _MAX_SALTS = 65_536
 
+# With ten million keys in it, a Bloom filter of this shape lets through 5 percent of the others.
+_BLOOM_WORDS = 2**20
+_BLOOM_BITS_PER_KEY = 3
+
 
 def document_key() -> Column:
     """``doc``, which tells documents apart even where ``doc_id`` is null or used twice.
@@ -84,6 +90,28 @@ def salted_join(
     return dealt.join(repeated, [key, "_salt"], how).drop("_salt")
 
 
+def screened(rows: DataFrame, table: DataFrame, key: str, words: int = _BLOOM_WORDS) -> DataFrame:
+    """The rows, unshuffled, with the key made null for most of those that the table doesn't hold.
+
+    A key that it holds always stays. What is broadcast is a Bloom filter of at most ``words`` rows
+    of 64 bits, however large the table is.
+    """
+    digest = F.xxhash64(key)
+
+    def bit(number: int) -> Column:
+        place = F.shiftright(digest, 58 - 6 * number).bitwiseAND(63).cast("int")
+        return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+
+    word = F.pmod(digest, words)
+    bits = reduce(lambda some, one: some.bitwiseOR(one), map(bit, range(_BLOOM_BITS_PER_KEY)))
+    bloom = table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return (
+        rows.join(F.broadcast(bloom), word == F.col("_word"), "left")
+        .withColumn(key, F.when(bits.bitwiseAND(F.bitwise_not("_bits")) == 0, F.col(key)))
+        .drop("_word", "_bits")
+    )
+
+
 def _source_bytes(rows: DataFrame) -> int:
     """The size of the tables that the rows are made from, each once. Unknown sizes are huge."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from deskhouse.llm.arrays import fold_preceding, fold_windows, merge_spans
 from deskhouse.llm.matches import find_all
-from deskhouse.llm.tables import salted_join, store
+from deskhouse.llm.tables import salted_join, screened, store
 from tests.builders import table
 from tests.comparison import rows_of
 
@@ -50,3 +50,12 @@ def test_a_hot_key_is_joined_by_all_tasks(spark, as_if_large):
     assert sorted(row.id for row in found) == list(range(9000))
     assert all(row.square == (row.key**2 if row.key < 2000 else None) for row in found)
     assert len({row.task for row in found if row.key == 0}) == 4
+
+
+def test_screening_keeps_every_held_key_and_few_others(spark, as_if_large):
+    held = spark.range(0, 100_000, 10).toDF("key")
+    rows = spark.range(-1, 100_000).select("id", F.nullif("id", F.lit(-1)).alias("key"))
+    found = rows_of(screened(rows, held, "key", words=1024))
+    passed = {key for _, key in found if key is not None}
+    assert len(found) == 100_001 and all(key in (at, None) for at, key in found)
+    assert passed >= set(range(0, 100_000, 10)) and len(passed) - 10_000 < 0.07 * 90_000

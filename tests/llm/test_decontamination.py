@@ -1,11 +1,13 @@
 """Winnowing finds every shared window that comparing all windows would find."""
 
 import random
+from functools import partial
 
 from pyspark.sql import functions as F
 
-from deskhouse.llm import queries
+from deskhouse.llm import decontamination, queries
 from deskhouse.llm.decontamination import Winnowing, drop_contaminated, find_contamination
+from deskhouse.llm.tables import screened
 from tests.builders import table
 from tests.comparison import assert_rows
 from tests.llm import brute_force
@@ -43,6 +45,17 @@ def test_odd_rows_short_items_and_texts_full_of_ties(spark, tmp_path, as_if_larg
     assert_rows(queries.benchmark_contamination(spark, folder), expected)
 
 
+def test_a_hot_passage_and_a_full_bloom_filter(spark, tmp_path, monkeypatch, as_if_large):
+    monkeypatch.setattr(decontamination, "screened", partial(screened, words=1))
+    items = [(at, prose(30, f"item {at}")) for at in range(40)]
+    quoted = " ".join(items[0][1].split()[5:17])
+    docs = [(at, f"{prose(15, at)} {quoted * (at % 3 == 0)}") for at in range(2400)]
+    folder = write_corpus(tmp_path, documents=docs, benchmark=items)
+    expected = brute_force.contamination(docs, items)
+    assert sum(row[-1] for row in expected) == 800
+    assert_rows(queries.benchmark_contamination(spark, folder), expected)
+
+
 def test_hits_are_extended_to_the_whole_shared_passage(spark):
     item = words(30, "item")
     docs = [(1, " ".join(["before", *item[3:28], "after"])), (2, " ".join(item[:9])), (3, None)]
