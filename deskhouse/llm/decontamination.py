@@ -36,8 +36,8 @@ from deskhouse.llm.tables import (
 
 WINDOW_WORDS = 10
 
-# Digits, lower-case letters and everything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# What parts words: all of ASCII but its letters and digits.
+_SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
 
 
 @dataclass(frozen=True)
@@ -123,8 +123,10 @@ def _search(docs: DataFrame, benchmark: DataFrame, window: int) -> tuple[DataFra
 
 
 def _words(text: Column) -> Column:
-    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(F.coalesce(lowered, F.lit("")), F.lit(_WORD), 0)
+    """Separators become spaces first, since splitting at one character is faster than a regex."""
+    spaces = " " * len(_SEPARATORS)
+    plain = F.translate(text, string.ascii_uppercase + _SEPARATORS, string.ascii_lowercase + spaces)
+    return F.array_remove(F.split(F.coalesce(plain, F.lit("")), " "), "")
 
 
 def _hashed(words: Column) -> Column:

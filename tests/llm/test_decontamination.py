@@ -56,6 +56,14 @@ def test_a_hot_passage_and_a_full_bloom_filter(spark, tmp_path, monkeypatch, as_
     assert_rows(queries.benchmark_contamination(spark, folder), expected)
 
 
+def test_only_ascii_punctuation_and_controls_part_words(spark, tmp_path):
+    docs = [(code, f"left{chr(code)}right") for code in [*range(256), 0x212A, 0x1F600]]
+    items = [(1, "left right"), (2, "leftkright")]
+    folder = write_corpus(tmp_path, documents=docs, benchmark=items)
+    expected = brute_force.contamination(docs, items)
+    assert_rows(queries.benchmark_contamination(spark, folder), expected)
+
+
 def test_hits_are_extended_to_the_whole_shared_passage(spark):
     item = words(30, "item")
     docs = [(1, " ".join(["before", *item[3:28], "after"])), (2, " ".join(item[:9])), (3, None)]
