@@ -1,7 +1,8 @@
 """Run independent Spark actions side by side, so that small ones don't leave the cluster idle."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from math import ceil
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -26,6 +27,15 @@ def map_concurrently(
     return [future.result() for future in futures]
 
 
+def map_slices(
+    spark: SparkSession, action: Callable[[Sequence[Item]], Result], items: Sequence[Item]
+) -> list[Result]:
+    """`map_concurrently` with one slice per thread, for items too cheap to hand over singly."""
+    size = max(1, ceil(len(items) / MAX_CONCURRENT_ACTIONS))
+    slices = [items[start : start + size] for start in range(0, len(items), size)]
+    return map_concurrently(spark, action, slices)
+
+
 def run_concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """`map_concurrently` for different actions."""
     return map_concurrently(spark, lambda action: action(), actions)

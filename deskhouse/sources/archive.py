@@ -1,21 +1,31 @@
 """Read the archive: a folder of past deliveries as Parquet tables named ``<table>.parquet``."""
 
-from collections.abc import Iterable
-
+import uuid
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
+from pathlib import Path
+from urllib.parse import unquote
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
 
+from deskhouse.concurrency import map_slices
 from deskhouse.domain import KNOWN_HEADERS, SOURCE_COLUMNS
 from deskhouse.operators.frames import core_count, union_all
 from deskhouse.sources.landing import text_schema
 from deskhouse.storage import files
+from deskhouse.storage.listing import list_files
 from deskhouse.streaming.runner import file_stream
 
 # Between deliveries that landed together, the update wins over the history's extract of that name.
 ARCHIVE_TIE_BREAK = ("source_file", "is_update")
 
 _SHELVES_PER_CORE = 5
+# How Spark's writer names a null in a path.
+_NO_ID = "__HIVE_DEFAULT_PARTITION__"
 
 
 def delivery_schema(source_columns: Iterable[str] = SOURCE_COLUMNS) -> StructType:
@@ -61,17 +71,54 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(StructType(fields)).parquet(path)
 
 
-def restore_text_files(archived: DataFrame, folder: str) -> None:
-    """Write the ``content`` of each archived ``file_id`` as a file of its own, in a new folder."""
+def restore_files(archived: DataFrame, folder: str, extension: str) -> None:
+    """Write a file per archived ``file_id``, a number or a hex digest, into a new shared folder.
+
+    It holds the id's ``content``, text or bytes, with a line feed after that of each row.
+    """
     # Spark lists a folder with one task per subfolder. Shelves keep that to a few tasks per core.
-    shelves = _SHELVES_PER_CORE * core_count(archived.sparkSession)
-    shelved = archived.select(F.pmod("file_id", shelves).alias("shelf"), "file_id", "content")
-    shelved.repartition(shelves, "shelf").write.partitionBy("shelf", "file_id").text(folder)
+    spark = archived.sparkSession
+    shelves = _SHELVES_PER_CORE * core_count(spark)
+    shelved = archived.select(
+        F.pmod(F.xxhash64("file_id"), shelves).alias("shelf"),
+        F.coalesce(F.col("file_id").cast("string"), F.lit(_NO_ID)).alias("file_id"),
+        F.coalesce(F.col("content").cast("binary"), F.lit(b"")).alias("content"),
+    ).repartition("shelf")
+    if mounted := files.mounted_path(spark, folder):
+        _write_to_mount(shelved, Path(mounted), extension)
+    else:
+        texts = shelved.withColumn("content", F.col("content").cast("string"))
+        texts.write.partitionBy("shelf", "file_id").text(folder)
+        written = [unquote(uri) for uri in list_files(spark, folder)]
+        map_slices(spark, lambda names: files.add_extension(spark, names, extension), written)
 
 
 def restored_file_id(path: str) -> Column:
-    """The ``file_id``, as text, of a file that `restore_text_files` wrote."""
-    return F.regexp_extract(path, r"/file_id=([^/]+)/[^/]+$", 1)
+    """The ``file_id``, as text, of a file that `restore_files` wrote."""
+    return F.regexp_extract(path, r"/file_id=([^/.]+)[/.][^/]+$", 1)
+
+
+def _write_to_mount(shelved: DataFrame, folder: Path, extension: str) -> None:
+    """Let the tasks write and name the files themselves.
+
+    On a mounted file system, Spark's writer spends a folder, a checksum file and up to three
+    ``chmod`` processes on each file, and leaves it to the driver to correct the extension.
+    """
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A file appears whole, so a repeated task only replaces it.
+        draft_name = f"_draft-{uuid.uuid4().hex}"
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for (shelf, file_id), parts in groupby(rows, itemgetter("shelf", "file_id")):
+            draft = folder / f"shelf={shelf}" / draft_name
+            draft.parent.mkdir(exist_ok=True)
+            with draft.open("wb") as file:
+                file.writelines(part["content"] + b"\n" for part in parts)
+            draft.replace(draft.with_name(f"file_id={file_id}.{extension}"))
+        return iter(())
+
+    folder.mkdir(parents=True)
+    shelved.sortWithinPartitions("shelf", "file_id").mapInArrow(write, "file_id string").count()
 
 
 def _path(data_dir: str, table: str) -> str:

@@ -2,13 +2,15 @@
 
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import partial
+from itertools import chain
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskhouse.concurrency import map_concurrently
+from deskhouse.concurrency import map_slices
 from deskhouse.domain import KNOWN_HEADERS, REQUIRED_HEADERS
 from deskhouse.functions.formatting import as_text
 from deskhouse.functions.rows import named, quoted
@@ -23,9 +25,9 @@ def screen_parquet_files(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
 
     The files that share a schema are read in one scan, with their values turned into text.
     """
-    layouts = map_concurrently(spark, lambda uri: files.parquet_layout(spark, unquote(uri)), uris)
+    layouts = map_slices(spark, partial(files.parquet_layouts, spark), list(map(unquote, uris)))
     alike = defaultdict(list)
-    for layout, uri in zip(layouts, uris, strict=True):
+    for layout, uri in zip(chain(*layouts), uris, strict=True):
         alike[layout].append(uri)
     damaged = refused_files(spark, alike.pop(None, []), "damaged Parquet file")
     return union_all([damaged, *[_screen_alike(spark, group) for group in alike.values()]])

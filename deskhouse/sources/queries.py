@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from deskhouse.domain import KNOWN_HEADERS, SOURCE_COLUMNS
 from deskhouse.operators.frames import spread, union_all
-from deskhouse.sources.archive import read_table, restore_text_files, restored_file_id
+from deskhouse.sources.archive import read_table, restore_files, restored_file_id
 from deskhouse.sources.csv_extracts import check_csv_shapes, screen_csv
 from deskhouse.sources.csv_files import screen_csv_files
 from deskhouse.sources.json_extracts import screen_json
 from deskhouse.sources.landing import REASON, LandingZone, with_short_names
 from deskhouse.sources.workbooks import screen_workbooks
-from deskhouse.storage.listing import list_files
+from deskhouse.storage.listing import list_files, many_small_files
 from deskhouse.storage.scratch import scratch_folder
 
 
@@ -35,9 +35,10 @@ def landing_convert_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_csv_multiline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sound records of all acceptable CSV extracts, read as files from an upload folder."""
     zone = _trial_zone(spark)
-    restore_text_files(read_table(spark, data_dir, "incident_csv_files"), zone.uploads_folder)
-    screened = screen_csv_files(spark, list_files(spark, zone.uploads_folder))
-    zone.receive(screened.withColumn("file_id", restored_file_id("source_file")))
+    restore_files(read_table(spark, data_dir, "incident_csv_files"), zone.uploads_folder, "csv")
+    with many_small_files(spark):
+        screened = screen_csv_files(spark, list_files(spark, zone.uploads_folder))
+        zone.receive(screened.withColumn("file_id", restored_file_id("source_file")))
     return with_short_names(zone.read()).select(F.col("file_id").cast("bigint"), *KNOWN_HEADERS)
 
 

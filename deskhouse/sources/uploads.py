@@ -21,7 +21,7 @@ from deskhouse.sources.landing import LandingZone, refused_files
 from deskhouse.sources.parquet_files import screen_parquet_files
 from deskhouse.sources.workbooks import screen_workbook_files
 from deskhouse.storage import files
-from deskhouse.storage.listing import file_table, list_files
+from deskhouse.storage.listing import few_listing_tasks, file_table, list_files, many_small_files
 from deskhouse.storage.scratch import scratch_scope
 
 READERS = {
@@ -69,4 +69,6 @@ def _land_batch(zone: LandingZone, batch: str, uris: Sequence[str]) -> None:
                 screened = READERS.get(name, _refuse_other)(zone.spark, by_format[name])
                 zone.receive(screened.withColumn("landed_at", F.current_timestamp()), delivery)
 
-    map_concurrently(zone.spark, land, by_format)
+    # Set around the threads, or the first reader to finish would take the settings from the others.
+    with many_small_files(zone.spark), few_listing_tasks(zone.spark):
+        map_concurrently(zone.spark, land, by_format)

@@ -77,16 +77,44 @@ def matches(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in filesystem.globStatus(path) or ()]
 
 
-def parquet_layout(spark: SparkSession, file: str) -> str | None:
-    """The schema in a file's footer, as text; None if it is no Parquet file. Starts no job."""
-    reader = _java_class(spark, "org.apache.parquet.hadoop.ParquetFileReader")
-    try:
-        footer = reader.readFooter(spark._jsc.hadoopConfiguration(), _resolve(spark, file)[1])
-    except Py4JJavaError as error:
-        if re.search("not a Parquet file|corrupted file|can not read class", str(error)):
-            return None
-        raise
-    return footer.getFileMetaData().getSchema().toString()
+def mounted_path(spark: SparkSession, location: str) -> str | None:
+    """The path under which the operating system knows the location; None if only Hadoop does."""
+    filesystem, path = _resolve(spark, location)
+    uri = filesystem.makeQualified(path).toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None
+
+
+def add_extension(spark: SparkSession, names: Iterable[str], extension: str) -> None:
+    """Make the name of each file end in the extension."""
+    path, configuration = _paths(spark)
+    for name in names:
+        old = path(name)
+        if not old.getFileSystem(configuration).rename(old, old.suffix(f".{extension}")):
+            raise OSError(f"cannot rename {name}")
+
+
+def parquet_layouts(spark: SparkSession, names: Iterable[str]) -> list[str | None]:
+    """The schema in each file's footer, as text; None if it is no Parquet file. Starts no job."""
+    read_footer = _java_class(spark, "org.apache.parquet.hadoop.ParquetFileReader").readFooter
+    path, configuration = _paths(spark)
+
+    def layout(name: str) -> str | None:
+        try:
+            footer = read_footer(configuration, path(name))
+        except Py4JJavaError as error:
+            if re.search("not a Parquet file|corrupted file|can not read class", str(error)):
+                return None
+            raise
+        return footer.getFileMetaData().getSchema().toString()
+
+    return [layout(name) for name in names]
+
+
+def input_uris(rows: DataFrame) -> list[str]:
+    """The files that the rows come from, fetched from the JVM in one call instead of one each."""
+    uris = _java_class(rows.sparkSession, "scala.Predef").genericWrapArray(_input_files(rows))
+    text = uris.mkString("\n")
+    return text.split("\n") if text else []
 
 
 def input_count(rows: DataFrame) -> int:
@@ -148,8 +176,14 @@ def _input_files(rows: DataFrame) -> Sequence[str]:
 
 
 def _resolve(spark: SparkSession, location: str | JavaObject) -> tuple[JavaObject, JavaObject]:
-    path = _java_class(spark, "org.apache.hadoop.fs.Path")(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+    path_of, configuration = _paths(spark)
+    path = path_of(location)
+    return path.getFileSystem(configuration), path
+
+
+def _paths(spark: SparkSession) -> tuple[Any, JavaObject]:
+    """Hadoop's class of paths, and the configuration that gives a path its file system."""
+    return _java_class(spark, "org.apache.hadoop.fs.Path"), spark._jsc.hadoopConfiguration()
 
 
 def _java_class(spark: SparkSession, name: str) -> Any:

@@ -11,6 +11,13 @@ from pyspark.sql import functions as F
 from deskhouse.session import defaults
 from deskhouse.storage import files
 
+_MANY_SMALL_FILES = {
+    # By default a file weighs 4 MB more than it has, so that a task gets only a handful.
+    "spark.sql.files.openCostInBytes": "64k",
+    # By default cached rows keep all their shuffle partitions, and each becomes a tiny file.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
 
 def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
     """Inside, Spark lists a reader's paths with one task per core instead of one per path."""
@@ -18,13 +25,18 @@ def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
     return defaults(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
 
 
+def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside, the number of tasks follows the size of the files rather than their number."""
+    return defaults(spark, _MANY_SMALL_FILES)
+
+
 def list_files(spark: SparkSession, folder: str) -> list[str]:
     """The files in and below a folder, empty ones too, but for names that Spark hides."""
     if not files.exists(spark, folder):
         return []
     with few_listing_tasks(spark):
-        found = spark.read.load(folder, "binaryFile", recursiveFileLookup=True).inputFiles()
-    return sorted(uri.replace(":///", ":/") for uri in found)
+        found = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    return sorted(uri.replace(":///", ":/") for uri in files.input_uris(found))
 
 
 def read_files(spark: SparkSession, uris: Sequence[str], format: str, **options: str) -> DataFrame:
