@@ -3,6 +3,7 @@
 A line break ends a record only outside quotes, which depends on everything before it. So the file
 is read as plain lines by many tasks and gathered into pieces, and each piece works out where it
 would end from either start. Following those two bits through the file shows where it can be cut.
+A file no larger than a piece needs no cutting, and is read in one go.
 """
 
 from collections.abc import Sequence
@@ -10,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from deskhouse.operators.frames import union_all
 from deskhouse.operators.joins import lookup
 from deskhouse.sources.csv_extracts import (
     cannot_close_quotes,
@@ -18,11 +20,12 @@ from deskhouse.sources.csv_extracts import (
     is_acceptable_header,
     screen_csv,
 )
-from deskhouse.storage.listing import file_table, read_files, source_file
+from deskhouse.storage.listing import empty_files, read_files, source_file
 from deskhouse.storage.scratch import materialize
 
 LINES_PER_PIECE = 1000
 
+_USUAL_LINE_BYTES = 256
 _BYTE_ORDER_MARK_BYTES = 3
 
 
@@ -30,6 +33,18 @@ def screen_csv_files(
     spark: SparkSession, uris: Sequence[str], lines_per_piece: int = LINES_PER_PIECE
 ) -> DataFrame:
     """`screen_csv` for files, each named by ``source_file``. How they are cut changes no row."""
+    found = read_files(spark, uris, "binaryFile")
+    is_small = found.metadataColumn("_metadata")["file_size"] <= lines_per_piece * _USUAL_LINE_BYTES
+    contents = [
+        found.where(is_small).select(source_file(found), F.col("content").cast("string")),
+        empty_files(found, uris).withColumn("content", F.lit("")),
+    ]
+    if large := [uri for [uri] in found.where(~is_small).select(source_file(found)).collect()]:
+        contents.append(_parts(spark, large, lines_per_piece))
+    return screen_csv(union_all(contents))
+
+
+def _parts(spark: SparkSession, uris: Sequence[str], lines_per_piece: int) -> DataFrame:
     pieces = materialize(_pieces(read_files(spark, uris, "text", lineSep="\n"), lines_per_piece))
     placed = lookup(pieces, materialize(_part_numbers(pieces)), ["source_file", "piece"], "inner")
     parts = (
@@ -37,8 +52,7 @@ def screen_csv_files(
         .groupBy("source_file", "part")
         .agg(_joined_text(order_by="piece"))
     )
-    empty = file_table(spark, uris).subtract(pieces.select("source_file"))
-    return screen_csv(_with_headers(parts).union(empty.withColumn("content", F.lit(""))))
+    return _with_headers(parts)
 
 
 def _pieces(lines: DataFrame, lines_per_piece: int) -> DataFrame:

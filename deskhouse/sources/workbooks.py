@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from deskhouse.operators.frames import spread
+from deskhouse.operators.frames import core_count, spread
 from deskhouse.sources import xlsx
 from deskhouse.sources.headers import header_fault, header_positions, pick_columns
 from deskhouse.sources.landing import IS_WHOLE_FILE, REASON, REFUSED_TEXT
-from deskhouse.storage.listing import file_table, read_files, source_file
+from deskhouse.storage.listing import empty_files, read_files, source_file
 
 # The sheet on which the ticketing system exports incidents.
 INCIDENT_SHEET = "Dataset Geral"
@@ -37,10 +37,11 @@ cloudpickle.register_pickle_by_value(xlsx)
 def screen_workbook_files(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
     """`screen_workbooks` for files, each named by ``source_file``."""
     found = read_files(spark, uris, "binaryFile")
-    workbooks = found.select(source_file(found), "content")
-    # Spark gives no row for a file without bytes, which has to be refused all the same.
-    empty = file_table(spark, uris).join(workbooks.drop("content"), "source_file", "left_anti")
-    return screen_workbooks(workbooks.union(empty.withColumn("content", F.lit(b""))))
+    empty = empty_files(found, uris).withColumn("content", F.lit(b""))
+    workbooks = found.select(source_file(found), "content").union(empty)
+    # Dealt out in turn, because a scan gives all the largest files to its first task.
+    tasks = max(1, min(len(uris), core_count(spark)))
+    return _screen(workbooks.repartition(tasks), INCIDENT_SHEET)
 
 
 def screen_workbooks(workbooks: DataFrame, sheet: str = INCIDENT_SHEET) -> DataFrame:
@@ -49,10 +50,13 @@ def screen_workbooks(workbooks: DataFrame, sheet: str = INCIDENT_SHEET) -> DataF
     A workbook that is damaged, lacks the sheet or has an unacceptable header gives a single refused
     row. The columns beside ``content`` are kept as lineage.
     """
+    return _screen(spread(workbooks, bytes_per_task=_WORTH_A_TASK_BYTES), sheet)
+
+
+def _screen(workbooks: DataFrame, sheet: str) -> DataFrame:
     lineage = [name for name in workbooks.columns if name != "content"]
     header = F.col("header")
-    shared_out = spread(workbooks, bytes_per_task=_WORTH_A_TASK_BYTES)
-    chunks = _decode(shared_out, sheet).withColumns(
+    chunks = _decode(workbooks, sheet).withColumns(
         {REASON: F.coalesce("fault", header_fault(header)), "positions": header_positions(header)}
     )
     is_accepted, is_opening_chunk = F.col(REASON).isNull(), F.col("rows").isNull()

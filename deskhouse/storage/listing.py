@@ -46,6 +46,12 @@ def read_files(spark: SparkSession, uris: Sequence[str], format: str, **options:
         return spark.read.load(paths, format, recursiveFileLookup=True, **options)
 
 
+def empty_files(found: DataFrame, uris: Sequence[str]) -> DataFrame:
+    """The ``source_file`` of each file without bytes, for which a binary reader gives no row."""
+    filled = found.select(source_file(found))
+    return file_table(found.sparkSession, uris).join(filled, "source_file", "left_anti")
+
+
 def source_file(rows: DataFrame) -> Column:
     """The file that a row was read from, as `list_files` names it."""
     uri = rows.metadataColumn("_metadata")["file_path"]

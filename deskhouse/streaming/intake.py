@@ -29,21 +29,23 @@ class Intake:
 
     def accounts(self) -> DataFrame:
         """Per upload's ``source_file``: what was refused of it, and what bronze holds of it."""
-        lengths = [F.length(quoted(header)) for header in REQUIRED_HEADERS.values()]
-        cells = F.array_compact(F.array(*lengths)).alias("cells")
+        cells = [F.col(quoted(header)) for header in REQUIRED_HEADERS.values()]
+        sizes = {
+            "cells": sum(cell.isNotNull().cast("int") for cell in cells),
+            "chars": sum(F.coalesce(F.length(cell), F.lit(0)).cast("bigint") for cell in cells),
+        }
         parts = [
             taken_uploads(self.zone).withColumn("is_upload", F.lit(True)),
             self.zone.read_refused().select("source_file", IS_WHOLE_FILE),
-            self._bronze().select("source_file", cells),
+            self._bronze().select("source_file", *named(sizes)),
         ]
-        chars = F.aggregate("cells", F.lit(0).cast("bigint"), lambda total, length: total + length)
         figures = union_all(parts).groupBy("source_file").agg(
             F.bool_or("is_upload").alias("is_upload"),
             (F.count_if(IS_WHOLE_FILE) > 0).alias("refused"),
             F.count_if(~F.col(IS_WHOLE_FILE)).alias("refused_records"),
             F.count("cells").alias("row_count"),
-            sum_or_zero(F.array_size("cells")).alias("filled_cells"),
-            sum_or_zero(chars).alias("total_chars"),
+            sum_or_zero("cells").alias("filled_cells"),
+            sum_or_zero("chars").alias("total_chars"),
         )
         return figures.where("is_upload").drop("is_upload")
 
