@@ -17,6 +17,10 @@ from deskhouse.storage import files
 BROADCAST_LIMIT_SETTING = "spark.deskhouse.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 8 * 1024 * 1024
 
+# A Bloom filter of this many 64-bit words lets few strangers through up to ten million keys.
+_FILTER_WORDS = 2**20
+_FILTER_BIT_SHIFTS = (32, 38, 44, 50)
+
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark for broadcast a stored table, or a selection from one, whose files fit the limit."""
@@ -29,6 +33,24 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "l
     return rows.join(broadcast_if_small(table), on, how)
 
 
+def mark_candidates(rows: DataFrame, table: DataFrame, key: str, name: str) -> DataFrame:
+    """Add a flag that is true wherever the key is in the table, and seldom elsewhere.
+
+    The rows are not shuffled at any size: only a Bloom filter of bounded size is broadcast. The
+    key must have the same type on both sides.
+    """
+    hashed, one = F.xxhash64(key), F.lit(1).cast("bigint")
+    word = F.pmod(hashed, _FILTER_WORDS)
+    positions = [F.shiftright(hashed, n).bitwiseAND(63).cast("int") for n in _FILTER_BIT_SHIFTS]
+    bits = F.lit(0)
+    for position in positions:
+        bits = bits.bitwiseOR(F.call_function("shiftleft", one, position))
+    words = table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    joined = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    is_candidate = F.bitwise_not("_bits").bitwiseAND(bits).eqNullSafe(0)
+    return joined.withColumn(name, is_candidate).drop("_word", "_bits")
+
+
 def matching(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key is in a stored table. Null matches null."""
     return null_safe_join(rows, broadcast_if_small(table.select(*keys)), keys, "left_semi")

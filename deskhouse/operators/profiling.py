@@ -165,9 +165,12 @@ def describe_repeats(rows: DataFrame, key: str, origin: str, content: Sequence[s
     return count_versions(lookup(digests, repeated, key, "inner"), key, origin, "_content")
 
 
-def count_versions(rows: DataFrame, key: str, origin: str, digest: str) -> DataFrame:
+def count_versions(
+    rows: DataFrame, key: str, origin: str, digest: str, copies: str | None = None
+) -> DataFrame:
+    """Rows, origins and contents per key. With ``copies``, each row stands for that many."""
     return rows.groupBy(key).agg(
-        F.count("*").alias("row_count"),
+        (F.sum(copies) if copies else F.count("*")).alias("row_count"),
         F.count_distinct(origin).alias("file_count"),
         F.count_distinct(digest).alias("version_count"),
     )

@@ -12,7 +12,7 @@ from deskhouse.concurrency import map_concurrently
 from deskhouse.config import LakehouseConfig
 from deskhouse.forecasting.features import forecast_examples
 from deskhouse.forecasting.publishing import publish_forecasts, train_and_save
-from deskhouse.operators.frames import union_all
+from deskhouse.operators.frames import core_count, union_all
 from deskhouse.plans.dimensions import CATEGORY, PRODUCT
 from deskhouse.plans.gold import GOLD_TABLES, build_gold, stored_dimensions
 from deskhouse.plans.inventory import inventory
@@ -28,6 +28,7 @@ from deskhouse.quality.audits import publish_audits
 from deskhouse.quality.findings import update_findings
 from deskhouse.quality.report import publish_exploration
 from deskhouse.reports.publishing import publish_reports
+from deskhouse.session import defaults
 from deskhouse.sources.landing import LandingZone
 from deskhouse.sources.uploads import land_uploads
 from deskhouse.storage.catalog import Layer
@@ -48,6 +49,9 @@ ALL_TASKS = (*CORE_TASKS, "audits", "reports", "forecast", "live")
 FORECAST_SERIES = {PRODUCT_SERIES_TABLE: PRODUCT, CATEGORY_SERIES_TABLE: CATEGORY}
 LIVE_JOBS = (LiveDailyFact, SpikeAlerts, AlertStorms, OverdueIncidents)
 
+# Spark aims at one task per core and often makes one more, which then runs alone.
+_SCAN_TASKS_PER_CORE = 3
+
 
 @dataclass(frozen=True)
 class RunReport:
@@ -109,11 +113,13 @@ class Lakehouse:
             "live": self.update_live_tables,
         }
         wanted = tuple(task for task in ALL_TASKS if task in tasks)
+        scan_tasks = _SCAN_TASKS_PER_CORE * core_count(self.spark)
+        even_scans = {"spark.sql.files.minPartitionNum": str(scan_tasks)}
         for position, task in enumerate(wanted):
             log.info("starting task %s", task)
             started = time.monotonic()
             try:
-                with scratch_scope(self.spark):
+                with scratch_scope(self.spark), defaults(self.spark, even_scans):
                     actions[task]()
             except Exception as error:
                 log.error("task %s failed: %s", task, error)

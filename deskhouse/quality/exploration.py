@@ -140,9 +140,10 @@ def rule_agreement() -> dict[str, Column]:
 def with_duration_check(typed: DataFrame) -> DataFrame:
     """A difference too large for 64 bits is still a mismatch, though it can only show as null."""
     finished = F.coalesce("dt_resolvido", "dt_encerrado")
-    gap = F.abs(F.col("duracao_segundos").cast("decimal(20,0)") - F.col("duracao_recalculada"))
+    stated, implied = F.col("duracao_segundos"), F.col("duracao_recalculada")
+    excess, shortfall = F.try_subtract(stated, implied), F.try_subtract(implied, stated)
+    gap = F.when(stated > implied, excess).otherwise(shortfall)
+    least, most = implied - DURATION_TOLERANCE_SECONDS, implied + DURATION_TOLERANCE_SECONDS
     return typed.withColumn(
         "duracao_recalculada", F.unix_seconds(finished) - F.unix_seconds("dt_aberto")
-    ).withColumns(
-        {"diff_segundos": gap.try_cast("bigint"), "is_mismatch": gap > DURATION_TOLERANCE_SECONDS}
-    )
+    ).withColumns({"diff_segundos": gap, "is_mismatch": ~stated.between(least, most)})

@@ -1,9 +1,11 @@
 """The whole exploration of bronze at once, in three scans.
 
-The first scan sums all small aggregates, the second counts values, and the third fetches the few
-rows that are listed one by one. Every table is derived from those three results.
+One scan counts values and one finds the extremes of the opening text. Only the last reads every
+column: it sums all small aggregates and keeps apart the few rows that are listed one by one. Every
+table is derived from those three results.
 """
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -12,16 +14,18 @@ from pyspark.sql import functions as F
 from deskhouse.concurrency import run_concurrently
 from deskhouse.domain import SOURCE_COLUMNS, STABLE_PERIOD, STANDARD_RULES, ServiceRules
 from deskhouse.functions.numbers import sum_or_zero
-from deskhouse.functions.rows import named, text_digest
+from deskhouse.functions.rows import named
 from deskhouse.functions.times import month_label
 from deskhouse.operators import profiling
-from deskhouse.operators.joins import lookup
+from deskhouse.operators.joins import lookup, mark_candidates
 from deskhouse.plans.silver import with_typed_columns
 from deskhouse.quality import exploration
 from deskhouse.quality.exploration import DIMENSION_CANDIDATES, FREQUENCY_COLUMNS, LAST_QUIET_MONTH
 from deskhouse.storage.catalog import Layer
 from deskhouse.storage.scratch import materialize
 
+_COPIES_AT_ONCE = 1000
+
 
 def exploration_table(name: str) -> str:
     return f"exploration_{name}"
@@ -38,49 +42,95 @@ def publish_exploration(
     def publish(tables: dict[str, DataFrame]) -> None:
         layer.replace_all({exploration_table(name): rows for name, rows in tables.items()})
 
+    def publish_totals(tallies: DataFrame) -> None:
+        totals = materialize(_totals(tallies))
+        publish({"headline": _headline(totals, extremes, repeated), **_sums(totals, stable_from)})
+
+    def publish_tallies() -> None:
+        tallies = materialize(_tallies(raw, repeated, rules))
+        run_concurrently(
+            spark, lambda: publish(_listings(tallies, repeated)), lambda: publish_totals(tallies)
+        )
+
+    spark = layer.spark
     counted = profiling.value_counts(raw, [*FREQUENCY_COLUMNS, *DIMENSION_CANDIDATES, "numero"])
-    totals, values = run_concurrently(
-        layer.spark, lambda: materialize(_totals(raw, rules)), lambda: materialize(counted)
-    )
-    repeated = values.where("column_name = 'numero' AND row_count > 1").select("raw_value")
-    run_concurrently(
-        layer.spark,
-        lambda: publish(_listings(raw, materialize(repeated.toDF("numero")))),
-        lambda: publish(_value_tables(values)),
-        lambda: publish({"headline": _headline(totals, repeated), **_sums(totals, stable_from)}),
+    # Among the grouped figures, the extremes of a text would make Spark sort all rows.
+    texts = {"first_text": F.min("aberto"), "last_text": F.max("aberto")}
+    values, extremes = run_concurrently(
+        spark,
+        lambda: materialize(counted.where("column_name != 'numero' OR row_count > 1")),
+        lambda: materialize(raw.agg(*named(texts))),
     )
+    numbers = values.where("column_name = 'numero'").select(F.col("raw_value").alias("numero"))
+    repeated = materialize(numbers)
+    run_concurrently(spark, lambda: publish(_value_tables(values)), publish_tallies)
     return layer.read(exploration_table("headline"))
 
 
-def _totals(raw: DataFrame, rules: ServiceRules) -> DataFrame:
-    """Everything that adds up, per month, opener and violation flag."""
-    is_missing = F.array(*[profiling.is_missing(F.col(name)) for name in SOURCE_COLUMNS])
-    marked = raw.withColumns({"no_product": F.col("produto").isNull(), "is_missing": is_missing})
-    missing = [F.count_if(F.col("is_missing")[index]) for index in range(len(SOURCE_COLUMNS))]
-    figures = {
+def _tallies(raw: DataFrame, repeated: DataFrame, rules: ServiceRules) -> DataFrame:
+    """Everything that adds up, per month, opener, violation flag and set of missing columns.
+
+    A row that may have to be ``listed`` is tallied with its copies alone.
+    """
+    originals = {f"_raw_{name}": F.col(name) for name in SOURCE_COLUMNS}
+    marked = mark_candidates(raw.withColumns(originals), repeated, "numero", "may_repeat")
+    checked = exploration.with_duration_check(with_typed_columns(marked, rules))
+    durations = "duracao_segundos", "duracao_recalculada", "diff_segundos", "is_mismatch"
+    details = F.struct("numero", "source_file", _digest(originals).alias("digest"), *durations)
+    groups = {
+        "missing_bits": _missing_bits(originals),
+        "listed": F.when(F.col("may_repeat") | F.col("is_mismatch"), details),
+    }
+    return checked.groupBy(
+        exploration.opening_month(), "aberto_por", "kpi_violado", *named(groups)
+    ).agg(*named(_figures()))
+
+
+def _digest(columns: Collection[str]) -> Column:
+    """Tells rows apart, with bytes that no text holds between the values and in place of null.
+
+    `text_digest` would make the scan's generated method too large for the JVM to compile.
+    """
+    separator, null = (F.lit(mark).cast("string") for mark in (b"\xff\0\xff", b"\xfe\0\xfe"))
+    joined = F.call_function("array_join", F.array(*columns), separator, null)
+    return F.unhex(F.sha2(joined, 256))
+
+
+def _missing_bits(columns: Collection[str]) -> Column:
+    bits = F.lit(0)
+    for index, name in enumerate(columns):
+        bits = bits.bitwiseOR(F.shiftleft(profiling.is_missing(F.col(name)).cast("int"), index))
+    return bits
+
+
+def _figures() -> dict[str, Column]:
+    return {
         **exploration.volume_counts(),
         **exploration.rule_agreement(),
-        "first_text": F.min("aberto"),
-        "last_text": F.max("aberto"),
-        "missing": F.array(*missing),
-        "produto_nulo": F.count_if("no_product"),
+        "produto_nulo": F.count_if(F.col("_raw_produto").isNull()),
         "mismatches": F.count_if("is_mismatch"),
         "suspects": F.count_if("duracao_suspeita"),
     }
-    checked = exploration.with_duration_check(with_typed_columns(marked, rules))
-    groups = checked.groupBy(exploration.opening_month(), "aberto_por", "kpi_violado")
-    return groups.agg(*named(figures))
+
+
+def _totals(tallies: DataFrame) -> DataFrame:
+    """The tallies per month, opener and violation flag."""
+    missing = [
+        sum_or_zero(F.col("total") * F.getbit("missing_bits", F.lit(index)))
+        for index in range(len(SOURCE_COLUMNS))
+    ]
+    groups = tallies.groupBy("ano_mes", "aberto_por", "kpi_violado")
+    return groups.agg(*map(_sum, _figures()), F.array(*missing).alias("missing"))
 
 
 def _sum(figure: str, name: str | None = None) -> Column:
     return sum_or_zero(figure).alias(name or figure)
 
 
-def _headline(totals: DataFrame, repeated: DataFrame) -> DataFrame:
+def _headline(totals: DataFrame, extremes: DataFrame, repeated: DataFrame) -> DataFrame:
     return totals.agg(
         _sum("total", "total_rows"),
-        F.min("first_text").alias("first_text"),
-        F.max("last_text").alias("last_text"),
+        *[extremes.select(name).scalar().alias(name) for name in extremes.columns],
         repeated.agg(F.count("*")).scalar().alias("duplicate_numbers"),
         _sum("monitoring", "monitoring_rows"),
         _sum("produto_nulo", "missing_product_rows"),
@@ -119,16 +169,18 @@ def _value_tables(values: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def _listings(raw: DataFrame, repeated: DataFrame) -> dict[str, DataFrame]:
-    digested = raw.withColumn("digest", text_digest(SOURCE_COLUMNS))
-    durations = "duracao_segundos", "duracao_recalculada", "diff_segundos", "is_mismatch"
-    checked = exploration.with_duration_check(with_typed_columns(digested)).select(
-        "numero", "source_file", "digest", *durations
-    )
-    marked = lookup(checked, repeated.withColumn("is_repeated", F.lit(True)), "numero")
-    faulty = materialize(marked.where("is_repeated OR is_mismatch"))
-    repeats = faulty.where("is_repeated")
+def _listings(tallies: DataFrame, repeated: DataFrame) -> dict[str, DataFrame]:
+    listed = tallies.where(F.col("listed").isNotNull()).select("listed.*", "total")
+    repeats = lookup(listed, repeated, "numero", "inner")
+    versions = profiling.count_versions(repeats, "numero", "source_file", "digest", "total")
     return {
-        "duplicate_numbers": profiling.count_versions(repeats, "numero", "source_file", "digest"),
-        "duration_mismatches": exploration.listed_mismatches(faulty),
+        "duplicate_numbers": versions,
+        "duration_mismatches": exploration.listed_mismatches(_row_per_copy(listed)),
     }
+
+
+def _row_per_copy(tallies: DataFrame) -> DataFrame:
+    """Each row ``total`` times, made in two steps so that no array gets long."""
+    starts = F.sequence(F.lit(1), "total", F.lit(_COPIES_AT_ONCE))
+    copies = F.sequence("start", F.least(F.col("start") + _COPIES_AT_ONCE - 1, "total"))
+    return tallies.withColumn("start", F.explode(starts)).withColumn("copy", F.explode(copies))

@@ -12,11 +12,13 @@ STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     )
 }
+# By default Spark stores a time as twelve bytes, which are slower to write and to read.
+TIMES_AS_INTEGERS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    **TIMES_AS_INTEGERS,
     **STATE_ON_DISK,
 }
 # These only count when the session is created. A run builds thousands of expressions and starts

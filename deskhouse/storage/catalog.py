@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from deskhouse.concurrency import map_concurrently
 from deskhouse.functions.rows import quoted
+from deskhouse.session import TIMES_AS_INTEGERS, defaults
 from deskhouse.storage import files
 from deskhouse.storage.scratch import scratch_folder
 
@@ -110,14 +111,15 @@ class Layer:
         partitions = [day] if day and self.storage.partition_by_day else []
         # Rebalancing gathers a quiet day in one file and shares a busy one among tasks.
         writer = rows.hint("rebalance", day).write.partitionBy(day) if partitions else rows.write
-        if self.storage.mode == MANAGED:
-            with self._passing_name() as draft:
-                writer.saveAsTable(self.qualified(draft), format="parquet")
-                self._take_over(table, draft)
-        else:
-            folder = self.folder(table, files.unique_name(EDITION))
-            writer.parquet(folder)
-            self.attach(table, folder, rows.schema, partitions)
+        with defaults(self.spark, TIMES_AS_INTEGERS):
+            if self.storage.mode == MANAGED:
+                with self._passing_name() as draft:
+                    writer.saveAsTable(self.qualified(draft), format="parquet")
+                    self._take_over(table, draft)
+            else:
+                folder = self.folder(table, files.unique_name(EDITION))
+                writer.parquet(folder)
+                self.attach(table, folder, rows.schema, partitions)
         return self.read(table)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

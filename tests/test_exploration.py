@@ -1,14 +1,16 @@
 """The stored exploration, against figures worked out by hand."""
 
+import re
 from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from deskhouse.domain import SOURCE_COLUMNS
-from deskhouse.quality import queries
+from deskhouse.domain import SOURCE_COLUMNS, STANDARD_RULES
+from deskhouse.quality import queries, report
 from deskhouse.quality.findings import update_findings
 from deskhouse.quality.report import exploration_table, publish_exploration
-from tests.builders import deliveries, incident, write_archive
+from deskhouse.storage.scratch import materialize
+from tests.builders import deliveries, incident, settings, write_archive
 from tests.comparison import assert_rows
 
 UNTIMED = {"resolvido": None, "encerrado": None, "duracao": None}
@@ -61,6 +63,34 @@ def test_every_table_comes_from_three_scans(spark, layer):
         assert_rows(layer.read(exploration_table(name)), rows)
 
 
+def test_free_text_is_read_once(spark, layer):
+    reads = spark.sparkContext.accumulator(0)
+    read = F.udf(lambda text: reads.add(1) or text, "string").asNondeterministic()
+    publish_exploration(layer, deliveries(spark, ROWS).withColumn("solucao", read("solucao")))
+    assert reads.value == len(ROWS)
+
+
+def test_the_scan_of_all_columns_is_unsorted_and_small_enough_to_compile(spark, capsys):
+    raw = materialize(deliveries(spark, ROWS))
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        report._tallies(raw, raw.select("numero"), STANDARD_RULES).explain("codegen")
+    plan = capsys.readouterr().out
+    assert "Sort [" not in plan
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan))) < 8000
+
+
+def test_every_copy_and_version_of_a_listed_row_counts(spark, layer, as_if_large):
+    texts = [("a:b", "c"), ("a", "b:c"), ("a", None), ("a", ""), (None, "a")]
+    rows = [incident("INC1", duracao="1")] * 2001 + [incident(None), incident(None)]
+    rows += [incident("INC2", descricao_resumida=first, solucao=second) for first, second in texts]
+    rows += [incident("INC3", duracao=str(-(2**63))), incident("INC4", duracao="3660")]
+    publish_exploration(layer, deliveries(spark, rows))
+    repeats = layer.read(exploration_table("duplicate_numbers"))
+    assert_rows(repeats, [("INC1", 2001, 1, 1), ("INC2", 5, 1, 5)])
+    mismatches = layer.read(exploration_table("duration_mismatches"))["numero", "diff_segundos"]
+    assert_rows(mismatches, [("INC1", 3599)] * 2001 + [("INC3", None)])
+
+
 def test_only_a_newer_delivery_clears_or_raises_a_finding(spark, layer):
     history = [incident(f"INC{number}", duracao="1") for number in (1, 2)] + [incident("INC3")]
     updates = [

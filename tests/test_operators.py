@@ -14,7 +14,7 @@ from deskhouse.operators import profiling
 from deskhouse.operators.change_points import level_changes
 from deskhouse.operators.graph import connected_components, follow_to_end
 from deskhouse.operators.integrity import IntegrityError, check_foreign_keys, require_integrity
-from deskhouse.operators.joins import lookup, matching, not_matching
+from deskhouse.operators.joins import lookup, mark_candidates, matching, not_matching
 from deskhouse.operators.ordering import with_position, with_running_totals
 from deskhouse.operators.quantiles import exact_percentiles
 from deskhouse.operators.series import DailySeries
@@ -206,3 +206,11 @@ def test_spelling_variants_point_to_the_usual_spelling(spark):
     found = profiling.spelling_variants(table(spark, "name string", zip(values)), ["name"])
     expected = [("name", variant, 1, "Café Bar", 3) for variant in variants]
     assert_rows(found, [*expected, ("name", "web", 1, "Web", 1)])
+
+
+def test_candidates_include_every_match_and_few_others(spark):
+    rows = spark.range(50_000).select("id", F.col("id").cast("string").alias("key"))
+    marked = mark_candidates(rows, rows.where("id % 10 = 0"), "key", "is_candidate")
+    assert marked.count() == 50_000
+    assert marked.where("is_candidate AND id % 10 = 0").count() == 5000
+    assert marked.where("NOT is_candidate").count() > 44_900

@@ -8,6 +8,7 @@ from random import Random
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from deskhouse.storage.catalog import EXTERNAL, Layer, Storage, managed_trial_la
 from deskhouse.storage.incremental import IncrementalTable
 from deskhouse.storage.journal import Journal
 from deskhouse.storage.scratch import CHECKPOINT_SETTING, materialize, scratch_folder, scratch_scope
-from tests.builders import table
+from tests.builders import settings, table
 from tests.comparison import assert_rows, rows_of
 
 PAIRS = "key int, value string"
@@ -216,3 +217,15 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "anything")
+
+
+def test_times_are_stored_as_integers_unless_the_session_says_otherwise(spark, layer):
+    def stored_type() -> str:
+        stored = layer.replace("times", spark.range(1).select(F.timestamp_seconds("id").alias("t")))
+        return pq.read_metadata(urlparse(stored.inputFiles()[0]).path).schema[0].physical_type
+
+    setting = "spark.sql.parquet.outputTimestampType"
+    with settings(spark, {setting: "INT96"}):
+        assert stored_type() == "INT96"
+        spark.conf.unset(setting)
+        assert stored_type() == "INT64"
