@@ -26,10 +26,15 @@ Dimensions = Mapping[str, DataFrame]
 
 @dataclass(frozen=True)
 class MemberDimension:
-    """A dimension that gives a surrogate key to each distinct value of one silver column."""
+    """A dimension that gives a surrogate key to each distinct value of one silver column.
+
+    Attributes:
+        details: further columns that tell its members apart.
+    """
 
     name: str
     column: str
+    details: tuple[str, ...] = ()
 
     @property
     def table(self) -> str:
@@ -44,17 +49,23 @@ PRODUCT = MemberDimension("produto", "produto")
 CATEGORY = MemberDimension("categoria", "categoria")
 TEAM = MemberDimension("equipe", "grupo_designado")
 MEMBER_DIMENSIONS = (PRODUCT, CATEGORY, TEAM)
+# Priorities are published without a surrogate key, but are found in the same scan as the members.
+_PRIORITY = MemberDimension("prioridade", "prioridade_desc", ("prioridade_num", "sla_segundos"))
 
 
 def all_dimensions(
     silver: DataFrame, calendar: Period = HISTORY, known: Dimensions | None = None
 ) -> Dimensions:
     """The five dimensions. Members of the ``known`` dimensions keep their keys."""
-    has_keys = any(each.table in (known or {}) for each in MEMBER_DIMENSIONS)
+    if any(each.table in (known or {}) for each in MEMBER_DIMENSIONS):
+        members, priorities = extend_member_dimensions(known, silver), silver
+    else:
+        members = dict(member_dimensions(silver, [*MEMBER_DIMENSIONS, _PRIORITY]))
+        priorities = members.pop(_PRIORITY.table)
     return {
         DATE_TABLE: date_dimension(silver.sparkSession, calendar),
-        **(extend_member_dimensions(known, silver) if has_keys else member_dimensions(silver)),
-        PRIORITY_TABLE: priority_dimension(silver),
+        **members,
+        PRIORITY_TABLE: priority_dimension(priorities),
     }
 
 
@@ -95,9 +106,17 @@ def with_members(
     wanted: Sequence[MemberDimension] = MEMBER_DIMENSIONS,
     keep: Sequence[str] = (),
 ) -> DataFrame:
-    """One row per input row and dimension: ``dimension``, ``member`` and the columns to keep."""
+    """One row per input row and dimension: ``dimension``, ``member`` and the columns to keep.
+
+    A dimension's details are null on the rows of the others.
+    """
     members = as_rows({"dimension": each.name, "member": F.col(each.column)} for each in wanted)
-    return silver.select(members, *keep)
+    details = {
+        name: F.when(F.col("dimension") == each.name, F.col(name))
+        for each in wanted
+        for name in each.details
+    }
+    return silver.select(members, *details, *keep).withColumns(details)
 
 
 def stack_members(dimensions: Dimensions) -> DataFrame:
@@ -121,13 +140,16 @@ def config_item_keys(incidents: DataFrame) -> DataFrame:
 
 
 def _numbered(members: DataFrame) -> DataFrame:
-    return with_position(members, "member_sk", ["member"], within=["dimension"])
+    order = members.drop("dimension").columns
+    return with_position(members, "member_sk", order, within=["dimension"])
 
 
 def _split(members: DataFrame, wanted: Sequence[MemberDimension]) -> Dimensions:
     return {
         each.table: members.where(F.col("dimension") == each.name).select(
-            F.col("member_sk").cast("int").alias(each.key), F.col("member").alias(each.column)
+            F.col("member_sk").cast("int").alias(each.key),
+            F.col("member").alias(each.column),
+            *each.details,
         )
         for each in wanted
     }

@@ -81,7 +81,14 @@ def daily_measures(totals: DataFrame, grain: Sequence[str] = DAILY_GRAIN) -> Dat
     return totals.withColumn("duracao_media_segundos", mean).select(*grain, *DAILY_MEASURES)
 
 
-def daily_fact(silver: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """The daily aggregate under surrogate keys, which are looked up after aggregating."""
-    keyed = with_keys(daily_measures(daily_totals(silver)), dimensions, [PRODUCT, CATEGORY])
+def daily_fact(
+    silver: DataFrame, dimensions: Dimensions, totals: DataFrame | None = None
+) -> DataFrame:
+    """The daily aggregate under surrogate keys, which are looked up after aggregating.
+
+    Args:
+        totals: the `daily_totals` of ``silver``, if they are at hand. It is then not read.
+    """
+    totals = daily_totals(silver) if totals is None else totals
+    keyed = with_keys(daily_measures(totals), dimensions, [PRODUCT, CATEGORY])
     return keyed.select("data_sk", PRODUCT.key, CATEGORY.key, "prioridade_num", *DAILY_MEASURES)

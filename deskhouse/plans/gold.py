@@ -43,12 +43,17 @@ def stored_dimensions(layer: Layer) -> Dimensions:
 
 
 def build_gold(
-    layer: Layer, silver: DataFrame, calendar: Period = HISTORY, stable_keys: bool = False
+    layer: Layer,
+    silver: DataFrame,
+    calendar: Period = HISTORY,
+    stable_keys: bool = False,
+    totals: DataFrame | None = None,
 ) -> None:
     """Replace the dimensions and the incident fact and, if the gate passes, the daily fact.
 
     Args:
         stable_keys: extend the stored member dimensions instead of numbering them anew.
+        totals: the `daily_totals` of ``silver``, if they are at hand.
 
     Raises:
         IntegrityError: the stored fact has orphans on a blocking key. There is then no daily fact.
@@ -59,4 +64,4 @@ def build_gold(
     stored = layer.replace_all(dimensions)
     fact = layer.replace(FACT_TABLE, incident_fact(silver, stored), day="data_sk")
     require_integrity(check_star_schema(fact, stored))
-    layer.replace(DAILY_FACT_TABLE, daily_fact(silver, stored))
+    layer.replace(DAILY_FACT_TABLE, daily_fact(silver, stored, totals))

@@ -100,13 +100,14 @@ class Lakehouse:
         """
         if unknown := sorted(set(tasks) - set(ALL_TASKS)):
             raise ValueError(f"unknown tasks {unknown}: choose from {ALL_TASKS}")
+        results = {}
         actions = {
             "setup": self.set_up,
             "landing": lambda: self.land(extracts),
             "bronze": lambda: self.bronze_table.ingest(reset_bronze, self.config.files_per_batch),
             "exploration": self.explore,
-            "silver": self.build_silver,
-            "gold": self.build_gold,
+            "silver": lambda: self.build_silver(share_totals="gold" in tasks),
+            "gold": lambda: self.build_gold(totals=results.get("silver")),
             "audits": self.publish_audits,
             "reports": self.publish_reports,
             "forecast": self.publish_forecast,
@@ -120,7 +121,7 @@ class Lakehouse:
             started = time.monotonic()
             try:
                 with scratch_scope(self.spark), defaults(self.spark, even_scans):
-                    actions[task]()
+                    results[task] = actions[task]()
             except Exception as error:
                 log.error("task %s failed: %s", task, error)
                 return RunReport(wanted[:position], task, error)
@@ -147,13 +148,14 @@ class Lakehouse:
         config = self.config
         publish_exploration(self.bronze, self.deliveries(), config.rules, config.stable_from)
 
-    def build_silver(self) -> None:
+    def build_silver(self, share_totals: bool = False) -> DataFrame | None:
+        """With ``share_totals``, return the daily totals for a `build_gold` that follows."""
         silver = SilverLayer(self.silver, self.config.calendar, self.config.rules)
-        silver.build(self.deliveries(), self.config.quarantine)
+        return silver.build(self.deliveries(), self.config.quarantine, share_totals)
 
-    def build_gold(self) -> None:
+    def build_gold(self, totals: DataFrame | None = None) -> None:
         incidents = self.silver.read(INCIDENTS_TABLE)
-        build_gold(self.gold, incidents, self.config.calendar, self.config.stable_keys)
+        build_gold(self.gold, incidents, self.config.calendar, self.config.stable_keys, totals)
 
     def publish_audits(self) -> None:
         publish_audits(self.deliveries(), self.silver, self.gold)

@@ -31,7 +31,9 @@ from deskhouse.functions.rules import counts_for_kpi, is_kpi_eligible, sla_secon
 from deskhouse.operators.calendar import day_attributes, days_of
 from deskhouse.operators.latest import latest_per_key
 from deskhouse.operators.series import DailySeries
+from deskhouse.plans.facts import daily_totals
 from deskhouse.storage.catalog import Layer
+from deskhouse.storage.scratch import materialize_beyond_scope
 
 INCIDENTS_TABLE = "incidentes_tratados"
 QUARANTINE_TABLE = "incidentes_quarentena"
@@ -132,12 +134,23 @@ def incident_series(segment: Sequence[str]) -> DailySeries:
     return DailySeries(segment, day="data_abertura", count="qtd_incidentes")
 
 
-def kpi_series(silver: DataFrame, segment: Sequence[str], calendar: Period = HISTORY) -> DataFrame:
+def kpi_series(
+    silver: DataFrame,
+    segment: Sequence[str],
+    calendar: Period = HISTORY,
+    totals: DataFrame | None = None,
+) -> DataFrame:
     """Daily KPI volume per segment with lags, moving averages and targets.
 
     KPI volume is what gets forecast. Total volume mostly follows the monitoring tools.
+
+    Args:
+        totals: the `daily_totals` of ``silver``, if they are at hand. It is then not read.
     """
-    return incident_series(segment).build(silver.where(counts_for_kpi()), calendar)
+    series = incident_series(segment)
+    if totals is None:
+        return series.build(silver.where(counts_for_kpi()), calendar)
+    return series.build(totals, calendar, weight=series.count)
 
 
 def unkeyable_reasons(day: Column, priority: Column, calendar: Period) -> Column:
@@ -173,15 +186,24 @@ class SilverLayer:
     calendar: Period = HISTORY
     rules: ServiceRules = STANDARD_RULES
 
-    def build(self, raw: DataFrame, quarantine: bool = False) -> None:
-        """Replace all silver tables. The series are made from the stored, already typed rows."""
+    def build(
+        self, raw: DataFrame, quarantine: bool = False, share_totals: bool = False
+    ) -> DataFrame | None:
+        """Replace all silver tables. The series are made from the stored, already typed rows.
+
+        Args:
+            share_totals: make the series from the rows' `daily_totals` and return those, so that
+                one scan serves both series and gold's daily fact.
+        """
         incidents = self.store_keyable(raw) if quarantine else self.store_incidents(raw)
+        totals = materialize_beyond_scope(daily_totals(incidents)) if share_totals else None
         series = {
-            table: kpi_series(incidents, segment, self.calendar)
+            table: kpi_series(incidents, segment, self.calendar, totals)
             for table, segment in SERIES_TABLES.items()
         }
         days = calendar_table(self.layer.spark, self.calendar)
         self.layer.replace_all({CALENDAR_TABLE: days, **series})
+        return totals
 
     def store_incidents(self, raw: DataFrame) -> DataFrame:
         """Store every row, typed. A quarantine from an earlier run no longer applies."""

@@ -54,6 +54,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_beyond_scope(rows: DataFrame) -> DataFrame:
+    """`materialize` a small result for use after the scope. It lasts until the application ends."""
+    token = _scope.set(None)
+    try:
+        return materialize(rows)
+    finally:
+        _scope.reset(token)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

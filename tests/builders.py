@@ -13,6 +13,7 @@ from xml.sax.saxutils import escape
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -111,6 +112,21 @@ def settings(spark: SparkSession, values: Mapping[str, Any]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+class ReadCounter:
+    """Counts the rows that are read from the frames that it watches."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._reads = spark.sparkContext.accumulator(0)
+
+    @property
+    def rows(self) -> int:
+        return self._reads.value
+
+    def watch(self, rows: DataFrame) -> DataFrame:
+        reads = self._reads
+        return rows.where(F.udf(lambda: reads.add(1) or True, "boolean").asNondeterministic()())
+
+
 def source_values(row: Mapping[str, Any]) -> list[Any]:
     return [row[name] for name in SOURCE_COLUMNS]
 

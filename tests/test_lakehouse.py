@@ -11,13 +11,25 @@ from deskhouse.cli import main
 from deskhouse.config import LakehouseConfig
 from deskhouse.domain import HISTORY, Period
 from deskhouse.operators.integrity import IntegrityError
+from deskhouse.plans.gold import DAILY_FACT_TABLE
 from deskhouse.plans.lakehouse import Lakehouse
 from deskhouse.plans.refresh import CurrentIncidents
+from deskhouse.plans.silver import INCIDENTS_TABLE, SERIES_TABLES
 from deskhouse.queries import QUERIES
 from deskhouse.sources.landing import MissingColumnsError
-from deskhouse.storage.catalog import Storage, trial_storage
-from tests.builders import HEADERS, csv_text, deliveries, incident, source_values, workbook
-from tests.comparison import assert_rows
+from deskhouse.storage.catalog import Layer, Storage, trial_storage
+from tests.builders import (
+    HEADERS,
+    ReadCounter,
+    csv_text,
+    deliveries,
+    incident,
+    source_values,
+    workbook,
+)
+from tests.comparison import assert_rows, rows_of
+
+LAYER_TASKS = ["setup", "landing", "bronze", "silver", "gold"]
 
 
 def unused_prefix() -> str:
@@ -83,6 +95,39 @@ def test_managed_storage_recovers_from_a_failed_gate(spark):
     assert_rows(current.read().select("numero_incidente"), [("INC1",), ("INC2",)])
 
 
+def test_dimensions_fact_and_daily_tables_take_one_scan_of_silver_each(spark, monkeypatch):
+    def watched(layer, table):
+        rows = read(layer, table)
+        return reads.watch(rows) if table == INCIDENTS_TABLE else rows
+
+    read, reads = Layer.read, ReadCounter(spark)
+    monkeypatch.setattr(Layer, "read", watched)
+    lakehouse = Lakehouse(spark, LakehouseConfig(trial_storage(spark)))
+    lakehouse.run({"march": deliveries(spark, [incident()])}, LAYER_TASKS).raise_for_failure()
+    assert reads.rows == 3
+
+
+def test_silver_and_gold_come_out_the_same_together_and_apart(spark):
+    # The spoiled values are made up for this test.
+    rows = [incident(duracao=str(2**63 - 1))] * 2 + [
+        incident(None, produto=None, categoria=None, duracao=None),
+        incident("INC2", prioridade=None, grupo_designado=None, kpi_violado="SIM"),
+        incident("INC3", produto="", aberto="2025-03-05 10:00:00"),
+        incident("INC4", produto="Web", entrou_kpi=None),
+    ]
+    week = Period(date(2025, 3, 1), date(2025, 3, 7))
+    lakehouse = Lakehouse(spark, LakehouseConfig(trial_storage(spark), calendar=week))
+    tables = dict.fromkeys(SERIES_TABLES, lakehouse.silver) | {DAILY_FACT_TABLE: lakehouse.gold}
+    lakehouse.run({"march": deliveries(spark, rows)}, LAYER_TASKS).raise_for_failure()
+    together = {table: rows_of(layer.read(table)) for table, layer in tables.items()}
+    assert [len(stored) for stored in together.values()] == [21, 14, 4]
+
+    for task in ("silver", "gold"):
+        lakehouse.run(tasks=[task]).raise_for_failure()
+    for table, layer in tables.items():
+        assert_rows(layer.read(table), together[table])
+
+
 def test_no_task_starts_after_a_failed_one(spark):
     lakehouse = Lakehouse(spark, LakehouseConfig(trial_storage(spark)))
     report = lakehouse.run({"march": deliveries(spark, [incident()]).drop("status")})

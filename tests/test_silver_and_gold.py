@@ -63,6 +63,17 @@ def test_a_null_team_takes_a_key_that_its_facts_do_not_get(spark):
     assert_rows(fact.select("numero_incidente", "equipe_sk"), [("INC1", 2), ("INC2", None)])
 
 
+def test_every_spelling_of_a_priority_is_listed_and_takes_no_key_from_a_member(spark, as_if_large):
+    # The spoiled priorities are made up for this test.
+    spellings = ["3-Média", "3-Média", "3-media", "2-Média", "7", "Alta", "", None]
+    silver = silver_of(spark, *[incident(prioridade=each) for each in spellings])
+    star = dimensions.all_dimensions(silver)
+    agreed = [(3, "Média", 43200), (3, "media", 43200), (2, "Média", 14400)]
+    others = [(7, "", None), (None, "", None), (None, None, None)]
+    assert_rows(star[dimensions.PRIORITY_TABLE], agreed + others)
+    assert_rows(star[dimensions.PRODUCT.table], [(1, "Mail")])
+
+
 def test_keyable_rows_have_no_orphans_on_any_key(spark):
     spoiled = [{"aberto": "NaT"}, {"aberto": "2022-01-01 00:00:00"}, {"grupo_designado": None}]
     rows = [incident(), incident(prioridade="Alta"), *[incident(**each) for each in spoiled]]
