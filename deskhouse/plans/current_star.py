@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from deskhouse.concurrency import run_concurrently
 from deskhouse.domain import STANDARD_RULES, Period, ServiceRules
+from deskhouse.functions.times import date_key
 from deskhouse.operators.frames import union_all
 from deskhouse.operators.integrity import require_integrity
 from deskhouse.operators.joins import lookup
@@ -19,7 +20,7 @@ from deskhouse.plans.gold import (
     check_star_schema,
     stored_dimensions,
 )
-from deskhouse.plans.refresh import CurrentIncidents
+from deskhouse.plans.refresh import Changes, CurrentIncidents
 from deskhouse.plans.silver import (
     QUARANTINE_TABLE,
     SILVER_COLUMNS,
@@ -31,6 +32,7 @@ from deskhouse.storage.incremental import IncrementalTable
 from deskhouse.storage.scratch import materialize
 
 _NUMBER = "numero_incidente"
+_DAY = "data_abertura"
 _DAILY_KEYS = ("data_sk", PRODUCT.key, CATEGORY.key, "prioridade_num")
 _FREE_TEXT = ("descricao_resumida", "solucao")
 
@@ -69,34 +71,50 @@ class CurrentStar:
         self._table(FACT_TABLE, _NUMBER).replace(published.select(*FACT_COLUMNS, "source_file"))
         self._check(dimensions)
         self._table(DAILY_FACT_TABLE, *_DAILY_KEYS).replace(_daily(self.fact()))
-        self._table("_stale_days").replace(self.fact().select("data_sk").limit(0))
+        self._mark_finished()
 
     def refresh(self, updates: DataFrame, calendar: Period) -> None:
         """Write just the rows that the updates, or the calendar's new days, affect."""
         incidents, stale_days = self._incidents(), self._table("_stale_days")
-        dimensions, _ = run_concurrently(
+        finished = stale_days.last_batch() or 0
+        is_behind = finished < incidents.revision()
+        dimensions, merged = run_concurrently(
             self.layer.spark,
             lambda: self._extend(updates, calendar),
-            lambda: incidents.merge(updates),
-        )
-        affected = self.withheld().select(_NUMBER).union(updates.select("numero"))
-        numbers = materialize(affected.distinct())
-        judged = materialize(
-            _with_reasons(lookup(incidents.read(), numbers, _NUMBER, "left_semi"), calendar)
+            lambda: incidents.merge(updates, recall=[_DAY]),
         )
+        affected, leaving = self._affected_since(finished) if is_behind else self._affected(merged)
+        judged = materialize(_with_reasons(affected, calendar))
         is_withheld = F.col("reasons") != ""
         keyed = with_keys(judged, dimensions).withColumn("gone", is_withheld)
 
         # The days that incidents are about to leave are noted first, or a stop would forget them.
-        leaving = lookup(self.fact(), numbers, _NUMBER, "left_semi")
-        days = union_all(rows.select("data_sk") for rows in (stale_days.read(), leaving, keyed))
-        stale_days.replace(days.distinct())
+        stale_days.replace(union_all([stale_days.read(), leaving, _days(judged)]).distinct())
         changes = keyed.select(*FACT_COLUMNS, "source_file", "gone")
         self._table(FACT_TABLE, _NUMBER).merge(changes, delete="gone")
         self._table(QUARANTINE_TABLE, _NUMBER).replace(judged.where(is_withheld))
         self._check(dimensions)
         self._recount(stale_days.read())
-        stale_days.replace(stale_days.read().limit(0))
+        self._mark_finished()
+
+    def _affected(self, merged: Changes) -> tuple[DataFrame, DataFrame]:
+        """The incidents to judge after a merge, and the days that they leave."""
+        waiting = lookup(self.withheld(), merged.added.select(_NUMBER), _NUMBER, "left_anti")
+        affected = union_all([merged.added, waiting.drop("reasons")])
+        return affected.dropna(subset=[_NUMBER]), _days(merged.removed)
+
+    def _affected_since(self, revision: int) -> tuple[DataFrame, DataFrame]:
+        """The same after a stop, when an earlier merge's rows have to be looked up again."""
+        incidents = self._incidents()
+        pending = self.withheld().select(_NUMBER).union(incidents.changed_since(revision))
+        numbers = materialize(pending.distinct())
+        leaving = lookup(self.fact(), numbers, _NUMBER, "left_semi").select("data_sk")
+        return lookup(incidents.read(), numbers, _NUMBER, "left_semi"), leaving
+
+    def _mark_finished(self) -> None:
+        """Note that no day is stale, and which revision of the incidents the star now shows."""
+        no_days = self.fact().select("data_sk").limit(0)
+        self._table("_stale_days").replace(no_days, self._incidents().revision())
 
     def _extend(self, raw: DataFrame, calendar: Period) -> Dimensions:
         known = stored_dimensions(self.layer)
@@ -124,9 +142,13 @@ class CurrentStar:
 
 
 def _with_reasons(incidents: DataFrame, calendar: Period) -> DataFrame:
-    reasons = unkeyable_reasons(F.col("data_abertura"), F.col("prioridade_num"), calendar)
+    reasons = unkeyable_reasons(F.col(_DAY), F.col("prioridade_num"), calendar)
     return incidents.withColumn("reasons", reasons).drop("merge_action")
 
 
+def _days(incidents: DataFrame) -> DataFrame:
+    return incidents.select(date_key(F.col(_DAY)).alias("data_sk"))
+
+
 def _daily(fact: DataFrame) -> DataFrame:
     return daily_measures(daily_totals(fact, _DAILY_KEYS), _DAILY_KEYS)

@@ -63,16 +63,29 @@ class CurrentIncidents:
         """How many loads and merges the table has seen."""
         return self._table.last_batch() or 0
 
+    def changed_since(self, revision: int) -> DataFrame:
+        """The numbers of the incidents that may have changed after that `revision`."""
+        return self._table.recent_keys(self.revision() - revision)
+
     def load(self, history: DataFrame) -> None:
         """Start over from raw deliveries."""
         rows = self._latest(history).withColumn("merge_action", F.lit(KEPT))
         self._table.replace(rows, self.revision() + 1)
 
-    def merge(self, updates: DataFrame) -> Changes:
-        """Insert new incidents and replace superseded ones. An older delivery never wins."""
+    def merge(self, updates: DataFrame, recall: Sequence[str] = ()) -> Changes:
+        """Insert new incidents and replace superseded ones. An older delivery never wins.
+
+        Args:
+            recall: the only silver columns wanted of the removed rows. They are noted during the
+                merge, so that reading them takes no second scan of the table.
+        """
         before, offered = self.read(), materialize(self._latest(updates))
+        challenged = _with_number_in(before, offered)
+        if recall:
+            noted = challenged.select(_NUMBER, *DELIVERY_ORDER, "merge_action", *recall)
+            before = challenged = materialize(noted)
         delivery, stored, was = F.struct(*DELIVERY_ORDER), F.col("stored"), F.col("was")
-        standing = _with_number_in(before, offered).select(
+        standing = challenged.select(
             _NUMBER, delivery.alias("stored"), F.col("merge_action").alias("was")
         )
         # An update wins a tie with the initial load only, so merging it again changes nothing.

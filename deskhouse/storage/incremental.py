@@ -95,6 +95,13 @@ class IncrementalTable:
             return self._scan_changes(newest).where(_KEPT).drop(_VERSION, _KEPT)
         return self._scan_base(newest)
 
+    def recent_keys(self, merges: int) -> DataFrame:
+        """The keys that so many of the latest merges touched; all keys if some have been folded."""
+        _, contents = self._latest()
+        first = len(contents.changes) - merges
+        recent = replace(contents, changes=contents.changes[first:])
+        return (self.read() if first < 0 else self._scan_changes(recent)).select(self._keys)
+
     def replace(self, rows: DataFrame, batch: int | None = None) -> None:
         if not self.holds(batch):
             version, before = self._latest()

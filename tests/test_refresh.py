@@ -8,13 +8,15 @@ from deskhouse.domain import Period
 from deskhouse.plans.current_star import CurrentStar
 from deskhouse.plans.refresh import CurrentIncidents, DailyAggregate, StoredSeries
 from deskhouse.plans.silver import kpi_series, type_incidents
-from tests.builders import deliveries, incident
+from deskhouse.storage.incremental import IncrementalTable
+from tests.builders import ReadCounter, deliveries, incident, table
 from tests.comparison import assert_rows, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
 EARLIER = {"source_file": "february", "landed_at": datetime(2025, 3, 1)}
 LATER = {"source_file": "april", "landed_at": datetime(2025, 5, 1)}
+MARCH = Period(date(2025, 3, 1), date(2025, 3, 31))
 
 
 def test_only_newer_deliveries_win_and_merging_twice_changes_nothing(spark, layer):
@@ -94,3 +96,56 @@ def test_the_star_withholds_releases_and_recounts_even_after_a_stop(spark, layer
     assert_rows(star.withheld().select("numero_incidente", "reasons"), [("INC2", "no_team")])
     days = [(20250304, 2, 1, 3, 1, 0, 3600.0), (20250401, 1, 1, 3, 1, 0, 3600.0)]
     assert_rows(star.daily_fact(), days)
+
+
+def test_a_refresh_scans_the_incidents_once_and_the_fact_twice(spark, layer, monkeypatch):
+    def watched(stored):
+        rows = read(stored)
+        if "merge_action" in rows.columns:
+            return incidents.watch(rows)
+        return fact.watch(rows) if "equipe_sk" in rows.columns else rows
+
+    star, read = CurrentStar(layer), IncrementalTable.read
+    incidents, fact = ReadCounter(spark), ReadCounter(spark)
+    star.load(deliveries(spark, [incident()]), MARCH)
+    monkeypatch.setattr(IncrementalTable, "read", watched)
+    star.refresh(deliveries(spark, [incident(aberto="2025-03-04 10:00:00", **LATER)]), MARCH)
+    assert (incidents.rows, fact.rows) == (1, 2)
+    assert_rows(star.daily_fact(), [(20250304, 1, 1, 3, 1, 0, 3600.0)])
+
+
+def test_copies_older_deliveries_and_updates_without_a_number_add_no_fact(spark, layer):
+    undated, moved = incident("INC2", aberto=None), {"aberto": "2025-03-04 10:00:00"}
+    updates = [
+        incident("INC1", **moved, **EARLIER),
+        incident("INC2", **moved, **EARLIER),
+        incident("INC3", **moved, **LATER),
+        incident(None, **moved, **LATER),
+    ]
+    history = [incident("INC1"), undated, incident("INC3", prioridade=None), incident(None)]
+    star = CurrentStar(layer)
+    star.load(deliveries(spark, history * 2), MARCH)
+    star.refresh(deliveries(spark, updates * 2), MARCH)
+    fact = star.fact().select("numero_incidente", "data_sk")
+    assert_rows(fact, [("INC1", 20250303), ("INC3", 20250304), (None, 20250303)])
+    assert_rows(star.withheld().select("numero_incidente", "reasons"), [("INC2", "no_date")])
+
+
+def test_a_stopped_refresh_is_not_lost_when_other_updates_come_first(spark, layer, monkeypatch):
+    star = CurrentStar(layer)
+    star.load(deliveries(spark, [incident("INC1")]), MARCH)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(CurrentStar, "withheld", lambda star: 1 / 0)
+        star.refresh(deliveries(spark, [incident(aberto="2025-03-04 10:00:00", **LATER)]), MARCH)
+    star.refresh(deliveries(spark, [incident("INC2", aberto="2025-03-05 10:00:00")]), MARCH)
+    fact = star.fact().select("numero_incidente", "data_sk")
+    assert_rows(fact, [("INC1", 20250304), ("INC2", 20250305)])
+    assert_rows(star.daily_fact()["data_sk", "qtd_incidentes"], [(20250304, 1), (20250305, 1)])
+
+
+def test_all_keys_count_as_recent_once_a_merge_has_been_folded(spark, layer):
+    stored = IncrementalTable(layer, "keys", ["key"], compact_after=2)
+    for key in range(4):
+        stored.merge(table(spark, "key int", [(key,)]))
+    assert_rows(stored.recent_keys(1), [(3,)])
+    assert_rows(stored.recent_keys(2), [(0,), (1,), (2,), (3,)])
