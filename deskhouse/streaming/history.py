Store the first batch of stream_drop_redeliveries without a copy

Symptom: The first batch, which holds the whole backlog, was written to scratch and read back before it reached the stored output.
Evidence: The copy serves the comparison with earlier states, and a first batch has none. With 1.46 million deliveries it cost 1,309,923 rows written and read again, and their digests went through the shuffle by period.
Fix: A first batch goes straight to the output and gets its digests after that shuffle. The copy stays where the stream has no adaptive execution, which is needed to share a busy period among tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1002 -> 827 s, shuffle 5.31 -> 4.79 GB, spill 0.00 -> 0.00 GB, read 3.11 -> 1.94 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 4507 -> 3868 s, shuffle 31.28 -> 28.16 GB, spill 7.90 -> 8.15 GB, read 18.76 -> 11.70 GB, longest task 49 -> 43 s, peak JVM execution memory of a task 1275 -> 1242 MB; with hot keys, at 1 GB of input CPU 1079 -> 815 s, shuffle 5.33 -> 4.81 GB, spill 0.00 -> 0.00 GB, read 3.09 -> 1.93 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -1,6 +1,6 @@
 """What a live job has seen, stored so that a batch reads only the times that it can affect."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -45,12 +45,19 @@ class History:
     def is_empty(self) -> bool:
         return not files.list_names(self.spark, self.folder)
 
-    def append(self, rows: DataFrame, period: Column, batch: int) -> None:
+    def append(
+        self,
+        rows: DataFrame,
+        period: Column,
+        batch: int,
+        derived: Mapping[str, Column] | None = None,
+    ) -> None:
+        """Store a batch. The ``derived`` columns are added last, so that they are not shuffled."""
         if not self.holds(batch):
             # Rebalancing gathers a quiet period in one file and shares a busy one among tasks.
             gathered = rows.withColumn(PERIOD, period).hint("rebalance", PERIOD)
             with files.drafted(self.spark, self.folder, self._folder_of(batch)) as draft:
-                gathered.write.partitionBy(PERIOD).parquet(draft)
+                gathered.withColumns(derived or {}).write.partitionBy(PERIOD).parquet(draft)
 
     def read(self, periods: Iterable[int] | None = None) -> DataFrame:
         """The rows of the periods, by default of all. No other period's files are even listed."""

@@ -30,8 +30,15 @@ class DistinctStates(TableJob):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         history, opened = self.history(_STATE), parse_time(F.col("aberto"))
-        states = materialize(rows.distinct().withColumn(_DIGEST, text_digest(SOURCE_COLUMNS)))
-        if not history.is_empty():
+        states, digest = rows.distinct(), {_DIGEST: text_digest(SOURCE_COLUMNS)}
+        is_first = history.is_empty()
+        # A first batch is compared with nothing, so it needs no scratch copy, unless its stream's
+        # session lacks the adaptive execution that shares a busy period among tasks.
+        if is_first and rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+            history.append(states, history.period(opened), batch, derived=digest)
+            return
+        states = materialize(states.withColumns(digest))
+        if not is_first:
             earlier = history.read(history.periods_near(states, opened, opened, seconds=0))
             # Probing the history with the batch lets a small batch spare the history a shuffle.
             seen = materialize(matching(earlier.select(_DIGEST), states, [_DIGEST]))

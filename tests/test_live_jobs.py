@@ -12,7 +12,8 @@ from deskhouse.expected_sql import expected_sql
 from deskhouse.plans.dimensions import member_dimensions
 from deskhouse.plans.silver import type_incidents
 from deskhouse.sources.archive import delivery_schema
-from deskhouse.streaming import queries
+from deskhouse.storage.scratch import materialize
+from deskhouse.streaming import queries, redeliveries
 from deskhouse.streaming.facts import FactAppender, LiveDailyFact
 from deskhouse.streaming.families import ParentChildMatcher
 from deskhouse.streaming.history import History
@@ -22,7 +23,7 @@ from deskhouse.streaming.runner import file_stream
 from deskhouse.streaming.spikes import SpikeAlerts
 from deskhouse.streaming.storms import AlertStorms
 from tests import brute_force
-from tests.builders import archived, deliveries, incident, write_archive
+from tests.builders import archived, deliveries, incident, settings, source_values, write_archive
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.odd_rows import odd_deliveries
 
@@ -87,6 +88,26 @@ def test_archived_children_find_their_parents(spark, archive):
     assert_rows(queries.stream_parent_child_match(spark, archive), expected)
 
 
+@pytest.mark.parametrize(("adaptive", "copies"), [("true", 0), ("false", 1)])
+def test_first_states_are_copied_only_without_adaptive_execution(
+    spark, deliver, layer, monkeypatch, adaptive, copies
+):
+    def watched(rows):
+        copied.append(rows)
+        return materialize(rows)
+
+    # The spoiled values are made up for this test.
+    first = [incident(), incident(None), incident(aberto=None), incident(aberto="NaT", solucao="")]
+    later = [incident(solucao=""), incident(produto="mail"), incident(None, aberto=None)]
+    job, copied = DistinctStates(layer), []
+    monkeypatch.setattr(redeliveries, "materialize", watched)
+    with settings(spark, {"spark.sql.adaptive.enabled": adaptive}):
+        assert_rows(deliver(job, first * 2), [tuple(source_values(row)) for row in first])
+        assert len(copied) == copies
+        states = deliver(job, first + later * 2)
+    assert_rows(states, [tuple(source_values(row)) for row in first + later])
+
+
 def test_a_late_alert_joins_two_storms(deliver, layer):
     def alerts(*clock_times: str) -> list:
         alert = incident(aberto_por="Monitoramento")
